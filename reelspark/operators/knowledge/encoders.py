@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.functions.term_vectors import VECTOR_WIDTH, term_vector
+from reelspark.functions.term_vectors import VECTOR_WIDTH
+from reelspark.operators.knowledge.chunks import with_term_vector
 from reelspark.operators.knowledge.vectors import as_lists, unit_rows
 from reelspark.operators.scale.tiles import strips
 
@@ -22,10 +23,10 @@ ENCODER_SETTING = "spark.reelspark.encoderFolder"
 
 @dataclass(frozen=True)
 class Encoder:
-    """`embed` turns a text column into arrays of `VECTOR_WIDTH` floats. Only vectors of one `name` are comparable."""
+    """`embed(rows, text_column)` adds an `embedding` of `VECTOR_WIDTH` floats. Only those of one `name` compare."""
 
     name: str
-    embed: Callable[[Column], Column]
+    embed: Callable[[DataFrame, str], DataFrame]
 
 
 def configured_encoder(spark: SparkSession) -> Encoder | None:
@@ -66,7 +67,7 @@ def onnx_encoder(folder: str, window: int = 512) -> Encoder:
                     vector[: states.shape[1]] += states.sum(axis=0)
             yield as_lists(unit_rows(vectors))
 
-    return Encoder(f"onnx:{Path(folder).name}", embed)
+    return Encoder(f"onnx:{Path(folder).name}", lambda rows, text: rows.withColumn("embedding", embed(text)))
 
 
 def _presence(buckets: pa.ListArray) -> np.ndarray:
@@ -104,12 +105,15 @@ def train_topic_encoder(chunks: DataFrame, topics: int = 128) -> Encoder:
     directions = np.linalg.eigh(together * np.outer(rarity, rarity)).eigenvectors[:, -topics:].astype(np.float32)
 
     @F.arrow_udf("array<float>")
-    def embed(buckets: pa.Array) -> pa.Array:
+    def project(buckets: pa.Array) -> pa.Array:
         vectors = np.empty((len(buckets), VECTOR_WIDTH), np.float32)
         for strip in strips(len(buckets), VECTOR_WIDTH):
             own = unit_rows(_presence(buckets[strip]) * rarity)
             vectors[strip] = unit_rows(own + unit_rows(own @ directions) @ directions.T)
         return as_lists(vectors)
 
-    name = f"topics:{sha256(directions.tobytes()).hexdigest()[:12]}"
-    return Encoder(name, lambda text: embed(term_vector(text)["buckets"]))
+    def embed(rows: DataFrame, text: str) -> DataFrame:
+        counted = rows if "buckets" in rows.columns else with_term_vector(rows, text)
+        return counted.select(*rows.columns, project("buckets").alias("embedding"))
+
+    return Encoder(f"topics:{sha256(directions.tobytes()).hexdigest()[:12]}", embed)

@@ -72,8 +72,8 @@ def kb_model_embeddings(spark: SparkSession, archive_dir: str) -> DataFrame:
     stored, questions = _with_chunks(inputs).chunks.read(), inputs.questions()
     encoder = encoders.configured_encoder(spark) or encoders.train_topic_encoder(stored)
 
-    of_chunks = stored.select(F.lit("chunk"), "chunk_id", encoder.embed(F.col("chunk_text")))
-    of_messages = retrieval.distinct_questions(questions).withColumn("embedding", encoder.embed(F.col("message")))
+    of_chunks = encoder.embed(stored, "chunk_text").selectExpr("'chunk'", "chunk_id", "embedding")
+    of_messages = encoder.embed(retrieval.distinct_questions(questions), "message")
     of_questions = retrieval.for_requests(questions, of_messages).selectExpr("'question'", "string(request_id)", "embedding")
     return of_chunks.union(of_questions).toDF("kind", "text_id", "embedding").withColumn("encoder", F.lit(encoder.name))
 
