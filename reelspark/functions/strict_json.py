@@ -5,17 +5,19 @@ is parsed as the first element of a two-element array. The second element, the f
 the text is exactly one value.
 """
 
+from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelspark.functions.binding import let
+from reelspark.functions.binding import let, once
 
 # Random, so that no text can close the array early and supply a fence of its own.
 _FENCE = f"f{uuid4().hex[:16]}"
-_STRICT = {
+# How the text of other values than strings can begin. A number beyond any double comes as a quoted "Infinity".
+_MAYBE_NO_STRING = r'\A(?:[-0-9\[{"]|true\z|false\z)'
+STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
@@ -23,28 +25,48 @@ _STRICT = {
 }
 
 
-def _fenced(text: Column, element: T.DataType, fence: str) -> Column:
-    """The array `[text, fence]` as parsed, or null unless it is well-formed and has two elements."""
-    schema = T.StructType().add(_FENCE, T.ArrayType(element)).add("corrupt", T.StringType())
-    parsed = F.from_json(F.concat(F.lit(f'{{"{_FENCE}":['), text, F.lit(f",{fence}]}}")), schema, _STRICT)
-    return let(parsed, lambda row: F.when(row["corrupt"].isNull() & (F.size(row[_FENCE]) == 2), row[_FENCE]))
+def _parse_fenced(text: Column, element_type: str, fence: str) -> Column:
+    fenced = F.concat(F.lit(f'{{"{_FENCE}":['), text, F.lit(f",{fence}]}}"))
+    return F.from_json(fenced, f"{_FENCE} array<{element_type}>, corrupt string", STRICT_OPTIONS)
 
 
-def parse_object(text: Column, members: T.StructType) -> Column:
+def _is_pair(parsed: Column) -> Column:
+    return parsed["corrupt"].isNull() & (F.size(parsed[_FENCE]) == 2)
+
+
+def _parse_fenced_object(text: Column, members: Iterable[str]) -> Column:
+    fields = "".join(f"`{name}`: string, " for name in members)
+    return _parse_fenced(text, f"struct<{fields}{_FENCE}: boolean>", f'{{"{_FENCE}":true}}')
+
+
+def _object_before_fence(parsed: Column) -> Column:
+    return F.when(_is_pair(parsed) & F.get(parsed[_FENCE], 1)[_FENCE], F.get(parsed[_FENCE], 0))
+
+
+def parse_object(text: Column, members: Iterable[str]) -> Column:
     """A struct of the named top-level members, or null unless the text is exactly one strict JSON object.
 
-    Names are case-sensitive, and of repeated names the last counts. A member declared as a string gives strings
-    unescaped and other values as JSON text. Declare a member as a variant to tell the two apart with `string_only`.
+    Names are case-sensitive, and of repeated names the last counts. Strings come unescaped, other values as JSON text.
     """
-    element = T.StructType([*members.fields, T.StructField(_FENCE, T.BooleanType())])
-    return let(_fenced(text, element, f'{{"{_FENCE}":true}}'), lambda pair: F.when(pair[1][_FENCE], pair[0]))
+    return let(_parse_fenced_object(text, members), _object_before_fence)
+
+
+def with_object(rows: DataFrame, text: Column, members: Iterable[str], name: str) -> DataFrame:
+    """Add `parse_object` as a column that is parsed once per row, in generated code, however it is used later."""
+    parsed = rows.select("*", once(_parse_fenced_object(text, members)).alias(name))
+    return parsed.withColumn(name, _object_before_fence(F.col(name)))
 
 
 def is_json(text: Column) -> Column:
     """True if the text is exactly one strict JSON value of any kind; never null."""
-    return F.get(_fenced(text, T.StringType(), f'"{_FENCE}"'), 1).eqNullSafe(_FENCE)
+    fenced = let(_parse_fenced(text, "string", f'"{_FENCE}"'), lambda parsed: F.when(_is_pair(parsed), parsed[_FENCE]))
+    return F.get(fenced, 1).eqNullSafe(_FENCE)
 
 
-def string_only(member: Column) -> Column:
-    """A variant's text if it holds a JSON string, otherwise null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def string_only(value: Column, text: Column, member: str) -> Column:
+    """The `value` parsed for a `member` of the object `text`, or null unless it was written as a JSON string.
+
+    Only a value that could be the text of a number, a boolean, an array or an object needs a second look.
+    """
+    typed = F.from_json(text, f"`{member}` variant", STRICT_OPTIONS)[member]
+    return F.when(~value.rlike(_MAYBE_NO_STRING) | (F.schema_of_variant(typed) == "STRING"), value)

@@ -6,26 +6,23 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelspark.functions.binding import once
-from reelspark.functions.strict_json import is_json, parse_object, string_only
+from reelspark.functions.strict_json import is_json, string_only, with_object
 from reelspark.functions.text import is_filled, utf8_text
 from reelspark.functions.times import HOUR, parse_instant
-from reelspark.schemas import EVENT_MEMBERS, record, texts
+from reelspark.schemas import EVENT_MEMBERS
 
 # How long the stream keeps a record readable.
 RETENTION_HOURS = 24
 
-_MEMBERS = record(**{**texts(*EVENT_MEMBERS), "event_type": T.VariantType()})
-
 
 def _parse(records: DataFrame) -> DataFrame:
     """Add the payload as text (`record_json`), whether it `is_object`, and its common members as text."""
     decoded = records.withColumn("record_json", utf8_text(F.col("payload")))
-    parsed = decoded.select("*", once(parse_object(F.col("record_json"), _MEMBERS)).alias("members"))
+    parsed = with_object(decoded, F.col("record_json"), EVENT_MEMBERS, "members")
     members = {column: F.col("members")[name] for name, column in EVENT_MEMBERS.items()}
-    members["event_type"] = string_only(members["event_type"])
+    members["event_type"] = once(string_only(members["event_type"], F.col("record_json"), "event_type"))
     return parsed.withColumns({**members, "is_object": F.col("members").isNotNull()}).drop("members")
 
 

@@ -114,6 +114,6 @@ def train_topic_encoder(chunks: DataFrame, topics: int = 128) -> Encoder:
 
     def embed(rows: DataFrame, text: str) -> DataFrame:
         counted = rows if "buckets" in rows.columns else with_term_vector(rows, text)
-        return counted.select(*rows.columns, project("buckets").alias("embedding"))
+        return counted.withColumn("embedding", project("buckets"))
 
     return Encoder(f"topics:{sha256(directions.tobytes()).hexdigest()[:12]}", embed)

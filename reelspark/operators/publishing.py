@@ -4,7 +4,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelspark.functions.binding import once
 from reelspark.functions.content import (
@@ -16,12 +15,11 @@ from reelspark.functions.content import (
     name_for,
     searched_type,
 )
-from reelspark.functions.strict_json import parse_object, string_only
+from reelspark.functions.strict_json import string_only, with_object
 from reelspark.functions.text import is_filled, or_else, or_empty, strip
 from reelspark.functions.times import iso_text
 from reelspark.operators.likes import LIKED, check_likes
 from reelspark.operators.requests import ACCOUNT_ROUTES
-from reelspark.schemas import record
 
 # The `source` member of the events that user actions emit.
 ACTION_SOURCE = "frontend"
@@ -93,18 +91,18 @@ def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
     nesting reach consumers untouched. A rejected envelope keeps only its id and time.
     """
     complete = is_filled("stream_name") & is_filled("partition_key") & is_filled("region_name") & is_filled("event_type")
-    data = F.when(complete, parse_object(F.col("data_json"), record(event_type=T.VariantType())))
     accepted = F.col("data").isNotNull()
-    parsed = envelopes.select("*", once(data).alias("data"))
+    parsed = with_object(envelopes, F.when(complete, F.col("data_json")), ["event_type"], "data")
     parsed = parsed.select("*", once(F.when(accepted, F.json_object_keys("data_json"))).alias("names"))
 
     has_own_type = F.array_contains("names", "event_type")
+    own_type = string_only(F.col("data.event_type"), F.col("data_json"), "event_type")
     type_alone = F.to_json(F.struct("event_type"))
     type_then_data = F.concat(F.rtrim(type_alone, F.lit("}")), F.lit(","), F.substr(strip("data_json"), F.lit(2)))
     details = {
         "stream_name": F.col("stream_name"),
         "partition_key": F.col("partition_key"),
-        "record_type": F.when(has_own_type, string_only(F.col("data.event_type"))).otherwise(F.col("event_type")),
+        "record_type": F.when(has_own_type, own_type).otherwise(F.col("event_type")),
         "member_count": F.size(F.array_union("names", F.array(F.lit("event_type")))),
         "payload": F.when(has_own_type, strip("data_json")).when(F.size("names") > 0, type_then_data).otherwise(type_alone),
     }

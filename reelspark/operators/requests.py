@@ -2,13 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelspark.functions.binding import once
+from reelspark.functions.binding import let, once
 from reelspark.functions.content import is_content_type, searched_type
 from reelspark.functions.strict_json import parse_object, string_only
 from reelspark.functions.text import has_text, is_filled, normalized
-from reelspark.schemas import record
 
 # The most recommendations that one request may ask for.
 MAX_RESULTS = 100
@@ -25,8 +23,8 @@ def _is_result_count(count: Column) -> Column:
 
 def chat_message(body: Column) -> Column:
     """The `message` of a chat request's JSON body, or null unless that is a string with more than white space."""
-    members = parse_object(body, record(message=T.VariantType()))
-    return F.get(F.filter(F.transform(F.array(members["message"]), string_only), has_text), 0)
+    value = parse_object(body, ["message"])["message"]
+    return let(value, lambda message: F.when(has_text(message), string_only(message, body, "message")))
 
 
 def _is_chat_body(body: Column) -> Column:

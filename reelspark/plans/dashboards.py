@@ -59,7 +59,7 @@ def unique_viewers(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def unique_viewers_approx(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The same counts, estimated from stored daily sketches."""
-    return summarize_days(Warehouse.temporary(spark), Inputs(spark, archive_dir).table("activity_stream"))
+    return summarize_days(Warehouse.temporary(spark), Inputs(spark, archive_dir).feed("activity_stream").read())
 
 
 def top_titles_by_genre(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ class Inputs(Archive):
         return imported_favorites(self.table("favorite_imports"))
 
     def events(self, event_types: Collection[str] | None = None) -> DataFrame:
-        return parse_events(self.table("activity_stream"), event_types)
+        return parse_events(self.feed("activity_stream").read(), event_types)
 
     def likes(self) -> DataFrame:
         return like_events(self.events(LIKE_EVENTS.values()))

@@ -43,7 +43,7 @@ def kb_documents(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def document_chunks(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archived free-text documents, cut into overlapping chunks."""
-    return chunks.chunk_documents(Inputs(spark, archive_dir).table("documents"), "text")
+    return chunks.chunk_documents(Inputs(spark, archive_dir).feed("documents").read(), "text")
 
 
 def knowledge_base_ingestion(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -66,12 +66,15 @@ named (kind, value) AS (
     UNION ALL SELECT 'genre', unnest(string_split(genre, ',')) FROM catalog
 ),
 entities AS (SELECT DISTINCT kind, {_terms("value")} AS phrase FROM named WHERE {stripped("value")} <> 'N/A'),
-places AS (
-    SELECT *, unnest(words) AS word, generate_subscripts(words, 1) AS place
-    FROM (SELECT chunk_id, {_terms("chunk_text")} AS words FROM ({CATALOG_CHUNKS}))
+texts AS MATERIALIZED (SELECT chunk_id, {_terms("chunk_text")} AS words FROM ({CATALOG_CHUNKS})),
+spans AS MATERIALIZED (
+    SELECT chunk_id, place, place + size - 1 AS last_place
+    FROM (SELECT chunk_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    JOIN (SELECT DISTINCT phrase[1] AS word, len(phrase) AS size FROM entities) USING (word)
 )
 SELECT chunk_id, kind, array_to_string(phrase, ' ') AS entity, count(*)::INT AS mentions
-FROM places JOIN entities ON word = phrase[1] AND words[place : place + len(phrase) - 1] = phrase
+FROM (SELECT chunk_id, words[place : last_place] AS phrase FROM spans JOIN texts USING (chunk_id))
+JOIN entities USING (phrase)
 GROUP BY ALL
 """
 

@@ -54,7 +54,7 @@ ITEM_SIMILARITY = _model(INTERACTIONS) + "SELECT * FROM model"
 RECOMMENDER_RETRAIN = f"""
 {_model(f"FROM ({INTERACTIONS}) UNION ALL BY NAME FROM ({INTERACTIONS_RECORD})")}
 SELECT content_type, item_id, m.rank, similar_item_id, m.score, earlier.rank AS previous_rank
-FROM model m LEFT JOIN ({ITEM_SIMILARITY}) earlier USING (content_type, item_id, similar_item_id)
+FROM ({ITEM_SIMILARITY}) earlier RIGHT JOIN model m USING (content_type, item_id, similar_item_id)
 WHERE m.rank <= 10
 """
 
@@ -92,21 +92,29 @@ WHERE p.item_id <> a.item_id QUALIFY rank <= n
 
 # The lists of the users in a table `askers`, to follow `_model`.
 _USER_LISTS = """
-personal AS (
+theirs AS MATERIALIZED (FROM seen SEMI JOIN askers USING (content_type, user_id)),
+personal AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY content_type, user_id ORDER BY round(score, 9) DESC, item_id)::INT AS rank
     FROM (
         SELECT content_type, user_id, similar_item_id AS item_id, sum(model.score) AS score
-        FROM askers JOIN seen USING (content_type, user_id) JOIN model USING (content_type, item_id)
+        FROM theirs JOIN model USING (content_type, item_id)
         GROUP BY content_type, user_id, similar_item_id
     ) ANTI JOIN seen USING (content_type, user_id, item_id)
 ),
-popular AS (
+by_audience AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY content_type ORDER BY users DESC, item_id) AS place FROM audiences
+),
+within_reach AS MATERIALIZED (
+    SELECT content_type, user_id, item_id, place
+    FROM (SELECT content_type, user_id, count(*) AS history FROM theirs GROUP BY ALL)
+    JOIN by_audience USING (content_type) WHERE place <= history + 100
+),
+popular AS MATERIALIZED (
     SELECT content_type, user_id, item_id, 0 AS score,
-           row_number() OVER (PARTITION BY content_type, user_id ORDER BY users DESC, item_id)::INT AS rank
-    FROM (FROM askers JOIN audiences USING (content_type)) ANTI JOIN seen USING (content_type, user_id, item_id)
-    QUALIFY rank <= 100
+           row_number() OVER (PARTITION BY content_type, user_id ORDER BY place)::INT AS rank
+    FROM within_reach ANTI JOIN seen USING (content_type, user_id, item_id)
 ),
-lists AS (
+lists AS MATERIALIZED (
     SELECT *, false AS fallback FROM personal
     UNION ALL SELECT *, true FROM popular ANTI JOIN personal USING (content_type, user_id)
 )

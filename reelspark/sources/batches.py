@@ -36,7 +36,7 @@ def add_batch(rows: DataFrame, root: Location, batch: str, file_format: str, **o
     try:
         rows.write.partitionBy("folder").format(file_format).options(**options).save((staging / "rows").path)
         for part in (staging / "rows").children():
-            target = root / unquote(part.name.removeprefix("folder=")) / batch
+            target = root / unquote(part.name.removeprefix("folder=")) / folder_name_of(batch)
             if not target.exists():
                 part.move_to(target)
     finally:

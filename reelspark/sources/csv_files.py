@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,13 @@ from reelspark.sources.location import Location
 from reelspark.sources.tables import Versions
 
 # RFC 4180. Spark's defaults escape with a backslash and trim the fields that they write.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Headers of the suppliers' files that differ from the column names used here by more than their case.
 SUPPLIER_HEADERS = {
@@ -38,6 +45,12 @@ _COLUMN_NAMES = {header.lower(): name for header, name in SUPPLIER_HEADERS.items
 # `monotonically_increasing_id` counts the rows of a task in this many low bits.
 _ROW_BITS = 33
 _HEADER_READERS = 16
+_LONGEST_HEADER = 1 << 16
+
+
+class _Header(NamedTuple):
+    names: tuple[str, ...]
+    line_end: str
 
 
 class UnusableFile(ValueError):
@@ -53,16 +66,17 @@ def _current_files(location: Location) -> list[Location]:
     return [file for entry in entries for file in _current_files(entry)]
 
 
-def _header(file: Location) -> tuple[str, ...]:
-    """The file's column names; none if it is empty. Unnamed and repeated columns are named by their position."""
-    with closing(file.lines()) as lines:
-        first = next((line for line in lines if line.strip()), "")
+def _header(file: Location) -> _Header | None:
+    """The file's header, or None if it is empty. Unnamed and repeated columns are named by their position."""
+    found = re.search(r"([^\r\n]+)(\r\n|\r|\n)?", file.head(_LONGEST_HEADER).decode("utf-8-sig", "replace"))
+    if not found:
+        return None
     names: list[str] = []
-    for position, cell in enumerate(next(csv.reader([first.removeprefix("\ufeff")]), [])):
+    for position, cell in enumerate(next(csv.reader([found[1]]))):
         name = cell.strip().lower()
         name = _COLUMN_NAMES.get(name, name)
         names.append(name if name and name not in names else f"column_{position}")
-    return tuple(names)
+    return _Header(tuple(names), found[2] or "\n")
 
 
 def _number_lines(rows: DataFrame, paths: list[str]) -> DataFrame:
@@ -101,15 +115,15 @@ def read_csv(
                 by_header[header].append(file.path)
     if not by_header:
         raise UnusableFile(f"{location.path} is empty")
-    absent = [name for name in required if any(name not in header for header in by_header)]
+    absent = [name for name in required if any(name not in header.names for header in by_header)]
     if absent:
         raise UnusableFile(f"{location.path} lacks the column {', '.join(absent)}")
 
-    by_position = numbered and any("line_no" not in header for header in by_header)
+    by_position = numbered and any("line_no" not in header.names for header in by_header)
 
-    def scan(header: tuple[str, ...]) -> DataFrame:
-        reader = location.spark.read.schema(record(**texts(*header)))
-        rows = reader.csv(by_header[header], multiLine=multiline or by_position, **_DIALECT)
+    def scan(header: _Header) -> DataFrame:
+        reader = location.spark.read.schema(record(**texts(*header.names)))
+        rows = reader.csv(by_header[header], multiLine=multiline or by_position, lineSep=header.line_end, **_DIALECT)
         if by_position:
             return rows.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.monotonically_increasing_id()})
         return rows

@@ -9,25 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelspark.schemas import STREAM_RECORDS
+from reelspark.session import task_slots
 from reelspark.sources.batches import add_batch, folder_name, folder_name_of
 from reelspark.sources.location import Location
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A Parquet file, or all files below a folder. At most one of the two limits bounds a micro-batch."""
+    """A Parquet file, or all files below a folder.
+
+    At most one of the two limits bounds a micro-batch. Where batches hold too few files to occupy the cluster,
+    `spread_by` names a unique column by which their rows are dealt to all cores.
+    """
 
     location: Location
     schema: StructType
     files_per_batch: int | None = None
     bytes_per_batch: int | None = None
+    spread_by: str | None = None
 
     def limited_to_bytes(self, limit: int) -> Feed:
         return replace(self, files_per_batch=None, bytes_per_batch=limit)
 
     def read(self) -> DataFrame:
         """Everything that has arrived so far."""
-        return self.location.spark.read.schema(self.schema).parquet(self.location.path, recursiveFileLookup=True)
+        reader = self.location.spark.read.schema(self.schema)
+        return self._spread(reader.parquet(self.location.path, recursiveFileLookup=True))
 
     def stream(self) -> DataFrame:
         """The rows from the oldest file on."""
@@ -38,7 +45,10 @@ class Feed:
         if not self.location.is_folder():
             # A stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
             path = f"{path[:-1]}[{path[-1]}]"
-        return reader.parquet(path, recursiveFileLookup=True)
+        return self._spread(reader.parquet(path, recursiveFileLookup=True))
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(task_slots(rows.sparkSession), self.spread_by) if self.spread_by else rows
 
 
 class EventStreams:

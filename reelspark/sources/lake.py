@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelspark.functions.strict_json import STRICT_OPTIONS
 from reelspark.schemas import EVENT_MEMBERS, LONG, TEXT, record, texts
 from reelspark.sources.batches import add_batch, folder_name, folder_name_of
 from reelspark.sources.location import Location
 from reelspark.sources.tables import no_rows
 
 _ERROR_LINE = record(sequence_no=LONG, arrived_at_micros=LONG, **texts("partition_key", "reason", "payload_hex"))
-_JSON_OPTIONS = {"maxStringLen": str(2**31 - 1)}
 
 
 def _lines(spark: SparkSession, locations: Sequence[Location]) -> DataFrame:
@@ -25,7 +25,7 @@ def _lines(spark: SparkSession, locations: Sequence[Location]) -> DataFrame:
 
 def _events(lines: DataFrame) -> DataFrame:
     members = record(**texts(*EVENT_MEMBERS))
-    parsed = lines.select(F.inline(F.array(F.from_json("value", members, _JSON_OPTIONS))))
+    parsed = lines.select(F.inline(F.array(F.from_json("value", members, STRICT_OPTIONS))))
     return parsed.withColumnsRenamed(EVENT_MEMBERS)
 
 
@@ -65,7 +65,7 @@ class EventLake:
     def errors(self) -> DataFrame:
         """The failed records with their reasons. `unhex(payload_hex)` restores the original bytes."""
         lines = _lines(self.root.spark, [self.root / "errors"])
-        return lines.select(F.inline(F.array(F.from_json("value", _ERROR_LINE, _JSON_OPTIONS)))).select(
+        return lines.select(F.inline(F.array(F.from_json("value", _ERROR_LINE, STRICT_OPTIONS)))).select(
             "sequence_no",
             F.timestamp_micros("arrived_at_micros").alias("arrived_at"),
             "partition_key",
@@ -85,7 +85,7 @@ def write_manifest(manifest: Location, folders: Sequence[Location]) -> None:
 
 def read_manifest_events(manifest: Location) -> DataFrame:
     """The events in all files below the folders that the manifest lists, and in no other folder."""
-    content = json.loads("\n".join(manifest.lines()))
+    content = json.loads(manifest.head())
     prefixes = {prefix.rstrip("/") + "/" for entry in content["fileLocations"] for prefix in entry["URIPrefixes"]}
     outermost = [prefix for prefix in sorted(prefixes) if not prefix.startswith(tuple(prefixes - {prefix}))]
     return _events(_lines(manifest.spark, [Location(manifest.spark, prefix) for prefix in outermost]))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -52,17 +51,13 @@ class Location:
         self._files.mkdirs(self._path)
         return self
 
-    def lines(self) -> Iterator[str]:
-        """The lines of a UTF-8 file, read one at a time. A compressed file is recognized by its extension."""
-        jvm = self.spark._jvm
-        codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._files.getConf())
-        codec = codecs.getCodec(self._path)
-        stream = self._files.open(self._path)
-        decoder = getattr(jvm, "java.io.InputStreamReader")(
-            stream if codec is None else codec.createInputStream(stream), "UTF-8"
-        )
-        with closing(getattr(jvm, "java.io.BufferedReader")(decoder)) as reader:
-            yield from iter(reader.readLine, None)
+    def head(self, limit: int = 2**31 - 1) -> bytes:
+        """The file's first bytes, by default all of them. A compressed file is recognized by its extension."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._files.getConf()).getCodec(self._path)
+        raw = self._files.open(self._path)
+        with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+            return bytes(stream.readNBytes(limit))
 
     def create_file(self, text: str = "") -> None:
         """Write a new file. Fails rather than replace an existing one."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelspark.session import run_for_each
+from reelspark.sources.batches import folder_name_of
 from reelspark.sources.location import Location
 
 FULL = "full"
@@ -48,9 +49,12 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 class Version:
     number: int
     kind: str
-    batch: str
+    label: str
     folder: Location
 
+    def is_batch(self, batch: str | None) -> bool:
+        return bool(batch) and self.label == folder_name_of(batch)
+
 
 class Versions:
     """The numbered folders of one dataset, export or model."""
@@ -63,8 +67,8 @@ class Versions:
         """The completed versions, oldest first."""
         versions = []
         for marker in self._markers.children():
-            number, kind, _, batch = marker.name.split("-", 3)
-            versions.append(Version(int(number), kind, batch, self.root / marker.name))
+            number, kind, _, label = marker.name.split("-", 3)
+            versions.append(Version(int(number), kind, label, self.root / marker.name))
         return [version for version in versions if up_to is None or version.number <= up_to]
 
     def latest(self, up_to: int | None = None) -> Version:
@@ -78,7 +82,7 @@ class Versions:
         """A fresh folder to write into. It becomes the latest version only if the block ends without an error."""
         self._markers.make_folder()
         number = max((version.number for version in self.committed()), default=0) + 1
-        name = f"{number:010d}-{kind}-{uuid4().hex[:8]}-{batch or 'run'}"
+        name = f"{number:010d}-{kind}-{uuid4().hex[:8]}-{folder_name_of(batch) if batch else '~'}"
         yield self.root / name
         (self._markers / name).create_file()
 
@@ -109,16 +113,16 @@ class Table:
         self._write(conform(rows, self.schema), CHANGES, batch)
 
     def has_batch(self, batch: str) -> bool:
-        return any(version.batch == batch for version in self.versions.committed())
+        return any(version.is_batch(batch) for version in self.versions.committed())
 
     def read_before(self, batch: str | None) -> DataFrame:
         """The rows that a named batch found when it was written, or the current rows if it has not been yet."""
-        written = (version.number for version in self.versions.committed() if version.batch == batch)
+        written = (version.number for version in self.versions.committed() if version.is_batch(batch))
         return self.read(next((number - 1 for number in written), None))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one named batch wrote."""
-        return self._scan([version for version in self.versions.committed() if version.batch == batch], self.schema)
+        return self._scan([version for version in self.versions.committed() if version.is_batch(batch)], self.schema)
 
     def _live(self, up_to: int | None = None) -> list[Version]:
         """The newest full version and all changes since."""

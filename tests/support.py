@@ -1,8 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
+import json
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
@@ -14,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelspark.operators.knowledge import retrieval
 from reelspark.sources.archive import INPUTS
+from reelspark.sources.feeds import Feed
+from reelspark.sources.location import Location
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -106,3 +112,38 @@ def settings(spark, values: dict[str, object]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan after running it, with the choices of adaptive execution."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def follow_with_crashes(start_job: Callable, feed: Feed, checkpoint: Location, deliveries: Iterable[list]) -> None:
+    """Run a streaming job after each delivery, and then again as if it had died just before recording that batch."""
+    for number, rows in enumerate(deliveries):
+        write_parquet(f"{feed.location.path}/delivery-{number}.parquet", feed.schema, rows)
+        start_job().awaitTermination()
+        for name in (f"{number}", f".{number}.crc"):
+            Path(checkpoint.path, "commits", name).unlink()
+        start_job().awaitTermination()
+
+
+def ranked_lists(result) -> dict[object, list[tuple]]:
+    """Rows of `(owner, rank, entry, score)` as each owner's `(entry, score)` list, after checking that it is one."""
+    lists = defaultdict(list)
+    for owner, rank, entry, score in sorted(tuples(result)):
+        ranked = lists[owner]
+        assert rank == len(ranked) + 1 and math.isfinite(score)
+        assert all(entry != earlier and score <= higher + 1e-9 for earlier, higher in ranked)
+        ranked.append((entry, score))
+    return dict(lists)
+
+
+def chat_questions(spark, messages: Iterable[str]) -> DataFrame:
+    """The questions of chat requests that carry these messages, numbered from 0."""
+    rows = [{"request_id": i, "route": "chat", "body": json.dumps({"message": text})} for i, text in enumerate(messages)]
+    return retrieval.chat_questions(frame(spark, INPUTS["api_requests"], rows))
