@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.term_vectors import VECTOR_WIDTH
 from reelspark.operators.knowledge.chunks import with_term_vector
+from reelspark.operators.knowledge.retrieval import distinct_questions, for_requests
 from reelspark.operators.knowledge.vectors import as_lists, unit_rows
 from reelspark.operators.scale.tiles import strips
 
@@ -34,6 +35,15 @@ def configured_encoder(spark: SparkSession) -> Encoder | None:
     return onnx_encoder(folder) if folder else None
 
 
+def embed_chunks_and_questions(chunks: DataFrame, questions: DataFrame, encoder: Encoder) -> DataFrame:
+    """`(kind, text_id, embedding, encoder)` for every chunk and every question, all in one vector space."""
+    of_chunks = encoder.embed(chunks, "chunk_text").selectExpr("'chunk'", "chunk_id", "embedding")
+    # Spark estimates an array at one element, so without the hint it would broadcast any number of embeddings.
+    of_messages = encoder.embed(distinct_questions(questions), "message").hint("merge")
+    of_questions = for_requests(questions, of_messages).selectExpr("'question'", "string(request_id)", "embedding")
+    return of_chunks.union(of_questions).toDF("kind", "text_id", "embedding").withColumn("encoder", F.lit(encoder.name))
+
+
 def onnx_encoder(folder: str, window: int = 512) -> Encoder:
     """A pretrained transformer whose first output is one vector per token. Needs `onnxruntime` and `tokenizers`.
 

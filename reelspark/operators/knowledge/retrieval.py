@@ -16,7 +16,7 @@ from reelspark.operators.knowledge.chunks import with_term_vector
 from reelspark.operators.requests import chat_message
 from reelspark.operators.scale.joins import lookup
 from reelspark.operators.scale.ranking import by_score, top_n, top_n_distinct
-from reelspark.operators.scale.tiles import NO_MATCH, TiledSearch, sparse_products
+from reelspark.operators.scale.tiles import TiledSearch, sparse_products
 from reelspark.sources.scratch import materialize
 
 RETRIEVED_CHUNKS = 5
@@ -51,19 +51,13 @@ def _question_vectors(questions: DataFrame) -> DataFrame:
     return materialize(vectors.drop("message"), "questions")
 
 
-def _positive_cosines(askers: pa.Table, offers: pa.Table) -> Callable[[slice], np.ndarray]:
-    products = sparse_products(askers, offers, "buckets", "weights")
-
-    def cosines(strip: slice) -> np.ndarray:
-        scores = products(strip)
-        return np.where(scores > 0, scores, NO_MATCH)
-
-    return cosines
+def _cosines(askers: pa.Table, offers: pa.Table) -> Callable[[slice], np.ndarray]:
+    return sparse_products(askers, offers, "buckets", "weights")
 
 
 def _closest(vectors: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
-    search = TiledSearch("question_id", ["chunk_id"], _positive_cosines, k)
-    found = search.across(vectors, chunks.select("chunk_id", *_VECTOR))
+    search = TiledSearch("question_id", ["chunk_id"], _cosines, k)
+    found = search.across(vectors, chunks.select("chunk_id", *_VECTOR)).where("score > 0")
     return top_n(found, ["question_id"], by_score("chunk_id"), k).select("question_id", "rank", "chunk_id", "score")
 
 
@@ -111,6 +105,6 @@ def build_champion_index(
 def retrieve_champions(questions: DataFrame, index: DataFrame, k: int = RETRIEVED_CHUNKS) -> DataFrame:
     """Each question's `k` best chunks among the champions of its buckets. The scores are true cosines."""
     askers = _question_vectors(questions).withColumn("bucket", F.explode("buckets"))
-    found = TiledSearch("question_id", ["chunk_id"], _positive_cosines, k).within(["bucket"], askers, index)
+    found = TiledSearch("question_id", ["chunk_id"], _cosines, k).within(["bucket"], askers, index)
     best = top_n_distinct(found.drop("bucket"), ["question_id"], by_score("chunk_id"), k)
     return best.select("question_id", "rank", "chunk_id", "score")

@@ -7,6 +7,7 @@ from reelspark.functions.content import is_content_type
 from reelspark.functions.numbers import whole_number
 from reelspark.functions.text import comma_list, is_filled, or_empty
 from reelspark.operators.requests import is_valid
+from reelspark.sources.scratch import materialize
 
 USER = ["user_id", "content_type"]
 ITEM = ["item_id", "content_type"]
@@ -63,6 +64,11 @@ def histories(interactions: DataFrame) -> DataFrame:
     return interactions.select(*SEEN).distinct()
 
 
+def stored_histories(interactions: DataFrame) -> DataFrame:
+    """`histories` on scratch storage, for the training operators, which read them several times."""
+    return materialize(histories(interactions), "histories")
+
+
 def audience_sizes(seen: DataFrame) -> DataFrame:
     """Each item's number of `users` in the histories."""
     return seen.groupBy(*ITEM).agg(F.count("*").alias("users"))

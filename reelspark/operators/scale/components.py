@@ -5,14 +5,18 @@ into its neighbor with the lowest pseudo-random priority. The graph shrinks by a
 long chains take a logarithmic number of passes, and a hub costs only an aggregate and a many-to-one join.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.operators.scale.joins import lookup
 from reelspark.sources.scratch import materialize
 
+_REMAINDER_EDGES = 50_000
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node with the lowest priority among itself and its neighbors."""
@@ -27,17 +31,38 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return followed.withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`(node, leader)` for both ends of the edges `(a, b)`. Nodes share a leader exactly if a path joins them."""
+def _merge_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over the few edges that contraction has left."""
+    parent: dict = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["a"], batch["b"]):
+            lower, higher = sorted(map(root, ends))
+            parent[higher] = lower
+    yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "leader"])
+
+
+def connected_components(edges: DataFrame, remainder_edges: int = _REMAINDER_EDGES) -> DataFrame:
+    """`(node, leader)` for both ends of the edges `(a, b)`. Nodes share a leader exactly if a path joins them.
+
+    The last passes would run whole jobs for a handful of edges. So once a count shows that contraction has left at most
+    `remainder_edges`, one task finishes those.
+    """
     passes = []
     for seed in count():
         leaders = materialize(_leaders(edges, seed), "leaders")
         passes.append(leaders)
         contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where("a != b")
         edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
-        if edges.isEmpty():
+        if edges.count() <= remainder_edges:
             break
-    labels = passes.pop()
-    while passes:
-        labels = _follow(passes.pop(), "leader", labels)
+    labels = edges.repartition(1).mapInPandas(_merge_remainder, passes[0].schema)
+    for leaders in reversed(passes):
+        labels = _follow(leaders, "leader", labels)
     return labels

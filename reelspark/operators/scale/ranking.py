@@ -5,7 +5,7 @@ Spark applies a rank limit in every map task before the shuffle, so a hot group
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import score_step
@@ -13,15 +13,20 @@ from reelspark.functions.numbers import score_step
 Order = Sequence[Column | str]
 
 
+def _ranking(keys: Sequence[str], order: Order) -> WindowSpec:
+    # Ids tend to begin alike, and Spark's sort is fast only where the first eight bytes of the first key decide.
+    return Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+
+
 def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str = "rank") -> DataFrame:
     """The first `n` rows of each group, numbered from 1. End `order` with a unique column to make this repeatable."""
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = rows.withColumn(rank, F.row_number().over(_ranking(keys, order)))
     return numbered.where(F.col(rank) <= n)
 
 
 def top_n_distinct(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str = "rank") -> DataFrame:
     """`top_n` of the distinct rows. Copies are removed after the cut, which saves a shuffle of all rows."""
-    numbered = rows.withColumn(rank, F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = rows.withColumn(rank, F.dense_rank().over(_ranking(keys, order)))
     return numbered.where(F.col(rank) <= n).dropDuplicates([*keys, rank])
 
 

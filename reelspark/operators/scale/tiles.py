@@ -18,18 +18,17 @@ from reelspark.operators.scale.joins import lookup
 from reelspark.schemas import DOUBLE, record
 from reelspark.session import shuffle_width, task_slots
 
-NO_MATCH = -np.inf
-
 # Given a tile's asking and offered rows, a scorer returns a function from a slice of the askers to their scores
-# against all offers, with NO_MATCH where a pair is not a candidate.
+# against all offers.
 Scorer = Callable[[pa.Table, pa.Table], Callable[[slice], np.ndarray]]
 
 # The most rows on either side of a tile. Below that, tiles are as large as still gives every core some.
 TILE_SIDE_SETTING = "spark.reelspark.tileSide"
 _LARGEST_SIDE = 32_768
 _SMALLEST_SIDE = 2_048
+_TILES_PER_SLOT = 4
 # A task holds this many scores at a time, whatever the size of its tile.
-_STRIP_CELLS = 1 << 19
+_STRIP_CELLS = 1 << 16
 _TILE = ["_tile_row", "_tile_column"]
 
 
@@ -56,9 +55,14 @@ class TiledSearch:
         return self._search(lookup(askers, sizes, keys), lookup(offers, sizes, keys), list(keys))
 
     def _search(self, askers: DataFrame, offers: DataFrame, keys: list[str]) -> DataFrame:
+        # Both sides often stem from one table, and a cogroup can tell their columns apart only if they are named anew.
+        offers = offers.toDF(*offers.columns)
+        spark = askers.sparkSession
+        tasks = max(shuffle_width(spark), _TILES_PER_SLOT * task_slots(spark))
+
         def tiled(side: DataFrame, tile_row: Column, tile_column: Column):
             placed = side.where("_rows > 0 AND _columns > 0").withColumns(dict(zip(_TILE, (tile_row, tile_column))))
-            spread = placed.drop("_rows", "_columns").repartition(shuffle_width(side.sparkSession), *keys, *_TILE)
+            spread = placed.drop("_rows", "_columns").repartition(tasks, *keys, *_TILE)
             return spread.groupBy(*keys, *_TILE)
 
         def one_of(count: str, *row_id: str) -> Column:
@@ -71,7 +75,7 @@ class TiledSearch:
         schema = record(**ids, **{name: offers.schema[name].dataType for name in self.offer_id}, score=DOUBLE)
         return (
             tiled(askers, one_of("_rows", self.asker_id), each_of("_columns"))
-            .cogroup(tiled(offers.toDF(*offers.columns), each_of("_rows"), one_of("_columns", *self.offer_id)))
+            .cogroup(tiled(offers, each_of("_rows"), one_of("_columns", *self.offer_id)))
             .applyInArrow(_tile_search(list(ids), list(self.offer_id), self.scorer, self.k), schema)
         )
 
@@ -79,7 +83,7 @@ class TiledSearch:
 def _blocks(askers: Column, offers: Column, spark: SparkSession) -> dict[str, Column]:
     """Into how many rows and columns of tiles a group with these numbers of askers and offers is cut."""
     largest = int(spark.conf.get(TILE_SIDE_SETTING, str(_LARGEST_SIDE)))
-    side = F.sqrt(askers.cast("double") * offers / (4 * task_slots(spark)))
+    side = F.sqrt(askers.cast("double") * offers / (_TILES_PER_SLOT * task_slots(spark)))
     side = F.least(F.greatest(side, F.lit(_SMALLEST_SIDE)), F.lit(largest))
     return {"_rows": F.ceil(askers / side), "_columns": F.ceil(offers / side)}
 
@@ -109,16 +113,20 @@ def strips(rows: int, columns: int) -> Iterator[slice]:
 
 def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of each row's `k` best scores, ties going to the earlier column."""
-    width = scores.shape[1]
-    # The k-th highest of a row's stretch maxima cannot exceed its k-th highest score, and costs one pass to find.
-    maxima = np.maximum.reduceat(scores, np.arange(0, width, max(width // (8 * k), 1)), axis=1)
-    kth = max(maxima.shape[1] - k, 0)
-    floor = np.partition(maxima, kth, axis=1)[:, kth] - 2 / SCORE_STEPS
-    rows, columns = np.divmod(np.flatnonzero(scores > floor[:, None]), width)
-    values = scores[rows, columns]
-    ranked = np.lexsort((-np.floor(values * SCORE_STEPS + 0.5), rows))
+    height, width = scores.shape
+    # A merit's whole part is the score at nine decimals and its fraction breaks ties, so a row's merits all differ.
+    merits = scores * SCORE_STEPS
+    merits += 0.5
+    np.floor(merits, out=merits)
+    merits -= np.arange(width) / width
+    # Columns are dealt into lanes. The k-th best lane's maximum costs one pass, and few merits reach it.
+    lanes = min(width, max(8 * k, 128))
+    maxima = merits[:, : width - width % lanes].reshape(height, -1, lanes).max(axis=1)
+    bar = np.sort(maxima, axis=1)[:, max(lanes - k, 0)]
+    rows, columns = np.divmod(np.flatnonzero(merits >= bar[:, None]), width)
+    ranked = np.lexsort((-merits[rows, columns], rows))
     kept = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[kept], columns[kept], values[kept]
+    return rows[kept], columns[kept], scores[rows[kept], columns[kept]]
 
 
 def sparse_products(
@@ -155,10 +163,10 @@ def sparse_products(
 def jaccard_overlaps(askers: pa.Table, offers: pa.Table, members: str) -> Callable[[slice], np.ndarray]:
     """The Jaccard overlap of the rows' lists of distinct `members`; 0 where a list is empty."""
     shared_by = sparse_products(askers, offers, members)
-    asked, offered = (pc.list_value_length(side[members]).to_numpy() for side in (askers, offers))
+    asked, offered = (pc.list_value_length(side[members]).to_numpy().clip(min=1.0) for side in (askers, offers))
 
     def overlaps(strip: slice) -> np.ndarray:
         shared = shared_by(strip)
-        return shared / np.maximum(asked[strip, None] + offered - shared, 1)
+        return shared / (asked[strip, None] + offered - shared)
 
     return overlaps

@@ -43,7 +43,7 @@ def _occurrences(queries: DataFrame, catalog: DataFrame, *, anywhere: bool) -> D
     those few lengths. Where one is an anchor, it is extended to the lengths of that anchor's queries and looked up
     among them in full. Both joins are many-to-one, so the work per title does not grow with the number of queries.
     """
-    asked = queries.select(*QUERY).distinct().withColumn("size", _anchor_length(F.length("query")))
+    asked = materialize(queries.select(*QUERY).distinct(), "queries").withColumn("size", _anchor_length(F.length("query")))
     anchors = asked.groupBy(F.left("query", "size").alias("anchor"), "content_type")
     anchors = anchors.agg(F.collect_set(F.length("query")).alias("lengths"))
 

@@ -1,7 +1,6 @@
 """Queries that build the knowledge base and answer chat messages from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelspark.jobs import knowledge as jobs
 from reelspark.jobs.catalog import export_corpus, store_titles
@@ -71,11 +70,7 @@ def kb_model_embeddings(spark: SparkSession, archive_dir: str) -> DataFrame:
     inputs = Inputs(spark, archive_dir)
     stored, questions = _with_chunks(inputs).chunks.read(), inputs.questions()
     encoder = encoders.configured_encoder(spark) or encoders.train_topic_encoder(stored)
-
-    of_chunks = encoder.embed(stored, "chunk_text").selectExpr("'chunk'", "chunk_id", "embedding")
-    of_messages = encoder.embed(retrieval.distinct_questions(questions), "message")
-    of_questions = retrieval.for_requests(questions, of_messages).selectExpr("'question'", "string(request_id)", "embedding")
-    return of_chunks.union(of_questions).toDF("kind", "text_id", "embedding").withColumn("encoder", F.lit(encoder.name))
+    return encoders.embed_chunks_and_questions(stored, questions, encoder)
 
 
 def kb_entity_links(spark: SparkSession, archive_dir: str) -> DataFrame:

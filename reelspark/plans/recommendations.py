@@ -9,7 +9,7 @@ from reelspark.functions.content import CONTENT_TYPES
 from reelspark.jobs import recommender as jobs
 from reelspark.operators.catalog import ITEM_EXPORT_FIELDS, clean_titles
 from reelspark.operators.recommend import approximate, cold_start, evaluation, serving
-from reelspark.operators.recommend.datasets import histories
+from reelspark.operators.recommend.datasets import histories, stored_histories
 from reelspark.plans.inputs import Inputs
 from reelspark.session import run_for_each, run_together
 from reelspark.sources.csv_files import export_csv
@@ -87,13 +87,13 @@ def item_similarity(spark: SparkSession, archive_dir: str) -> DataFrame:
 def item_similarity_approx(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each item's ten best neighbors, found at linear cost."""
     inputs = Inputs(spark, archive_dir)
-    return approximate.approximate_similarity(inputs.interactions(), inputs.items())
+    return approximate.approximate_similarity(stored_histories(inputs.interactions()), inputs.items())
 
 
 def cold_item_neighbors(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The ten closest items by genre for each item that shares no user with any other."""
     inputs = Inputs(spark, archive_dir)
-    return cold_start.cold_item_neighbors(inputs.interactions(), inputs.items())
+    return cold_start.cold_item_neighbors(histories(inputs.interactions()), inputs.items())
 
 
 def similar_items_training(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -106,8 +106,10 @@ by_audience AS MATERIALIZED (
 ),
 within_reach AS MATERIALIZED (
     SELECT content_type, user_id, item_id, place
-    FROM (SELECT content_type, user_id, count(*) AS history FROM theirs GROUP BY ALL)
-    JOIN by_audience USING (content_type) WHERE place <= history + 100
+    FROM (
+        SELECT content_type, user_id, unnest(range(1, count(item_id) + 101)) AS place
+        FROM askers LEFT JOIN theirs USING (content_type, user_id) GROUP BY content_type, user_id
+    ) JOIN by_audience USING (content_type, place)
 ),
 popular AS MATERIALIZED (
     SELECT content_type, user_id, item_id, 0 AS score,

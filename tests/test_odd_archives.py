@@ -31,7 +31,7 @@ POOLS = {
     **dict.fromkeys(["received_at", "requested_at", "arrived_at"], [at(minutes=15 * step) for step in range(120)]),
     "title": TITLES,
     "genre": ["Drama", "Drama, Comedy", " drama,\xa0Comedy,Comedy", "Sci-Fi,N/A", "N/A", "", None],
-    "plot": ["Bo Ray sails.", 'A "sea",\r\nthe sea\\', "word " * 790 + "Dé Wu", " ", "N/A", "", None],
+    "plot": ["Bo Ray sails to Port Ember.", 'A "sea",\r\nthe sea\\', "word " * 790 + "Dé Wu", " ", "N/A", "", None],
     "content_type": ["movies", "movies", "series", "series", "movie", "Movies", ""],
     "title_type": ["movie", "series", "Movies", None],
     "response": ["True", "False", "true", None],

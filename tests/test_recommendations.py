@@ -9,6 +9,7 @@ import pytest
 from reelspark.jobs import recommender as jobs
 from reelspark.operators.recommend import cold_start, evaluation, serving
 from reelspark.operators.recommend.approximate import approximate_similarity
+from reelspark.operators.recommend.datasets import histories
 from reelspark.operators.recommend.similarity import item_similarity
 from reelspark.operators.recommend.tastes import walk_probabilities
 from reelspark.operators.scale.ordered import SMALL_GROUP_SETTING
@@ -32,8 +33,9 @@ def _random_histories(rng: random.Random, lengths: list[int]) -> list[tuple]:
 
 
 def _frames(spark, seen: list[tuple], genres: dict):
+    interactions = frame(spark, "user_id string, item_id string, content_type string", [(*p, "movies") for p in seen])
     return (
-        frame(spark, "user_id string, item_id string, content_type string", [(*pair, "movies") for pair in seen]),
+        histories(interactions),
         frame(spark, "content_type string, item_id string, genres array<string>", [("movies", *g) for g in genres.items()]),
     )
 

@@ -12,7 +12,7 @@ from reelspark.operators.scale.components import connected_components
 from reelspark.operators.scale.joins import lookup
 from reelspark.operators.scale.ordered import SMALL_GROUP_SETTING, OrderedGroups, has_crowded_group
 from reelspark.operators.scale.ranking import top_n, top_n_distinct
-from reelspark.operators.scale.tiles import NO_MATCH, best_per_row
+from reelspark.operators.scale.tiles import best_per_row
 from tests import brute_force
 from tests.support import assert_rows, executed_plan, frame, settings, tuples
 
@@ -68,17 +68,18 @@ def test_rank_limits_apply_before_the_shuffle(spark, cut):
 def test_best_scores_per_row_break_ties_by_column(width, k):
     rng = np.random.default_rng(6)
     scores = rng.integers(-3, 12, (50, width)) / 12 + rng.uniform(-1e-13, 1e-13, (50, width))
-    scores[rng.random((50, width)) < rng.random((50, 1))] = NO_MATCH
+    scores[rng.random((50, width)) < rng.random((50, 1))] = 0
     rows, columns, _ = best_per_row(scores, k)
     for row, values in enumerate(scores):
-        expected = brute_force.best({column: value for column, value in enumerate(values) if value > NO_MATCH}, k)
+        expected = brute_force.best(dict(enumerate(values)), k)
         assert list(columns[rows == row]) == [column for _, column, _ in expected]
 
 
-def test_components_of_a_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("remainder_edges", [0, 80])
+def test_components_of_a_chain_a_star_and_a_loop(spark, remainder_edges):
     chain = random.Random(7).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1100)), (2000, 2000), (1001, 1000)]
     islands = defaultdict(set)
-    for node, leader in tuples(connected_components(frame(spark, "a int, b int", edges))):
+    for node, leader in tuples(connected_components(frame(spark, "a int, b int", edges), remainder_edges)):
         islands[leader].add(node)
     assert sorted(islands.values(), key=min) == [set(range(200)), set(range(1000, 1100)), {2000}]
