@@ -260,8 +260,15 @@ def _extract_entities(run: Run) -> DataFrame:
 def _chat(run: Run) -> DataFrame:
     """Answer the chat messages in a Parquet table of requests from the knowledge base."""
     warehouse, questions = run.warehouse, retrieval.chat_questions(run.input(schemas.API_REQUESTS).read())
-    stored = warehouse.catalog(), warehouse.chunks.read(), warehouse.links.read()
-    return chat.chat_answers(questions, *stored, configured_model(run.spark))
+    stored = knowledge.stored_knowledge(warehouse, configured_encoder(run.spark))
+    return chat.chat_answers(questions, warehouse.catalog(), stored, configured_model(run.spark))
+
+
+@command("superseded", "--warehouse")
+def _superseded(run: Run) -> None:
+    """Print the version folders that no current table, export or model reads any more."""
+    for folder in run.warehouse.superseded():
+        print(folder.path)
 
 
 def _parser() -> argparse.ArgumentParser:

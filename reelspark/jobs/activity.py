@@ -16,7 +16,9 @@ from reelspark.sources.location import Location
 from reelspark.warehouse import ACTIVITY_STREAM, Warehouse, read_by_type
 
 
-def backfill_likes(warehouse: Warehouse, files: Mapping[str, Location], sent_at: datetime) -> tuple[DataFrame, LoadReport]:
+def backfill_likes(
+    warehouse: Warehouse, files: Mapping[str, Location], sent_at: datetime
+) -> tuple[DataFrame, LoadReport]:
     """Send files of earlier likes into the activity stream, and return the records sent and the counts per file.
 
     `sent_at` also identifies the backfill, so rerunning a stopped one with the same time sends nothing twice.

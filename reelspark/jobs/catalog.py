@@ -50,11 +50,12 @@ def load_catalog(
     stages = (count.alias(stage) for stage, count in catalog.stage_counts(lines, content_type).items())
     cleaned = materialize(catalog.clean_titles(lines.observe(counts, *stages), content_type), "cleaned-titles")
 
+    items = cleaned.select(*catalog.ITEM_EXPORT_FIELDS[content_type])
     sample, *_ = run_together(
         source.spark,
         catalog.preview(cleaned, ["line_no"]).collect,
         lambda: table.upsert(catalog.latest_titles(cleaned)),
-        lambda: export_csv(cleaned.select(*catalog.ITEM_EXPORT_FIELDS[content_type]), item_export, single_file=single_file),
+        lambda: export_csv(items, item_export, single_file=single_file),
         lambda: _export_to_corpus(cleaned, content_type, corpus),
     )
     log.info("Loaded %s from %s; rows by stage: %s", content_type, source.path, counts.get)
@@ -65,7 +66,8 @@ def load_catalog(
 
 def load_delivery(warehouse: Warehouse, content_type: str, source: Location) -> CatalogLoad:
     """`load_catalog` into the warehouse's own table and export folders."""
-    return load_catalog(content_type, source, warehouse.item_export(content_type), warehouse.titles(content_type), warehouse.corpus)
+    item_export, table = warehouse.item_export(content_type), warehouse.titles(content_type)
+    return load_catalog(content_type, source, item_export, table, warehouse.corpus)
 
 
 def store_titles(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> None:
@@ -78,7 +80,7 @@ def store_titles(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> None:
 
 
 def refresh_catalog(warehouse: Warehouse, delivery: Mapping[str, DataFrame]) -> DataFrame:
-    """Merge a delivery of both types into the stored catalog, and return the result with each title's `merge_action`."""
+    """Merge a delivery of both types into the stored catalog, and return that with each title's `merge_action`."""
     actions = catalog.merge_actions(warehouse.catalog(), catalog.build_catalog(delivery))
     store_titles(warehouse, delivery)
     return warehouse.catalog().join(actions, catalog.CATALOG_KEY)

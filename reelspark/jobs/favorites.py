@@ -67,7 +67,11 @@ def like_items(warehouse: Warehouse, requests: DataFrame, catalog: DataFrame, ba
     checked = materialize(likes.check_likes(requests, catalog), "likes")
     outcomes = likes.like_outcomes(checked, warehouse.favorites.read_before(batch))
     records = publishing.as_records(
-        publishing.events_of_likes(checked), F.lit(ACTIVITY_STREAM), "request_id", F.col("received_at"), publishing.event_payload()
+        publishing.events_of_likes(checked),
+        stream_name=F.lit(ACTIVITY_STREAM),
+        sequence_no="request_id",
+        arrived_at=F.col("received_at"),
+        payload=publishing.event_payload(),
     )
     run_together(
         warehouse.spark,

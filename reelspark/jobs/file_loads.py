@@ -50,12 +50,14 @@ def read_files(files: Mapping[str, Location], columns: Sequence[str], succeeds:
     readable, counts = [no_rows(spark, schema)], dict.fromkeys(files, LineCounts())
     for kind, file in files.items():
         try:
-            readable.append(conform(read_csv(file, columns, numbered=True).withColumn("content_type", F.lit(kind)), schema))
+            rows = read_csv(file, columns, numbered=True)
+            readable.append(conform(rows.withColumn("content_type", F.lit(kind)), schema))
         except UnusableFile as problem:
             counts[kind] = LineCounts(error=str(problem))
 
     lines = materialize(reduce(DataFrame.union, readable), "lines")
-    for kind, succeeded, failed in lines.groupBy("content_type").agg(F.count_if(succeeds), F.count_if(~succeeds)).collect():
+    tallies = lines.groupBy("content_type").agg(F.count_if(succeeds), F.count_if(~succeeds))
+    for kind, succeeded, failed in tallies.collect():
         counts[kind] = LineCounts(succeeded, failed)
     return lines, LoadReport(counts)
 

@@ -45,7 +45,8 @@ def with_new_users(chart: DataFrame, earlier_likes: DataFrame) -> DataFrame:
 
 def top_titles_by_genre(likes: DataFrame, catalog: DataFrame, n: int = CHART_SIZE) -> DataFrame:
     """Each genre's `n` catalog titles with most distinct users. Here likes match by id, so remakes stay apart."""
-    viewers = likes.where("user_id IS NOT NULL").groupBy(*CATALOG_KEY).agg(F.count_distinct("user_id").alias("uniq_users"))
+    viewers = likes.where("user_id IS NOT NULL").groupBy(*CATALOG_KEY)
+    viewers = viewers.agg(F.count_distinct("user_id").alias("uniq_users"))
     entries = viewers.join(catalog.select(*CATALOG_KEY, "title", "genre"), CATALOG_KEY)
     entries = entries.withColumn("genre", F.explode(comma_list("genre")))
     chart = top_n(entries, ["genre", "content_type"], [F.desc("uniq_users"), "imdb_id"], n)

@@ -27,7 +27,7 @@ def _parse(records: DataFrame) -> DataFrame:
 
 
 def _may_hold(event_types: Collection[str]) -> Column:
-    """A cheap test that spares most other records the parser: the type is either spelled out or written with escapes."""
+    """A cheap test that spares most other records the parser: the type is spelled out, or written with escapes."""
     return reduce(operator.or_, (F.col("payload").cast("string").contains(part) for part in (*event_types, "\\")))
 
 

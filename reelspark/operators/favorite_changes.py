@@ -7,10 +7,6 @@ The operators here take prepared requests and return them with an `outcome` (`in
 or `removed`) and the `imdb_id` that was stored or removed.
 """
 
-import heapq
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,25 +16,20 @@ from reelspark.operators.favorites import FAVORITE_KEY, OWNER
 from reelspark.operators.lookups import resolve_titles
 from reelspark.operators.scale.joins import lookup, lookup_flagged
 from reelspark.operators.scale.ordered import OrderedGroups, has_crowded_group
-from reelspark.operators.scale.ranking import latest_per_key
-from reelspark.sources.scratch import materialize
+from reelspark.operators.scale.ranking import first_per_key, latest_per_key
+from reelspark.operators.shelves import SHELF, displaced_favorites
 
 ADD = "add"
 DELETE = "delete"
 
-# A shelf is what one owner keeps under one title. These are the moves that can happen to it, in their order within
-# one request: an add takes its id off the shelf that it was last put on, then puts it on the shelf of the new title.
-_SHELF = [*OWNER, "title"]
-_TAKE_ID, _PUT_ID, _TAKE_SMALLEST = range(3)
-
 
 def prepare_changes(changes: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """One request per `seq`, with its title decoded from the URL. An invalid request has null `op` and `title`.
 
     An add's own id is trusted. One without an id takes it from the `catalog` by exact title.
     """
-    valid = F.col("op").isin(ADD, DELETE) & is_content_type(F.col("content_type")) & is_filled("email")
-    valid &= is_filled("title")
+    valid = F.col("op").isin(ADD, DELETE) & is_content_type(F.col("content_type"))
+    valid &= is_filled("email") & is_filled("title")
     delivered_once = changes.select("seq", "op", *FAVORITE_KEY, "title").distinct()
     requests = delivered_once.withColumns(
         {"op": F.when(valid, F.col("op")), "title": F.when(valid, percent_decoded("title"))}
@@ -56,7 +47,7 @@ def _with_outcome(requests: DataFrame, was_stored: Column) -> DataFrame:
         .when(was_stored, "replaced")
         .otherwise("added")
     )
-    return requests.select("seq", outcome.alias("outcome"), *FAVORITE_KEY, "title")
+    return requests.withColumn("outcome", outcome)
 
 
 def mark_new(adds: DataFrame, favorites: DataFrame, order: str) -> DataFrame:
@@ -67,107 +58,60 @@ def mark_new(adds: DataFrame, favorites: DataFrame, order: str) -> DataFrame:
 
 def add_favorites(favorites: DataFrame, adds: DataFrame) -> DataFrame:
     """The outcomes of requests that are all adds."""
-    return _with_outcome(mark_new(adds, favorites, "seq"), ~F.col("is_new"))
+    return _with_outcome(mark_new(adds, favorites, "seq"), ~F.col("is_new")).drop("is_new")
 
 
 def remove_favorites(favorites: DataFrame, deletes: DataFrame) -> DataFrame:
     """The outcomes of requests that are all deletes: a title's n-th delete removes its n-th smallest id."""
-    valid = deletes.where(F.col("op") == DELETE).select("seq", *_SHELF)
-    targets = lookup(favorites, valid.select(*_SHELF).distinct(), _SHELF, "left_semi")
-    split = has_crowded_group(valid.select(*_SHELF).union(favorites.select(*_SHELF)), _SHELF)
-    turns = OrderedGroups(_SHELF, ["seq"], split).position(valid, "turn")
-    removed = turns.join(OrderedGroups(_SHELF, ["imdb_id"], split).position(targets, "turn"), [*_SHELF, "turn"])
+    valid = deletes.where(F.col("op") == DELETE).select("seq", *SHELF)
+    targets = lookup(favorites, valid.select(*SHELF).distinct(), SHELF, "left_semi")
+    split = has_crowded_group(valid.select(*SHELF).union(favorites.select(*SHELF)), SHELF)
+    turns = OrderedGroups(SHELF, ["seq"], split).position(valid, "turn")
+    removed = turns.join(OrderedGroups(SHELF, ["imdb_id"], split).position(targets, "turn"), [*SHELF, "turn"])
     return _with_outcome(deletes.drop("imdb_id").join(removed.select("seq", "imdb_id"), "seq", "left"), F.lit(True))
 
 
-def _shelf_moves(favorites: DataFrame, requests: DataFrame, split: bool) -> DataFrame:
-    """The requests as moves on shelves. Stored favorites are put there first, with a null `seq`.
+def replay_changes(favorites: DataFrame, requests: DataFrame) -> DataFrame:
+    """The outcomes of interleaved adds and deletes in `seq` order, with the `previous_title` of the key that each hit.
 
-    The shelf that an id was last put on follows from the adds alone, so shelves do not depend on each other.
+    `requests` is read several times and should come from storage.
     """
-    adds = requests.where((F.col("op") == ADD) & F.col("imdb_id").isNotNull()).drop("op")
-    puts = OrderedGroups(FAVORITE_KEY, ["seq"], split).previous(
-        adds.unionByName(favorites, allowMissingColumns=True), F.col("title"), "last_title"
-    )
-    both_moves = F.stack(F.lit(2), F.lit(_TAKE_ID), "last_title", F.lit(_PUT_ID), "title").alias("move", "title")
-    by_adds = puts.select("seq", *FAVORITE_KEY, both_moves).where(F.col("title").isNotNull())
-    by_deletes = requests.where(F.col("op") == DELETE).drop("op").withColumn("move", F.lit(_TAKE_SMALLEST))
-    return by_adds.unionByName(by_deletes)
-
-
-def _takes_without_choice(moves: DataFrame, split: bool) -> DataFrame:
-    """Where each take can only mean one id, it succeeds exactly if that id's previous move put it on the shelf."""
-    aimed = moves.withColumn("imdb_id", F.coalesce("imdb_id", "only_id"))
-    traced = OrderedGroups([*_SHELF, "imdb_id"], ["seq", "move"], split).previous(aimed, F.col("move"), "last_move")
-    return traced.where((F.col("move") != _PUT_ID) & (F.col("last_move") == _PUT_ID)).select("seq", "imdb_id")
-
-
-def _play_shelves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Play moves that arrive sorted by shelf and time, holding nothing but the ids on the current shelf."""
-    current, held, smallest_first = None, set(), []
-    for batch in batches:
-        taken = []
-        for *shelf, seq, move, imdb_id in batch.itertuples(index=False, name=None):
-            if shelf != current:
-                current, held, smallest_first = shelf, set(), []
-            if move == _PUT_ID:
-                held.add(imdb_id)
-                heapq.heappush(smallest_first, imdb_id)
-                if len(smallest_first) > 2 * len(held):
-                    smallest_first = sorted(held)
-                continue
-            while move == _TAKE_SMALLEST and held and imdb_id not in held:
-                imdb_id = heapq.heappop(smallest_first)
-            if imdb_id in held:
-                held.remove(imdb_id)
-                taken.append((seq, imdb_id))
-        yield pd.DataFrame(taken, columns=["seq", "imdb_id"])
-
-
-def _takes_with_choice(moves: DataFrame) -> DataFrame:
-    """Where deletes choose among several ids, each choice depends on the one before, so the moves are played in order."""
-    in_order = moves.repartition(*_SHELF).sortWithinPartitions(*_SHELF, "seq", "move")
-    # A null in an integer column would turn it into floating point in pandas. A put's `seq` is not reported anyway.
-    columns = in_order.select(*_SHELF, F.zeroifnull("seq").alias("seq"), "move", "imdb_id")
-    return columns.mapInPandas(_play_shelves, "seq long, imdb_id string")
+    columns = ["seq", *FAVORITE_KEY, "title"]
+    adds = requests.where((F.col("op") == ADD) & F.col("imdb_id").isNotNull()).select(columns)
+    displaced = displaced_favorites(favorites, adds, requests.where(F.col("op") == DELETE).select(columns))
+    answered = requests.join(displaced.toDF("seq", "displaced_id", "previous_title"), "seq", "left")
+    answered = answered.withColumn("imdb_id", F.coalesce("imdb_id", "displaced_id")).drop("displaced_id")
+    return _with_outcome(answered, F.col("previous_title").isNotNull())
 
 
-def replay_changes(favorites: DataFrame, requests: DataFrame) -> DataFrame:
-    """The outcomes of interleaved adds and deletes, applied in `seq` order.
+def net_changes(outcomes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """What the store must do for each key that the requests touched: hold this title, or have it `deleted`.
 
-    The work is divided by owner and title rather than by owner, so one very active account spreads over the cluster.
-    `requests` is read several times and should come from storage.
+    `earlier` changes of that same form stand for the keys that no request touched.
     """
-    valid = requests.where(F.col("op").isNotNull())
-    affected = lookup(favorites, valid.select(*OWNER).distinct(), OWNER, "left_semi")
-    split = has_crowded_group(valid, OWNER)
-    moves = materialize(_shelf_moves(affected, valid, split), "shelf-moves")
-    shelves = moves.groupBy(*_SHELF).agg(
-        F.min("imdb_id").alias("only_id"),
-        (F.bool_or(F.col("move") == _TAKE_SMALLEST) & (F.min("imdb_id") != F.max("imdb_id"))).alias("has_choice"),
-    )
-    moves = lookup(moves, shelves.where(F.col("only_id").isNotNull()), _SHELF, "inner")
-    takes = _takes_without_choice(moves.where("NOT has_choice"), split).union(_takes_with_choice(moves.where("has_choice")))
-    answered = requests.join(takes.withColumnRenamed("imdb_id", "taken_id"), "seq", "left")
-    return _with_outcome(answered.withColumn("imdb_id", F.coalesce("imdb_id", "taken_id")), F.col("taken_id").isNotNull())
+    changes = outcomes.where("imdb_id IS NOT NULL").withColumn("deleted", F.col("op") == DELETE)
+    if earlier is not None:
+        changes = changes.unionByName(earlier, allowMissingColumns=True)
+    return latest_per_key(changes, FAVORITE_KEY, "seq").select(*FAVORITE_KEY, "title", "deleted")
 
 
-def net_changes(outcomes: DataFrame) -> DataFrame:
-    """What the store must do for each key that the requests touched: hold this title, or have it `deleted`."""
-    last = latest_per_key(outcomes.where(F.col("imdb_id").isNotNull()), FAVORITE_KEY, "seq")
-    return last.select(*FAVORITE_KEY, "title", (F.col("outcome") == "removed").alias("deleted"))
+def with_changes(favorites: DataFrame, changes: DataFrame) -> DataFrame:
+    """The favorites once `net_changes` have taken effect."""
+    return favorites.join(changes, FAVORITE_KEY, "left_anti").unionByName(changes.where("NOT deleted").drop("deleted"))
 
 
-def favorites_after(favorites: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The favorites that are left once the requests have taken effect."""
-    history = outcomes.unionByName(favorites.withColumn("outcome", F.lit("added")), allowMissingColumns=True)
-    return net_changes(history).where("NOT deleted").select("content_type", "email", "imdb_id", "title")
+def overtaking(applied: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The `applied` requests that should have waited for a request of the same owner that has only now `arrived`."""
+    earliest = arrived.groupBy(*OWNER).agg(F.min("seq").alias("earliest"))
+    return lookup(applied, earliest, OWNER, "inner").where("seq > earliest").drop("earliest")
 
 
-def differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The upserts and the `deleted` keys that turn the `stored` favorites into the `wanted` ones."""
-    compared = wanted.join(stored.withColumnRenamed("title", "stored_title"), FAVORITE_KEY, "full")
-    return compared.where("title IS DISTINCT FROM stored_title").selectExpr(*FAVORITE_KEY, "title", "title IS NULL AS deleted")
+def undo(applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For the latest outcomes of `replay_changes`: the net changes that take them back, and their requests anew."""
+    first_hits = first_per_key(applied.where("imdb_id IS NOT NULL"), FAVORITE_KEY, ["seq"])
+    changes = first_hits.selectExpr(*FAVORITE_KEY, "previous_title AS title", "previous_title IS NULL AS deleted")
+    added_id = F.when(F.col("op") == ADD, F.col("imdb_id")).alias("imdb_id")
+    return changes, applied.select("seq", "op", *OWNER, "title", added_id)
 
 
 def with_running_counts(favorites: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def reconcile_with_likes(favorites: DataFrame, likes: DataFrame) -> DataFrame:
     The two drift apart because removing a favorite emits no event, and because events can be lost.
     """
     liked = likes.where(is_filled("user_id") & is_filled("imdb_id")).withColumnRenamed("user_id", "email")
-    sides = liked.select(*FAVORITE_KEY, F.lit(True).alias("is_like")).union(favorites.select(*FAVORITE_KEY, F.lit(False)))
+    sides = liked.select(*FAVORITE_KEY, F.lit(True).alias("is_like"))
+    sides = sides.union(favorites.select(*FAVORITE_KEY, F.lit(False)))
     users = sides.groupBy(*FAVORITE_KEY).agg(
         F.bool_or("is_like").alias("liked"), F.bool_or(~F.col("is_like")).alias("held")
     )

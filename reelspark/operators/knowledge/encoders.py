@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.term_vectors import VECTOR_WIDTH
 from reelspark.operators.knowledge.chunks import with_term_vector
-from reelspark.operators.knowledge.retrieval import distinct_questions, for_requests
-from reelspark.operators.knowledge.vectors import as_lists, unit_rows
-from reelspark.operators.scale.tiles import strips
+from reelspark.operators.knowledge.retrieval import RETRIEVED_CHUNKS, best_hits, distinct_questions, for_requests
+from reelspark.operators.knowledge.vectors import as_lists, dense_cosines, unit_rows
+from reelspark.operators.scale.tiles import TiledSearch, strips
+from reelspark.sources.scratch import materialize
 
 # Names a folder with `model.onnx` and `tokenizer.json` that every executor has, for example through `--archives`.
 ENCODER_SETTING = "spark.reelspark.encoderFolder"
 
+_WIDE_VECTORS_PER_SIDE = 8_192
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -44,6 +47,18 @@ def embed_chunks_and_questions(chunks: DataFrame, questions: DataFrame, encoder:
     return of_chunks.union(of_questions).toDF("kind", "text_id", "embedding").withColumn("encoder", F.lit(encoder.name))
 
 
+def retrieve_by_meaning(
+    questions: DataFrame, chunks: DataFrame, encoder: Encoder, k: int = RETRIEVED_CHUNKS
+) -> DataFrame:
+    """`retrieve_chunks` by the encoder's embeddings. The stored chunks must have been embedded by the same encoder."""
+    mismatch = F.raise_error(f"The index was not embedded by {encoder.name}; sync it with that encoder first")
+    embedding = F.when(F.col("encoder") == encoder.name, F.col("embedding")).otherwise(mismatch)
+    asked = encoder.embed(distinct_questions(questions), "message").select("question_id", "embedding")
+    search = TiledSearch("question_id", ["chunk_id"], dense_cosines, k, largest_side=_WIDE_VECTORS_PER_SIDE)
+    found = search.across(materialize(asked, "questions"), chunks.select("chunk_id", embedding.alias("embedding")))
+    return best_hits(found, k)
+
+
 def onnx_encoder(folder: str, window: int = 512) -> Encoder:
     """A pretrained transformer whose first output is one vector per token. Needs `onnxruntime` and `tokenizers`.
 
@@ -72,7 +87,11 @@ def onnx_encoder(folder: str, window: int = 512) -> Encoder:
                 encoding.truncate(room)
                 encoding = tokenizer.post_process(encoding)
                 for part in filter(len, [encoding, *encoding.overflowing]):
-                    inputs = {"input_ids": part.ids, "attention_mask": part.attention_mask, "token_type_ids": part.type_ids}
+                    inputs = {
+                        "input_ids": part.ids,
+                        "attention_mask": part.attention_mask,
+                        "token_type_ids": part.type_ids,
+                    }
                     states = model.run(None, {name: np.array([inputs[name]], np.int64) for name in wanted})[0][0]
                     vector[: states.shape[1]] += states.sum(axis=0)
             yield as_lists(unit_rows(vectors))

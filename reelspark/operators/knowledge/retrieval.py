@@ -15,7 +15,7 @@ from reelspark.functions.binding import once
 from reelspark.operators.knowledge.chunks import with_term_vector
 from reelspark.operators.requests import chat_message
 from reelspark.operators.scale.joins import lookup
-from reelspark.operators.scale.ranking import by_score, top_n, top_n_distinct
+from reelspark.operators.scale.ranking import by_score, top_n, top_n_distinct, with_ranked_precision
 from reelspark.operators.scale.tiles import TiledSearch, sparse_products
 from reelspark.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ _CALIBRATION_REQUESTS = 256
 
 def chat_requests(requests: DataFrame) -> DataFrame:
     """Every chat request as a question. An invalid one has a null `message` and `question_id`."""
-    chats = requests.where(F.col("route") == "chat").select("request_id", once(chat_message(F.col("body"))).alias("message"))
+    chats = requests.where("route = 'chat'").select("request_id", once(chat_message(F.col("body"))).alias("message"))
     return chats.withColumn("question_id", F.sha2("message", 256))
 
 
@@ -55,10 +55,15 @@ def _cosines(askers: pa.Table, offers: pa.Table) -> Callable[[slice], np.ndarray
     return sparse_products(askers, offers, "buckets", "weights")
 
 
+def best_hits(scored: DataFrame, k: int) -> DataFrame:
+    """Each question's `k` chunks with the highest scores above 0, ranked from 1."""
+    ranked = top_n(scored.where("score > 0"), ["question_id"], by_score("chunk_id"), k)
+    return ranked.select("question_id", "rank", "chunk_id", "score")
+
+
 def _closest(vectors: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
     search = TiledSearch("question_id", ["chunk_id"], _cosines, k)
-    found = search.across(vectors, chunks.select("chunk_id", *_VECTOR)).where("score > 0")
-    return top_n(found, ["question_id"], by_score("chunk_id"), k).select("question_id", "rank", "chunk_id", "score")
+    return best_hits(search.across(vectors, chunks.select("chunk_id", *_VECTOR)), k)
 
 
 def retrieve_chunks(questions: DataFrame, chunks: DataFrame, k: int = RETRIEVED_CHUNKS) -> DataFrame:
@@ -89,17 +94,19 @@ def build_champion_index(
     # At most one row per bucket and level, whatever the number of chunks.
     heavier = Window.partitionBy("bucket").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
     levels = _postings(chunks).groupBy("bucket", "level").count()
-    levels = materialize(levels.select("bucket", "level", F.zeroifnull(F.sum("count").over(heavier)).alias("ahead")), "levels")
+    levels = materialize(levels.withColumn("ahead", F.zeroifnull(F.sum("count").over(heavier))), "levels")
 
     sample = questions.orderBy(F.xxhash64("request_id")).limit(_CALIBRATION_REQUESTS)
     vectors = _question_vectors(sample)
     truth = _closest(vectors, chunks, k).join(vectors.selectExpr("question_id", "buckets AS asked"), "question_id")
     routes = _postings(chunks.join(F.broadcast(truth), "chunk_id")).where(F.array_contains("asked", F.col("bucket")))
-    needs = routes.join(levels, ["bucket", "level"]).groupBy("question_id", "chunk_id").agg(F.min("ahead").alias("depth"))
+    routes = routes.join(levels, ["bucket", "level"])
+    needs = routes.groupBy("question_id", "chunk_id").agg(F.min("ahead").alias("depth"))
     depth = for_requests(sample, needs).agg(F.ceil(F.percentile("depth", recall))).first()[0]
 
     floors = levels.where(F.col("ahead") <= max(depth or 0, k)).groupBy("bucket").agg(F.min("level").alias("floor"))
-    return _postings(chunks).join(F.broadcast(floors), "bucket").where("level >= floor").select("bucket", *chunks.columns)
+    champions = _postings(chunks).join(F.broadcast(floors), "bucket").where("level >= floor")
+    return champions.select("bucket", *chunks.columns)
 
 
 def retrieve_champions(questions: DataFrame, index: DataFrame, k: int = RETRIEVED_CHUNKS) -> DataFrame:
@@ -107,4 +114,4 @@ def retrieve_champions(questions: DataFrame, index: DataFrame, k: int = RETRIEVE
     askers = _question_vectors(questions).withColumn("bucket", F.explode("buckets"))
     found = TiledSearch("question_id", ["chunk_id"], _cosines, k).within(["bucket"], askers, index)
     best = top_n_distinct(found.drop("bucket"), ["question_id"], by_score("chunk_id"), k)
-    return best.select("question_id", "rank", "chunk_id", "score")
+    return with_ranked_precision(best).select("question_id", "rank", "chunk_id", "score")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.operators.scale.joins import lookup
-from reelspark.operators.scale.ranking import by_score, top_n, top_n_distinct
+from reelspark.operators.scale.ranking import by_score, top_n, top_n_distinct, with_ranked_precision
 from reelspark.operators.scale.tiles import TiledSearch, strips
 from reelspark.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def _directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(pc.list_flatten(embeddings).to_numpy().astype(float).reshape(len(embeddings), -1))
 
 
-def _cosines(askers: pa.Table, offers: pa.Table) -> Callable[[slice], np.ndarray]:
+def dense_cosines(askers: pa.Table, offers: pa.Table) -> Callable[[slice], np.ndarray]:
     asked, offered = _directions(askers["embedding"]), _directions(offers["embedding"])
     return lambda strip: asked[strip] @ offered.T
 
@@ -60,7 +60,7 @@ def _findable(stored: DataFrame, k: int) -> DataFrame:
 def _answer(questions: DataFrame, search: Callable[[DataFrame], DataFrame], k: int) -> DataFrame:
     """Let one of each group of equal questions `search` for `k + 1` matches, and give all of them their `k` others."""
     askers = materialize(questions.groupBy("embedding").agg(F.min("vec_id").alias("asker")), "questions")
-    best = top_n_distinct(search(askers), ["asker"], by_score("neighbor_id"), k + 1).select("asker", "neighbor_id", "score")
+    best = top_n_distinct(search(askers), ["asker"], by_score("neighbor_id"), k + 1).drop("rank")
     members = lookup(questions, askers, ["embedding"]).select("vec_id", "asker")
     others = lookup(members, best, ["asker"], "inner").where("vec_id != neighbor_id")
     return top_n(others, ["vec_id"], by_score("neighbor_id"), k).select("vec_id", "rank", "neighbor_id", "score")
@@ -69,7 +69,7 @@ def _answer(questions: DataFrame, search: Callable[[DataFrame], DataFrame], k: i
 def nearest_vectors(questions: DataFrame, stored: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """Each question's `k` nearest stored vectors, exactly. The arithmetic grows with questions times vectors."""
     offers = materialize(_findable(stored, k), "vectors")
-    search = TiledSearch("asker", ["neighbor_id"], _cosines, k + 1)
+    search = TiledSearch("asker", ["neighbor_id"], dense_cosines, k + 1)
     return _answer(questions, lambda askers: search.across(askers, offers), k)
 
 
@@ -107,7 +107,7 @@ def _sample(offers: DataFrame, size: int, seed: int) -> DataFrame:
 def _probes_needed(offers: DataFrame, pivots: np.ndarray, filings: int, k: int, recall: float) -> int:
     """How many cells a sample of questions must visit to meet the `recall` share of their true neighbors."""
     askers = _sample(offers, _CALIBRATION_QUESTIONS, seed=1).toDF("asker", "embedding")
-    found = TiledSearch("asker", ["neighbor_id"], _cosines, k + 1).across(askers, offers)
+    found = TiledSearch("asker", ["neighbor_id"], dense_cosines, k + 1).across(askers, offers)
     truth = top_n(found.where("asker != neighbor_id"), ["asker"], by_score("neighbor_id"), k)
     truth = truth.join(askers.toDF("asker", "question"), "asker")
     pairs = offers.join(F.broadcast(truth), "neighbor_id").select("question", "embedding").toArrow()
@@ -128,7 +128,8 @@ def build_cell_index(stored: DataFrame, k: int = NEIGHBORS, recall: float = 0.9)
     offers = materialize(_findable(stored, k), "vectors")
     count, width = offers.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
-        return CellIndex(offers.selectExpr("0 AS cell", "embedding", "0 AS probes"), offers.withColumn("cell", F.lit(0)))
+        no_cells = offers.withColumn("cell", F.lit(0))
+        return CellIndex(no_cells.selectExpr("cell", "embedding", "0 AS probes"), no_cells)
     cells = min(count, math.ceil(2 * math.sqrt(count)), _MAX_PIVOT_VALUES // width)
     sample = _sample(offers, cells, seed=0).toArrow()["embedding"]
     pivots = _directions(sample)
@@ -143,7 +144,7 @@ def build_cell_index(stored: DataFrame, k: int = NEIGHBORS, recall: float = 0.9)
 def search_cell_index(questions: DataFrame, index: CellIndex, k: int = NEIGHBORS) -> DataFrame:
     """Each question's `k` nearest vectors among those filed in the cells near it. The scores are true cosines."""
     table = index.pivots.toArrow().sort_by("cell")
-    search = TiledSearch("asker", ["neighbor_id"], _cosines, k + 1)
+    search = TiledSearch("asker", ["neighbor_id"], dense_cosines, k + 1)
     if not table.num_rows:
         return _answer(questions, lambda askers: search.across(askers, index.members), k)
     visits = _each_near_cell(_directions(table["embedding"]), table["probes"][0].as_py())
@@ -151,4 +152,4 @@ def search_cell_index(questions: DataFrame, index: CellIndex, k: int = NEIGHBORS
     def search_cells(askers: DataFrame) -> DataFrame:
         return search.within(["cell"], askers.withColumn("cell", visits), index.members).drop("cell")
 
-    return _answer(questions, search_cells, k)
+    return with_ranked_precision(_answer(questions, search_cells, k))

@@ -24,7 +24,10 @@ def load_summary(loads: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
     """
     outcomes = reduce(
         DataFrame.union,
-        (lines.select(F.lit(name).alias("loader"), "content_type", ok.alias("ok")) for name, (lines, ok) in loads.items()),
+        (
+            lines.select(F.lit(loader).alias("loader"), "content_type", succeeds.alias("ok"))
+            for loader, (lines, succeeds) in loads.items()
+        ),
     )
     files = outcomes.groupBy("loader", "content_type").agg(
         F.count_if("ok").alias("succeeded"), F.count_if(~F.col("ok")).alias("failed"), F.count("*").alias("total")
@@ -33,7 +36,8 @@ def load_summary(loads: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
 
     def level(scope: str, *keys: str) -> DataFrame:
         names = (F.col(name) if name in keys else F.lit("all").alias(name) for name in ("loader", "content_type"))
-        return files.groupBy(*keys).agg(*sums).select(F.lit(scope).alias("scope"), *names, "succeeded", "failed", "total")
+        summed = files.groupBy(*keys).agg(*sums)
+        return summed.select(F.lit(scope).alias("scope"), *names, "succeeded", "failed", "total")
 
     return level("file", "loader", "content_type").union(level("loader", "loader")).union(level("overall"))
 
@@ -58,7 +62,8 @@ def creation_times(status_log: DataFrame) -> DataFrame:
         (~ended.eqNullSafe(first_at(CREATE_FAILED))).alias("succeeded"),
     )
     timed = resources.where("micros IS NOT NULL").withColumn("slowest_first", -F.col("micros"))
-    stacks = OrderedGroups(["stack_name"], ["slowest_first", "resource_id"], has_crowded_group(status_log, ["stack_name"]))
+    split = has_crowded_group(status_log, ["stack_name"])
+    stacks = OrderedGroups(["stack_name"], ["slowest_first", "resource_id"], split)
     return stacks.position(timed, "rank").select(
         "stack_name",
         "resource_id",

@@ -24,6 +24,8 @@ from reelspark.operators.requests import ACCOUNT_ROUTES
 # The `source` member of the events that user actions emit.
 ACTION_SOURCE = "frontend"
 
+_DETAILS = ("action", "search_text", "search_type", "imdb_id", "title")
+
 
 def _action_events(actions: DataFrame, event_type: Column, user_id: Column, **details: Column) -> DataFrame:
     absent = F.lit(None).cast("string")
@@ -34,7 +36,7 @@ def _action_events(actions: DataFrame, event_type: Column, user_id: Column, **de
         user_id.alias("partition_key"),
         user_id.alias("user_id"),
         iso_text("received_at").alias("event_time"),
-        *(details.get(name, absent).alias(name) for name in ("action", "search_text", "search_type", "imdb_id", "title")),
+        *(details.get(name, absent).alias(name) for name in _DETAILS),
         F.lit(ACTION_SOURCE).alias("source"),
     )
 
@@ -70,10 +72,13 @@ def event_payload() -> Column:
     """The JSON text of a row of `events_of_requests`. Members that do not apply to its type are left out."""
     renamed = {"event_time": "time", "search_text": "query", "search_type": "type", "imdb_id": "imdbID"}
     members = (F.col(column).alias(member) for column, member in renamed.items())
-    return F.to_json(F.struct("event_type", "user_id", *members, "title", "action", "source"), {"ignoreNullFields": "true"})
+    event = F.struct("event_type", "user_id", *members, "title", "action", "source")
+    return F.to_json(event, {"ignoreNullFields": "true"})
 
 
-def as_records(rows: DataFrame, stream_name: Column, sequence_no: str, arrived_at: Column, payload: Column) -> DataFrame:
+def as_records(
+    rows: DataFrame, stream_name: Column, sequence_no: str, arrived_at: Column, payload: Column
+) -> DataFrame:
     """Rows that have a `partition_key`, in the form in which streams store them."""
     return rows.select(
         stream_name.alias("stream_name"),
@@ -84,27 +89,37 @@ def as_records(rows: DataFrame, stream_name: Column, sequence_no: str, arrived_a
     )
 
 
+def _last_of_each_name(text: Column, names: Column) -> Column:
+    """A JSON object's text as it stands, unless it repeats one of its `names`: then only the last of each is kept."""
+    members = F.map_entries(F.from_json(text, "map<string, variant>"))
+    last = F.filter(members, lambda member, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), member["key"]))
+    rewritten = F.when(F.size(F.array_distinct(names)) < F.size(names), F.to_json(F.map_from_entries(last)))
+    return F.coalesce(rewritten, strip(text))
+
+
 def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
     """Check each envelope and turn it into one JSON record: its `event_type` plus all members of its data.
 
     An `event_type` inside the data wins, even if null. The data's text is carried over as it stands, so numbers and
     nesting reach consumers untouched. A rejected envelope keeps only its id and time.
     """
-    complete = is_filled("stream_name") & is_filled("partition_key") & is_filled("region_name") & is_filled("event_type")
+    complete = is_filled("stream_name") & is_filled("partition_key")
+    complete &= is_filled("region_name") & is_filled("event_type")
     accepted = F.col("data").isNotNull()
     parsed = with_object(envelopes, F.when(complete, F.col("data_json")), ["event_type"], "data")
     parsed = parsed.select("*", once(F.when(accepted, F.json_object_keys("data_json"))).alias("names"))
 
     has_own_type = F.array_contains("names", "event_type")
     own_type = string_only(F.col("data.event_type"), F.col("data_json"), "event_type")
+    data = _last_of_each_name(F.col("data_json"), F.col("names"))
     type_alone = F.to_json(F.struct("event_type"))
-    type_then_data = F.concat(F.rtrim(type_alone, F.lit("}")), F.lit(","), F.substr(strip("data_json"), F.lit(2)))
+    type_then_data = F.concat(F.rtrim(type_alone, F.lit("}")), F.lit(","), F.substr(data, F.lit(2)))
     details = {
         "stream_name": F.col("stream_name"),
         "partition_key": F.col("partition_key"),
         "record_type": F.when(has_own_type, own_type).otherwise(F.col("event_type")),
         "member_count": F.size(F.array_union("names", F.array(F.lit("event_type")))),
-        "payload": F.when(has_own_type, strip("data_json")).when(F.size("names") > 0, type_then_data).otherwise(type_alone),
+        "payload": F.when(has_own_type, data).when(F.size("names") > 0, type_then_data).otherwise(type_alone),
     }
     return parsed.select(
         "envelope_id",

@@ -11,7 +11,7 @@ from reelspark.operators.recommend.datasets import ITEM, SEEN, USER, audience_si
 from reelspark.operators.requests import MAX_RESULTS, is_valid
 from reelspark.operators.scale.joins import lookup, lookup_flagged
 from reelspark.operators.scale.ordered import with_position
-from reelspark.operators.scale.ranking import by_score, ordered_list, top_n
+from reelspark.operators.scale.ranking import by_score, ordered_list, top_n, with_ranked_precision
 from reelspark.session import shuffle_width
 from reelspark.sources.scratch import materialize
 
@@ -44,8 +44,9 @@ def similar_items(requests: DataFrame, model: Model) -> DataFrame:
 
     head = model.popularity.where(F.col("position") <= MAX_RESULTS + 1).groupBy("content_type")
     head = head.agg(ordered_list("item_id", "position").alias("popular"))
-    unknown = lookup(asked, model.neighbors.where("rank = 1"), ITEM, "left_anti").join(F.broadcast(head), "content_type")
-    unknown = unknown.select("*", F.posexplode(F.array_remove("popular", F.col("item_id"))).alias("i", "similar_item_id"))
+    unknown = lookup(asked, model.neighbors.where("rank = 1"), ITEM, "left_anti")
+    others = F.posexplode(F.array_remove("popular", F.col("item_id"))).alias("i", "similar_item_id")
+    unknown = unknown.join(F.broadcast(head), "content_type").select("*", others)
     unknown = unknown.withColumns({"rank": F.col("i") + 1, "score": F.lit(0.0), "fallback": F.lit(True)})
 
     columns = ["request_id", "rank", "similar_item_id", "score", "fallback", "wanted"]
@@ -105,7 +106,8 @@ def recommend_full_lists(users: DataFrame, seen: DataFrame, model: Model, n: int
     short = short.where(F.col("listed") < n)
     filler = popular_unseen(short.select(*USER), seen.select(*SEEN).union(personal.select(*SEEN)), model.popularity, n)
     filler = filler.join(short, USER).withColumn("rank", F.col("rank") + F.col("listed")).where(F.col("rank") <= n)
-    return personal.unionByName(filler.drop("listed")).select("content_type", "user_id", "rank", "item_id", "score")
+    lists = with_ranked_precision(personal.unionByName(filler.drop("listed")))
+    return lists.select("content_type", "user_id", "rank", "item_id", "score")
 
 
 def recommend_for_requests(requests: DataFrame, seen: DataFrame, model: Model) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelspark.functions.numbers import score_step
+from reelspark.functions.numbers import SCORE_STEPS, score_step
 
 Order = Sequence[Column | str]
 
@@ -45,6 +45,11 @@ def by_score(tie_breaker: str) -> Order:
     return [score_step(F.col("score")).desc(), tie_breaker]
 
 
+def with_ranked_precision(ranked: DataFrame) -> DataFrame:
+    """Round `score` to the decimals by which it was ranked, so that it never rises with rank, not even by noise."""
+    return ranked.withColumn("score", score_step(F.col("score")) / SCORE_STEPS)
+
+
 def ordered_list(value: Column | str, position: Column | str) -> Column:
     """An aggregate that lists a group's values by position. Use it only on groups of bounded size."""
     return F.sort_array(F.collect_list(F.named_struct(F.lit("position"), position, F.lit("value"), value)))["value"]

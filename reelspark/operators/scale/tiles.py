@@ -22,13 +22,13 @@ from reelspark.session import shuffle_width, task_slots
 # against all offers.
 Scorer = Callable[[pa.Table, pa.Table], Callable[[slice], np.ndarray]]
 
-# The most rows on either side of a tile. Below that, tiles are as large as still gives every core some.
+# Overrides the most rows on either side of a tile. Below that, tiles are as large as still gives every core some.
 TILE_SIDE_SETTING = "spark.reelspark.tileSide"
-_LARGEST_SIDE = 32_768
 _SMALLEST_SIDE = 2_048
 _TILES_PER_SLOT = 4
-# A task holds this many scores at a time, whatever the size of its tile.
+# A task holds about this many scores at a time, but enough rows of them for a matrix product to run at speed.
 _STRIP_CELLS = 1 << 16
+_STRIP_ROWS = 16
 _TILE = ["_tile_row", "_tile_column"]
 
 
@@ -40,20 +40,28 @@ class TiledSearch:
     offer_id: Sequence[str]
     scorer: Scorer
     k: int
+    largest_side: int = 32_768
 
     def across(self, askers: DataFrame, offers: DataFrame) -> DataFrame:
         """Candidates `(asker id, offer id, score)` that include each asker's best among all offers."""
-        blocks = _blocks(F.lit(askers.count()), F.lit(offers.count()), askers.sparkSession)
+        blocks = self._blocks(F.lit(askers.count()), F.lit(offers.count()), askers.sparkSession)
         return self._search(askers.withColumns(blocks), offers.withColumns(blocks), [])
 
     def within(self, keys: Sequence[str], askers: DataFrame, offers: DataFrame) -> DataFrame:
         """Candidates `(keys, asker id, offer id, score)` that include each asker's best among offers with its keys."""
         sides = askers.select(*keys, F.lit(True).alias("asks")).union(offers.select(*keys, F.lit(False)))
         sizes = sides.groupBy(*keys).agg(F.count_if("asks").alias("askers"), F.count_if(~F.col("asks")).alias("offers"))
-        blocks = _blocks(F.col("askers"), F.col("offers"), askers.sparkSession)
+        blocks = self._blocks(F.col("askers"), F.col("offers"), askers.sparkSession)
         sizes = sizes.withColumns(blocks).drop("askers", "offers")
         return self._search(lookup(askers, sizes, keys), lookup(offers, sizes, keys), list(keys))
 
+    def _blocks(self, askers: Column, offers: Column, spark: SparkSession) -> dict[str, Column]:
+        """Into how many rows and columns of tiles a group with these numbers of askers and offers is cut."""
+        largest = int(spark.conf.get(TILE_SIDE_SETTING, str(self.largest_side)))
+        side = F.sqrt(askers.cast("double") * offers / (_TILES_PER_SLOT * task_slots(spark)))
+        side = F.least(F.greatest(side, F.lit(_SMALLEST_SIDE)), F.lit(largest))
+        return {"_rows": F.ceil(askers / side), "_columns": F.ceil(offers / side)}
+
     def _search(self, askers: DataFrame, offers: DataFrame, keys: list[str]) -> DataFrame:
         # Both sides often stem from one table, and a cogroup can tell their columns apart only if they are named anew.
         offers = offers.toDF(*offers.columns)
@@ -80,14 +88,6 @@ class TiledSearch:
         )
 
 
-def _blocks(askers: Column, offers: Column, spark: SparkSession) -> dict[str, Column]:
-    """Into how many rows and columns of tiles a group with these numbers of askers and offers is cut."""
-    largest = int(spark.conf.get(TILE_SIDE_SETTING, str(_LARGEST_SIDE)))
-    side = F.sqrt(askers.cast("double") * offers / (_TILES_PER_SLOT * task_slots(spark)))
-    side = F.least(F.greatest(side, F.lit(_SMALLEST_SIDE)), F.lit(largest))
-    return {"_rows": F.ceil(askers / side), "_columns": F.ceil(offers / side)}
-
-
 def _tile_search(asker_ids: list[str], offer_ids: list[str], scorer: Scorer, k: int) -> Callable:
     def search(askers: pa.Table, offers: pa.Table) -> pa.Table:
         offers = offers.sort_by([(name, "ascending") for name in offer_ids])
@@ -107,7 +107,7 @@ def _tile_search(asker_ids: list[str], offer_ids: list[str], scorer: Scorer, k:
 
 def strips(rows: int, columns: int) -> Iterator[slice]:
     """Slices of a matrix's rows, each small enough to stay in the processor's cache."""
-    height = max(_STRIP_CELLS // columns, 1)
+    height = max(_STRIP_CELLS // columns, _STRIP_ROWS)
     return (slice(start, min(start + height, rows)) for start in range(0, rows, height))
 
 

@@ -43,7 +43,8 @@ def _occurrences(queries: DataFrame, catalog: DataFrame, *, anywhere: bool) -> D
     those few lengths. Where one is an anchor, it is extended to the lengths of that anchor's queries and looked up
     among them in full. Both joins are many-to-one, so the work per title does not grow with the number of queries.
     """
-    asked = materialize(queries.select(*QUERY).distinct(), "queries").withColumn("size", _anchor_length(F.length("query")))
+    asked = materialize(queries.select(*QUERY).distinct(), "queries")
+    asked = asked.withColumn("size", _anchor_length(F.length("query")))
     anchors = asked.groupBy(F.left("query", "size").alias("anchor"), "content_type")
     anchors = anchors.agg(F.collect_set(F.length("query")).alias("lengths"))
 
@@ -61,7 +62,7 @@ def _occurrences(queries: DataFrame, catalog: DataFrame, *, anywhere: bool) -> D
             F.substring("text", "start", 2 * F.col("size") - 1).alias("reach"),
         )
     )
-    tier_no = F.when(F.col("whole_length") == F.col("length"), 0).when(F.col("whole_length").isNotNull(), 1).otherwise(2)
+    tier_no = F.expr("CASE WHEN whole_length = length THEN 0 WHEN whole_length IS NOT NULL THEN 1 ELSE 2 END")
     extended = (
         lookup(places, anchors, ["anchor", "content_type"])
         .withColumn("length", F.explode(F.coalesce("lengths", F.array())))
@@ -72,7 +73,8 @@ def _occurrences(queries: DataFrame, catalog: DataFrame, *, anywhere: bool) -> D
 
 
 def _list_matches(queries: DataFrame, catalog: DataFrame, limit: int, *, anywhere: bool) -> DataFrame:
-    matches = top_n_distinct(_occurrences(queries, catalog, anywhere=anywhere).drop("tier_no"), QUERY, ["imdb_id"], limit)
+    found = _occurrences(queries, catalog, anywhere=anywhere).drop("tier_no")
+    matches = top_n_distinct(found, QUERY, ["imdb_id"], limit)
     titled = lookup(matches, catalog.select(*CATALOG_KEY, "title"), CATALOG_KEY)
     return lookup(queries, titled, QUERY, "inner").select("request_id", "rank", "imdb_id", "title")
 
@@ -149,7 +151,8 @@ def search_misses(events: DataFrame, external: DataFrame, catalog: DataFrame) ->
     demand = materialize(demand, "search-demand")
 
     found = _occurrences(demand, catalog, anywhere=True).select(*QUERY).distinct()
-    missed = demand.join(found, QUERY, "left_anti").withColumn("title_type", name_for(F.col("content_type"), TITLE_TYPES))
+    missed = demand.join(found, QUERY, "left_anti")
+    missed = missed.withColumn("title_type", name_for(F.col("content_type"), TITLE_TYPES))
     return lookup_flagged(missed, _external_answers(external), ["query", "title_type"], "in_external").select(
         "content_type", F.col("query").alias("search_text"), "searches", "uniq_users", "in_external"
     )

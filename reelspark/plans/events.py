@@ -17,7 +17,8 @@ BACKFILL_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 def with_lake(inputs: Inputs) -> Warehouse:
     """A temporary warehouse in whose lake the archived activity stream has landed."""
     warehouse = Warehouse.temporary(inputs.spark)
-    streaming.deliver_to_lake(warehouse, inputs.feed("activity_stream"), every_s=None, name="archive").awaitTermination()
+    records = inputs.feed("activity_stream")
+    streaming.deliver_to_lake(warehouse, records, every_s=None, name="archive").awaitTermination()
     return warehouse
 
 

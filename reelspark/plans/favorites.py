@@ -119,4 +119,6 @@ def favorite_counts(spark: SparkSession, archive_dir: str) -> DataFrame:
 def likes_favorites_reconciliation(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How far the like events behind the dashboards have drifted from the current favorites."""
     inputs = Inputs(spark, archive_dir)
-    return favorites.reconcile_with_likes(favorite_changes.favorites_after(*_replayed(inputs)), inputs.likes())
+    initial, outcomes = _replayed(inputs)
+    changes = materialize(favorite_changes.net_changes(outcomes), "net-changes")
+    return favorites.reconcile_with_likes(favorite_changes.with_changes(initial, changes), inputs.likes())

@@ -67,7 +67,9 @@ GROUP BY ALL
 
 EVENTS = f"""
 WITH texts AS (SELECT *, try(decode(payload)) AS record_json FROM activity_stream),
-typed AS MATERIALIZED (SELECT *, {string_member("record_json", "event_type")} AS event_type FROM texts WHERE event_type <> '')
+typed AS MATERIALIZED (
+    SELECT *, {string_member("record_json", "event_type")} AS event_type FROM texts WHERE event_type <> ''
+)
 SELECT sequence_no, arrived_at, partition_key, record_json, event_type,
        record_json ->> '$.user_id' AS user_id, record_json ->> '$.time' AS event_time,
        record_json ->> '$.imdbID' AS imdb_id, record_json ->> '$.title' AS title,

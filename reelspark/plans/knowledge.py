@@ -29,9 +29,9 @@ def _with_chunks(inputs: Inputs) -> Warehouse:
     return warehouse
 
 
-def _with_chunks_and_graph(inputs: Inputs) -> Warehouse:
+def _with_chunks_and_graph(inputs: Inputs, encoder: encoders.Encoder | None = None) -> Warehouse:
     warehouse = Warehouse.temporary(inputs.spark)
-    jobs.ingest(warehouse, inputs.catalog())
+    jobs.ingest(warehouse, inputs.catalog(), encoder)
     return warehouse
 
 
@@ -81,7 +81,7 @@ def kb_entity_links(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def kb_model_entity_extraction(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The links added for entities beyond the catalog's, found by the configured language model or else by their capitals."""
+    """The links to entities beyond the catalog's, found by the configured language model or else by their capitals."""
     return jobs.extend_graph(_with_chunks_and_graph(Inputs(spark, archive_dir)), configured_model(spark))
 
 
@@ -126,15 +126,15 @@ def chat_context(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every chat request's status, and the ranked text and sources from which it is to be answered."""
     inputs = Inputs(spark, archive_dir)
     warehouse, chats = _with_chunks_and_graph(inputs), retrieval.chat_requests(inputs.requests("chat"))
-    return chat.chat_context(chats, warehouse.chunks.read(), warehouse.links.read())
+    return chat.chat_context(chats, jobs.stored_knowledge(warehouse))
 
 
 def chat_answers(spark: SparkSession, archive_dir: str) -> DataFrame:
     """An answer to every valid chat message, by the configured language model or else quoted from the catalog."""
     inputs = Inputs(spark, archive_dir)
-    warehouse = _with_chunks_and_graph(inputs)
-    knowledge = inputs.catalog(), warehouse.chunks.read(), warehouse.links.read()
-    return chat.chat_answers(inputs.questions(), *knowledge, configured_model(spark))
+    encoder = encoders.configured_encoder(spark)
+    knowledge = jobs.stored_knowledge(_with_chunks_and_graph(inputs, encoder), encoder)
+    return chat.chat_answers(inputs.questions(), inputs.catalog(), knowledge, configured_model(spark))
 
 
 def chat_reply_assembly(spark: SparkSession, archive_dir: str) -> DataFrame:

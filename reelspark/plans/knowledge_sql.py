@@ -54,7 +54,8 @@ SELECT chunk_id, doc_id,
        CASE WHEN o.chunk_text IS NULL THEN 'added' WHEN n.chunk_text IS NULL THEN 'removed' ELSE 'changed' END
            AS sync_action,
        n.chunk_text
-FROM ({CATALOG_CHUNKS}) n FULL JOIN ({_chunks(_documents(catalog_of_lines("NOT is_newest")))}) o USING (chunk_id, doc_id)
+FROM ({CATALOG_CHUNKS}) n
+FULL JOIN ({_chunks(_documents(catalog_of_lines("NOT is_newest")))}) o USING (chunk_id, doc_id)
 WHERE n.chunk_text IS DISTINCT FROM o.chunk_text
 """
 
@@ -106,11 +107,13 @@ WITH sources AS (
     SELECT request_id, chunk_id, rank FROM ({KB_RETRIEVE_CHUNKS})
     UNION ALL SELECT request_id, chunk_id, 5 + rank FROM ({KB_EXPAND_BY_ENTITY})
 ), contexts AS (
-    SELECT request_id, list(chunk_id ORDER BY rank) AS ids, string_agg(chunk_text, chr(10) || chr(10) ORDER BY rank) AS text
+    SELECT request_id, list(chunk_id ORDER BY rank) AS ids,
+           string_agg(chunk_text, chr(10) || chr(10) ORDER BY rank) AS text
     FROM sources JOIN ({CATALOG_CHUNKS}) USING (chunk_id) GROUP BY request_id
 )
 SELECT request_id, CASE WHEN message IS NULL THEN 'invalid' WHEN ids IS NULL THEN 'no_context' ELSE 'ok' END AS status,
-       if(message IS NULL, NULL, coalesce(ids, [])) AS source_ids, if(message IS NULL, NULL, coalesce(text, '')) AS context
+       if(message IS NULL, NULL, coalesce(ids, [])) AS source_ids,
+       if(message IS NULL, NULL, coalesce(text, '')) AS context
 FROM api_requests LEFT JOIN ({QUESTIONS}) USING (request_id) LEFT JOIN contexts USING (request_id)
 WHERE route = 'chat'
 """
@@ -121,9 +124,10 @@ WITH pieces AS (
     FROM reply_fragments WHERE chunk_bytes IS NOT NULL OR chunk_text IS NOT NULL
 )
 SELECT request_id,
-       CASE WHEN count(fragment_no) = 0 THEN 'empty' WHEN count(piece) < count(fragment_no) THEN 'bad_utf8' ELSE 'ok' END
+       CASE WHEN count(fragment_no) = 0 THEN 'empty' WHEN count(piece) < count(*) THEN 'bad_utf8' ELSE 'ok' END
            AS status,
-       count(fragment_no)::INT AS piece_count, if(status = 'ok', string_agg(piece, '' ORDER BY fragment_no), NULL) AS reply
+       count(fragment_no)::INT AS piece_count,
+       if(status = 'ok', string_agg(piece, '' ORDER BY fragment_no), NULL) AS reply
 FROM ({QUESTIONS}) LEFT JOIN pieces USING (request_id) GROUP BY request_id
 """
 

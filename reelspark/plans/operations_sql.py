@@ -42,7 +42,8 @@ GROUP BY email
 
 LOAD_SUMMARY = f"""
 WITH lines (source, file, ok) AS (
-    SELECT 'favorites', content_type, email <> '' AND imdb_id <> '' AND content_type IN {BOTH_TYPES} FROM favorite_imports
+    SELECT 'favorites', content_type, email <> '' AND imdb_id <> '' AND content_type IN {BOTH_TYPES}
+    FROM favorite_imports
     UNION ALL SELECT 'likes', content_type, user_id <> '' OR imdb_id <> '' FROM like_imports
 )
 SELECT CASE grouping(source, file) WHEN 0 THEN 'file' WHEN 1 THEN 'loader' ELSE 'overall' END AS scope,
@@ -53,7 +54,8 @@ FROM lines GROUP BY ROLLUP (source, file)
 
 RESOURCE_CREATION_TIMES = """
 WITH named AS (
-    SELECT * REPLACE (coalesce(resource_id, 'Unknown') AS resource_id, coalesce(resource_type, 'Unknown') AS resource_type)
+    SELECT stack_name, coalesce(resource_id, 'Unknown') AS resource_id,
+           coalesce(resource_type, 'Unknown') AS resource_type, resource_status, logged_at
     FROM status_log
 ), resources AS (
     SELECT stack_name, resource_id, first(n.resource_type ORDER BY logged_at DESC, n.resource_type) AS resource_type,

@@ -44,7 +44,8 @@ def _trained(warehouse: Warehouse, method: str) -> serving.Model:
 
 def _saved_exact_model(inputs: Inputs) -> serving.Model:
     warehouse, interactions, items = Warehouse.temporary(inputs.spark), inputs.interactions(), inputs.items()
-    run_for_each(inputs.spark, lambda kind: jobs.train_on(warehouse, kind, jobs.EXACT, interactions, items), CONTENT_TYPES)
+    train = partial(jobs.train_on, warehouse, method=jobs.EXACT, interactions=interactions, items=items)
+    run_for_each(inputs.spark, train, CONTENT_TYPES)
     return warehouse.served_model(jobs.EXACT)
 
 

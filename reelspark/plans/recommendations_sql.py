@@ -153,7 +153,8 @@ held_out AS ({_HELD_OUT}),
 askers AS (SELECT content_type, user_id FROM held_out),
 {_USER_LISTS},
 trials AS (
-    SELECT content_type, 'similarity' AS method, rank FROM held_out LEFT JOIN lists USING (content_type, user_id, item_id)
+    SELECT content_type, 'similarity' AS method, rank
+    FROM held_out LEFT JOIN lists USING (content_type, user_id, item_id)
     UNION ALL
     SELECT content_type, 'popular', rank FROM held_out LEFT JOIN popular USING (content_type, user_id, item_id)
 )

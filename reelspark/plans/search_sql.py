@@ -26,7 +26,7 @@ GROUP BY request_id
 
 _QUERIES = f"""
 SELECT request_id, r.content_type AS title_type,
-       CASE WHEN r.content_type = 'movie' THEN 'movies' ELSE 'series' END AS content_type, {normalized("title")} AS asked
+       if(r.content_type = 'movie', 'movies', 'series') AS content_type, {normalized("title")} AS asked
 FROM api_requests r WHERE route = 'search' AND r.content_type <> '' AND asked <> ''
 """
 
@@ -76,11 +76,12 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY priority, imdb_id, t
 
 SEARCH_MISS_REPORT = f"""
 WITH demand AS (
-    SELECT content_type, {normalized("search_text")} AS asked, count(*) AS searches, count(DISTINCT user_id) AS uniq_users
+    SELECT content_type, {normalized("search_text")} AS asked, count(*) AS searches,
+           count(DISTINCT user_id) AS uniq_users
     FROM ({SEARCHES}) GROUP BY ALL
 )
 SELECT content_type, asked AS search_text, searches, uniq_users,
-       EXISTS (FROM ({_EXTERNAL}) e WHERE e.asked = d.asked AND e.title_type = replace(d.content_type, 'movies', 'movie'))
+       EXISTS (FROM ({_EXTERNAL}) e WHERE e.asked = d.asked AND title_type = replace(content_type, 'movies', 'movie'))
            AS in_external
 FROM demand d
 WHERE asked <> '' AND NOT EXISTS (FROM ({_TITLES}) t WHERE t.content_type = d.content_type AND contains(offered, asked))

@@ -90,7 +90,7 @@ EMBEDDINGS = record(vec_id=LONG, embedding=T.ArrayType(FLOAT))
 TITLES = {kind: record(line_no=LONG, versions=LONG, **_typed(fields)) for kind, fields in TITLE_FIELDS.items()}
 CORPUS = record(content_type=TEXT, line_no=LONG, **_typed(CATALOG_FIELDS))
 FAVORITES = record(**texts("content_type", "email", "imdb_id", "title"))
-FAVORITE_LOG = record(seq=LONG, **texts("op", "content_type", "email", "title", "imdb_id"))
+FAVORITES_JOURNAL = record(seq=LONG, **texts("op", "content_type", "email", "title", "imdb_id", "previous_title"))
 RECEIPTS = record(
     envelope_id=LONG,
     accepted=BOOL,

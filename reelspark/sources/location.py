@@ -22,9 +22,12 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -53,7 +56,7 @@ class Location:
 
     def head(self, limit: int = 2**31 - 1) -> bytes:
         """The file's first bytes, by default all of them. A compressed file is recognized by its extension."""
-        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._files.getConf()).getCodec(self._path)
         raw = self._files.open(self._path)
         with closing(raw if codec is None else codec.createInputStream(raw)) as stream:

@@ -2,8 +2,8 @@
 
 Plain Parquet has no transactions, so every write goes to a new numbered folder and counts only once its marker exists
 under `_commits/`. A stopped job therefore leaves the earlier table readable, and readers never see half a write.
-Nothing is overwritten or deleted; expiring old versions is left to the storage's lifecycle rules. A table takes one
-writer at a time.
+Nothing is overwritten or deleted; `superseded` tells an operator which folders can go. A table takes one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -77,6 +77,18 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been saved under {self.root.path} yet")
         return versions[-1]
 
+    def live(self, up_to: int | None = None) -> list[Version]:
+        """The newest full version and all changes since."""
+        versions = self.committed(up_to)
+        start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
+        return versions[start:]
+
+    def superseded(self) -> list[Location]:
+        """The folders, finished or not, that are older than every live version."""
+        oldest = min((version.number for version in self.live()), default=0)
+        numbered = ((folder.name.partition("-")[0], folder) for folder in self.root.children())
+        return [folder for number, folder in numbered if number.isdigit() and int(number) < oldest]
+
     @contextmanager
     def new(self, kind: str = FULL, batch: str | None = None) -> Iterator[Location]:
         """A fresh folder to write into. It becomes the latest version only if the block ends without an error."""
@@ -104,7 +116,7 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at `version`. Later writes do not affect the result."""
-        return self._scan(self._live(version), self.schema)
+        return self._scan(self.versions.live(version), self.schema)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         self._write(conform(rows, self.schema), FULL, batch)
@@ -120,16 +132,6 @@ class Table:
         written = (version.number for version in self.versions.committed() if version.is_batch(batch))
         return self.read(next((number - 1 for number in written), None))
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one named batch wrote."""
-        return self._scan([version for version in self.versions.committed() if version.is_batch(batch)], self.schema)
-
-    def _live(self, up_to: int | None = None) -> list[Version]:
-        """The newest full version and all changes since."""
-        versions = self.versions.committed(up_to)
-        start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
-
     def _scan(self, versions: Sequence[Version], schema: T.StructType) -> DataFrame:
         if not versions:
             return no_rows(self.spark, schema)
@@ -156,7 +158,7 @@ class KeyedTable(Table):
         self._change_schema = T.StructType([*schema.fields, T.StructField("deleted", T.BooleanType())])
 
     def read(self, version: int | None = None) -> DataFrame:
-        live = self._live(version)
+        live = self.versions.live(version)
         base = self._scan([v for v in live if v.kind == FULL], self.schema)
         layers = [
             self._scan([v], self._change_schema).withColumn("layer", F.lit(v.number)) for v in live if v.kind == CHANGES
@@ -182,7 +184,7 @@ class KeyedTable(Table):
     def merge(self, changes: DataFrame, batch: str | None = None) -> None:
         """In one commit, delete the keys of the rows whose `deleted` is true and upsert the other rows."""
         self._write(conform(changes, self._change_schema), CHANGES, batch)
-        if len(self._live()) > self.max_changes:
+        if len(self.versions.live()) > self.max_changes:
             self.replace(self.read())
 
 
@@ -208,5 +210,8 @@ class ModelStore(Generic[Parts]):
     def load(self, version: int | None = None) -> Parts:
         """The latest complete version, or the one with the given number."""
         folder = self.versions.latest(version).folder
-        parts = {name: self.spark.read.schema(schema).parquet((folder / name).path) for name, schema in self._schemas.items()}
+        parts = {
+            name: self.spark.read.schema(schema).parquet((folder / name).path)
+            for name, schema in self._schemas.items()
+        }
         return self._assemble(**parts)

@@ -9,7 +9,9 @@ from reelspark.streaming.runner import start
 from reelspark.warehouse import Warehouse
 
 
-def maintain_catalog(warehouse: Warehouse, content_type: str, lines: Feed, every_s: float | None = None) -> StreamingQuery:
+def maintain_catalog(
+    warehouse: Warehouse, content_type: str, lines: Feed, every_s: float | None = None
+) -> StreamingQuery:
     """Upsert each batch of one type's raw lines. The stored table is the only state, and a late line never wins."""
     table = warehouse.titles(content_type)
 

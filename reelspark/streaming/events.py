@@ -27,7 +27,13 @@ def publish_envelopes(warehouse: Warehouse, envelopes: Feed, every_s: float | No
 
     def write(receipts: DataFrame, batch: str) -> None:
         accepted = receipts.where("accepted")
-        records = publishing.as_records(accepted, F.col("stream_name"), "envelope_id", F.col("received_at"), F.col("payload"))
+        records = publishing.as_records(
+            accepted,
+            stream_name=F.col("stream_name"),
+            sequence_no="envelope_id",
+            arrived_at=F.col("received_at"),
+            payload=F.col("payload"),
+        )
         warehouse.streams.append(records, batch)
         warehouse.receipts.append(receipts, batch)
 

@@ -1,39 +1,42 @@
 """Keeping the favorites store current from a stream of changes that may come late or twice.
 
-A late change can alter what later deletes should have removed, so changes cannot be applied as they come. The job keeps
-the favorites that it started from and a log of all changes since. For each batch it replays the log of the owners
-concerned, and writes only the difference to the store. While it runs it must be the store's only writer.
+A late change can alter what later deletes should have removed. So the job keeps a journal of what every change did.
+When a late one arrives, the same owner's changes that overtook it are taken back and applied again after it. A batch
+thus replays only its own changes and those, however long the history is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reelspark.operators import favorite_changes
-from reelspark.operators.favorites import OWNER
-from reelspark.operators.scale.joins import lookup
-from reelspark.schemas import FAVORITE_LOG, FAVORITES
+from reelspark.operators.favorite_changes import (
+    net_changes,
+    overtaking,
+    prepare_changes,
+    replay_changes,
+    undo,
+    with_changes,
+)
+from reelspark.session import run_together
 from reelspark.sources.feeds import Feed
 from reelspark.sources.scratch import materialize
-from reelspark.sources.tables import Table
 from reelspark.streaming.runner import start
 from reelspark.warehouse import Warehouse
 
 
 def maintain_favorites(warehouse: Warehouse, changes: Feed, every_s: float | None = None) -> StreamingQuery:
     """Apply the changes as if they had come once each and in `seq` order. Ids are resolved on first arrival."""
-    state = warehouse.checkpoint("favorites")
-    origin, change_log = Table(state / "origin", FAVORITES), Table(state / "log", FAVORITE_LOG)
-    origin.replace(warehouse.favorites.read(), batch="origin")
 
-    def write(arrived: DataFrame, batch: str) -> None:
-        unseen = arrived.join(change_log.read(), "seq", "left_anti")
-        change_log.append(favorite_changes.prepare_changes(unseen, warehouse.catalog()).where("op IS NOT NULL"), batch)
-        owners = change_log.read_batch(batch).select(*OWNER).distinct()
-        start_state, stored, requests = (
-            lookup(table.read(), owners, OWNER, "left_semi") for table in (origin, warehouse.favorites, change_log)
+    def write(delivered: DataFrame, batch: str) -> None:
+        # Both tables are read as they were before this batch, in case a stopped run has committed it to one of them.
+        journal, stored = warehouse.favorites_journal.read_before(batch), warehouse.favorites.read_before(batch)
+        arrived = prepare_changes(delivered.join(journal, "seq", "left_anti"), warehouse.catalog())
+        arrived = materialize(arrived.where("op IS NOT NULL"), "favorite-requests")
+        rewind, again = undo(materialize(overtaking(journal, arrived), "overtaking-requests"))
+        outcomes = materialize(replay_changes(with_changes(stored, rewind), again.unionByName(arrived)), "outcomes")
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.favorites_journal.upsert(outcomes, batch),
+            lambda: warehouse.favorites.merge(net_changes(outcomes, earlier=rewind), batch),
         )
-        outcomes = favorite_changes.replay_changes(start_state, materialize(requests, "favorite-requests"))
-        wanted = favorite_changes.favorites_after(start_state, outcomes)
-        warehouse.favorites.merge(favorite_changes.differences(stored, wanted), batch)
 
-    return start(changes.stream(), state / "progress", write, every_s)
+    return start(changes.stream(), warehouse.checkpoint("favorites"), write, every_s)

@@ -17,11 +17,13 @@ from reelspark.sources.feeds import EventStreams
 from reelspark.sources.lake import EventLake, write_manifest
 from reelspark.sources.location import Location
 from reelspark.sources.scratch import scratch_folder
-from reelspark.sources.tables import KeyedTable, ModelStore, Table
+from reelspark.sources.tables import KeyedTable, ModelStore, Table, Versions
 
 # The stream that user actions and backfilled likes are sent to.
 ACTIVITY_STREAM = "activity-main"
 
+_VERSIONED_AREAS = ("activity", "catalog", "dashboards", "exports", "favorites", "knowledge", "recommender")
+
 
 def title_table(location: Location, content_type: str) -> KeyedTable:
     return KeyedTable(location, schemas.TITLES[content_type], ["imdb_id"])
@@ -38,13 +40,19 @@ class Warehouse:
         self.spark = root.spark
 
         self.favorites = KeyedTable(root / "favorites/current", schemas.FAVORITES, FAVORITE_KEY)
+        self.favorites_journal = KeyedTable(root / "favorites/journal", schemas.FAVORITES_JOURNAL, ["seq"])
+
         self.streams = EventStreams(root / "streams")
         self.receipts = Table(root / "activity/receipts", schemas.RECEIPTS)
         self.lake = EventLake(root / "lake")
         self.enriched_likes = Table(root / "activity/enriched_likes", schemas.ENRICHED_LIKES)
-        self.hourly_activity = KeyedTable(root / "activity/hourly", schemas.HOURLY_ACTIVITY, ["hour_start", "event_type"])
+        self.hourly_activity = KeyedTable(
+            root / "activity/hourly", schemas.HOURLY_ACTIVITY, ["hour_start", "event_type"]
+        )
         self.charts = Table(root / "dashboards/charts", schemas.CHARTS)
-        self.daily_viewers = KeyedTable(root / "dashboards/daily", schemas.DAILY_VIEWERS, ["title", "content_type", "day"])
+        self.daily_viewers = KeyedTable(
+            root / "dashboards/daily", schemas.DAILY_VIEWERS, ["title", "content_type", "day"]
+        )
 
         self.corpus = root / "exports/knowledge_base"
         self.chunks = KeyedTable(root / "knowledge/chunks", schemas.CHUNKS, ["chunk_id"])
@@ -64,6 +72,15 @@ class Warehouse:
         """Where a streaming job records its progress, so that its next start resumes from there."""
         return self.root / "checkpoints" / job
 
+    def superseded(self) -> list[Location]:
+        """The version folders that can be removed once the readers that began before the last write have ended."""
+
+        def below(folder: Location) -> list[Location]:
+            versions = Versions(folder)
+            return versions.superseded() if versions.in_use() else [old for c in folder.children() for old in below(c)]
+
+        return [old for area in _VERSIONED_AREAS for old in below(self.root / area)]
+
     def titles(self, content_type: str) -> KeyedTable:
         return title_table(self.root / "catalog" / content_type, content_type)
 

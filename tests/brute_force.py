@@ -17,7 +17,9 @@ def strict_json(text: str):
     return json.loads(text, parse_constant=refuse)
 
 
-def replay_favorites(initial: list[tuple], changes: list[dict], catalog: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+def replay_favorites(
+    initial: list[tuple], changes: list[dict], catalog: list[tuple]
+) -> tuple[list[tuple], list[tuple]]:
     """The final favorites and `(seq, outcome, imdb_id, favorites_after)`, taking one request at a time."""
     store = defaultdict(dict)
     for kind, email, imdb_id, title in initial:
@@ -25,7 +27,8 @@ def replay_favorites(initial: list[tuple], changes: list[dict], catalog: list[tu
     outcomes = []
     for seq, change in sorted({change["seq"]: change for change in changes}.items()):
         kind, op = change["content_type"], change["op"]
-        if op not in ("add", "delete") or kind not in ("movies", "series") or not change["email"] or not change["title"]:
+        complete = change["email"] and change["title"]
+        if op not in ("add", "delete") or kind not in ("movies", "series") or not complete:
             outcomes.append((seq, "invalid", None, None))
             continue
         held, title = store[kind, change["email"]], unquote(change["title"])

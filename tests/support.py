@@ -132,18 +132,20 @@ def follow_with_crashes(start_job: Callable, feed: Feed, checkpoint: Location, d
         start_job().awaitTermination()
 
 
-def ranked_lists(result) -> dict[object, list[tuple]]:
+def ranked_lists(result, noise: float = 0) -> dict[object, list[tuple]]:
     """Rows of `(owner, rank, entry, score)` as each owner's `(entry, score)` list, after checking that it is one."""
     lists = defaultdict(list)
     for owner, rank, entry, score in sorted(tuples(result)):
         ranked = lists[owner]
         assert rank == len(ranked) + 1 and math.isfinite(score)
-        assert all(entry != earlier and score <= higher + 1e-9 for earlier, higher in ranked)
+        assert all(entry != earlier and score <= higher + noise for earlier, higher in ranked)
         ranked.append((entry, score))
     return dict(lists)
 
 
 def chat_questions(spark, messages: Iterable[str]) -> DataFrame:
     """The questions of chat requests that carry these messages, numbered from 0."""
-    rows = [{"request_id": i, "route": "chat", "body": json.dumps({"message": text})} for i, text in enumerate(messages)]
+    rows = [
+        {"request_id": i, "route": "chat", "body": json.dumps({"message": text})} for i, text in enumerate(messages)
+    ]
     return retrieval.chat_questions(frame(spark, INPUTS["api_requests"], rows))

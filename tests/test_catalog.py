@@ -33,7 +33,7 @@ def test_movie_load_keeps_the_last_line_per_id_and_exports_all(warehouse, folder
         assert report.row_counts == {"read": 5, "not_empty": 4, "valid_imdb_id": 3}
         assert [row.imdb_id for row in report.sample] == ["tt1", "tt1", "N/A"]
         assert_rows(
-            warehouse.titles("movies").read().select("item_id", "title", "release_year", "imdb_rating", "plot", "awards"),
+            warehouse.catalog().select("item_id", "title", "release_year", "imdb_rating", "plot", "awards"),
             [("tt1", ' Final, "cut"', "", 8.5, "two\nlines \\", ""), ("N/A", "Placeholder", "2001", None, "", "")],
         )
         export = read_csv(warehouse.item_export("movies"))
@@ -48,7 +48,12 @@ def test_series_load_drops_only_exact_placeholders_and_keeps_other_stored_rows(s
     assert report.row_counts == {"read": 4, "not_empty": 4, "valid_item_id": 3, "valid_imdb_id": 3}
     assert_rows(
         warehouse.catalog().select("imdb_id", "title", "total_seasons", "rated"),
-        [("tt5", "Kept", 3.0, None), ("na", "Lower", None, None), (" N/A", "Padded", None, None), ("tt9", "", None, None)],
+        [
+            ("tt5", "Kept", 3.0, None),
+            ("na", "Lower", None, None),
+            (" N/A", "Padded", None, None),
+            ("tt9", "", None, None),
+        ],
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from reelspark import schemas
 from reelspark.cli import COMMANDS, main
+from reelspark.sources.tables import Versions
 from tests.support import assert_rows, at, write_parquet
 
 FILES = {
@@ -64,6 +65,16 @@ def test_ingested_catalog_answers_chats(run):
     assert "Directed by Bo Ray." in run("chat --input @requests.parquet").first().answer
 
 
+def test_only_replaced_versions_are_reported_as_superseded(run, warehouse, capsys):
+    first_exports = [
+        Versions(export).latest().folder.path
+        for export in (warehouse.item_export("movies"), warehouse.corpus / "movies")
+    ]
+    run("load-catalog --content-type movies --input @movies.csv")
+    run("superseded")
+    assert capsys.readouterr().out.split() == first_exports
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "The ten movie titles liked by most users" in capsys.readouterr().out

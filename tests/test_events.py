@@ -106,16 +106,21 @@ def _expected_receipt(envelope: dict) -> tuple:
         return envelope["envelope_id"], False, None, None, None, None, None
     payload = {"event_type": envelope["event_type"], **data}
     record_type = payload["event_type"] if isinstance(payload["event_type"], str) else None
-    return envelope["envelope_id"], True, envelope["stream_name"], envelope["partition_key"], record_type, len(payload), payload
+    destination = envelope["stream_name"], envelope["partition_key"]
+    return envelope["envelope_id"], True, *destination, record_type, len(payload), payload
 
 
 def _with_parsed_payloads(rows) -> list[tuple]:
-    return [(*row, payload and json.loads(payload)) for *row, payload in sorted(tuples(rows))]
+    def without_repeats(members: list[tuple]) -> dict:
+        assert len(dict(members)) == len(members)
+        return dict(members)
+
+    return [(*row, text and json.loads(text, object_pairs_hook=without_repeats)) for *row, text in sorted(tuples(rows))]
 
 
 def test_envelopes_are_flattened_and_published_once_despite_crashes(warehouse, folder):
     data = ["{}", " { } ", '{"n":1.50,"deep":{"a":[null]}}', '{"event_type":null}', '{"event_type":"own","a":1,"a":2}']
-    data += ['{"":"}"}', '{"event_type":7}', "[]", '{"a":', "{} x", "", None]
+    data += ['{"":"}"}', '{"a":[1],"b":{"c":null},"a":null}', '{"event_type":7}', "[]", '{"a":', "{} x", "", None]
     rows = [(i, at(), "main", " ", "north", 'say "}"', text) for i, text in enumerate(data)]
     rows += [(20, at(), "trial/2", "k", "north", "t", "{}"), (21, at(), "main", "k", "", "t", "{}")]
     envelopes = Feed(folder / "envelopes", EVENT_ENVELOPES)
@@ -146,7 +151,9 @@ def test_sample_likes_are_restamped(spark, data_dir):
 
 
 def test_rerun_backfill_sends_nothing_twice(warehouse, folder, tmp_path):
-    (tmp_path / "movies.csv").write_text("event_type,user_id,imdbID,time,title\nt,u,tt1,old,A\nt,,tt2,old,\nt,,,old,C\n")
+    (tmp_path / "movies.csv").write_text(
+        "event_type,user_id,imdbID,time,title\nt,u,tt1,old,A\nt,,tt2,old,\nt,,,old,C\n"
+    )
     for _ in range(2):
         _, report = backfill_likes(warehouse, {"movies": folder / "movies.csv", "series": folder / "absent.csv"}, at())
     assert report.overall == LineCounts(succeeded=2, failed=1) and "missing" in report.files["series"].error
@@ -164,7 +171,9 @@ def test_a_record_exactly_a_day_old_has_expired(spark):
 
 def test_charts_follow_the_stream_despite_repeats_and_crashes(warehouse, feed):
     rng = random.Random(10)
-    likes = [(rng.choice(["", None, *"abcdefghijklmnop"]), rng.choice(["", None, *map(str, range(20))])) for _ in range(400)]
+    likes = [
+        (rng.choice(["", None, *"abcdefghijklmnop"]), rng.choice(["", None, *map(str, range(20))])) for _ in range(400)
+    ]
     records = [event(i, "movies_likes", user, title=title) for i, (title, user) in enumerate(likes)]
     deliveries = [records[:60], records[60:390], records[390:]]
     follow_with_crashes(lambda: maintain_charts(warehouse, feed), feed, warehouse.checkpoint("charts"), deliveries)
@@ -218,7 +227,10 @@ def test_daily_sketches_count_a_returning_user_once(spark, warehouse):
         records = [event(0, "movies_likes", f"u{i + 10_000 * day}", at(days=day), title="Hit") for i in range(20_000)]
         records.append(event(0, "movies_likes", "", at(days=day), title="Niche"))
         estimates = summarize_days(warehouse, frame(spark, STREAM_RECORDS, records))
-    assert sorted(tuples(estimates)) == [("movies", "Hit", pytest.approx(30_000, rel=0.03), 40_000), ("movies", "Niche", 1, 2)]
+    assert sorted(tuples(estimates)) == [
+        ("movies", "Hit", pytest.approx(30_000, rel=0.03), 40_000),
+        ("movies", "Niche", 1, 2),
+    ]
 
 
 def test_sample_estimates_are_close_to_the_exact_counts(spark, data_dir):

@@ -2,6 +2,7 @@
 
 import json
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,10 +16,15 @@ from reelspark.sources.feeds import Feed
 from reelspark.streaming.favorites import maintain_favorites
 from reelspark.warehouse import ACTIVITY_STREAM
 from tests.brute_force import replay_favorites
-from tests.support import assert_rows, at, follow_with_crashes, frame, settings, tuples
+from tests.support import assert_rows, at, follow_with_crashes, frame, settings, tuples, write_parquet
 
 CATALOG = [("movies", "t1", "A B"), ("movies", "t0", "A B"), ("movies", "t2", "C+"), ("movies", "t3", "")]
-INITIAL = [("movies", "hot", "t4", "A B"), ("movies", "hot", "t1", "A B"), ("movies", "u1", "t2", ""), ("series", "idle", "t1", "X")]
+INITIAL = [
+    ("movies", "hot", "t4", "A B"),
+    ("movies", "hot", "t1", "A B"),
+    ("movies", "u1", "t2", ""),
+    ("series", "idle", "t1", "X"),
+]
 
 
 def _random_changes(count: int) -> list[dict]:
@@ -32,7 +38,7 @@ def _random_changes(count: int) -> list[dict]:
             "content_type": rng.choice(["movies"] * 12 + ["series"] * 3 + ["movie", None]),
             "email": rng.choice(["hot"] * 15 + [f"u{i}" for i in range(28)] + ["", None]),
             "title": rng.choice(["A%20B", "A B", "C+", "C%2B", "100%", "%FF"] * 3 + ["", None]),
-            "imdb_id": rng.choice(["t1", "t2", "t4", "é", "🌙", "￮", "", None]),
+            "imdb_id": rng.choice(["t1", "t2", "t4", "é", "🌙", "\uffee", "", None]),
         }
         for number in range(count)
     ]
@@ -84,11 +90,25 @@ def test_bulk_adds_and_deletes_act_like_one_request_at_a_time_and_can_be_rerun(s
 
 def test_stream_of_shuffled_and_repeated_changes_ends_in_the_same_store(stocked, folder):
     feed = Feed(folder / "changes", FAVORITE_CHANGES)
-    checkpoint = stocked.checkpoint("favorites") / "progress"
-    follow_with_crashes(lambda: maintain_favorites(stocked, feed), feed, checkpoint, [CHANGES[:960], CHANGES[960:]])
+    deliveries = [CHANGES[:500], CHANGES[500:960], CHANGES[960:]]
+    follow_with_crashes(lambda: maintain_favorites(stocked, feed), feed, stocked.checkpoint("favorites"), deliveries)
     assert_rows(stocked.favorites.read(), replay_favorites(INITIAL, CHANGES, CATALOG)[0])
 
 
+@pytest.mark.parametrize("failing", ["favorites", "favorites_journal"])
+def test_stream_recovers_from_a_stop_between_its_two_commits(stocked, folder, monkeypatch, failing):
+    feed = Feed(folder / "changes.parquet", FAVORITE_CHANGES)
+    write_parquet(feed.location.path, FAVORITE_CHANGES, CHANGES)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="storage is down"):
+        patch.setattr(getattr(stocked, failing).versions, "new", Mock(side_effect=OSError("storage is down")))
+        maintain_favorites(stocked, feed).awaitTermination()
+    maintain_favorites(stocked, feed).awaitTermination()
+    final, answers = replay_favorites(INITIAL, CHANGES, CATALOG)
+    assert_rows(stocked.favorites.read(), final)
+    hits = [(seq, imdb_id) for seq, outcome, imdb_id, _ in answers if outcome != "invalid"]
+    assert_rows(stocked.favorites_journal.read().select("seq", "imdb_id"), hits)
+
+
 def test_a_bad_file_or_line_fails_alone(stocked, folder, tmp_path):
     (tmp_path / "movies.csv").write_text('email,imdbID,Title\nhot,t1,Old\nhot,t1,"New, too"\n,t2,No owner\nHOT,t9,\n')
     (tmp_path / "series.csv").write_text("email,Title\nhot,No id\n")
@@ -106,7 +126,12 @@ def test_only_confirmed_likes_are_stored_and_published_and_only_once(spark, stoc
     for _ in range(2):
         outcomes = jobs.like_items(stocked, frame(spark, API_REQUESTS, rows), stocked.catalog(), "monday")
         assert tuples(outcomes.orderBy("request_id").select("outcome", "is_new")) == [
-            ("liked", False), ("liked", True), ("liked", False), ("no_title", None), ("not_found", None), ("invalid", None),
+            ("liked", False),
+            ("liked", True),
+            ("liked", False),
+            ("no_title", None),
+            ("not_found", None),
+            ("invalid", None),
         ]
     assert_rows(stocked.favorites.read(), [*INITIAL, ("movies", "new", "t2", "C+")])
     records = sorted(tuples(stocked.streams.feed(ACTIVITY_STREAM).read()))

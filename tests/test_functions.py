@@ -30,7 +30,7 @@ def check(apply):
 
 
 def test_normalizing_trims_all_unicode_white_space_but_not_inner_spaces(check):
-    check(text.normalized, {"\t\xa0Thé  END　\n": "thé  end", "​X": "​x", "  ": "", None: None})
+    check(text.normalized, {"\t\xa0Thé  END\u3000\n": "thé  end", "\u200bX": "\u200bx", "  ": "", None: None})
 
 
 def test_comma_lists_are_trimmed_distinct_and_sorted(check):
@@ -47,7 +47,9 @@ def test_percent_decoding_agrees_with_the_standard_library(apply):
 
 
 def test_only_finite_decimals_are_numbers(check):
-    refused = ["N/A", "NaN", "Infinity", "-inf", "7,5", "8.1/10", "", "1e39", "0x1p3", "7f", "7d", "7\n", ".", "٣", None]
+    refused = [
+        "N/A", "NaN", "Infinity", "-inf", "7,5", "8.1/10", "", "1e39", "0x1p3", "7f", "7d", "7\n", ".", "٣", None,
+    ]
     check(numbers.finite_float, {" 7 ": 7.0, "1e1": 10.0, "-.5": -0.5, "+3.": 3.0, **dict.fromkeys(refused)})
 
 
@@ -64,7 +66,12 @@ def test_numbers_are_written_without_binary_noise(check):
 
 def test_only_real_iso_instants_are_parsed(check):
     refused = ["2025-02-30T00:00:00", "2025-03-01T24:00:00", "2025-03-01T23:59:60", "2025-03-01 09:30:00", "", None]
-    refused += ["2025-03-01T09:30:00+01:00", "2025-03-01T09:30:00.1234567", "0000-01-01T00:00:00", "2025-03-01T09:30:00\n"]
+    refused += [
+        "2025-03-01T09:30:00+01:00",
+        "2025-03-01T09:30:00.1234567",
+        "0000-01-01T00:00:00",
+        "2025-03-01T09:30:00\n",
+    ]
     cases = {
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
         "2025-03-01T09:30:00.12Z": datetime(2025, 3, 1, 9, 30, 0, 120000, tzinfo=UTC),
@@ -82,7 +89,9 @@ def test_instants_are_cut_and_written_in_utc(apply):
 
 def _damaged_json(count: int) -> list[str]:
     whole = ['{"a":"x\\n\\u00e9","b":[1,-2.5e3,{"c":null}],"t":"y"}', '{ "t" : true , "a" : { } }', "[1]", '"s"', "{}"]
-    pieces = [*'{}[],:"\'\\ \n\t0.-+ex\x00\x01\x0c\xa0﻿/#', "null", "NaN", "Infinity", '"a":1', "{}", "]}", "/**/", ""]
+    pieces = [
+        *'{}[],:"\'\\ \n\t0.-+ex\x00\x01\x0c\xa0\ufeff/#', "null", "NaN", "Infinity", '"a":1', "{}", "]}", "/**/", "",
+    ]
     rng = random.Random(2)
     damaged = []
     for _ in range(count):
@@ -95,7 +104,9 @@ def _damaged_json(count: int) -> list[str]:
 
 
 def test_strict_json_agrees_with_the_standard_library(apply):
-    values = ["", " ", "null", "{}{}", "{},{}", '{}],"x":[{}', '{},{}]} junk', '{"a":1,}', '{"a":01}', *_damaged_json(20000)]
+    values = [
+        "", " ", "null", "{}{}", "{},{}", '{}],"x":[{}', '{},{}]} junk', '{"a":1,}', '{"a":01}', *_damaged_json(20000),
+    ]
 
     def kind(value: str) -> tuple[bool, bool]:
         try:

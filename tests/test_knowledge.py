@@ -24,7 +24,7 @@ HITS = "question_id string, rank int, chunk_id string"
 def test_chunks_overlap_and_cover_every_token(spark):
     chunk_counts = {0: 0, 1: 1, 800: 1, 801: 2, 1480: 2, 1481: 3, 9000: 14}
     words = [f"w{number}," for number in range(9000)]
-    documents = [(size, "\xa0" + " \n　".join(words[:size])) for size in chunk_counts] + [(-1, None)]
+    documents = [(size, "\xa0" + " \n\u3000".join(words[:size])) for size in chunk_counts] + [(-1, None)]
     expected = [
         (size, number, 680 * number, len(part), " ".join(part))
         for size, count in chunk_counts.items()
@@ -38,7 +38,9 @@ def test_mentions_include_overlapping_and_nested_matches(spark):
     rng = random.Random(16)
     names = {" ".join(rng.choices(["la", "lá", "7"], k=rng.randint(1, 5))) for _ in range(60)}
     known = [(kind, name) for name in sorted(names) for kind in rng.sample(["title", "person"], rng.randint(1, 2))]
-    texts = [(f"c{i}", "".join(rng.choices(["LA ", "la-", "Lá, ", "7 ", "x "], k=rng.randint(0, 30)))) for i in range(80)]
+    texts = [
+        (f"c{i}", "".join(rng.choices(["LA ", "la-", "Lá, ", "7 ", "x "], k=rng.randint(0, 30)))) for i in range(80)
+    ]
     counts = Counter(
         (chunk, kind, name)
         for chunk, text in texts
@@ -54,7 +56,7 @@ def test_mentions_include_overlapping_and_nested_matches(spark):
 def test_retrieval_matches_a_scoring_of_all_chunks(spark):
     rng = random.Random(17)
     words = ["the"] * 6 + [f"w{number}" for number in range(30)]
-    texts = [(f"{rng.choice('aé🌙￮')}{i}", " ".join(rng.choices(words, k=rng.randint(0, 9)))) for i in range(120)]
+    texts = [(f"{rng.choice('aé🌙\uffee')}{i}", " ".join(rng.choices(words, k=rng.randint(0, 9)))) for i in range(120)]
     texts += [(f"copy{number}", "the w1") for number in range(60)]
     messages = ["???", "unheard", "The W1!", "The W1!", *(" ".join(rng.choices(words, k=3)) for _ in range(40))]
     expected = []
@@ -62,7 +64,8 @@ def test_retrieval_matches_a_scoring_of_all_chunks(spark):
         asked = brute_force.term_vector(message)
         scores = {c: sum(asked.get(b, 0) * w for b, w in brute_force.term_vector(text).items()) for c, text in texts}
         expected += [(request_id, *hit) for hit in brute_force.best({c: s for c, s in scores.items() if s > 0}, 5)]
-    questions, stored = chat_questions(spark, messages), chunks.with_term_vector(frame(spark, TEXTS, texts), "chunk_text")
+    questions = chat_questions(spark, messages)
+    stored = chunks.with_term_vector(frame(spark, TEXTS, texts), "chunk_text")
     with settings(spark, {TILE_SIDE_SETTING: 16}):
         assert_rows(retrieval.for_requests(questions, retrieval.retrieve_chunks(questions, stored)), expected)
 
@@ -138,13 +141,23 @@ def test_corpus_is_the_csv_files_under_its_folder_with_the_last_line_per_title(f
     (tmp_path / "notes.txt").write_text("not a table")
     assert_rows(
         chunks.catalog_documents(jobs.read_corpus(folder)).select("doc_id", "doc_text"),
-        [("movies/a", "title: New\nimdb_id: a"), ("series/a", "imdb_id: a\ntotal_seasons: 3.0"), ("series/b", "imdb_id: b")],
+        [
+            ("movies/a", "title: New\nimdb_id: a"),
+            ("series/a", "imdb_id: a\ntotal_seasons: 3.0"),
+            ("series/b", "imdb_id: b"),
+        ],
     )
 
 
 def test_replies_are_joined_in_order_and_bad_ones_flagged(spark):
     fragments = [(0, 7, None, "World!"), (0, 2, b"Hello ", "ignored"), (0, 2, b"Hello ", "ignored"), (0, 3, None, None)]
-    fragments += [(1, 0, b"\xc3", None), (1, 1, b"\xa9", None), (2, 0, None, None), (3, 0, b"", "ignored"), (99, 0, None, "x")]
+    fragments += [
+        (1, 0, b"\xc3", None),
+        (1, 1, b"\xa9", None),
+        (2, 0, None, None),
+        (3, 0, b"", "ignored"),
+        (99, 0, None, "x"),
+    ]
     fragments += [(4, number, None, f"{number} ") for number in reversed(range(3000))]
     assert_rows(
         chat.assemble_replies(chat_questions(spark, ["hi"] * 6), frame(spark, REPLY_FRAGMENTS, fragments)),
@@ -180,8 +193,12 @@ def test_sample_index_holds_every_chunk_with_its_vector(spark, archive):
 
 def test_sample_components_match_a_full_search(spark, archive, sample_people):
     adjacent = brute_force.adjacency([(chunk.rpartition("#")[0], person) for chunk, person in sample_people])
-    islands = {doc: brute_force.hops_from(doc, adjacent) for doc, *_ in tuples(run_sql(knowledge_sql.KB_DOCUMENTS, archive))}
-    assert_rows(plans.kb_graph_components(spark, archive), [(doc, min(docs), len(docs)) for doc, docs in islands.items()])
+    islands = {
+        doc: brute_force.hops_from(doc, adjacent) for doc, *_ in tuples(run_sql(knowledge_sql.KB_DOCUMENTS, archive))
+    }
+    assert_rows(
+        plans.kb_graph_components(spark, archive), [(doc, min(docs), len(docs)) for doc, docs in islands.items()]
+    )
 
 
 def test_sample_walks_match_a_full_search(spark, archive, sample_people):
@@ -190,8 +207,13 @@ def test_sample_walks_match_a_full_search(spark, archive, sample_people):
 
 
 def test_sample_champion_lists_find_most_exact_hits(spark, archive):
-    exact = ranked_lists(run_sql(knowledge_sql.KB_RETRIEVE_CHUNKS, archive))
+    exact = ranked_lists(run_sql(knowledge_sql.KB_RETRIEVE_CHUNKS, archive), noise=1e-9)
     found = ranked_lists(plans.kb_retrieve_approx(spark, archive))
-    both = [(score, dict(exact[asker])[hit]) for asker, hits in found.items() for hit, score in hits if hit in dict(exact[asker])]
+    both = [
+        (score, dict(exact[asker])[hit])
+        for asker, hits in found.items()
+        for hit, score in hits
+        if hit in dict(exact[asker])
+    ]
     assert all(score == pytest.approx(true_score) for score, true_score in both)
     assert len(both) >= 0.9 * sum(map(len, exact.values()))

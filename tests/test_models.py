@@ -6,15 +6,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelspark.jobs import knowledge as jobs
 from reelspark.jobs.catalog import store_titles
 from reelspark.operators.knowledge import chat, chunks, encoders
-from reelspark.operators.knowledge.language import LanguageModel
+from reelspark.operators.knowledge.language import MODEL_SETTING, LanguageModel, complete, configured_model
 from reelspark.plans import inputs_sql
 from reelspark.plans import knowledge as plans
 from reelspark.schemas import RAW_MOVIES
-from tests.support import assert_rows, chat_questions, frame, run_sql, tuples
+from tests.support import assert_rows, chat_questions, frame, run_sql, settings, tuples
 
 MOVIES = [
     {"line_no": 1, "imdb_id": "a", "title": "Glass Harbor", "director": "Ann Lee", "plot": "A trip to Port Ember."},
@@ -42,7 +43,7 @@ def test_model_sees_the_context_and_gets_three_attempts(spark, ingested):
         return generate
 
     questions = chat_questions(spark, ["Who directed Glass Harbor?", "flaky", "down", "mute", " "])
-    stored = ingested.catalog(), ingested.chunks.read(), ingested.links.read()
+    stored = ingested.catalog(), jobs.stored_knowledge(ingested)
     answers = chat.chat_answers(questions, *stored, LanguageModel(load, backoff_s=0))
     assert_rows(
         answers.select("request_id", "method", "answer", "attempts", "error"),
@@ -60,9 +61,13 @@ def test_sample_quoted_answers_name_the_director_asked_for(spark, data_dir):
     answers = dict(tuples(plans.chat_answers(spark, archive).select("request_id", "answer")))
     questions = dict(tuples(run_sql(inputs_sql.QUESTIONS, archive)))
     assert answers.keys() == questions.keys() and all(answers.values())
-    titles = tuples(run_sql(f"SELECT title, director FROM ({inputs_sql.CATALOG}) WHERE director NOT IN ('', 'N/A')", archive))
+    titles = tuples(
+        run_sql(f"SELECT title, director FROM ({inputs_sql.CATALOG}) WHERE director NOT IN ('', 'N/A')", archive)
+    )
     directors = {f"Who directed {title}?": director for title, director in titles}
-    right = [directors[message] in answers[request_id] for request_id, message in questions.items() if message in directors]
+    right = [
+        directors[message] in answers[request_id] for request_id, message in questions.items() if message in directors
+    ]
     assert right and sum(right) >= 0.9 * len(right)
 
 
@@ -90,11 +95,34 @@ def test_learned_topics_bring_related_words_together(spark):
     rng = random.Random(22)
     texts = [" ".join(["the", *rng.sample(rng.choice(topics), 3)]) for _ in range(200)]
     corpus = chunks.with_term_vector(frame(spark, "text string", zip(texts)), "text")
-    ship, harbor, robot, nothing = _embed(spark, encoders.train_topic_encoder(corpus, 2), ["ship", "harbor", "robot", "?"])
+    ship, harbor, robot, nothing = _embed(
+        spark, encoders.train_topic_encoder(corpus, 2), ["ship", "harbor", "robot", "?"]
+    )
     assert ship @ harbor > 0.5 > 0.1 > ship @ robot
     assert len(nothing) == 1536 and not nothing.any()
 
 
+def test_retrieval_by_meaning_finds_chunks_without_a_common_word(spark, ingested):
+    def about_water(rows, text: str):
+        wet = F.col(text).rlike("Harbor|ocean").cast("float")
+        return rows.withColumn("embedding", F.array(wet, (1 - wet).cast("float")))
+
+    encoder, questions = encoders.Encoder("water", about_water), chat_questions(spark, ["ocean"])
+    with pytest.raises(Exception, match="not embedded by water"):
+        chat.chat_context(questions, jobs.stored_knowledge(ingested, encoder))
+    jobs.sync(ingested, ingested.catalog(), encoder)
+    context = chat.chat_context(questions, jobs.stored_knowledge(ingested, encoder))
+    assert_rows(context.select("status", "source_ids"), [("ok", ["movies/a#0"])])
+
+
+def test_language_model_is_loaded_from_the_setting(spark, tmp_path):
+    (tmp_path / "shouting_model.py").write_text("def load():\n    return str.upper\n")
+    spark.sparkContext.addPyFile(str(tmp_path / "shouting_model.py"))
+    assert configured_model(spark) is None
+    with settings(spark, {MODEL_SETTING: "shouting_model:load"}):
+        assert_rows(complete(spark.range(1), F.lit("hello"), configured_model(spark)), [(0, "HELLO", 1, None)])
+
+
 def test_sample_embeddings_cover_all_chunks_and_questions(spark, data_dir):
     archive = str(data_dir / "sf0.001")
     rows = tuples(plans.kb_model_embeddings(spark, archive))
@@ -111,7 +139,9 @@ def _message(*fields: tuple[int, int | bytes]) -> bytes:
         return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
 
     return b"".join(
-        varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(len(value)) + value
+        varint(tag << 3) + varint(value)
+        if isinstance(value, int)
+        else varint(tag << 3 | 2) + varint(len(value)) + value
         for tag, value in fields
     )
 
@@ -124,7 +154,9 @@ def _lookup_model(table: np.ndarray) -> bytes:
 
     weights = _message(*((1, size) for size in table.shape), (2, 1), (8, b"table"), (9, table.tobytes()))
     gather = _message((1, b"table"), (1, b"input_ids"), (2, b"states"), (4, b"Gather"))
-    graph = _message((1, gather), (2, b"lookup"), (5, weights), (11, tensor_of(b"input_ids", 7)), (12, tensor_of(b"states", 1)))
+    graph = _message(
+        (1, gather), (2, b"lookup"), (5, weights), (11, tensor_of(b"input_ids", 7)), (12, tensor_of(b"states", 1))
+    )
     return _message((1, 8), (7, graph), (8, _message((2, 13))))
 
 

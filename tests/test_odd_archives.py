@@ -15,9 +15,24 @@ from reelspark.plans.index import all_queries
 from tests.support import assert_matches_sql, at, settings, sql_of, write_archive
 
 QUERIES = all_queries()
-IDS = ["tt1", *(f"tt{number}" for number in range(2, 25)), " tt1", "a#1", "é/x", "🌙", "￮", "N/A", "na", "NA", "", None]
+IDS = [
+    "tt1",
+    *(f"tt{number}" for number in range(2, 25)),
+    " tt1",
+    "a#1",
+    "é/x",
+    "🌙",
+    "\uffee",
+    "N/A",
+    "na",
+    "NA",
+    "",
+    None,
+]
 USERS = ["a@x.test", *(f"u{number}@x.test" for number in range(12)), " A@X.test\xa0", "@.", "anonymous", " ", "", None]
-TITLES = ["The Sea", "the sea", " THE SEA\t", "Sea", "Séa", "100% _", "A+B", 'Say "Hi", \\', "Ann Lee", "?", "N/A", "", None]
+TITLES = [
+    "The Sea", "the sea", " THE SEA\t", "Sea", "Séa", "100% _", "A+B", 'Say "Hi", \\', "Ann Lee", "?", "N/A", "", None,
+]
 PEOPLE = ["Ann Lee", "ann-lee, Bo Ray", "Bo Ray,, N/A", "Cy", "Dé Wu, Cy", "N/A", "", None]
 NUMBERS = ["8.1", "8.15", " 7 ", "1e1", "-0.04", ".5", "3.00005", "NaN", "Infinity", "7,5", "1e39", "N/A", "", None]
 TIMES = ["2025-03-09T02:30:00", "2025-03-01T00:59:59.999999Z", "2025-02-30T00:00:00", "03/09/2025", "", None]
@@ -42,7 +57,11 @@ POOLS = {
     "num_results": [None, 0, 1, 3, 100, 101],
     "auth_ok": [True, False, None],
     "event_type": [*EVENT_TYPES, "Movies_Likes", "promo/click", "", None],
-    "body": [*(json.dumps({"message": m}) for m in ["sea", "Bo Ray?", "word cy", "???", "\xa0", 7, ["a"]]), '{"mess', None],
+    "body": [
+        *(json.dumps({"message": m}) for m in ["sea", "Bo Ray?", "word cy", "???", "\xa0", 7, ["a"]]),
+        '{"mess',
+        None,
+    ],
     "stack_name": ["web", "db"],
     "resource_id": ["web", "db", "Unknown", "é", "Queue", None],
     "resource_type": ["Cloud::Queue", "Cloud::Stack", None],
@@ -75,7 +94,9 @@ def odd_archive(tmp_path_factory) -> str:
         whole = json.dumps(members, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1])).encode()
         return rng.choice([whole] * 20 + [whole[:-1], whole * 2, b"[" + whole + b"]", whole + b"\xff", b""])
 
-    changes = rows(schemas.FAVORITE_CHANGES, 300, seq=unique, title=lambda _: draw([*TITLES, "The%20Sea", "S%C3%A9a", "%C3"]))
+    changes = rows(
+        schemas.FAVORITE_CHANGES, 300, seq=unique, title=lambda _: draw([*TITLES, "The%20Sea", "S%C3%A9a", "%C3"])
+    )
     fragments = rows(
         schemas.REPLY_FRAGMENTS,
         2000,
@@ -83,7 +104,8 @@ def odd_archive(tmp_path_factory) -> str:
         fragment_no=lambda number: number % 7,
         chunk_bytes=lambda _: draw([None, None, b"", "é".encode(), b"\xc3"]),
     )
-    vectors = [[rng.choice([-1.0, 0.0, 1.0]) for _ in range(64)] for _ in range(30)] + [[0.0] * 64, [1.0], [None] * 64, None]
+    vectors = [[rng.choice([-1.0, 0.0, 1.0]) for _ in range(64)] for _ in range(30)]
+    vectors += [[0.0] * 64, [1.0], [None] * 64, None]
     return write_archive(
         tmp_path_factory.mktemp("odd archive"),
         raw_movies=rows(schemas.RAW_MOVIES, 90, line_no=unique),
@@ -93,7 +115,9 @@ def odd_archive(tmp_path_factory) -> str:
         favorite_changes=changes + changes[:40],
         like_imports=rows(schemas.LIKE_IMPORTS, 300, line_no=unique),
         interactions=rows(schemas.INTERACTION_LINES, 120),
-        api_requests=rows(schemas.API_REQUESTS, 1200, request_id=unique, content_type=lambda _: draw([*POOLS["content_type"], None])),
+        api_requests=rows(
+            schemas.API_REQUESTS, 1200, request_id=unique, content_type=lambda _: draw([*POOLS["content_type"], None])
+        ),
         reply_fragments=fragments + fragments[:500],
         event_envelopes=rows(schemas.EVENT_ENVELOPES, 60, envelope_id=unique, data_json=lambda _: draw(POOLS["body"])),
         activity_stream=rows(schemas.STREAM_RECORDS, 700, sequence_no=unique, partition_key=str, payload=payload),

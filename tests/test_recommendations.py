@@ -21,7 +21,7 @@ from reelspark.sources.tables import no_rows
 from tests.brute_force import Audiences, jaccard
 from tests.support import assert_rows, frame, ranked_lists, run_sql, settings, tuples
 
-ITEM_IDS = [f"{prefix}{number}" for prefix in ("tt", "é", "🌙", "￮") for number in range(30)]
+ITEM_IDS = [f"{prefix}{number}" for prefix in ("tt", "é", "🌙", "\uffee") for number in range(30)]
 
 
 def _random_genres(rng: random.Random) -> dict[str, list[str]]:
@@ -36,7 +36,11 @@ def _frames(spark, seen: list[tuple], genres: dict):
     interactions = frame(spark, "user_id string, item_id string, content_type string", [(*p, "movies") for p in seen])
     return (
         histories(interactions),
-        frame(spark, "content_type string, item_id string, genres array<string>", [("movies", *g) for g in genres.items()]),
+        frame(
+            spark,
+            "content_type string, item_id string, genres array<string>",
+            [("movies", *g) for g in genres.items()],
+        ),
     )
 
 
@@ -85,8 +89,12 @@ def test_cold_items_get_their_closest_items_by_genre(spark):
     audiences = Audiences(seen, genres)
     expected = []
     for item in genres.keys() - audiences.neighbors(1).keys():
-        offers = [(other, jaccard(set(genres[item]), set(genres[other])), len(audiences.users[other])) for other in genres]
-        offers = sorted((o for o in offers if o[1] and o[0] != item), key=lambda offer: (-offer[1], -offer[2], offer[0]))
+        offers = [
+            (other, jaccard(set(genres[item]), set(genres[other])), len(audiences.users[other])) for other in genres
+        ]
+        offers = sorted(
+            (o for o in offers if o[1] and o[0] != item), key=lambda offer: (-offer[1], -offer[2], offer[0])
+        )
         expected += [("movies", item, rank, *offer) for rank, offer in enumerate(offers[:20], start=1)]
     with settings(spark, {TILE_SIDE_SETTING: 16}):
         assert_rows(cold_start.cold_item_neighbors(*_frames(spark, seen, genres), n=20), expected)
@@ -95,7 +103,9 @@ def test_cold_items_get_their_closest_items_by_genre(spark):
 def test_fallback_looks_past_a_history_of_any_length(spark):
     seen = _random_histories(random.Random(15), [118, 120, 40, 40, 1])
     interactions, _ = _frames(spark, seen, {})
-    users = frame(spark, "user_id string, content_type string", [(user, "movies") for user in ("u0", "u1", "u4", "new")])
+    users = frame(
+        spark, "user_id string, content_type string", [(user, "movies") for user in ("u0", "u1", "u4", "new")]
+    )
     with settings(spark, {SMALL_GROUP_SETTING: 1}):
         model = serving.Model(no_rows(spark, NEIGHBORS), serving.popularity(interactions))
     audiences = Audiences(seen, {})
@@ -108,8 +118,12 @@ def test_fallback_looks_past_a_history_of_any_length(spark):
 
 
 def test_latest_item_is_held_out_with_all_its_rows(spark):
-    rows = [("a", "x", 1), ("a", "y", 9), ("a", "x", 9), ("b", "x", -(2**63)), ("b", "y", 0), ("c", "x", 1), ("c", "x", 2)]
-    interactions = frame(spark, "user_id string, item_id string, epoch_s long, content_type string", [(*r, "movies") for r in rows])
+    rows = [
+        ("a", "x", 1), ("a", "y", 9), ("a", "x", 9), ("b", "x", -(2**63)), ("b", "y", 0), ("c", "x", 1), ("c", "x", 2),
+    ]
+    interactions = frame(
+        spark, "user_id string, item_id string, epoch_s long, content_type string", [(*r, "movies") for r in rows]
+    )
     split = evaluation.hold_out_latest(interactions)
     assert_rows(split.held_out.drop("content_type"), [("a", "x"), ("b", "y")])
     assert_rows(split.training.drop("content_type"), [("a", "y"), ("b", "x"), ("c", "x")])
@@ -130,12 +144,16 @@ def test_old_model_is_served_until_a_new_training_succeeds(warehouse, folder, tm
         return {row.item_id for row in warehouse.models(jobs.EXACT, "movies").load(version).neighbors.collect()}
 
     import_lines("first.csv", "1,?,a,u\n2,?,b,u\n1.5,?,c,u\n3,?,,u\n")
-    assert_rows(warehouse.rejected_interactions("movies").read(), [("u", "c", "1.5", "epoch_s"), ("u", None, "3", "item_id")])
+    assert_rows(
+        warehouse.rejected_interactions("movies").read(), [("u", "c", "1.5", "epoch_s"), ("u", None, "3", "item_id")]
+    )
     assert jobs.train_similar_items(warehouse, "movies").version == 1
 
     import_lines("second.csv", "1,?,x,u\n2,?,y,u\n")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setitem(jobs.SIMILARITY_METHODS, jobs.EXACT, lambda rows, _: rows.selectExpr("raise_error('stopped') AS score"))
+        patch.setitem(
+            jobs.SIMILARITY_METHODS, jobs.EXACT, lambda rows, _: rows.selectExpr("raise_error('stopped') AS score")
+        )
         jobs.train_similar_items(warehouse, "movies")
     assert served() == {"a", "b"}
     assert jobs.train_similar_items(warehouse, "movies").version == 2
@@ -174,7 +192,9 @@ def test_sample_training_gives_every_item_a_full_list_that_beats_popularity(spar
         assert {item: len(ranked) for item, ranked in lists.items()} == dict.fromkeys(known, 10)
         trained = [(item, other) for item, ranked in lists.items() for other, _ in ranked]
         assert all(item != other and other in known for item, other in trained)
-        popular = [(item, other) for item in known for other in [i for i in audiences.by_popularity[:11] if i != item][:10]]
+        popular = [
+            (item, other) for item in known for other in [i for i in audiences.by_popularity[:11] if i != item][:10]
+        ]
         for overlap in (audiences.cosine, audiences.genre_overlap):
             assert mean(overlap(*pair) for pair in trained) > mean(overlap(*pair) for pair in popular)
 
@@ -191,6 +211,8 @@ def test_sample_learned_tastes_find_more_held_out_items_than_popularity(spark, s
         lists = {user: {item for item, _ in ranked} for user, ranked in _lists_of(rows, kind).items()}
 
         assert lists.keys() == latest_first.keys()
-        assert all(len(items) == 10 and items <= training.users.keys() - training.items[user] for user, items in lists.items())
+        assert all(
+            len(items) == 10 and items <= training.users.keys() - training.items[user] for user, items in lists.items()
+        )
         popular_hits = sum(item in training.popular_unseen(user, 10) for user, item in held.items())
         assert sum(item in lists[user] for user, item in held.items()) > popular_hits

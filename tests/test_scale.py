@@ -60,7 +60,9 @@ def test_hot_key_of_a_lookup_is_split_even_between_aggregations_on_that_key(spar
 @pytest.mark.parametrize("cut", [top_n, top_n_distinct])
 def test_rank_limits_apply_before_the_shuffle(spark, cut):
     rows = spark.range(0, 100, 1, 4).selectExpr("id % 2 AS key", "id % 10 AS value")
-    limits = [line for line in executed_plan(cut(rows, ["key"], ["value"], 2)).splitlines() if "WindowGroupLimit" in line]
+    limits = [
+        line for line in executed_plan(cut(rows, ["key"], ["value"], 2)).splitlines() if "WindowGroupLimit" in line
+    ]
     assert any("Partial" in line for line in limits)
 
 

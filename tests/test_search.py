@@ -12,7 +12,10 @@ CATALOG = "content_type string, imdb_id string, title string, release_year strin
 
 
 def _requests(spark, queries: list[tuple]):
-    rows = [{"request_id": i, "route": "search", "content_type": kind, "title": text} for i, (kind, text) in enumerate(queries)]
+    rows = [
+        {"request_id": i, "route": "search", "content_type": kind, "title": text}
+        for i, (kind, text) in enumerate(queries)
+    ]
     return frame(spark, API_REQUESTS, rows)
 
 
@@ -29,26 +32,36 @@ def case(spark):
     for request_id, (kind, query) in enumerate(queries):
         if wanted := query.strip().lower():
             keys = [(row, row[2].strip().lower()) for row in titles if (row[0] == "movies") == (kind == "movie")]
-            tiers = [(row[1], row[2], 2 - key.startswith(wanted) - (key == wanted)) for row, key in keys if wanted in key]
+            tiers = [
+                (row[1], row[2], 2 - key.startswith(wanted) - (key == wanted)) for row, key in keys if wanted in key
+            ]
             matches[request_id] = sorted(tiers)
     return search.search_queries(_requests(spark, queries)), frame(spark, CATALOG, titles), matches
 
 
-@pytest.mark.parametrize(("operator", "worst_tier", "limit"), [(search.search_prefix, 1, 5), (search.search_contains, 2, 10)])
+@pytest.mark.parametrize(
+    ("operator", "worst_tier", "limit"), [(search.search_prefix, 1, 5), (search.search_contains, 2, 10)]
+)
 def test_lists_hold_the_smallest_matching_ids(case, operator, worst_tier, limit):
     queries, catalog, matches = case
     expected = [
         (request_id, rank, imdb_id, title)
         for request_id, found in matches.items()
-        for rank, (imdb_id, title, _) in enumerate([match for match in found if match[2] <= worst_tier][:limit], start=1)
+        for rank, (imdb_id, title, _) in enumerate([m for m in found if m[2] <= worst_tier][:limit], start=1)
     ]
     assert_rows(operator(queries, catalog), expected)
 
 
 def test_best_title_comes_from_the_best_tier(case):
     queries, catalog, matches = case
-    best = {request_id: min(found, key=lambda match: match[2], default=(None, None, 3)) for request_id, found in matches.items()}
-    expected = [(request_id, (*search.TIERS, "none")[tier], imdb_id, title) for request_id, (imdb_id, title, tier) in best.items()]
+    best = {
+        request_id: min(found, key=lambda match: match[2], default=(None, None, 3))
+        for request_id, found in matches.items()
+    }
+    expected = [
+        (request_id, (*search.TIERS, "none")[tier], imdb_id, title)
+        for request_id, (imdb_id, title, tier) in best.items()
+    ]
     assert {row[1] for row in expected} == {"exact", "prefix", "contains", "none"}
     assert_rows(search.search_tiered(queries, catalog), expected)
 
@@ -57,9 +70,21 @@ def test_external_catalog_answers_before_the_own_one(spark):
     def reply(title: str, response: str, imdb_id: str | None) -> dict:
         return {"title": title, "title_type": "movie", "response": response, "imdb_id": imdb_id}
 
-    replies = [reply("Both", "True", None), reply("BOTH ", "True", "x2"), reply("Own", "true", "x3"), reply("Bare", "True", None)]
+    replies = [
+        reply("Both", "True", None),
+        reply("BOTH ", "True", "x2"),
+        reply("Own", "true", "x3"),
+        reply("Bare", "True", None),
+    ]
     catalog = frame(spark, CATALOG, [("movies", "tt1", "Both", "1999"), ("movies", "tt2", "Our Own", "2001")])
-    queries = [("movie", "both"), ("movie", "own"), ("movies", "both"), ("movie", " "), (None, "both"), ("movie", "bare")]
+    queries = [
+        ("movie", "both"),
+        ("movie", "own"),
+        ("movies", "both"),
+        ("movie", " "),
+        (None, "both"),
+        ("movie", "bare"),
+    ]
     assert_rows(
         search.search_with_fallback(_requests(spark, queries), frame(spark, EXTERNAL_CATALOG, replies), catalog),
         [

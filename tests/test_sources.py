@@ -19,7 +19,7 @@ PAIRS = record(**texts("key", "value"))
 
 
 def test_awkward_text_survives_csv(spark, folder):
-    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r\n", "\r", " ", "\t", "é🌙", "#", "\x00", "﻿", "null", "key"]
+    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r\n", "\r", " ", "\t", "é🌙", "#", "\x00", "\ufeff", "null", "key"]
     rng = random.Random(3)
     values = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(6000)]
     rows = [("key", "value"), ("long", "x" * 300_000), *zip(values[::2], values[1::2])]
@@ -28,7 +28,7 @@ def test_awkward_text_survives_csv(spark, folder):
 
 
 def test_each_csv_file_is_read_by_its_own_header(folder, tmp_path):
-    (tmp_path / "a.csv").write_bytes("﻿imdbID,Title\r\ntt1,One\r\n".encode())
+    (tmp_path / "a.csv").write_bytes("\ufeffimdbID,Title\r\ntt1,One\r\n".encode())
     (tmp_path / "deeper").mkdir()
     (tmp_path / "deeper/b.csv.gz").write_bytes(gzip.compress(b"Year,title,imdb_id\n1999,Two,tt2\n"))
     rows = read_csv(folder, ["imdb_id"]).select("imdb_id", "title", "release_year")
@@ -41,7 +41,9 @@ def test_lines_without_numbers_are_numbered_in_file_order(folder, tmp_path):
     assert tuples(read_csv(folder, numbered=True).orderBy("line_no").select("key")) == [(key,) for key in "abcdef"]
 
 
-@pytest.mark.parametrize(("content", "problem"), [(None, "missing"), ("", "empty"), ("other\n1\n", "lacks the column key")])
+@pytest.mark.parametrize(
+    ("content", "problem"), [(None, "missing"), ("", "empty"), ("other\n1\n", "lacks the column key")]
+)
 def test_unusable_csv_is_refused(folder, tmp_path, content, problem):
     if content is not None:
         (tmp_path / "file.csv").write_text(content)
@@ -89,7 +91,9 @@ def test_failed_write_leaves_the_table_readable_and_can_be_rerun(spark, folder):
 
 
 def test_any_text_gets_its_own_safe_folder(spark):
-    values = ["movies_likes", "promo/click", "promo%2Fclick", "..", "_hidden", "é", " ", "a*", "a\n", "x" * 500, "x" * 501]
+    values = [
+        "movies_likes", "promo/click", "promo%2Fclick", "..", "_hidden", "é", " ", "a*", "a\n", "x" * 500, "x" * 501,
+    ]
     names = dict(tuples(frame(spark, "value string", zip(values)).select("value", folder_name(F.col("value")))))
     assert names == {value: folder_name_of(value) for value in values}
     assert names["movies_likes"] == "movies_likes" and len(set(names.values())) == len(values)

@@ -25,9 +25,11 @@ def _nearest(questions: dict[int, list], stored: dict[int, list]) -> list[tuple]
 
 
 def _recall(found, exact) -> float:
-    found, exact = ranked_lists(found), ranked_lists(exact)
+    found, exact = ranked_lists(found), ranked_lists(exact, noise=1e-9)
     good = sum(
-        dict(exact[vec_id]).get(neighbor) == pytest.approx(score) for vec_id in found for neighbor, score in found[vec_id]
+        dict(exact[vec_id]).get(neighbor) == pytest.approx(score)
+        for vec_id in found
+        for neighbor, score in found[vec_id]
     )
     return good / sum(map(len, exact.values()))
 
