@@ -29,6 +29,8 @@ _TILES_PER_SLOT = 4
 # A task holds about this many scores at a time, but enough rows of them for a matrix product to run at speed.
 _STRIP_CELLS = 1 << 16
 _STRIP_ROWS = 16
+# If more than this share of the scores tie for the last places, breaking the ties first is cheaper than sorting them.
+_WORTH_SORTING = 1 / 32
 _TILE = ["_tile_row", "_tile_column"]
 
 
@@ -111,22 +113,31 @@ def strips(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, min(start + height, rows)) for start in range(0, rows, height))
 
 
+def _kth_best_at_least(values: np.ndarray, k: int) -> np.ndarray:
+    """A close lower bound on each row's k-th highest value, from one pass: the k-th highest maximum of its lanes."""
+    height, width = values.shape
+    lanes = min(width, max(8 * k, 128))
+    maxima = values[:, : width - width % lanes].reshape(height, -1, lanes).max(axis=1)
+    return np.sort(maxima, axis=1)[:, max(lanes - k, 0), None]
+
+
 def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of each row's `k` best scores, ties going to the earlier column."""
-    height, width = scores.shape
-    # A merit's whole part is the score at nine decimals and its fraction breaks ties, so a row's merits all differ.
-    merits = scores * SCORE_STEPS
-    merits += 0.5
-    np.floor(merits, out=merits)
-    merits -= np.arange(width) / width
-    # Columns are dealt into lanes. The k-th best lane's maximum costs one pass, and few merits reach it.
-    lanes = min(width, max(8 * k, 128))
-    maxima = merits[:, : width - width % lanes].reshape(height, -1, lanes).max(axis=1)
-    bar = np.sort(maxima, axis=1)[:, max(lanes - k, 0)]
-    rows, columns = np.divmod(np.flatnonzero(merits >= bar[:, None]), width)
-    ranked = np.lexsort((-merits[rows, columns], rows))
+    width = scores.shape[1]
+
+    def merit(values: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The whole part is the score at nine decimals and the fraction breaks ties, so a row's merits all differ."""
+        return np.floor(values * SCORE_STEPS + 0.5) - columns / width
+
+    contenders = scores >= _kth_best_at_least(scores, k) - 2 / SCORE_STEPS
+    if np.count_nonzero(contenders) > scores.size * _WORTH_SORTING:
+        merits = merit(scores, np.arange(width))
+        contenders = merits >= _kth_best_at_least(merits, k)
+    rows, columns = np.divmod(np.flatnonzero(contenders), width)
+    values = scores[rows, columns]
+    ranked = np.lexsort((-merit(values, columns), rows))
     kept = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[kept], columns[kept], scores[rows[kept], columns[kept]]
+    return rows[kept], columns[kept], values[kept]
 
 
 def sparse_products(

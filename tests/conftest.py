@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from reelspark.plans.index import all_queries
 from reelspark.session import create_session
 from reelspark.sources.location import Location
 from reelspark.warehouse import Warehouse
@@ -35,6 +37,25 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Starts the queries of a module's selected tests a few at a time, since each alone leaves most cores idle.
+
+    Gives a function from a session, an archive and a test's name to the future result of each of its queries.
+    """
+    with ThreadPoolExecutor(4) as pool:
+
+        def submit(session, archive_dir: str, test_name: str) -> dict[str, Future]:
+            def result_of(name: str):
+                return all_queries()[name](session, archive_dir).toArrow()
+
+            names = [item.callspec.params["name"] for item in request.session.items if item.originalname == test_name]
+            return {name: pool.submit(result_of, name) for name in names}
+
+        yield submit
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

@@ -88,9 +88,9 @@ def run_sql(statement: str, archive_dir: Path | str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, archive_dir: Path | str) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, archive_dir: Path | str) -> None:
     expected = run_sql(statement, archive_dir)
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_rows(result, expected)
 
 

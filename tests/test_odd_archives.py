@@ -12,7 +12,7 @@ from reelspark import schemas
 from reelspark.operators.scale.ordered import SMALL_GROUP_SETTING
 from reelspark.operators.scale.tiles import TILE_SIDE_SETTING
 from reelspark.plans.index import all_queries
-from tests.support import assert_matches_sql, at, settings, sql_of, write_archive
+from tests.support import assert_matches_sql, at, sql_of, write_archive
 
 QUERIES = all_queries()
 IDS = [
@@ -132,20 +132,34 @@ def empty_archive(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_archive, run_ahead):
+    """The results under settings that split every group and tile, and that make no join a broadcast."""
+    session = spark.newSession()
+    session.conf.set(SMALL_GROUP_SETTING, 1)
+    session.conf.set(TILE_SIDE_SETTING, 16)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return run_ahead(session, odd_archive, "test_query_copes_with_odd_rows_and_split_groups")
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_archive, run_ahead):
+    return run_ahead(spark, empty_archive, "test_query_copes_with_empty_tables")
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_odd_rows_and_split_groups(spark, odd_archive, name):
-    with settings(spark, {SMALL_GROUP_SETTING: 1, TILE_SIDE_SETTING: 16}):
-        result = QUERIES[name](spark, odd_archive)
-        if statement := sql_of(QUERIES[name]):
-            assert_matches_sql(result, statement, odd_archive)
-        else:
-            assert result.toArrow().num_rows > 0
+def test_query_copes_with_odd_rows_and_split_groups(odd_results, odd_archive, name):
+    result = odd_results[name].result()
+    if statement := sql_of(QUERIES[name]):
+        assert_matches_sql(result, statement, odd_archive)
+    else:
+        assert result.num_rows > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_archive, name):
-    result = QUERIES[name](spark, empty_archive)
+def test_query_copes_with_empty_tables(empty_results, empty_archive, name):
+    result = empty_results[name].result()
     if statement := sql_of(QUERIES[name]):
         assert_matches_sql(result, statement, empty_archive)
     else:
-        assert result.toArrow().num_rows == 0
+        assert result.num_rows == 0

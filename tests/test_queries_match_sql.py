@@ -8,7 +8,11 @@ from tests.support import assert_matches_sql, sql_of
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, run_ahead):
+    return run_ahead(spark, str(data_dir / "sf0.01"), "test_query_matches_its_sql")
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    archive = str(data_dir / "sf0.01")
-    assert_matches_sql(STATED[name](spark, archive), sql_of(STATED[name]), archive)
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_matches_sql(results[name].result(), sql_of(STATED[name]), data_dir / "sf0.01")
