@@ -24,7 +24,7 @@ Scorer = Callable[[pa.Table, pa.Table], Callable[[slice], np.ndarray]]
 
 # Overrides the most rows on either side of a tile. Below that, tiles are as large as still gives every core some.
 TILE_SIDE_SETTING = "spark.reelspark.tileSide"
-_SMALLEST_SIDE = 2_048
+_SMALLEST_AREA = 1 << 22
 _TILES_PER_SLOT = 4
 # A task holds about this many scores at a time, but enough rows of them for a matrix product to run at speed.
 _STRIP_CELLS = 1 << 16
@@ -58,11 +58,15 @@ class TiledSearch:
         return self._search(lookup(askers, sizes, keys), lookup(offers, sizes, keys), list(keys))
 
     def _blocks(self, askers: Column, offers: Column, spark: SparkSession) -> dict[str, Column]:
-        """Into how many rows and columns of tiles a group with these numbers of askers and offers is cut."""
+        """Into how many rows and columns of tiles a group with these numbers of askers and offers is cut.
+
+        Each further column sends `k` more candidates per asker on to the final ranking, so tiles are wider than high.
+        """
         largest = int(spark.conf.get(TILE_SIDE_SETTING, str(self.largest_side)))
-        side = F.sqrt(askers.cast("double") * offers / (_TILES_PER_SLOT * task_slots(spark)))
-        side = F.least(F.greatest(side, F.lit(_SMALLEST_SIDE)), F.lit(largest))
-        return {"_rows": F.ceil(askers / side), "_columns": F.ceil(offers / side)}
+        area = F.greatest(askers / (_TILES_PER_SLOT * task_slots(spark)) * offers, F.lit(_SMALLEST_AREA))
+        width = F.greatest(F.least(F.sqrt(area * self.k), offers, F.lit(largest)), F.lit(1))
+        height = F.least(area / width, F.lit(largest))
+        return {"_rows": F.ceil(askers / height), "_columns": F.ceil(offers / width)}
 
     def _search(self, askers: DataFrame, offers: DataFrame, keys: list[str]) -> DataFrame:
         # Both sides often stem from one table, and a cogroup can tell their columns apart only if they are named anew.
@@ -169,15 +173,3 @@ def sparse_products(
         return sums
 
     return products
-
-
-def jaccard_overlaps(askers: pa.Table, offers: pa.Table, members: str) -> Callable[[slice], np.ndarray]:
-    """The Jaccard overlap of the rows' lists of distinct `members`; 0 where a list is empty."""
-    shared_by = sparse_products(askers, offers, members)
-    asked, offered = (pc.list_value_length(side[members]).to_numpy().clip(min=1.0) for side in (askers, offers))
-
-    def overlaps(strip: slice) -> np.ndarray:
-        shared = shared_by(strip)
-        return shared / (asked[strip, None] + offered - shared)
-
-    return overlaps
