@@ -39,6 +39,7 @@ OPTIONS = {
     "--output": {"help": "folder of the item export (default: inside the warehouse)"},
     "--table": {"help": "folder of the target table (default: inside the warehouse)"},
     "--single-file": {"action": "store_true", "help": "write the item export as one file"},
+    "--external": {"help": "Parquet table of an external catalog, which is asked before the stored one"},
     "--items": {"help": "CSV of items (default: the catalog's latest export)"},
     "--interactions": {"help": "CSV of interactions to import (default: keep the stored ones)"},
     "--movies": {"required": True, "help": "CSV file of the movies"},
@@ -118,10 +119,14 @@ def _follow_catalog(run: Run) -> StreamingQuery:
     return maintain_catalog(run.warehouse, kind, run.input(INPUTS[f"raw_{kind}"]), run.every_s)
 
 
-@command("search", "--warehouse", "--input", "--save")
+@command("search", "--warehouse", "--input", "--external", "--save")
 def _search(run: Run) -> DataFrame:
-    """Find the best stored title for each search in a Parquet table of requests."""
-    return search.search_tiered(search.search_queries(run.input(schemas.API_REQUESTS).read()), run.warehouse.catalog())
+    """Find the best title for each search in a Parquet table of requests."""
+    requests, titles = run.input(schemas.API_REQUESTS).read(), run.warehouse.catalog()
+    if not run.args.external:
+        return search.search_tiered(search.search_queries(requests), titles)
+    external = Feed(run.location("external"), schemas.EXTERNAL_CATALOG).read()
+    return search.search_with_fallback(requests, external, titles)
 
 
 @command("load-favorites", "--warehouse", "--movies", "--series")
@@ -150,6 +155,12 @@ def _like(run: Run) -> DataFrame:
     return favorites.like_items(run.warehouse, requests, run.warehouse.catalog(), run.args.batch)
 
 
+@command("publish-visits", "--warehouse", "--input", "--batch")
+def _publish_visits(run: Run) -> None:
+    """Send the sign-ups, logins and searches in a Parquet table of requests into the activity stream."""
+    activity.publish_visits(run.warehouse, run.input(schemas.API_REQUESTS).read(), run.args.batch)
+
+
 @command("backfill-likes", "--warehouse", "--movies", "--series", "--sent-at")
 def _backfill_likes(run: Run) -> LoadReport:
     """Send the two CSV files of earlier likes into the activity stream."""

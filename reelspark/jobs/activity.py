@@ -1,4 +1,4 @@
-"""Batch jobs around the activity stream: backfilling it, and refreshing the dashboards that it feeds."""
+"""Batch jobs around the activity stream: sending to it, and refreshing the dashboards that it feeds."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -11,11 +11,18 @@ from reelspark.jobs.file_loads import LoadReport, log_report, read_files
 from reelspark.operators import audience, publishing
 from reelspark.operators.events import parse_events
 from reelspark.operators.likes import like_events
+from reelspark.sources.batches import batch_name
 from reelspark.sources.lake import read_manifest_events
 from reelspark.sources.location import Location
 from reelspark.warehouse import ACTIVITY_STREAM, Warehouse, read_by_type
 
 
+def publish_visits(warehouse: Warehouse, requests: DataFrame, batch: str | None = None) -> None:
+    """Send the events of the sign-ups, logins and searches among the requests. Likes are sent by `like_items`."""
+    records = publishing.records_of_events(publishing.events_of_visits(requests), ACTIVITY_STREAM)
+    warehouse.streams.append(records, batch_name("visits", batch))
+
+
 def backfill_likes(
     warehouse: Warehouse, files: Mapping[str, Location], sent_at: datetime
 ) -> tuple[DataFrame, LoadReport]:

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from reelspark.jobs.file_loads import LoadReport, log_report, read_files
 from reelspark.operators import favorite_changes, favorites, likes, publishing
 from reelspark.operators.favorite_changes import ADD, DELETE, prepare_changes
 from reelspark.session import run_together
+from reelspark.sources.batches import batch_name
 from reelspark.sources.location import Location
 from reelspark.sources.scratch import materialize
 from reelspark.warehouse import ACTIVITY_STREAM, Warehouse
@@ -28,7 +28,7 @@ def load_favorites(warehouse: Warehouse, files: Mapping[str, Location]) -> LoadR
     return report
 
 
-def _commit(warehouse: Warehouse, outcomes: DataFrame, batch: str | None) -> DataFrame:
+def _commit(warehouse: Warehouse, outcomes: DataFrame, batch: str) -> DataFrame:
     tally = Observation()
     counts = (F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES)
     outcomes = materialize(outcomes.observe(tally, *counts), "outcomes")
@@ -42,18 +42,21 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame, catalog: DataFrame,
 
     Deleting by title is not idempotent. Give the log a `batch` name, and running it again changes nothing.
     """
+    batch = batch_name("changes", batch)
     requests = materialize(prepare_changes(changes, catalog), "favorite-requests")
     return _commit(warehouse, favorite_changes.replay_changes(warehouse.favorites.read_before(batch), requests), batch)
 
 
 def apply_adds(warehouse: Warehouse, changes: DataFrame, catalog: DataFrame, batch: str | None = None) -> DataFrame:
     """Apply only the adds among the changes, and return their outcomes."""
+    batch = batch_name("adds", batch)
     adds = prepare_changes(changes.where(F.col("op") == ADD), catalog)
     return _commit(warehouse, favorite_changes.add_favorites(warehouse.favorites.read_before(batch), adds), batch)
 
 
 def apply_deletes(warehouse: Warehouse, changes: DataFrame, batch: str | None = None) -> DataFrame:
     """Apply only the deletes among the changes, and return their outcomes."""
+    batch = batch_name("deletes", batch)
     deletes = prepare_changes(changes.where(F.col("op") == DELETE))
     return _commit(warehouse, favorite_changes.remove_favorites(warehouse.favorites.read_before(batch), deletes), batch)
 
@@ -63,16 +66,10 @@ def like_items(warehouse: Warehouse, requests: DataFrame, catalog: DataFrame, ba
 
     A run that repeats the `batch` name of an earlier one completes that run, without storing or sending anything twice.
     """
-    batch = batch or uuid4().hex
+    batch = batch_name("likes", batch)
     checked = materialize(likes.check_likes(requests, catalog), "likes")
     outcomes = likes.like_outcomes(checked, warehouse.favorites.read_before(batch))
-    records = publishing.as_records(
-        publishing.events_of_likes(checked),
-        stream_name=F.lit(ACTIVITY_STREAM),
-        sequence_no="request_id",
-        arrived_at=F.col("received_at"),
-        payload=publishing.event_payload(),
-    )
+    records = publishing.records_of_events(publishing.events_of_likes(checked), ACTIVITY_STREAM)
     run_together(
         warehouse.spark,
         lambda: warehouse.favorites.upsert(likes.liked_favorites(checked), batch),

@@ -48,8 +48,8 @@ def events_of_likes(checked: DataFrame) -> DataFrame:
     return _action_events(liked, F.col("event_type"), F.col("email"), **details)
 
 
-def events_of_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The six kinds of activity events. Sign-ups, logins and likes emit one on success; searches always do."""
+def events_of_visits(requests: DataFrame) -> DataFrame:
+    """The events of sign-ups and logins, which emit one on success, and of searches, which always do."""
     route = F.col("route")
     accounts = _action_events(
         requests.where(route.isin(*ACCOUNT_ROUTES) & F.col("auth_ok") & is_filled("user_id")),
@@ -65,21 +65,27 @@ def events_of_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         search_text=F.col("title"),
         search_type=name_for(searched, TITLE_TYPES),
     )
-    return accounts.union(searches).union(events_of_likes(check_likes(requests, catalog)))
+    return accounts.union(searches)
+
+
+def events_of_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All six kinds of activity events."""
+    return events_of_visits(requests).union(events_of_likes(check_likes(requests, catalog)))
 
 
-def event_payload() -> Column:
-    """The JSON text of a row of `events_of_requests`. Members that do not apply to its type are left out."""
+def records_of_events(events: DataFrame, stream_name: str) -> DataFrame:
+    """Activity events as JSON records for a stream. Members that do not apply to an event's type are left out."""
     renamed = {"event_time": "time", "search_text": "query", "search_type": "type", "imdb_id": "imdbID"}
     members = (F.col(column).alias(member) for column, member in renamed.items())
     event = F.struct("event_type", "user_id", *members, "title", "action", "source")
-    return F.to_json(event, {"ignoreNullFields": "true"})
+    payload = F.to_json(event, {"ignoreNullFields": "true"})
+    return as_records(events, F.lit(stream_name), "request_id", F.col("received_at"), payload)
 
 
 def as_records(
     rows: DataFrame, stream_name: Column, sequence_no: str, arrived_at: Column, payload: Column
 ) -> DataFrame:
-    """Rows that have a `partition_key`, in the form in which streams store them."""
+    """Rows that have a `partition_key`, as streams store them. The `sequence_no` is the sender's own number."""
     return rows.select(
         stream_name.alias("stream_name"),
         F.col(sequence_no).alias("sequence_no"),

@@ -8,6 +8,7 @@ then renamed into place.
 import hashlib
 import re
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def folder_name_of(value: str) -> str:
     return value if plain == value else f"{plain}~{hashlib.sha256(value.encode()).hexdigest()}"
 
 
+def batch_name(job: str, given: str | None) -> str:
+    """The name under which a job commits its input: the caller's, kept apart from other jobs' names, or a fresh one."""
+    return f"{job}-{given or uuid4().hex}"
+
+
 def add_batch(rows: DataFrame, root: Location, batch: str, file_format: str, **options: str) -> None:
     """Store each row under `<root>/<its folder column>/<batch>/`, except in folders that already hold this batch."""
     staging = OwnFolder.under(root, "_staging")

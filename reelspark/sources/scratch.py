@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelspark.sources.location import Location, OwnFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,14 +24,30 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """An unused path inside this application's own scratch folder, which is removed when the application ends."""
+def _application_folder(spark: SparkSession) -> Location:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     if key not in _application_folders:
         folder = OwnFolder.under(Location(spark, key[1]), "reelspark")
         folder.remove_at_exit()
         _application_folders[key] = folder.path
-    return Location(spark, _application_folders[key]) / f"{label}-{uuid4().hex[:12]}"
+    return Location(spark, _application_folders[key])
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """An unused path inside this application's own scratch folder, which is removed when the application ends."""
+    return (_scope.get() or _application_folder(spark)) / f"{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that this thread makes inside the block, for jobs that never end."""
+    folder = OwnFolder.under(_application_folder(spark), "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -45,6 +45,10 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return conform(spark.range(1).limit(0), schema)
 
 
+class ConcurrentWrite(RuntimeError):
+    """A write was given up, because another one was committed while it ran."""
+
+
 @dataclass(frozen=True)
 class Version:
     number: int
@@ -96,6 +100,8 @@ class Versions:
         number = max((version.number for version in self.committed()), default=0) + 1
         name = f"{number:010d}-{kind}-{uuid4().hex[:8]}-{folder_name_of(batch) if batch else '~'}"
         yield self.root / name
+        if any(version.number >= number for version in self.committed()):
+            raise ConcurrentWrite(f"Another job has written to {self.root.path} in the meantime; run this one again")
         (self._markers / name).create_file()
 
     def in_use(self) -> bool:

@@ -1,7 +1,7 @@
 """Tables that follow the activity stream.
 
 The counts are exact since the stream began, and no event is too late. So there is no watermark, and the state grows
-with the distinct users per title or hour. It is spread by user; on a cluster, keep it in the RocksDB state store.
+with the distinct users per title or hour. It is spread by user and kept on disk.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from reelspark.operators import activity, audience, likes
 from reelspark.operators.audience import TITLE
 from reelspark.operators.events import parse_events
 from reelspark.sources.feeds import Feed
-from reelspark.streaming.runner import computed_once, start
+from reelspark.streaming.runner import start, start_aggregation
 from reelspark.warehouse import Warehouse
 
 
@@ -34,14 +34,13 @@ def maintain_charts(warehouse: Warehouse, records: Feed, every_s: float | None =
 
     first_likes = audience.countable(_likes(records)).select(*TITLE, "user_id").dropDuplicates()
     viewers = first_likes.groupBy(*TITLE).agg(F.count("*").alias("uniq_users"))
-    return start(viewers, warehouse.checkpoint("charts"), computed_once(write), every_s, "update")
+    return start_aggregation(viewers, warehouse.checkpoint("charts"), write, every_s)
 
 
 def maintain_hourly_activity(warehouse: Warehouse, records: Feed, every_s: float | None = None) -> StreamingQuery:
     """Keep the hourly counts current. A late event updates the hour in which it happened."""
     hours = activity.hourly_activity(parse_events(records.stream()))
-    write = computed_once(warehouse.hourly_activity.upsert)
-    return start(hours, warehouse.checkpoint("hourly-activity"), write, every_s, "update")
+    return start_aggregation(hours, warehouse.checkpoint("hourly-activity"), warehouse.hourly_activity.upsert, every_s)
 
 
 def enrich_likes(warehouse: Warehouse, records: Feed, every_s: float | None = None) -> StreamingQuery:

@@ -18,7 +18,7 @@ from reelspark.operators.favorite_changes import (
 )
 from reelspark.session import run_together
 from reelspark.sources.feeds import Feed
-from reelspark.sources.scratch import materialize
+from reelspark.sources.scratch import materialize, scratch_scope
 from reelspark.streaming.runner import start
 from reelspark.warehouse import Warehouse
 
@@ -26,6 +26,7 @@ from reelspark.warehouse import Warehouse
 def maintain_favorites(warehouse: Warehouse, changes: Feed, every_s: float | None = None) -> StreamingQuery:
     """Apply the changes as if they had come once each and in `seq` order. Ids are resolved on first arrival."""
 
+    @scratch_scope(warehouse.spark)
     def write(delivered: DataFrame, batch: str) -> None:
         # Both tables are read as they were before this batch, in case a stopped run has committed it to one of them.
         journal, stored = warehouse.favorites_journal.read_before(batch), warehouse.favorites.read_before(batch)

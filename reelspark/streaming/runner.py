@@ -8,12 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelspark.sources.location import Location
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     rows: DataFrame,
     checkpoint: Location,
     write: Callable[[DataFrame, str], None],
     every_s: float | None = None,
+    *,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch of `rows` to `write`, every `every_s` seconds, or else until the backlog is done.
@@ -47,3 +55,21 @@ def computed_once(write: Callable[[DataFrame, str], None]) -> Callable[[DataFram
             batch.unpersist()
 
     return write_cached
+
+
+def start_aggregation(
+    totals: DataFrame, checkpoint: Location, write: Callable[[DataFrame, str], None], every_s: float | None = None
+) -> StreamingQuery:
+    """`start` for a running aggregation, of which `write` gets the rows that each batch changed.
+
+    Unless the session says otherwise, the state is kept in RocksDB, because Spark's default holds all of it in memory.
+    """
+    conf = totals.sparkSession.conf
+    unset = [name for name in _STATE_ON_DISK if conf.get(name, None) is None]
+    for name in unset:
+        conf.set(name, _STATE_ON_DISK[name])
+    try:
+        return start(totals, checkpoint, computed_once(write), every_s, output_mode="update")
+    finally:
+        for name in unset:
+            conf.unset(name)

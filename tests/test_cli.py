@@ -52,6 +52,25 @@ def test_likes_reach_the_dashboard(run, warehouse):
     assert_rows(warehouse.favorites.read().select("imdb_id"), [("m1",), ("m2",)])
 
 
+def test_searches_reach_consumers_and_hourly_counts(run, warehouse, tmp_path):
+    reply = {"title": "Harb", "title_type": "movie", "response": "True", "imdb_id": "x1"}
+    write_parquet(tmp_path / "external.parquet", schemas.EXTERNAL_CATALOG, [reply])
+    answers = run("search --input @requests.parquet --external @external.parquet")
+    assert_rows(answers, [(0, "external", "x1", "Harb", None)])
+    run("publish-visits --input @requests.parquet")
+    assert_rows(run("consume").select("user_id", "search_text"), [("a@x.test", "harb")])
+    run("follow-hours --drain")
+    assert_rows(warehouse.hourly_activity.read(), [("movies_search", at(), 1, 1)])
+
+
+def test_different_jobs_may_use_the_same_batch_name(run, warehouse, tmp_path):
+    change = (1, at(), "add", "movies", "a@x.test", "Dry%20Season", None)
+    write_parquet(tmp_path / "changes.parquet", schemas.FAVORITE_CHANGES, [change])
+    run("like --input @requests.parquet --batch monday")
+    run("change-favorites --input @changes.parquet --batch monday")
+    assert_rows(warehouse.favorites.read().select("imdb_id"), [("m1",), ("m2",)])
+
+
 def test_trained_models_answer_requests(run):
     run("train --content-type movies --interactions @interactions.csv")
     run("train --content-type series")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from reelspark.schemas import record, texts
 from reelspark.sources.batches import add_batch, folder_name, folder_name_of
 from reelspark.sources.csv_files import UnusableFile, export_csv, read_csv, write_csv
-from reelspark.sources.scratch import materialize, shared_folder
-from reelspark.sources.tables import KeyedTable, Table
+from reelspark.sources.location import Location
+from reelspark.sources.scratch import materialize, scratch_scope, shared_folder
+from reelspark.sources.tables import ConcurrentWrite, KeyedTable, Table
 from tests.support import assert_rows, frame, tuples
 
 PAIRS = record(**texts("key", "value"))
@@ -90,6 +91,13 @@ def test_failed_write_leaves_the_table_readable_and_can_be_rerun(spark, folder):
     assert_rows(table.read(), [("a", "new"), ("b", "old")])
 
 
+def test_a_write_that_was_overtaken_is_not_committed(spark, folder):
+    table = Table(folder, PAIRS)
+    with pytest.raises(ConcurrentWrite), table.versions.new():
+        table.replace(frame(spark, PAIRS, [("a", "faster")]))
+    assert_rows(table.read(), [("a", "faster")])
+
+
 def test_any_text_gets_its_own_safe_folder(spark):
     values = [
         "movies_likes", "promo/click", "promo%2Fclick", "..", "_hidden", "é", " ", "a*", "a\n", "x" * 500, "x" * 501,
@@ -113,6 +121,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(str(shared) in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    kept = materialize(spark.range(3), "numbers").inputFiles()
+    with scratch_scope(spark):
+        dropped = materialize(spark.range(3), "numbers").inputFiles()
+    assert all(Location(spark, file).exists() for file in kept)
+    assert dropped and not any(Location(spark, file).exists() for file in dropped)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
