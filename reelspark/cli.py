@@ -42,8 +42,8 @@ OPTIONS = {
     "--external": {"help": "Parquet table of an external catalog, which is asked before the stored one"},
     "--items": {"help": "CSV of items (default: the catalog's latest export)"},
     "--interactions": {"help": "CSV of interactions to import (default: keep the stored ones)"},
-    "--movies": {"required": True, "help": "CSV file of the movies"},
-    "--series": {"required": True, "help": "CSV file of the series"},
+    "--movies": {"help": "CSV file of the movies"},
+    "--series": {"help": "CSV file of the series"},
     "--sent-at": {"type": datetime.fromisoformat, "help": "ISO time to stamp on the records (default: now)"},
     "--batch": {"help": "a name for this input, which makes running it again harmless"},
     "--method": {"choices": sorted(recommender.SIMILARITY_METHODS), "default": recommender.EXACT},
@@ -77,7 +77,10 @@ class Run:
         return Location(self.spark, path) if path else None
 
     def files(self) -> dict[str, Location]:
-        return {kind: self.location(kind) for kind in CONTENT_TYPES}
+        given = {kind: self.location(kind) for kind in CONTENT_TYPES if self.location(kind)}
+        if not given:
+            raise SystemExit("Give --movies, --series or both")
+        return given
 
     def input(self, schema: StructType) -> Feed:
         return Feed(self.location("input"), schema)
@@ -131,7 +134,7 @@ def _search(run: Run) -> DataFrame:
 
 @command("load-favorites", "--warehouse", "--movies", "--series")
 def _load_favorites(run: Run) -> LoadReport:
-    """Load the two CSV files of favorites into the store."""
+    """Load the CSV files of favorites into the store."""
     return favorites.load_favorites(run.warehouse, run.files())
 
 
@@ -163,7 +166,7 @@ def _publish_visits(run: Run) -> None:
 
 @command("backfill-likes", "--warehouse", "--movies", "--series", "--sent-at")
 def _backfill_likes(run: Run) -> LoadReport:
-    """Send the two CSV files of earlier likes into the activity stream."""
+    """Send the CSV files of earlier likes into the activity stream."""
     _, report = activity.backfill_likes(run.warehouse, run.files(), run.args.sent_at or datetime.now(UTC))
     return report
 

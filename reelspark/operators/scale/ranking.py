@@ -25,9 +25,12 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str
 
 
 def top_n_distinct(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str = "rank") -> DataFrame:
-    """`top_n` of the distinct rows. Copies are removed after the cut, which saves a shuffle of all rows."""
+    """`top_n` of the distinct rows. Copies are removed after the cut, which saves a shuffle of all rows.
+
+    Copies that different tasks have scored may differ in the last digits of their `score`.
+    """
     numbered = rows.withColumn(rank, F.dense_rank().over(_ranking(keys, order)))
-    return numbered.where(F.col(rank) <= n).dropDuplicates([*keys, rank])
+    return numbered.where(F.col(rank) <= n).dropDuplicates([name for name in numbered.columns if name != "score"])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

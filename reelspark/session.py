@@ -18,6 +18,7 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
