@@ -23,8 +23,12 @@ from reelspark.session import run_for_each
 from reelspark.sources.batches import folder_name_of
 from reelspark.sources.location import Location
 
+# What a version holds: the whole dataset, the changes of one write, or all changes since the last full version.
 FULL = "full"
 CHANGES = "changes"
+ALL_CHANGES = "folded"
+
+_REWRITE_AT_SHARE = 0.25
 
 Parts = TypeVar("Parts")
 
@@ -82,16 +86,22 @@ class Versions:
         return versions[-1]
 
     def live(self, up_to: int | None = None) -> list[Version]:
-        """The newest full version and all changes since."""
-        versions = self.committed(up_to)
-        start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
+        """The versions that a reader needs: the newest full one and the changes since."""
+        live: list[Version] = []
+        for version in self.committed(up_to):
+            if version.kind == FULL:
+                live = []
+            elif version.kind == ALL_CHANGES:
+                live = [earlier for earlier in live if earlier.kind == FULL]
+            live.append(version)
+        return live
 
     def superseded(self) -> list[Location]:
-        """The folders, finished or not, that are older than every live version."""
-        oldest = min((version.number for version in self.live()), default=0)
-        numbered = ((folder.name.partition("-")[0], folder) for folder in self.root.children())
-        return [folder for number, folder in numbered if number.isdigit() and int(number) < oldest]
+        """The folders, finished or not, that are older than the latest version and that no reader needs."""
+        live = {version.folder.name: version.number for version in self.live()}
+        latest = max(live.values(), default=0)
+        unused = ((folder.name.partition("-")[0], folder) for folder in self.root.children() if folder.name not in live)
+        return [folder for number, folder in unused if number.isdigit() and int(number) < latest]
 
     @contextmanager
     def new(self, kind: str = FULL, batch: str | None = None) -> Iterator[Location]:
@@ -153,30 +163,24 @@ class Table:
 class KeyedTable(Table):
     """A table in which a write replaces or deletes the rows of the keys that it names, and keeps all others.
 
-    A write costs only its own rows. Readers lay the changes over the last full version, and after `max_changes`
-    writes the two are folded into a new full version.
+    A write costs only its own rows, and readers lay the changes over the last full version. Beyond `max_layers` the
+    changes are folded into one. The whole table is rewritten only once they have grown to a good part of its size.
     """
 
-    def __init__(self, root: Location, schema: T.StructType, keys: Sequence[str], max_changes: int = 16):
+    def __init__(self, root: Location, schema: T.StructType, keys: Sequence[str], max_layers: int = 16):
         super().__init__(root, schema)
         self.keys = list(keys)
-        self.max_changes = max_changes
+        self.max_layers = max_layers
         self._change_schema = T.StructType([*schema.fields, T.StructField("deleted", T.BooleanType())])
 
     def read(self, version: int | None = None) -> DataFrame:
-        live = self.versions.live(version)
-        base = self._scan([v for v in live if v.kind == FULL], self.schema)
-        layers = [
-            self._scan([v], self._change_schema).withColumn("layer", F.lit(v.number)) for v in live if v.kind == CHANGES
-        ]
+        full, layers = self._full_and_layers(version)
+        rows = self._scan(full, self.schema)
         if not layers:
-            return base
-        changes = reduce(DataFrame.unionByName, layers)
-        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(layers) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("layer"))
-            changes = changes.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return changes.where("deleted IS NOT TRUE").select(*self.schema.names).unionByName(untouched)
+            return rows
+        untouched = rows.join(self._scan(layers, self._change_schema), self.keys, "left_anti")
+        upserted = self._latest_changes(layers).where("deleted IS NOT TRUE")
+        return upserted.select(*self.schema.names).unionByName(untouched)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Store `rows` whole in place of the stored rows with the same keys."""
@@ -190,8 +194,26 @@ class KeyedTable(Table):
     def merge(self, changes: DataFrame, batch: str | None = None) -> None:
         """In one commit, delete the keys of the rows whose `deleted` is true and upsert the other rows."""
         self._write(conform(changes, self._change_schema), CHANGES, batch)
-        if len(self.versions.live()) > self.max_changes:
-            self.replace(self.read())
+        if len(self._full_and_layers()[1]) > self.max_layers:
+            self._fold()
+
+    def _full_and_layers(self, up_to: int | None = None) -> tuple[list[Version], list[Version]]:
+        live = self.versions.live(up_to)
+        return [v for v in live if v.kind == FULL], [v for v in live if v.kind != FULL]
+
+    def _latest_changes(self, layers: Sequence[Version]) -> DataFrame:
+        if len(layers) == 1:
+            return self._scan(layers, self._change_schema)
+        numbered = (self._scan([v], self._change_schema).withColumn("layer", F.lit(v.number)) for v in layers)
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("layer")))
+        return reduce(DataFrame.union, numbered).withColumn("age", age).where("age = 1").drop("layer", "age")
+
+    def _fold(self) -> None:
+        full_bytes, changed_bytes = (sum(v.folder.size() for v in part) for part in self._full_and_layers())
+        kind = FULL if changed_bytes > full_bytes * _REWRITE_AT_SHARE else ALL_CHANGES
+        with self.versions.new(kind) as folder:
+            rows = self.read() if kind == FULL else self._latest_changes(self._full_and_layers()[1])
+            rows.write.parquet(folder.path)
 
 
 class ModelStore(Generic[Parts]):

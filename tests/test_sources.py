@@ -13,7 +13,7 @@ from reelspark.sources.batches import add_batch, folder_name, folder_name_of
 from reelspark.sources.csv_files import UnusableFile, export_csv, read_csv, write_csv
 from reelspark.sources.location import Location
 from reelspark.sources.scratch import materialize, scratch_scope, shared_folder
-from reelspark.sources.tables import ConcurrentWrite, KeyedTable, Table
+from reelspark.sources.tables import ALL_CHANGES, CHANGES, FULL, ConcurrentWrite, KeyedTable, Table
 from tests.support import assert_rows, frame, tuples
 
 PAIRS = record(**texts("key", "value"))
@@ -71,14 +71,21 @@ def test_table_appends_a_named_batch_once_and_is_replaced_whole(spark, folder):
     assert_rows(table.read(), [("b", None)])
 
 
-def test_keyed_table_behaves_like_a_dictionary_across_compactions(spark, folder):
-    table, expected, rng = KeyedTable(folder, PAIRS, ["key"], max_changes=3), {}, random.Random(4)
-    for step in range(7):
+@pytest.mark.parametrize(("other_rows", "folded_into"), [(0, FULL), (3000, ALL_CHANGES)])
+def test_keyed_table_behaves_like_a_dictionary_across_foldings(spark, folder, other_rows, folded_into):
+    table, rng = KeyedTable(folder, PAIRS, ["key"], max_layers=3), random.Random(4)
+    expected = {key: rng.randbytes(16).hex() for key in [*"abcd", *map(str, range(other_rows))]}
+    table.upsert(frame(spark, PAIRS, expected.items()))
+    for step in range(8):
         changes = [(key, str(step), rng.random() < 0.4) for key in rng.sample("abcdef", 3)]
         table.merge(frame(spark, "key string, value string, deleted boolean", changes))
         expected |= {key: None if deleted else value for key, value, deleted in changes}
         assert_rows(table.read(), [entry for entry in expected.items() if entry[1]])
-    assert sum(version.kind == "full" for version in table.versions.committed()) == 2
+
+    versions = table.versions.committed()
+    assert [version.kind for version in versions[1:] if version.kind != CHANGES] == [folded_into] * 2
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert {old.name for old in table.versions.superseded()} == {version.folder.name for version in versions} - in_use
 
 
 def test_failed_write_leaves_the_table_readable_and_can_be_rerun(spark, folder):
