@@ -74,8 +74,10 @@ spans AS MATERIALIZED (
     JOIN (SELECT DISTINCT phrase[1] AS word, len(phrase) AS size FROM entities) USING (word)
 )
 SELECT chunk_id, kind, array_to_string(phrase, ' ') AS entity, count(*)::INT AS mentions
-FROM (SELECT chunk_id, words[place : last_place] AS phrase FROM spans JOIN texts USING (chunk_id))
-JOIN entities USING (phrase)
+FROM (
+    SELECT chunk_id, words[place : last_place] AS phrase, last_place - place + 1 AS size
+    FROM spans JOIN texts USING (chunk_id)
+) JOIN (SELECT *, len(phrase) AS size FROM entities) USING (phrase, size)
 GROUP BY ALL
 """
 
