@@ -17,6 +17,7 @@ from reelspark.operators.knowledge.chunks import with_term_vector
 from reelspark.operators.knowledge.retrieval import RETRIEVED_CHUNKS, best_hits, distinct_questions, for_requests
 from reelspark.operators.knowledge.vectors import as_lists, dense_cosines, unit_rows
 from reelspark.operators.scale.tiles import TiledSearch, strips
+from reelspark.session import task_slots
 from reelspark.sources.scratch import materialize
 
 # Names a folder with `model.onnx` and `tokenizer.json` that every executor has, for example through `--archives`.
@@ -125,7 +126,9 @@ def train_topic_encoder(chunks: DataFrame, topics: int = 128) -> Encoder:
     rarity, and half its projection on the corpus's main topics. Spark sums the co-occurrence matrix, whose size is
     fixed by the vector width.
     """
-    shares = chunks.select("buckets").mapInArrow(_partial_moments, "bucket long, together array<double>, chunks double")
+    # Every task returns a whole matrix, so there are no more tasks than can run at once.
+    vectors = chunks.select("buckets").coalesce(task_slots(chunks.sparkSession))
+    shares = vectors.mapInArrow(_partial_moments, "bucket long, together array<double>, chunks double")
     sums = shares.groupBy("bucket").agg(Summarizer.sum(array_to_vector("together")), F.sum("chunks"))
     together, holders = np.zeros((VECTOR_WIDTH, VECTOR_WIDTH)), np.zeros(VECTOR_WIDTH)
     for bucket, row, count in sums.collect():

@@ -1,4 +1,4 @@
-"""Files, stored tables and scratch storage."""
+"""Files, stored tables and scratch storage. The garbled texts here are made up for the tests."""
 
 import gzip
 import random
