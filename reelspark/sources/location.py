@@ -33,6 +33,11 @@ class Location:
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, as readers other than Spark need it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
