@@ -6,17 +6,30 @@ are reported by their digests.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelspark.llm.decontamination import contamination_report, find_leaks
+from reelspark.llm.inner_products import top_inner_products
+from reelspark.llm.languages import fit_language_model
+from reelspark.llm.main_text import main_text
 from reelspark.llm.packing import pack_documents
+from reelspark.llm.quality import fit_quality_model
 from reelspark.llm.simhash import simhash_components
 from reelspark.llm.substrings import remove_repeated_passages
 from reelspark.llm.token_files import read_token_files, write_token_files
 from reelspark.llm.tokenizing import ID_TYPE
+from reelspark.llm.web_archives import (
+    read_record_index,
+    read_records,
+    resolve_revisits,
+    write_web_archives,
+    written_packages,
+)
 from reelspark.sources.location import Location
 from reelspark.sources.scratch import scratch_folder
 
+GOOD_SCORE = 0.7
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 REPEAT_WORDS = 20
@@ -31,6 +44,63 @@ def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
     return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
 
 
+def _is_in_fold(fold: int, folds: int) -> Column:
+    """Whether the document belongs to this fold. One without an id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256 per component."""
+    quantized = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256)))
+    vectors = corpus_table(spark, corpus_dir, "embeddings").select("vec_id", quantized.alias("vector"))
+    asking = vectors.where(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
+    return top_inner_products(asking, vectors, k=5, skip_own_id=True)
+
+
+def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For each document, whether it holds a benchmark item or a paraphrase of one, and the evidence."""
+    docs = corpus_table(spark, corpus_dir, "documents")
+    return contamination_report(docs, find_leaks(docs, corpus_table(spark, corpus_dir, "benchmark")))
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The article of each page, and its length in code points."""
+    texts = corpus_table(spark, corpus_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def web_archive_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Archive all pages, and report each one's record and the size and SHA-1 of its payload as read back."""
+    folder = scratch_folder(spark, "archives")
+    write_web_archives(corpus_table(spark, corpus_dir, "pages"), folder)
+    records = read_records(read_record_index(written_packages(folder)))
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    resolved = resolve_revisits(records.withColumns(measures).drop("payload"), list(measures))
+    return resolved.select("page_id", *measures, "record_type", F.col("original_id").alias("refers_to"))
+
+
+def learned_quality(docs: DataFrame, labels: DataFrame) -> Column:
+    """The score of `text` under a model of `docs` that trusts those labelled good, but for a held-out quarter."""
+    trusted = labels.where((F.col("quality") == 1) & ~_is_in_fold(2, 4))
+    return fit_quality_model(docs, trusted).score("text")
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was held out of training."""
+    docs = corpus_table(spark, corpus_dir, "documents")
+    score = learned_quality(docs, corpus_table(spark, corpus_dir, "labels"))
+    scored = docs.select("doc_id", _is_in_fold(2, 4).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def language_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's language under a model that has not seen a held-out fifth of them."""
+    docs, held_out = corpus_table(spark, corpus_dir, "documents"), _is_in_fold(0, 5)
+    guess = fit_language_model(docs.where(~held_out)).predict("text").alias("guess")
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess)
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.ambiguous")
+
+
 def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id that it reaches in steps of at most four differing bits."""
     components = simhash_components(corpus_table(spark, corpus_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
