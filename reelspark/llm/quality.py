@@ -32,6 +32,7 @@ _REPEATED_GRAMS = [1, 2, 5]
 _FEATURES = len(_BYTE_KINDS) + len(_WORD_LENGTH_STEPS) + 2 * len(_REPEATED_GRAMS) + 3
 
 _SMALLEST_SPREAD = 0.02
+_USUAL_SPREADS = 2
 _SCORE_BINS = 1000
 _STEPS, _LEARNING_RATE = 300, 0.05
 
@@ -112,7 +113,7 @@ def best_bin_prior(positive_bins: np.ndarray, unlabelled_bins: np.ndarray) -> fl
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear model of how far each feature lies above and below what is usual for trusted documents."""
+    """A linear model of how far each feature lies above and below the range that is usual for trusted documents."""
 
     center: np.ndarray
     spread: np.ndarray
@@ -121,11 +122,12 @@ class QualityModel:
 
     @staticmethod
     def _inputs(features: np.ndarray, center: np.ndarray, spread: np.ndarray) -> np.ndarray:
-        deviations = np.arcsinh((features - center) / spread / 2)
+        deviations = (features - center) / spread
         # The shares of a very short text are mostly chance, so they count for less. The last feature is the length.
         words = np.expm1(features[:, -1:])
         deviations[:, :-1] *= np.sqrt((words + 1) / (words + 16))
-        return np.column_stack([np.ones(len(features)), deviations.clip(min=0), -deviations.clip(max=0)])
+        excess = (np.hstack([deviations, -deviations]) - _USUAL_SPREADS).clip(min=0)
+        return np.column_stack([np.ones(len(features)), np.arcsinh(excess)])
 
     @classmethod
     def trained(cls, positives: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> "QualityModel":
