@@ -59,7 +59,8 @@ class TagPath:
     smoothed: float = 0.0
 
     def containers(self) -> int:
-        return len({holder.parent for holder in self.holders})
+        """In how many places the text lies. Every list item is a place of its own."""
+        return len(self.holders if self.tag == "li" else {holder.parent for holder in self.holders})
 
     def is_paragraph(self) -> bool:
         """Whether the path ends in running text: by its tag, or since siblings of one kind hold text in turn."""
@@ -99,16 +100,18 @@ def _surroundings(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return found
 
 
-def tag_paths(elements: list[Element]) -> dict[Element, TagPath]:
-    """Each element's path. A step is a tag with its class and id, without numbers. Top-level regions stay apart."""
+def tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, TagPath]:
+    """Each element's path. A step is a tag with its class and id, without numbers.
+
+    A nameless region, which stands at the top level or has several parts, is a step of its own.
+    """
     root = elements[0]
+    parts = Counter([*(element.parent for element in elements), *(block.element for block in blocks)])
     paths, known = {root: TagPath(root.tag, None, False)}, {}
     for element in elements[1:]:
         parent = paths[element.parent]
-        if element.tag in _PROSE:
-            detail = None
-        else:
-            detail = element if element.parent is root and not element.names else _DIGITS.sub("", element.names)
+        is_region = not element.names and (element.parent is root or parts[element] > 1)
+        detail = None if element.tag in _PROSE else element if is_region else _DIGITS.sub("", element.names)
         step = parent, element.tag, detail, _is_article(element)
         if step not in known:
             known[step] = TagPath(element.tag, parent, parent.in_article or _is_article(element))
@@ -139,7 +142,7 @@ def _smooth(paths: list[TagPath]) -> None:
 def content_blocks(html: str, threshold: float = 0.4) -> list[str]:
     """The blocks of the page's article, in page order."""
     elements, blocks = page_blocks(html)
-    surroundings, path_of = _surroundings(elements, blocks), tag_paths(elements)
+    surroundings, path_of = _surroundings(elements, blocks), tag_paths(elements, blocks)
     blocks = [block for block in blocks if block.element not in surroundings]
     for element, text, linked in blocks:
         path = path_of[element]
