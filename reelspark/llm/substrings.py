@@ -87,7 +87,8 @@ def _suspect_runs(docs: DataFrame, window: int) -> DataFrame:
 
     runs = docs.select("doc_id", "text").mapInArrow(anchor, "anchor long, doc_id long, run long, repeated boolean")
     counted = runs.withColumn("pools", F.count("*").over(Window.partitionBy("anchor")))
-    return counted.where("repeated OR pools > 1").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+    runs_in_order = F.sort_array(F.collect_set("run")).alias("runs")
+    return counted.where("repeated OR pools > 1").groupBy("doc_id").agg(runs_in_order)
 
 
 def _suspect_windows(part: pa.RecordBatch, window: int) -> Columns:
@@ -110,12 +111,14 @@ def _block_requests(suspects: DataFrame, window: int, block_words: int) -> DataF
 
     def index(batches: Batches) -> Batches:
         for pool in _pooled(_suspect_windows(part, window) for part in text_slices(batches)):
-            order = np.lexsort((pool["start"], pool["doc_id"], pool["key"]))
-            keys, doc_ids, starts = (column[order] for column in pool.values())
-            settled = np.zeros(len(keys), bool)
-            settled[1:] = keys[1:] == keys[:-1]
+            keys, doc_ids, starts = pool.values()
+            order = np.lexsort((starts, doc_ids, keys))
+            repeats = np.flatnonzero(np.diff(keys[order]) == 0)
             # A window that the pool holds before names that occurrence, and travels with its own document instead.
-            sources = np.arange(len(keys)) - settled
+            # Rows leave in text order, in which the shuffle compresses them best.
+            sources = np.arange(len(keys))
+            sources[order[repeats + 1]] = order[repeats]
+            settled = sources != np.arange(len(keys))
             columns = [np.where(settled, doc_ids, keys), doc_ids[sources], starts[sources]]
             yield pa.record_batch([*columns, pa.array(doc_ids, mask=~settled)], ["key", "doc_id", "start", "asker"])
 
@@ -253,5 +256,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_words: int
         _requested_blocks, "doc_id long, source long, first int, words binary"
     )
     references = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("source", "first", "words")).alias("blocks"))
-    ready = placed.join(references, "doc_id", "left").unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
+    ready = rows.where("doc_id IS NULL").unionByName(placed.join(references, "doc_id", "left"), allowMissingColumns=True)
     return ready.mapInArrow(parse, StructType([*rows.schema, *added]))
