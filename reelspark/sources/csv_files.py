@@ -43,7 +43,8 @@ SUPPLIER_HEADERS = {
 _COLUMN_NAMES = {header.lower(): name for header, name in SUPPLIER_HEADERS.items()}
 
 # `monotonically_increasing_id` counts the rows of a task in this many low bits.
-_ROW_BITS = 33
+_ROWS_IN_TASK_BITS = 33
+_ROW_BITS = 40
 _HEADER_READERS = 16
 _LONGEST_HEADER = 1 << 16
 
@@ -62,7 +63,7 @@ def _current_files(location: Location) -> list[Location]:
     if not location.is_folder():
         return [location] if location.exists() else []
     export = Versions(location)
-    entries = [version.folder for version in export.committed()[-1:]] if export.in_use() else location.children()
+    entries = [version.folder for version in export.live()[-1:]] if export.in_use() else location.children()
     return [file for entry in entries for file in _current_files(entry)]
 
 
@@ -87,7 +88,7 @@ def _number_lines(rows: DataFrame, paths: list[str]) -> DataFrame:
     # One row per file, none of them opened, so this window is as large as the listing that Spark holds anyway.
     listing = rows.sparkSession.read.format("binaryFile").load(paths).selectExpr("_metadata.file_path AS _file")
     files = listing.selectExpr("_file", "row_number() OVER (ORDER BY _file DESC) AS _file_no")
-    line_no = F.col("_row") % (1 << _ROW_BITS) - F.shiftleft(F.col("_file_no").cast("long"), _ROW_BITS)
+    line_no = F.col("_row") - F.shiftleft(F.col("_file_no").cast("long"), _ROW_BITS)
     return rows.join(files, "_file").withColumn("line_no", line_no).drop("_file", "_file_no", "_row")
 
 
@@ -123,9 +124,11 @@ def read_csv(
 
     def scan(header: _Header) -> DataFrame:
         reader = location.spark.read.schema(record(**texts(*header.names)))
-        rows = reader.csv(by_header[header], multiLine=multiline or by_position, lineSep=header.line_end, **_DIALECT)
+        rows = reader.csv(by_header[header], multiLine=multiline, lineSep=header.line_end, **_DIALECT)
         if by_position:
-            return rows.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.monotonically_increasing_id()})
+            # A task reads fewer rows than a split has bytes, so this rises from one split of a file to the next.
+            row = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << _ROWS_IN_TASK_BITS)
+            return rows.withColumns({"_file": F.col("_metadata.file_path"), "_row": row})
         return rows
 
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(scan, by_header))

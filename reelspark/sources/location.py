@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -69,7 +70,13 @@ class Location:
 
     def create_file(self, text: str = "") -> None:
         """Write a new file. Fails rather than replace an existing one."""
-        with closing(self._files.create(self._path, False)) as stream:
+        try:
+            created = self._files.create(self._path, False)
+        except Py4JJavaError as error:
+            if self.exists():
+                raise FileExistsError(self.path) from error
+            raise
+        with closing(created) as stream:
             stream.write(text.encode())
 
     def move_to(self, target: Location) -> None:

@@ -2,12 +2,15 @@
 
 Plain Parquet has no transactions, so every write goes to a new numbered folder and counts only once its marker exists
 under `_commits/`. A stopped job therefore leaves the earlier table readable, and readers never see half a write.
-Nothing is overwritten or deleted; `superseded` tells an operator which folders can go. A table takes one writer at a
-time.
+Nothing is overwritten or deleted; `superseded` tells an operator which folders can go.
+
+A marker is named by its number alone, so of two writers only one can create it. It lists the folders that make up the
+table at that point, so neither readers nor writers ever list the history.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -57,11 +60,12 @@ class ConcurrentWrite(RuntimeError):
 class Version:
     number: int
     kind: str
-    label: str
     folder: Location
 
-    def is_batch(self, batch: str | None) -> bool:
-        return bool(batch) and self.label == folder_name_of(batch)
+    @classmethod
+    def of(cls, folder: Location) -> Version:
+        number, kind, _ = folder.name.split("-")
+        return cls(int(number), kind, folder)
 
 
 class Versions:
@@ -71,30 +75,44 @@ class Versions:
         self.root = root
         self._markers = root / "_commits"
 
-    def committed(self, up_to: int | None = None) -> list[Version]:
-        """The completed versions, oldest first."""
-        versions = []
-        for marker in self._markers.children():
-            number, kind, _, label = marker.name.split("-", 3)
-            versions.append(Version(int(number), kind, label, self.root / marker.name))
-        return [version for version in versions if up_to is None or version.number <= up_to]
+    def _marker(self, number: int) -> Location:
+        return self._markers / f"{number:010d}"
+
+    def _attempts(self, batch: str) -> Location:
+        return self._markers / "batches" / folder_name_of(batch)
+
+    def _last_number(self) -> int:
+        """Markers are numbered without gaps, so doubling and bisection find the last."""
+        absent = 1
+        while self._marker(absent).exists():
+            absent *= 2
+        return bisect_left(range(absent), True, absent // 2 + 1, key=lambda n: not self._marker(n).exists()) - 1
+
+    def _live_at(self, number: int) -> list[Version]:
+        for earlier in range(number, 0, -1):
+            # A writer that stopped while writing its marker has committed nothing.
+            if (listing := self._marker(earlier).head().decode()).endswith("\n"):
+                return [Version.of(self.root / name) for name in listing.split()]
+        return []
+
+    def live(self, up_to: int | None = None) -> list[Version]:
+        """The versions that a reader needs: the newest full one and the changes since."""
+        last = self._last_number()
+        return self._live_at(last if up_to is None else min(up_to, last))
 
     def latest(self, up_to: int | None = None) -> Version:
-        versions = self.committed(up_to)
+        versions = self.live(up_to)
         if not versions:
             raise FileNotFoundError(f"Nothing has been saved under {self.root.path} yet")
         return versions[-1]
 
-    def live(self, up_to: int | None = None) -> list[Version]:
-        """The versions that a reader needs: the newest full one and the changes since."""
-        live: list[Version] = []
-        for version in self.committed(up_to):
-            if version.kind == FULL:
-                live = []
-            elif version.kind == ALL_CHANGES:
-                live = [earlier for earlier in live if earlier.kind == FULL]
-            live.append(version)
-        return live
+    def number_of(self, batch: str | None) -> int | None:
+        """The version that committed a named batch, if any did."""
+        for attempt in self._attempts(batch).children() if batch else ():
+            version = Version.of(self.root / attempt.name)
+            if version in self.live(version.number):
+                return version.number
+        return None
 
     def superseded(self) -> list[Location]:
         """The folders, finished or not, that are older than the latest version and that no reader needs."""
@@ -107,12 +125,17 @@ class Versions:
     def new(self, kind: str = FULL, batch: str | None = None) -> Iterator[Location]:
         """A fresh folder to write into. It becomes the latest version only if the block ends without an error."""
         self._markers.make_folder()
-        number = max((version.number for version in self.committed()), default=0) + 1
-        name = f"{number:010d}-{kind}-{uuid4().hex[:8]}-{folder_name_of(batch) if batch else '~'}"
-        yield self.root / name
-        if any(version.number >= number for version in self.committed()):
-            raise ConcurrentWrite(f"Another job has written to {self.root.path} in the meantime; run this one again")
-        (self._markers / name).create_file()
+        number = self._last_number() + 1
+        folder, marker = self.root / f"{number:010d}-{kind}-{uuid4().hex[:8]}", self._marker(number)
+        yield folder
+        earlier = [] if kind == FULL else self._live_at(number - 1)
+        names = [version.folder.name for version in earlier if kind == CHANGES or version.kind == FULL]
+        if batch:
+            (self._attempts(batch) / folder.name).create_file()
+        try:
+            marker.create_file(" ".join([*names, folder.name]) + "\n")
+        except FileExistsError as error:
+            raise ConcurrentWrite(f"Another job has written to {self.root.path} meanwhile; run this one again") from error
 
     def in_use(self) -> bool:
         """Whether the root holds versions, finished or not, rather than plain files."""
@@ -122,12 +145,15 @@ class Versions:
 class Table:
     """Rows that are replaced as a whole or appended to.
 
-    A write that names its `batch` happens at most once, which makes a replayed micro-batch harmless.
+    A write that names its `batch` happens at most once, which makes a replayed micro-batch harmless. A write costs only
+    its own rows. Beyond `max_layers` of them the changes are folded into one, and the whole table is rewritten only once
+    they have grown to a good part of its size.
     """
 
-    def __init__(self, root: Location, schema: T.StructType):
+    def __init__(self, root: Location, schema: T.StructType, max_layers: int = 256):
         self.spark = root.spark
         self.schema = schema
+        self.max_layers = max_layers
         self.versions = Versions(root)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -138,15 +164,15 @@ class Table:
         self._write(conform(rows, self.schema), FULL, batch)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._write(conform(rows, self.schema), CHANGES, batch)
+        self._add_layer(conform(rows, self.schema), batch)
 
-    def has_batch(self, batch: str) -> bool:
-        return any(version.is_batch(batch) for version in self.versions.committed())
+    def has_batch(self, batch: str | None) -> bool:
+        return self.versions.number_of(batch) is not None
 
     def read_before(self, batch: str | None) -> DataFrame:
         """The rows that a named batch found when it was written, or the current rows if it has not been yet."""
-        written = (version.number for version in self.versions.committed() if version.is_batch(batch))
-        return self.read(next((number - 1 for number in written), None))
+        written = self.versions.number_of(batch)
+        return self.read(written and written - 1)
 
     def _scan(self, versions: Sequence[Version], schema: T.StructType) -> DataFrame:
         if not versions:
@@ -154,23 +180,36 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(version.folder.path for version in versions))
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
-        if batch and self.has_batch(batch):
-            return
-        with self.versions.new(kind, batch) as folder:
-            rows.write.parquet(folder.path)
+        if not self.has_batch(batch):
+            with self.versions.new(kind, batch) as folder:
+                rows.write.parquet(folder.path)
+
+    def _full_and_layers(self, up_to: int | None = None) -> tuple[list[Version], list[Version]]:
+        live = self.versions.live(up_to)
+        return [v for v in live if v.kind == FULL], [v for v in live if v.kind != FULL]
+
+    def _add_layer(self, changes: DataFrame, batch: str | None) -> None:
+        self._write(changes, CHANGES, batch)
+        full, layers = self._full_and_layers()
+        if len(layers) > self.max_layers:
+            full_bytes, changed_bytes = (sum(version.folder.size() for version in part) for part in (full, layers))
+            kind = FULL if changed_bytes > full_bytes * _REWRITE_AT_SHARE else ALL_CHANGES
+            with self.versions.new(kind) as folder:
+                self._folded(kind).write.parquet(folder.path)
+
+    def _folded(self, kind: str) -> DataFrame:
+        return self.read() if kind == FULL else self._scan(self._full_and_layers()[1], self.schema)
 
 
 class KeyedTable(Table):
     """A table in which a write replaces or deletes the rows of the keys that it names, and keeps all others.
 
-    A write costs only its own rows, and readers lay the changes over the last full version. Beyond `max_layers` the
-    changes are folded into one. The whole table is rewritten only once they have grown to a good part of its size.
+    Readers lay the changes over the last full version. Folded files are sorted by key, so a filter on it skips most pages.
     """
 
     def __init__(self, root: Location, schema: T.StructType, keys: Sequence[str], max_layers: int = 16):
-        super().__init__(root, schema)
+        super().__init__(root, schema, max_layers)
         self.keys = list(keys)
-        self.max_layers = max_layers
         self._change_schema = T.StructType([*schema.fields, T.StructField("deleted", T.BooleanType())])
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -184,7 +223,7 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Store `rows` whole in place of the stored rows with the same keys."""
-        if self.versions.committed():
+        if self.versions.live():
             self.merge(rows.withColumn("deleted", F.lit(False)), batch)
         else:
             self.replace(rows, batch)
@@ -193,13 +232,7 @@ class KeyedTable(Table):
 
     def merge(self, changes: DataFrame, batch: str | None = None) -> None:
         """In one commit, delete the keys of the rows whose `deleted` is true and upsert the other rows."""
-        self._write(conform(changes, self._change_schema), CHANGES, batch)
-        if len(self._full_and_layers()[1]) > self.max_layers:
-            self._fold()
-
-    def _full_and_layers(self, up_to: int | None = None) -> tuple[list[Version], list[Version]]:
-        live = self.versions.live(up_to)
-        return [v for v in live if v.kind == FULL], [v for v in live if v.kind != FULL]
+        self._add_layer(conform(changes, self._change_schema), batch)
 
     def _latest_changes(self, layers: Sequence[Version]) -> DataFrame:
         if len(layers) == 1:
@@ -208,12 +241,9 @@ class KeyedTable(Table):
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("layer")))
         return reduce(DataFrame.union, numbered).withColumn("age", age).where("age = 1").drop("layer", "age")
 
-    def _fold(self) -> None:
-        full_bytes, changed_bytes = (sum(v.folder.size() for v in part) for part in self._full_and_layers())
-        kind = FULL if changed_bytes > full_bytes * _REWRITE_AT_SHARE else ALL_CHANGES
-        with self.versions.new(kind) as folder:
-            rows = self.read() if kind == FULL else self._latest_changes(self._full_and_layers()[1])
-            rows.write.parquet(folder.path)
+    def _folded(self, kind: str) -> DataFrame:
+        rows = self.read() if kind == FULL else self._latest_changes(self._full_and_layers()[1])
+        return rows.sortWithinPartitions(*self.keys)
 
 
 class ModelStore(Generic[Parts]):

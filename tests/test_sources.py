@@ -14,7 +14,7 @@ from reelspark.sources.csv_files import UnusableFile, export_csv, read_csv, writ
 from reelspark.sources.location import Location
 from reelspark.sources.scratch import materialize, scratch_scope, shared_folder
 from reelspark.sources.tables import ALL_CHANGES, CHANGES, FULL, ConcurrentWrite, KeyedTable, Table
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, settings, tuples
 
 PAIRS = record(**texts("key", "value"))
 
@@ -82,7 +82,7 @@ def test_keyed_table_behaves_like_a_dictionary_across_foldings(spark, folder, ot
         expected |= {key: None if deleted else value for key, value, deleted in changes}
         assert_rows(table.read(), [entry for entry in expected.items() if entry[1]])
 
-    versions = table.versions.committed()
+    versions = [table.versions.latest(number + 1) for number in range(table.versions.latest().number)]
     assert [version.kind for version in versions[1:] if version.kind != CHANGES] == [folded_into] * 2
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     assert {old.name for old in table.versions.superseded()} == {version.folder.name for version in versions} - in_use
@@ -105,6 +105,39 @@ def test_a_write_that_was_overtaken_is_not_committed(spark, folder):
     assert_rows(table.read(), [("a", "faster")])
 
 
+def test_a_write_touches_few_markers_however_long_the_history(spark, folder, tmp_path, monkeypatch):
+    table = Table(folder, PAIRS)
+    table.replace(frame(spark, PAIRS, [("a", "old")]), "first")
+    listing = (tmp_path / "_commits" / f"{1:010d}").read_text()
+    for number in range(2, 10_001):
+        (tmp_path / "_commits" / f"{number:010d}").write_text(listing if number < 10_000 else listing[:9])
+
+    probed, exists, children = [], Location.exists, Location.children
+    monkeypatch.setattr(Location, "exists", lambda place: probed.append(place) or exists(place))
+    monkeypatch.setattr(Location, "children", lambda place: probed.extend(found := children(place)) or found)
+    table.append(frame(spark, PAIRS, [("b", "new")]), "second")
+    assert len(probed) < 80
+    table.append(frame(spark, PAIRS, [("c", "replayed")]), "first")
+    assert_rows(table.read(), [("a", "old"), ("b", "new")])
+
+
+def test_appends_are_folded_into_few_folders(spark, folder):
+    table, rows = Table(folder, PAIRS, max_layers=2), [(str(number), "v") for number in range(7)]
+    for row in rows:
+        table.append(frame(spark, PAIRS, [row]), row[0])
+    assert_rows(table.read(), rows)
+    assert_rows(table.read_before("4"), rows[:4])
+    assert len(table.versions.live()) <= 3
+
+
+def test_a_split_file_keeps_its_line_order(spark, folder, tmp_path):
+    (tmp_path / "long.csv").write_text("key\n" + "".join(f"{number}\n" for number in range(3000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        lines = read_csv(folder / "long.csv", numbered=True, multiline=False).withColumn("task", F.spark_partition_id())
+        lines = sorted(tuples(lines.select("line_no", "key", "task")))
+    assert [key for _, key, _ in lines] == list(map(str, range(3000))) and len({line[2] for line in lines}) > 5
+
+
 def test_any_text_gets_its_own_safe_folder(spark):
     values = [
         "movies_likes", "promo/click", "promo%2Fclick", "..", "_hidden", "é", " ", "a*", "a\n", "x" * 500, "x" * 501,
