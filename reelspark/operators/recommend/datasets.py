@@ -59,6 +59,19 @@ def item_features(exports: DataFrame) -> DataFrame:
     return items.agg(F.max("title").alias("title"), F.sort_array(F.collect_set("genre")).alias("genres"))
 
 
+def item_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every item of two imports with its `refresh_action`, and its title and genres in the second."""
+    old = before.select(*ITEM, F.struct("title", "genres").alias("old"))
+    action = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("genres").isNull(), "removed")
+        .when(F.col("old") != F.struct("title", "genres"), "changed")
+        .otherwise("unchanged")
+    )
+    both = after.join(old, ITEM, "full")
+    return both.select("content_type", "item_id", action.alias("refresh_action"), "title", "genres")
+
+
 def histories(interactions: DataFrame) -> DataFrame:
     """The distinct user and item pairs. How often and when a user met an item does not matter to the models."""
     return interactions.select(*SEEN).distinct()

@@ -83,13 +83,16 @@ def popular_unseen(users: DataFrame, seen: DataFrame, ranking: DataFrame, n: int
 
 
 def _from_neighbors(users: DataFrame, seen: DataFrame, neighbors: DataFrame, n: int) -> DataFrame:
-    """Each user's `n` unseen items with the highest sum of scores over the whole history."""
+    """Each user's `n` unseen items with the highest sum of scores over the whole history, or as few as are `wanted`."""
     theirs = lookup(seen, users, USER, "left_semi")
     spread = theirs.repartition(shuffle_width(seen.sparkSession), *SEEN)
     offers = lookup(spread, neighbors.select(*ITEM, "similar_item_id", "score"), ITEM, "inner")
     totals = offers.groupBy("user_id", F.col("similar_item_id").alias("item_id"), "content_type")
     unseen = totals.agg(F.sum("score").alias("score")).join(theirs, SEEN, "left_anti")
-    return materialize(top_n(unseen, USER, by_score("item_id"), n).select(*SEEN, "rank", "score"), "recommendations")
+    best = top_n(unseen, USER, by_score("item_id"), n)
+    if "wanted" in users.columns:
+        best = lookup(best, users, USER).where("rank <= wanted")
+    return materialize(best.select(*SEEN, "rank", "score"), "recommendations")
 
 
 def recommend(users: DataFrame, seen: DataFrame, model: Model, n: int) -> DataFrame:
@@ -114,7 +117,8 @@ def recommend_for_requests(requests: DataFrame, seen: DataFrame, model: Model) -
     """The ranked recommendations for each valid `recommend` request."""
     wanted = F.coalesce("num_results", F.lit(DEFAULT_RECOMMENDED)).alias("wanted")
     asked = requests.where(is_valid("recommend")).select("request_id", *USER, wanted)
-    lists = recommend(asked.select(*USER).distinct(), seen, model, MAX_RESULTS)
+    users = asked.groupBy(*USER).agg(F.max("wanted").alias("wanted"))
+    lists = recommend(users, materialize(lookup(seen, users, USER, "left_semi"), "histories"), model, MAX_RESULTS)
     answers = lookup(asked, lists, USER, "inner").where("rank <= wanted")
     return answers.select("request_id", "rank", "content_type", "item_id", "score", "fallback")
 

@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelspark.functions.numbers import SCORE_STEPS
 from reelspark.operators.scale.joins import lookup
@@ -34,6 +36,31 @@ _WORTH_SORTING = 1 / 32
 _TILE = ["_tile_row", "_tile_column"]
 
 
+def tile_side(spark: SparkSession, default: int) -> int:
+    return int(spark.conf.get(TILE_SIDE_SETTING, str(default)))
+
+
+def visit_shards(
+    askers: DataFrame,
+    shards: DataFrame,
+    keys: Sequence[str],
+    asker_id: str,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call `search` with the askers of each shard of an index and with that whole shard, which `keys` name on both sides.
+
+    Both sides also say into how many `blocks` the shard's askers are dealt, each of which gets a task of its own.
+    """
+    spark = askers.sparkSession
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    blocks = F.col("blocks").cast("long")
+    askers = askers.withColumn("blocks", F.pmod(F.xxhash64(asker_id), blocks))
+    shards = shards.toDF(*shards.columns).withColumn("blocks", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    left, right = (side.repartition(shuffle_width(spark), *keys, "blocks").groupBy(*keys, "blocks") for side in (askers, shards))
+    return left.cogroup(right).applyInArrow(lambda some, shard: search(some, shard) if some and shard else nothing, schema)
+
+
 @dataclass(frozen=True)
 class TiledSearch:
     """Finds each asker's `k` best offers: highest score at nine decimals, then ascending `offer_id` columns."""
@@ -62,7 +89,7 @@ class TiledSearch:
 
         Each further column sends `k` more candidates per asker on to the final ranking, so tiles are wider than high.
         """
-        largest = int(spark.conf.get(TILE_SIDE_SETTING, str(self.largest_side)))
+        largest = tile_side(spark, self.largest_side)
         area = F.greatest(askers / (_TILES_PER_SLOT * task_slots(spark)) * offers, F.lit(_SMALLEST_AREA))
         width = F.greatest(F.least(F.sqrt(area * self.k), offers, F.lit(largest)), F.lit(1))
         height = F.least(area / width, F.lit(largest))
