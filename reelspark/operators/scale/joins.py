@@ -21,6 +21,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str, most_keys: int = 1_000) -> DataFrame:
+    """`table` with at least its rows for the keys of `batch`. The keys of a small batch are pushed into the scan."""
+    keys = [row[0] for row in batch.select(key).distinct().take(most_keys + 1)]
+    return table.where(F.col(key).isin(keys)) if len(keys) <= most_keys else table
+
+
 def lookup_flagged(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """A left `lookup` with a `flag` column that says whether the row found a partner."""
     return lookup(rows, table.withColumn(flag, F.lit(True)), keys).withColumn(flag, F.col(flag).isNotNull())

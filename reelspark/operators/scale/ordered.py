@@ -8,7 +8,7 @@ range passes a summary on to the next ones.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.session import shuffle_width
@@ -20,6 +20,11 @@ _SMALL_GROUP_ROWS = 50_000
 _BUCKETS_PER_TASK = 64
 
 
+def crowded_above(spark: SparkSession, total_rows: int) -> float:
+    """The size from which a group is worth splitting: more than one task's fair share of the rows."""
+    return max(int(spark.conf.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS))), total_rows / shuffle_width(spark))
+
+
 def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a group may hold more than one task's fair share of the rows.
 
@@ -29,8 +34,7 @@ def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     tasks = shuffle_width(spark)
     buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))).count()
     largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    small = int(spark.conf.get(SMALL_GROUP_SETTING, str(_SMALL_GROUP_ROWS)))
-    return largest is not None and largest > max(small, total / tasks)
+    return largest is not None and largest > crowded_above(spark, total)
 
 
 @dataclass(frozen=True)

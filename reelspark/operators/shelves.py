@@ -8,6 +8,7 @@ cluster.
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from reelspark.operators.favorites import FAVORITE_KEY, OWNER
 from reelspark.operators.scale.joins import lookup, lookup_flagged
-from reelspark.operators.scale.ordered import OrderedGroups, has_crowded_group
+from reelspark.operators.scale.ordered import OrderedGroups, crowded_above, has_crowded_group
 from reelspark.sources.scratch import materialize
 
 SHELF = [*OWNER, "title"]
 
 # The moves on a shelf, in their order within one request.
 _TAKE_ID, _PUT_ID, _TAKE_SMALLEST = range(3)
+# A crowded shelf is worked off in one distributed pass per id, if it has at most so many.
+_MOST_PASSES = 32
 
 
 def displaced_favorites(favorites: DataFrame, adds: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -33,9 +36,15 @@ def displaced_favorites(favorites: DataFrame, adds: DataFrame, deletes: DataFram
         F.min("imdb_id").alias("only_id"),
         (F.bool_or(F.col("move") == _TAKE_SMALLEST) & (F.min("imdb_id") != F.max("imdb_id"))).alias("has_choice"),
     )
-    moves = lookup(moves, shelves.where("only_id IS NOT NULL"), SHELF, "inner")
-    without_choice = _takes_without_choice(moves.where("NOT has_choice"), split)
-    return without_choice.union(_takes_with_choice(moves.where("has_choice")))
+    marked = lookup(moves, shelves.where("only_id IS NOT NULL"), SHELF, "inner")
+    takes, with_choice = [_takes_without_choice(marked.where("NOT has_choice"), split)], marked.where("has_choice")
+    if split:
+        sizes = with_choice.groupBy(*SHELF).agg(F.count("*").alias("moves"), F.count_distinct("imdb_id").alias("ids"))
+        is_crowded = F.col("moves") > crowded_above(moves.sparkSession, moves.count())
+        crowded = materialize(sizes.where(is_crowded & (F.col("ids") <= _MOST_PASSES)), "crowded-shelves")
+        takes += _takes_id_by_id(lookup(moves, crowded, SHELF, "left_semi"), crowded.agg(F.max("ids")).first()[0] or 0)
+        with_choice = lookup(with_choice, crowded, SHELF, "left_anti")
+    return reduce(DataFrame.union, [*takes, _takes_with_choice(with_choice)])
 
 
 def _moves(favorites: DataFrame, adds: DataFrame, deletes: DataFrame, split: bool) -> DataFrame:
@@ -56,6 +65,17 @@ def _takes_without_choice(moves: DataFrame, split: bool) -> DataFrame:
     return traced.where((F.col("move") != _PUT_ID) & (F.col("last_move") == _PUT_ID)).select("seq", "imdb_id", "title")
 
 
+def _takes_id_by_id(moves: DataFrame, ids: int) -> Iterator[DataFrame]:
+    """A shelf's smallest id gets every delete that finds it there, whatever the others do. The rest pass to the next."""
+    for _ in range(ids):
+        smallest = moves.groupBy(*SHELF).agg(F.min("imdb_id").alias("only_id")).where("only_id IS NOT NULL")
+        moves = materialize(lookup(moves, smallest, SHELF, "inner"), "shelf-moves")
+        taken = materialize(_takes_without_choice(moves.where("imdb_id IS NULL OR imdb_id = only_id"), True), "takes")
+        yield taken
+        passed_on = moves.where("imdb_id IS NULL").join(taken, "seq", "left_anti")
+        moves = moves.where("imdb_id > only_id").unionByName(passed_on).drop("only_id")
+
+
 def _takes_with_choice(moves: DataFrame) -> DataFrame:
     """Where deletes choose among several ids, each choice depends on the one before, so moves are played in order."""
     in_order = moves.repartition(*SHELF).sortWithinPartitions(*SHELF, "seq", "move")

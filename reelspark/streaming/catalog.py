@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelspark.operators import catalog
+from reelspark.operators.scale.joins import narrowed_to
 from reelspark.sources.feeds import Feed
 from reelspark.streaming.runner import start
 from reelspark.warehouse import Warehouse
@@ -16,7 +17,7 @@ def maintain_catalog(
     table = warehouse.titles(content_type)
 
     def write(cleaned: DataFrame, batch: str) -> None:
-        table.upsert(catalog.advance_titles(table.read(), cleaned), batch)
+        table.upsert(catalog.advance_titles(narrowed_to(table.read(), cleaned, "imdb_id"), cleaned), batch)
 
     cleaned = catalog.clean_titles(lines.stream(), content_type)
     return start(cleaned, warehouse.checkpoint(f"catalog-{content_type}"), write, every_s)

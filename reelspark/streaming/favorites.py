@@ -2,10 +2,11 @@
 
 A late change can alter what later deletes should have removed. So the job keeps a journal of what every change did.
 When a late one arrives, the same owner's changes that overtook it are taken back and applied again after it. A batch
-thus replays only its own changes and those, however long the history is.
+thus replays only its own changes and those, and reads the journal only from its lowest `seq` on.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelspark.operators.favorite_changes import (
@@ -16,6 +17,7 @@ from reelspark.operators.favorite_changes import (
     undo,
     with_changes,
 )
+from reelspark.operators.scale.joins import narrowed_to
 from reelspark.session import run_together
 from reelspark.sources.feeds import Feed
 from reelspark.sources.scratch import materialize, scratch_scope
@@ -30,6 +32,8 @@ def maintain_favorites(warehouse: Warehouse, changes: Feed, every_s: float | Non
     def write(delivered: DataFrame, batch: str) -> None:
         # Both tables are read as they were before this batch, in case a stopped run has committed it to one of them.
         journal, stored = warehouse.favorites_journal.read_before(batch), warehouse.favorites.read_before(batch)
+        journal = journal.where(F.col("seq") >= F.lit(delivered.agg(F.min("seq")).first()[0]))
+        stored = narrowed_to(stored, delivered, "email")
         arrived = prepare_changes(delivered.join(journal, "seq", "left_anti"), warehouse.catalog())
         arrived = materialize(arrived.where("op IS NOT NULL"), "favorite-requests")
         rewind, again = undo(materialize(overtaking(journal, arrived), "overtaking-requests"))

@@ -9,7 +9,7 @@ import pytest
 from reelspark.jobs import favorites as jobs
 from reelspark.jobs.catalog import store_titles
 from reelspark.jobs.file_loads import LineCounts
-from reelspark.operators import favorite_changes, favorites
+from reelspark.operators import favorite_changes, favorites, shelves
 from reelspark.operators.scale.ordered import SMALL_GROUP_SETTING
 from reelspark.schemas import API_REQUESTS, FAVORITE_CHANGES, FAVORITES, RAW_MOVIES
 from reelspark.sources.feeds import Feed
@@ -75,6 +75,20 @@ def test_interleaved_changes_act_like_one_request_at_a_time(spark, stocked):
     assert_rows(stocked.favorites.read(), final)
 
 
+def test_a_crowded_title_with_several_ids_is_not_played_in_one_task(spark, stocked, monkeypatch):
+    rng = random.Random(26)
+    hot = {"requested_at": at(), "content_type": "movies", "email": "hot", "title": "A B"}
+    changes = [{**hot, "seq": seq, "op": rng.choice(["add", "delete"]), "imdb_id": rng.choice(["t1", "t4"])} for seq in range(450)]
+    changes += [change for change in CHANGES if change["email"] != "hot"]
+    monkeypatch.setattr(shelves, "_takes_with_choice", played := Mock(wraps=shelves._takes_with_choice))
+    with settings(spark, {SMALL_GROUP_SETTING: 1}):
+        outcomes = jobs.apply_changes(stocked, frame(spark, FAVORITE_CHANGES, changes), stocked.catalog())
+    final, answers = replay_favorites(INITIAL, changes, CATALOG)
+    assert_rows(outcomes.select("seq", "outcome", "imdb_id"), [answer[:3] for answer in answers])
+    assert_rows(stocked.favorites.read(), final)
+    assert played.call_args.args[0].where("email = 'hot'").isEmpty()
+
+
 @pytest.mark.parametrize("op", ["add", "delete"])
 def test_bulk_adds_and_deletes_act_like_one_request_at_a_time_and_can_be_rerun(spark, stocked, op):
     final, answers = replay_favorites(INITIAL, [change for change in CHANGES if change["op"] == op], CATALOG)
