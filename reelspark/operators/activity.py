@@ -1,6 +1,6 @@
 """Reports on what users do, over parsed activity events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.functions.binding import once
@@ -18,6 +18,7 @@ from reelspark.operators.events import happened_at
 from reelspark.operators.scale.joins import lookup
 from reelspark.sources.scratch import materialize
 
+IDLE_MINUTES = 30
 CONVERSION_MINUTES = 30
 CONVERSION_EVENTS = (*SEARCH_EVENTS.values(), *LIKE_EVENTS.values())
 
@@ -29,13 +30,17 @@ _COUNTED_EVENTS = {
 }
 
 
+def _by_account(events: DataFrame) -> DataFrame:
+    owned = events.select("event_type", happened_at().alias("at"), once(normalized("user_id")).alias("account"))
+    return owned.where("account != ''")
+
+
 def account_activity(events: DataFrame) -> DataFrame:
     """Each account's events by kind and the span of its activity, merging the spellings of its email."""
     event_type = F.col("event_type")
     counted = [name for names in _COUNTED_EVENTS.values() for name in names]
-    owned = events.select("event_type", happened_at().alias("at"), once(normalized("user_id")).alias("account"))
     return (
-        owned.where("account != ''")
+        _by_account(events)
         .groupBy("account")
         .agg(
             *(F.count_if(event_type.isin(names)).alias(kind) for kind, names in _COUNTED_EVENTS.items()),
@@ -46,6 +51,28 @@ def account_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def account_visits(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
+    """Each signed-in account's visits: runs of its events without a gap of more than `idle_minutes`.
+
+    Time is cut into slots of that length, within which no visit can end. Events are summed per slot before the shuffle,
+    so even the busiest account has only one row per slot to put in order.
+    """
+    idle, counted = idle_minutes * MINUTE, ["searches", "likes"]
+    slots = _by_account(events).where(F.col("account") != ANONYMOUS).groupBy("account", period_no("at", idle))
+    slots = slots.agg(
+        F.min("at").alias("started_at"),
+        F.max("at").alias("ended_at"),
+        F.count("*").alias("event_count"),
+        *(F.count_if(F.col("event_type").isin(_COUNTED_EVENTS[kind])).alias(kind) for kind in counted),
+    )
+    in_order = Window.partitionBy("account").orderBy("started_at")
+    gap = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    visits = slots.withColumn("opens", gap > idle).withColumn("visit", F.count_if("opens").over(in_order))
+    spans = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+    totals = (F.sum(name).alias(name) for name in ("event_count", *counted))
+    return visits.groupBy("account", "visit").agg(*spans, *totals).drop("visit")
+
+
 def hourly_activity(events: DataFrame) -> DataFrame:
     """Events and distinct users per event type and the UTC hour in which they happened, on a batch or a stream.
 

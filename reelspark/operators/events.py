@@ -66,17 +66,21 @@ def latest_arrival(records: DataFrame) -> Column:
     return F.timestamp_micros(F.lit(records.agg(F.unix_micros(F.max("arrived_at"))).first()[0]).cast("long"))
 
 
-def retained_records(records: DataFrame, as_of: Column, hours: int = RETENTION_HOURS) -> DataFrame:
-    """The records that a consumer can still read at `as_of`. One that is exactly `hours` old has expired."""
+def _hours_later(instant: Column, hours: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + hours * HOUR)
+
 
-    def shifted(instant: Column, by_hours: int) -> Column:
-        return F.timestamp_micros(F.unix_micros(instant) + by_hours * HOUR)
+def is_retained(as_of: Column, hours: int) -> Column:
+    """Whether a consumer can still read the record at `as_of`. One that is exactly `hours` old has expired."""
+    return (F.col("arrived_at") > _hours_later(as_of, -hours)) & (F.col("arrived_at") <= as_of)
 
-    arrived_at = F.col("arrived_at")
-    return records.where((arrived_at > shifted(as_of, -hours)) & (arrived_at <= as_of)).select(
+
+def retained_records(records: DataFrame, as_of: Column, hours: int = RETENTION_HOURS) -> DataFrame:
+    """The records that are retained at `as_of`, and when they expire."""
+    return records.where(is_retained(as_of, hours)).select(
         "sequence_no",
         "arrived_at",
         "partition_key",
-        shifted(arrived_at, hours).alias("expires_at"),
+        _hours_later(F.col("arrived_at"), hours).alias("expires_at"),
         F.octet_length("payload").alias("payload_bytes"),
     )

@@ -95,6 +95,11 @@ def user_activity_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
     return activity.account_activity(Inputs(spark, archive_dir).events())
 
 
+def user_visits(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each account's visits, which end after half an hour without an event, with their searches and likes."""
+    return activity.account_visits(Inputs(spark, archive_dir).events())
+
+
 def search_to_like_conversion(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How many of each day's searches led to a like within half an hour."""
     return activity.search_conversion(Inputs(spark, archive_dir).events(activity.CONVERSION_EVENTS))

@@ -70,6 +70,18 @@ SELECT account, count(*) FILTER (event_type = 'user_signup') AS signups,
 FROM (SELECT *, {normalized("user_id")} AS account FROM ({_TIMED_EVENTS})) WHERE account <> '' GROUP BY account
 """
 
+USER_VISITS = f"""
+WITH marked AS (
+    SELECT *, happened_at > lag(happened_at) OVER (PARTITION BY account ORDER BY happened_at) + INTERVAL 30 MINUTES AS opens
+    FROM (SELECT *, {normalized("user_id")} AS account FROM ({_TIMED_EVENTS})) WHERE account NOT IN ('', 'anonymous')
+)
+SELECT account, min(happened_at) AS started_at, max(happened_at) AS ended_at, count(*) AS event_count,
+       count(*) FILTER (event_type IN ('movies_search', 'series_search')) AS searches,
+       count(*) FILTER (event_type IN ('movies_likes', 'series_likes')) AS likes
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY account ORDER BY happened_at) AS visit FROM marked)
+GROUP BY account, visit
+"""
+
 SEARCH_TO_LIKE_CONVERSION = f"""
 WITH searches AS (
     SELECT content_type, make_timestamp(epoch_us(arrived_at))::DATE AS search_date,

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelspark.operators import events, publishing
 from reelspark.schemas import CONSUMED_EVENTS
-from reelspark.session import task_slots
 from reelspark.sources.feeds import Feed
 from reelspark.sources.scratch import scratch_folder
 from reelspark.sources.tables import Table
@@ -41,11 +40,17 @@ def publish_envelopes(warehouse: Warehouse, envelopes: Feed, every_s: float | No
     return start(receipts, warehouse.checkpoint("publish"), computed_once(write), every_s)
 
 
-def consume(records: Feed, event_type: str | None = None) -> DataFrame:
-    """Replay a stream from its oldest record to its newest, and return its events, optionally of one type only."""
+def consume(records: Feed, event_type: str | None = None, retention_hours: int | None = None) -> DataFrame:
+    """Replay a stream from its oldest record to its newest, and return its events, optionally of one type only.
+
+    With `retention_hours`, records that arrived that long before the newest one, or longer, have expired.
+    """
+    readable = records.stream()
+    if retention_hours is not None:
+        readable = readable.where(events.is_retained(events.latest_arrival(records.read()), retention_hours))
     run = scratch_folder(records.location.spark, "consumer")
     consumed = Table(run / "events", CONSUMED_EVENTS)
-    start(events.consume_events(records.stream(), event_type), run / "checkpoint", consumed.append).awaitTermination()
+    start(events.consume_events(readable, event_type), run / "checkpoint", consumed.append).awaitTermination()
     rows = consumed.read()
     log.info("Consumed %d records from %s", rows.count(), records.location.path)
     return rows
@@ -61,7 +66,7 @@ def deliver_to_lake(
     """Land a stream's events in the lake and its other records under `errors/`.
 
     A delivery happens every `every_s` seconds, or back to back until the backlog is done if that is None. It takes at
-    most `buffer_mb` of input for each task that the cluster can run. Streams that share a lake need different `name`s.
+    most `buffer_mb` of input files, so raise that for a busy stream. Streams that share a lake need different `name`s.
     """
-    buffered = records.limited_to_bytes(round(buffer_mb * 2**20) * task_slots(warehouse.spark))
+    buffered = records.limited_to_bytes(round(buffer_mb * 2**20))
     return start(events.inspect_records(buffered.stream()), warehouse.checkpoint(name), warehouse.lake.deliver, every_s)

@@ -30,6 +30,8 @@ LANDING = [
     b'{"event_type":"Movies_Likes","title":"D","user_id":"u"}',
     b'{"event_type":"../promo/click"}',
     b'{"event_type":"_' + b"long" * 100 + b'"}',
+    b'{"event_type":"deep","data":' + b"[" * 1200 + b"]" * 1200 + b"}",
+    b'{"event_type":"long","data":' + b"9" * 1100 + b"}",
 ]
 FAILING = {
     b'{"event_type":"\xc3"}': "invalid_utf8",
@@ -76,7 +78,8 @@ def test_every_record_lands_or_fails_exactly_once_despite_crashes(warehouse, fee
 def test_timed_deliveries_are_cut_at_the_buffer_size(warehouse, feed):
     for number in range(3):
         write_parquet(f"{feed.location.path}/{number}.parquet", STREAM_RECORDS, [event(number, "user_login", "u")])
-    query = deliver_to_lake(warehouse, feed, every_s=0.1, buffer_mb=1e-6)
+    one_and_a_half_files = feed.location.size() / 2 / 2**20
+    query = deliver_to_lake(warehouse, feed, every_s=0.1, buffer_mb=one_and_a_half_files)
     query.processAllAvailable()
     query.stop()
     assert len(warehouse.lake.folder_of("user_login").children()) == 3
@@ -97,6 +100,27 @@ def test_each_consumer_run_starts_at_the_oldest_record(feed):
     assert_rows(likes, [("7", LANDING[0].decode()), ("u", LANDING[1].decode())])
 
 
+def test_a_consumer_can_skip_expired_records(feed):
+    records = [event(hour, "user_login", "u", at(hours=hour)) for hour in (0, 1, 24)]
+    write_parquet(f"{feed.location.path}/all.parquet", STREAM_RECORDS, records)
+    assert_rows(consume(feed, retention_hours=24).select("sequence_no"), [(1,), (24,)])
+
+
+def test_a_visit_ends_only_after_more_than_half_an_hour(spark):
+    records = [
+        event(1, "movies_search", " A@x.test", at(minutes=-1)),
+        event(2, "user_login", "a@x.test", at(minutes=29)),
+        event(3, "series_likes", "a@x.test", at(days=2), time="2025-03-01T00:59:00"),
+        event(4, "Movies_Likes", "a@x.test", at(minutes=89, microseconds=1)),
+        *(event(5 + number, "movies_search", user) for number, user in enumerate([None, " ", "Anonymous"])),
+    ]
+    alone = at(minutes=89, microseconds=1)
+    assert_rows(
+        activity.account_visits(events.parse_events(frame(spark, STREAM_RECORDS, records))),
+        [("a@x.test", at(minutes=-1), at(minutes=59), 3, 1, 1), ("a@x.test", alone, alone, 1, 0, 0)],
+    )
+
+
 def _expected_receipt(envelope: dict) -> tuple:
     try:
         data = strict_json(envelope["data_json"] or "")
