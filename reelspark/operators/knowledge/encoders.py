@@ -2,28 +2,27 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from hashlib import sha256
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.functions.term_vectors import VECTOR_WIDTH
-from reelspark.operators.knowledge.chunks import with_term_vector
 from reelspark.operators.knowledge.retrieval import RETRIEVED_CHUNKS, best_hits, distinct_questions, for_requests
 from reelspark.operators.knowledge.vectors import as_lists, dense_cosines, unit_rows
-from reelspark.operators.scale.tiles import TiledSearch, strips
-from reelspark.session import task_slots
+from reelspark.operators.scale.tiles import TiledSearch
 from reelspark.sources.scratch import materialize
 
 # Names a folder with `model.onnx` and `tokenizer.json` that every executor has, for example through `--archives`.
 ENCODER_SETTING = "spark.reelspark.encoderFolder"
 
 _WIDE_VECTORS_PER_SIDE = 8_192
+_TEXTS_AT_ONCE = 1_024
+# The inputs that a transformer may ask for, and the fields of an encoding that hold them.
+_INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
 
 @dataclass(frozen=True)
@@ -60,11 +59,11 @@ def retrieve_by_meaning(
     return best_hits(found, k)
 
 
-def onnx_encoder(folder: str, window: int = 512) -> Encoder:
+def onnx_encoder(folder: str, window: int = 512, windows_per_call: int = 32) -> Encoder:
     """A pretrained transformer whose first output is one vector per token. Needs `onnxruntime` and `tokenizers`.
 
     A text longer than the model's `window` is read window by window, and all token vectors are averaged. A narrower
-    model's vectors are padded with zeros, which leaves cosines unchanged.
+    model's vectors are padded with zeros, which leaves cosines unchanged. Windows of about one length are run together.
     """
 
     @F.arrow_udf("array<float>")
@@ -81,71 +80,21 @@ def onnx_encoder(folder: str, window: int = 512) -> Encoder:
         model = onnxruntime.InferenceSession(Path(folder, "model.onnx"), options)
         wanted = [model_input.name for model_input in model.get_inputs()]
 
-        for texts in batches:
-            vectors = np.zeros((len(texts), VECTOR_WIDTH), np.float32)
-            for vector, text in zip(vectors, texts.to_pylist()):
-                encoding = tokenizer.encode(text or "", add_special_tokens=False)
+        def windows_of(texts: list[str]) -> Iterator[tuple]:
+            for row, encoding in enumerate(tokenizer.encode_batch(texts, add_special_tokens=False)):
                 encoding.truncate(room)
                 encoding = tokenizer.post_process(encoding)
-                for part in filter(len, [encoding, *encoding.overflowing]):
-                    inputs = {
-                        "input_ids": part.ids,
-                        "attention_mask": part.attention_mask,
-                        "token_type_ids": part.type_ids,
-                    }
-                    states = model.run(None, {name: np.array([inputs[name]], np.int64) for name in wanted})[0][0]
-                    vector[: states.shape[1]] += states.sum(axis=0)
+                yield from ((row, part) for part in [encoding, *encoding.overflowing] if len(part))
+
+        for texts in (some for batch in batches for some in batched(batch.fill_null("").to_pylist(), _TEXTS_AT_ONCE)):
+            vectors = np.zeros((len(texts), VECTOR_WIDTH), np.float32)
+            for call in batched(sorted(windows_of(texts), key=lambda entry: len(entry[1])), windows_per_call):
+                rows, parts = zip(*call)
+                for part in parts:
+                    part.pad(len(parts[-1]))
+                inputs = {name: np.array([getattr(part, field) for part in parts]) for name, field in _INPUTS.items()}
+                states = model.run(None, {name: inputs[name] for name in wanted})[0]
+                np.add.at(vectors[:, : states.shape[2]], list(rows), np.einsum("wt,wtd->wd", inputs["attention_mask"], states))
             yield as_lists(unit_rows(vectors))
 
     return Encoder(f"onnx:{Path(folder).name}", lambda rows, text: rows.withColumn("embedding", embed(text)))
-
-
-def _presence(buckets: pa.ListArray) -> np.ndarray:
-    matrix = np.zeros((len(buckets), VECTOR_WIDTH), np.float32)
-    rows = np.repeat(np.arange(len(buckets)), buckets.value_lengths().fill_null(0))
-    matrix[rows, buckets.flatten().to_numpy()] = 1
-    return matrix
-
-
-def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of the bucket-by-bucket co-occurrence matrix, and of each bucket's number of chunks."""
-    together = np.zeros((VECTOR_WIDTH, VECTOR_WIDTH))
-    chunks = np.zeros(VECTOR_WIDTH)
-    for batch in batches:
-        present = _presence(batch["buckets"])
-        scaled = unit_rows(present)
-        together += scaled.T @ scaled
-        chunks += present.sum(axis=0)
-    yield pa.record_batch({"bucket": np.arange(VECTOR_WIDTH), "together": as_lists(together), "chunks": chunks})
-
-
-def train_topic_encoder(chunks: DataFrame, topics: int = 128) -> Encoder:
-    """Learn from the chunks' term vectors which terms belong together, for use where no pretrained model is at hand.
-
-    This is latent semantic analysis (Deerwester et al., 1990). A text's vector is half its own terms, weighted by their
-    rarity, and half its projection on the corpus's main topics. Spark sums the co-occurrence matrix, whose size is
-    fixed by the vector width.
-    """
-    # Every task returns a whole matrix, so there are no more tasks than can run at once.
-    vectors = chunks.select("buckets").coalesce(task_slots(chunks.sparkSession))
-    shares = vectors.mapInArrow(_partial_moments, "bucket long, together array<double>, chunks double")
-    sums = shares.groupBy("bucket").agg(Summarizer.sum(array_to_vector("together")), F.sum("chunks"))
-    together, holders = np.zeros((VECTOR_WIDTH, VECTOR_WIDTH)), np.zeros(VECTOR_WIDTH)
-    for bucket, row, count in sums.collect():
-        together[bucket], holders[bucket] = row.toArray(), count
-    rarity = np.log((2 + holders.max()) / (1 + holders)).astype(np.float32)
-    directions = np.linalg.eigh(together * np.outer(rarity, rarity)).eigenvectors[:, -topics:].astype(np.float32)
-
-    @F.arrow_udf("array<float>")
-    def project(buckets: pa.Array) -> pa.Array:
-        vectors = np.empty((len(buckets), VECTOR_WIDTH), np.float32)
-        for strip in strips(len(buckets), VECTOR_WIDTH):
-            own = unit_rows(_presence(buckets[strip]) * rarity)
-            vectors[strip] = unit_rows(own + unit_rows(own @ directions) @ directions.T)
-        return as_lists(vectors)
-
-    def embed(rows: DataFrame, text: str) -> DataFrame:
-        counted = rows if "buckets" in rows.columns else with_term_vector(rows, text)
-        return counted.withColumn("embedding", project("buckets"))
-
-    return Encoder(f"topics:{sha256(directions.tobytes()).hexdigest()[:12]}", embed)

@@ -19,7 +19,7 @@ MODEL_SETTING = "spark.reelspark.languageModel"
 class LanguageModel:
     """`load` is called once per task and returns a function from a prompt to its reply.
 
-    A call that raises or gives an empty reply is repeated after a pause that starts at `backoff_s` and doubles.
+    A call that raises, or whose reply is empty or unreadable, is repeated after a pause that starts at `backoff_s` and doubles.
     """
 
     load: Callable[[], Callable[[str], str]]
@@ -32,13 +32,13 @@ def configured_model(spark: SparkSession) -> LanguageModel | None:
     return LanguageModel(lambda: resolve_name(name)()) if name else None
 
 
-def _ask(generate: Callable[[str], str], prompt: str, attempts: int, backoff_s: float) -> tuple:
+def _ask(generate: Callable[[str], str], read: Callable[[str], str], prompt: str, attempts: int, backoff_s: float) -> tuple:
     error = None
     for attempt in range(1, attempts + 1):
         if error:
             time.sleep(backoff_s * 2 ** (attempt - 2))
         try:
-            reply = generate(prompt)
+            reply = (raw := generate(prompt)) and read(raw)
         except Exception as failure:
             error = f"{type(failure).__name__}: {failure}"
             continue
@@ -48,15 +48,18 @@ def _ask(generate: Callable[[str], str], prompt: str, attempts: int, backoff_s:
     return None, attempts, error
 
 
-def complete(rows: DataFrame, prompt: Column, model: LanguageModel) -> DataFrame:
-    """Add the model's `reply` to each row's prompt and the `attempts` made, or the last `error` if all failed."""
+def complete(rows: DataFrame, prompt: Column, model: LanguageModel, read: Callable[[str], str] = str) -> DataFrame:
+    """Add the model's `reply` to each row's prompt and the `attempts` made, or the last `error` if all failed.
+
+    `read` turns what the model said into the reply, and raises if that is of no use.
+    """
     load, attempts, backoff_s = model.load, model.attempts, model.backoff_s
 
     @F.pandas_udf("reply string, attempts int, error string")
     def ask_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         generate = load()
         for prompts in batches:
-            results = [_ask(generate, text, attempts, backoff_s) for text in prompts]
+            results = [_ask(generate, read, text, attempts, backoff_s) for text in prompts]
             yield pd.DataFrame(results, columns=["reply", "attempts", "error"])
 
     spread = rows.repartition(shuffle_width(rows.sparkSession))

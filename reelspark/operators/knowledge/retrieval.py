@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.binding import once
 from reelspark.operators.knowledge.chunks import with_term_vector
+from reelspark.operators.knowledge.postings import inverted_index, search_postings, shard_count
 from reelspark.operators.requests import chat_message
 from reelspark.operators.scale.joins import lookup
 from reelspark.operators.scale.ranking import by_score, top_n, top_n_distinct, with_ranked_precision
@@ -61,18 +62,16 @@ def best_hits(scored: DataFrame, k: int) -> DataFrame:
     return ranked.select("question_id", "rank", "chunk_id", "score")
 
 
-def _closest(vectors: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
+def scan_chunks(vectors: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
+    """The best `k` chunks for a few question vectors by scoring all of them, as a yardstick for the indexes."""
     search = TiledSearch("question_id", ["chunk_id"], _cosines, k)
     return best_hits(search.across(vectors, chunks.select("chunk_id", *_VECTOR)), k)
 
 
 def retrieve_chunks(questions: DataFrame, chunks: DataFrame, k: int = RETRIEVED_CHUNKS) -> DataFrame:
-    """Each question's `k` chunks with the highest cosine above 0, exactly.
-
-    Common words give most pairs a positive score, so a join on buckets would produce nearly all of them. The scores
-    are summed inside tiles instead.
-    """
-    return _closest(_question_vectors(questions), chunks, k)
+    """Each question's `k` chunks with the highest cosine above 0, exactly, through an inverted index of the chunks."""
+    shards = shard_count(chunks)
+    return best_hits(search_postings(_question_vectors(questions), inverted_index(chunks, shards), shards, k), k)
 
 
 def _postings(chunks: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def build_champion_index(
 
     sample = questions.orderBy(F.xxhash64("request_id")).limit(_CALIBRATION_REQUESTS)
     vectors = _question_vectors(sample)
-    truth = _closest(vectors, chunks, k).join(vectors.selectExpr("question_id", "buckets AS asked"), "question_id")
+    truth = scan_chunks(vectors, chunks, k).join(vectors.selectExpr("question_id", "buckets AS asked"), "question_id")
     routes = _postings(chunks.join(F.broadcast(truth), "chunk_id")).where(F.array_contains("asked", F.col("bucket")))
     routes = routes.join(levels, ["bucket", "level"])
     needs = routes.groupBy("question_id", "chunk_id").agg(F.min("ahead").alias("depth"))

@@ -1,29 +1,24 @@
-"""Nearest dense vectors by cosine: exactly, or approximately through an index of cells.
+"""Nearest dense vectors by cosine, exactly. `cells` has the approximate search.
 
 Vectors are rows of `(vec_id, embedding)`. A question never finds the stored vector with its own id.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.operators.scale.joins import lookup
-from reelspark.operators.scale.ranking import by_score, top_n, top_n_distinct, with_ranked_precision
-from reelspark.operators.scale.tiles import TiledSearch, strips
+from reelspark.operators.scale.ranking import by_score, top_n, top_n_distinct
+from reelspark.operators.scale.tiles import TiledSearch
 from reelspark.sources.scratch import materialize
 
 NEIGHBORS = 5
 
-# The pivots of an index are sent to every task, so together they hold at most this many values (32 MB).
-_MAX_PIVOT_VALUES = 1 << 22
-_CALIBRATION_QUESTIONS = 256
-
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -34,12 +29,12 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def _directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def directions_of(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(pc.list_flatten(embeddings).to_numpy().astype(float).reshape(len(embeddings), -1))
 
 
 def dense_cosines(askers: pa.Table, offers: pa.Table) -> Callable[[slice], np.ndarray]:
-    asked, offered = _directions(askers["embedding"]), _directions(offers["embedding"])
+    asked, offered = directions_of(askers["embedding"]), directions_of(offers["embedding"])
     return lambda strip: asked[strip] @ offered.T
 
 
@@ -52,12 +47,12 @@ def usable_vectors(rows: DataFrame, width: int) -> DataFrame:
     return rows.where(whole & (magnitude > 0) & (magnitude < math.inf)).select("vec_id", "embedding")
 
 
-def _findable(stored: DataFrame, k: int) -> DataFrame:
+def findable(stored: DataFrame, k: int) -> DataFrame:
     """Of any number of equal vectors only those with the `k + 1` smallest ids can be among anyone's `k` nearest."""
     return top_n(stored, ["embedding"], ["vec_id"], k + 1).select(F.col("vec_id").alias("neighbor_id"), "embedding")
 
 
-def _answer(questions: DataFrame, search: Callable[[DataFrame], DataFrame], k: int) -> DataFrame:
+def answer_by_groups(questions: DataFrame, search: Callable[[DataFrame], DataFrame], k: int) -> DataFrame:
     """Let one of each group of equal questions `search` for `k + 1` matches, and give all of them their `k` others."""
     askers = materialize(questions.groupBy("embedding").agg(F.min("vec_id").alias("asker")), "questions")
     best = top_n_distinct(search(askers), ["asker"], by_score("neighbor_id"), k + 1).drop("rank")
@@ -68,88 +63,6 @@ def _answer(questions: DataFrame, search: Callable[[DataFrame], DataFrame], k: i
 
 def nearest_vectors(questions: DataFrame, stored: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """Each question's `k` nearest stored vectors, exactly. The arithmetic grows with questions times vectors."""
-    offers = materialize(_findable(stored, k), "vectors")
-    search = TiledSearch("asker", ["neighbor_id"], dense_cosines, k + 1)
-    return _answer(questions, lambda askers: search.across(askers, offers), k)
-
-
-@dataclass(frozen=True)
-class CellIndex:
-    """An inverted file (Jégou, Douze and Schmid, 2011): each vector is filed under its few nearest pivots.
-
-    `pivots` holds `(cell, embedding, probes)`, where `probes` is the number of cells that a question visits.
-    `members` holds `(cell, neighbor_id, embedding)`.
-    """
-
-    pivots: DataFrame
-    members: DataFrame
-
-
-def _nearest_cells(directions: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    nearest = np.empty((len(directions), count), np.int32)
-    for strip in strips(len(directions), len(pivots)):
-        nearest[strip] = np.argpartition(-directions[strip] @ pivots.T, count - 1, axis=1)[:, :count]
-    return nearest
-
-
-def _each_near_cell(pivots: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def cells(embeddings: pa.Array) -> pa.Array:
-        return as_lists(_nearest_cells(_directions(embeddings), pivots, count))
-
-    return F.explode(cells("embedding"))
-
-
-def _sample(offers: DataFrame, size: int, seed: int) -> DataFrame:
-    return offers.orderBy(F.xxhash64("neighbor_id", F.lit(seed))).limit(size)
-
-
-def _probes_needed(offers: DataFrame, pivots: np.ndarray, filings: int, k: int, recall: float) -> int:
-    """How many cells a sample of questions must visit to meet the `recall` share of their true neighbors."""
-    askers = _sample(offers, _CALIBRATION_QUESTIONS, seed=1).toDF("asker", "embedding")
-    found = TiledSearch("asker", ["neighbor_id"], dense_cosines, k + 1).across(askers, offers)
-    truth = top_n(found.where("asker != neighbor_id"), ["asker"], by_score("neighbor_id"), k)
-    truth = truth.join(askers.toDF("asker", "question"), "asker")
-    pairs = offers.join(F.broadcast(truth), "neighbor_id").select("question", "embedding").toArrow()
-    if not pairs.num_rows:
-        return 1
-    closeness = _directions(pairs["question"]) @ pivots.T
-    filed_under = _nearest_cells(_directions(pairs["embedding"]), pivots, filings)
-    best_filing = np.take_along_axis(closeness, filed_under, axis=1).max(axis=1, keepdims=True)
-    return int(np.quantile((closeness >= best_filing).sum(axis=1), recall, method="higher"))
-
-
-def build_cell_index(stored: DataFrame, k: int = NEIGHBORS, recall: float = 0.9) -> CellIndex:
-    """Index the vectors for searches of up to `k` neighbors.
-
-    Pivots are a random sample, so dense regions get many small cells. How many cells a question visits is measured
-    rather than fixed: few where vectors form clusters, more where they do not.
-    """
-    offers = materialize(_findable(stored, k), "vectors")
-    count, width = offers.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not count:
-        no_cells = offers.withColumn("cell", F.lit(0))
-        return CellIndex(no_cells.selectExpr("cell", "embedding", "0 AS probes"), no_cells)
-    cells = min(count, math.ceil(2 * math.sqrt(count)), _MAX_PIVOT_VALUES // width)
-    sample = _sample(offers, cells, seed=0).toArrow()["embedding"]
-    pivots = _directions(sample)
-    filings = max(round(math.sqrt(cells) / 4), 1)
-    probes = _probes_needed(offers, pivots, filings, k, recall)
-    table = pa.table({"cell": np.arange(cells), "embedding": sample, "probes": np.full(cells, probes)})
-    return CellIndex(
-        stored.sparkSession.createDataFrame(table), offers.withColumn("cell", _each_near_cell(pivots, filings))
-    )
-
-
-def search_cell_index(questions: DataFrame, index: CellIndex, k: int = NEIGHBORS) -> DataFrame:
-    """Each question's `k` nearest vectors among those filed in the cells near it. The scores are true cosines."""
-    table = index.pivots.toArrow().sort_by("cell")
+    offers = materialize(findable(stored, k), "vectors")
     search = TiledSearch("asker", ["neighbor_id"], dense_cosines, k + 1)
-    if not table.num_rows:
-        return _answer(questions, lambda askers: search.across(askers, index.members), k)
-    visits = _each_near_cell(_directions(table["embedding"]), table["probes"][0].as_py())
-
-    def search_cells(askers: DataFrame) -> DataFrame:
-        return search.within(["cell"], askers.withColumn("cell", visits), index.members).drop("cell")
-
-    return with_ranked_precision(_answer(questions, search_cells, k))
+    return answer_by_groups(questions, lambda askers: search.across(askers, offers), k)

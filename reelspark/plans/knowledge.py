@@ -1,11 +1,13 @@
 """Queries that build the knowledge base and answer chat messages from it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.jobs import knowledge as jobs
 from reelspark.jobs.catalog import export_corpus, store_titles
 from reelspark.operators.catalog import build_catalog, split_newest_delivery
-from reelspark.operators.knowledge import chat, chunks, encoders, graph, retrieval, vectors
+from reelspark.operators.knowledge import cells, chat, chunks, credits, encoders, entities, graph, retrieval, vectors
 from reelspark.operators.knowledge.language import configured_model
 from reelspark.plans.inputs import Inputs
 from reelspark.session import run_for_each
@@ -35,6 +37,13 @@ def _with_chunks_and_graph(inputs: Inputs, encoder: encoders.Encoder | None = No
     return warehouse
 
 
+def _from_credits(inputs: Inputs, answer: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    catalog, questions = inputs.catalog(), inputs.questions()
+    sources = materialize(entities.entity_sources(catalog), "entity-sources")
+    named = materialize(entities.named_entities(retrieval.distinct_questions(questions), sources), "named")
+    return retrieval.for_requests(questions, answer(named, sources, catalog))
+
+
 def kb_documents(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One text document per title, read from the catalog's CSV export."""
     return chunks.catalog_documents(jobs.read_corpus(_with_corpus(Inputs(spark, archive_dir)).corpus))
@@ -53,7 +62,7 @@ def knowledge_base_ingestion(spark: SparkSession, archive_dir: str) -> DataFrame
 
 
 def knowledge_base_sync(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The chunks that the newest catalog delivery adds to, changes in and removes from the stored index."""
+    """The chunks that the newest catalog delivery adds, changes, relinks and removes in the stored knowledge base."""
     inputs, warehouse = Inputs(spark, archive_dir), Warehouse.temporary(spark)
     raw = inputs.raw_catalog()
     jobs.ingest(warehouse, build_catalog(run_for_each(spark, lambda kind: split_newest_delivery(raw[kind])[0], raw)))
@@ -68,9 +77,11 @@ def kb_term_vectors(spark: SparkSession, archive_dir: str) -> DataFrame:
 def kb_model_embeddings(spark: SparkSession, archive_dir: str) -> DataFrame:
     """An embedding of every chunk and chat question, by the configured pretrained encoder or else by learned topics."""
     inputs = Inputs(spark, archive_dir)
-    stored, questions = _with_chunks(inputs).chunks.read(), inputs.questions()
-    encoder = encoders.configured_encoder(spark) or encoders.train_topic_encoder(stored)
-    return encoders.embed_chunks_and_questions(stored, questions, encoder)
+    warehouse, encoder = _with_chunks(inputs), encoders.configured_encoder(spark)
+    if encoder is None:
+        jobs.index_meaning(warehouse)
+        encoder = warehouse.semantic_index.load().encoder()
+    return encoders.embed_chunks_and_questions(warehouse.chunks.read(), inputs.questions(), encoder)
 
 
 def kb_entity_links(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -137,6 +148,26 @@ def chat_answers(spark: SparkSession, archive_dir: str) -> DataFrame:
     return chat.chat_answers(inputs.questions(), inputs.catalog(), knowledge, configured_model(spark))
 
 
+def chat_semantic_retrieval(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each chat question's five source chunks, from a semantic index that was saved before the questions came."""
+    inputs = Inputs(spark, archive_dir)
+    warehouse, questions = _with_chunks_and_graph(inputs), inputs.questions()
+    jobs.index_meaning(warehouse)
+    hits = jobs.semantic_sources(warehouse, questions)
+    jobs.assess_semantic_sources(warehouse, questions, hits)
+    return retrieval.for_requests(questions, hits)
+
+
+def chat_people_titles(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Every title of each person that a chat question names, and whether all of them made it together."""
+    return _from_credits(Inputs(spark, archive_dir), credits.people_titles)
+
+
+def chat_title_suggestions(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Ten other titles for each chat question, from all the titles, people and genres that it names."""
+    return _from_credits(Inputs(spark, archive_dir), credits.title_suggestions)
+
+
 def chat_reply_assembly(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each chat question's streamed reply, joined from its fragments."""
     inputs = Inputs(spark, archive_dir)
@@ -153,5 +184,5 @@ def vector_search_approx(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Five near vectors for every usable dense vector, from a stored index of cells."""
     usable = vectors.usable_vectors(Inputs(spark, archive_dir).table("embeddings"), EMBEDDING_WIDTH)
     store = Warehouse.temporary(spark).vector_index
-    store.save(vectors.build_cell_index(usable))
-    return vectors.search_cell_index(usable, store.load())
+    store.save(cells.build_cell_index(usable))
+    return cells.search_cell_index(usable, store.load())

@@ -49,36 +49,107 @@ DOCUMENT_CHUNKS = f"SELECT * EXCLUDE (chunk_id) FROM ({_chunks('SELECT doc_id, t
 CATALOG_CHUNKS = f"SELECT chunk_id, doc_id, chunk_no, n_tokens, chunk_text FROM ({_chunks(KB_DOCUMENTS)})"
 KB_TERM_VECTORS = _term_vectors(CATALOG_CHUNKS, "chunk_id", "chunk_text")
 
+
+def _credits(catalog: str) -> str:
+    """Each title's distinct `(field, kind, entity)`."""
+    return f"""
+    SELECT DISTINCT content_type, imdb_id, field, if(field IN ('title', 'genre'), field, 'person') AS kind,
+           array_to_string({_terms("value")}, ' ') AS entity
+    FROM (
+        SELECT content_type, imdb_id, field, unnest(if(field = 'title', [text], string_split(text, ','))) AS value
+        FROM (
+            SELECT content_type, imdb_id, unnest(['title', 'director', 'actors', 'genre']) AS field,
+                   unnest([title, director, actors, genre]) AS text
+            FROM ({catalog})
+        )
+    )
+    WHERE {stripped("value")} <> 'N/A' AND entity <> ''
+    """
+
+
+def _mentions(catalog: str, texts: str, key: str, text: str) -> str:
+    """One row for each run of terms, from `place` to `last_place`, that is an entity of the catalog."""
+    return f"""
+    WITH entities AS (SELECT DISTINCT kind, entity, string_split(entity, ' ') AS phrase FROM ({_credits(catalog)})),
+    texts AS MATERIALIZED (SELECT {key}, {_terms(text)} AS words FROM ({texts})),
+    spans AS MATERIALIZED (
+        SELECT {key}, place, place + size - 1 AS last_place
+        FROM (SELECT {key}, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+        JOIN (SELECT DISTINCT phrase[1] AS word, len(phrase) AS size FROM entities) USING (word)
+    )
+    SELECT {key}, kind, entity, place, last_place
+    FROM (
+        SELECT {key}, place, last_place, words[place : last_place] AS phrase, last_place - place + 1 AS size
+        FROM spans JOIN texts USING ({key})
+    ) JOIN (SELECT *, len(phrase) AS size FROM entities) USING (phrase, size)
+    """
+
+
+def _links(catalog: str) -> str:
+    mentions = _mentions(catalog, _chunks(_documents(catalog)), "chunk_id", "chunk_text")
+    return f"SELECT chunk_id, kind, entity, count(*)::INT AS mentions FROM ({mentions}) GROUP BY ALL"
+
+
+def _linked_chunks(catalog: str) -> str:
+    return f"""
+    SELECT chunk_id, doc_id, chunk_text, list_sort(list(kind || ':' || entity)) AS links
+    FROM ({_chunks(_documents(catalog))}) LEFT JOIN ({_links(catalog)}) USING (chunk_id) GROUP BY ALL
+    """
+
+
+KB_ENTITY_LINKS = _links(CATALOG)
+
 KNOWLEDGE_BASE_SYNC = f"""
 SELECT chunk_id, doc_id,
-       CASE WHEN o.chunk_text IS NULL THEN 'added' WHEN n.chunk_text IS NULL THEN 'removed' ELSE 'changed' END
-           AS sync_action,
+       CASE WHEN o.chunk_text IS NULL THEN 'added' WHEN n.chunk_text IS NULL THEN 'removed'
+            WHEN n.chunk_text <> o.chunk_text THEN 'changed' WHEN n.links IS DISTINCT FROM o.links THEN 'relinked'
+       END AS sync_action,
        n.chunk_text
-FROM ({CATALOG_CHUNKS}) n
-FULL JOIN ({_chunks(_documents(catalog_of_lines("NOT is_newest")))}) o USING (chunk_id, doc_id)
-WHERE n.chunk_text IS DISTINCT FROM o.chunk_text
+FROM ({_linked_chunks(CATALOG)}) n
+FULL JOIN ({_linked_chunks(catalog_of_lines("NOT is_newest"))}) o USING (chunk_id, doc_id)
+WHERE sync_action IS NOT NULL
 """
 
-KB_ENTITY_LINKS = f"""
-WITH catalog AS ({CATALOG}),
-named (kind, value) AS (
-    SELECT 'title', title FROM catalog
-    UNION ALL SELECT 'person', unnest(string_split(director || ',' || actors, ',')) FROM catalog
-    UNION ALL SELECT 'genre', unnest(string_split(genre, ',')) FROM catalog
-),
-entities AS (SELECT DISTINCT kind, {_terms("value")} AS phrase FROM named WHERE {stripped("value")} <> 'N/A'),
-texts AS MATERIALIZED (SELECT chunk_id, {_terms("chunk_text")} AS words FROM ({CATALOG_CHUNKS})),
-spans AS MATERIALIZED (
-    SELECT chunk_id, place, place + size - 1 AS last_place
-    FROM (SELECT chunk_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    JOIN (SELECT DISTINCT phrase[1] AS word, len(phrase) AS size FROM entities) USING (word)
+NAMED_ENTITIES = f"""
+WITH mentions AS MATERIALIZED ({_mentions(CATALOG, QUESTIONS, "request_id", "message")})
+SELECT DISTINCT request_id, kind, entity FROM mentions m
+WHERE NOT EXISTS (
+    FROM mentions o WHERE o.request_id = m.request_id AND o.place <= m.place AND o.last_place >= m.last_place
+                      AND o.last_place - o.place > m.last_place - m.place
 )
-SELECT chunk_id, kind, array_to_string(phrase, ' ') AS entity, count(*)::INT AS mentions
-FROM (
-    SELECT chunk_id, words[place : last_place] AS phrase, last_place - place + 1 AS size
-    FROM spans JOIN texts USING (chunk_id)
-) JOIN (SELECT *, len(phrase) AS size FROM entities) USING (phrase, size)
-GROUP BY ALL
+"""
+
+CHAT_PEOPLE_TITLES = f"""
+WITH people AS (SELECT *, count(*) OVER (PARTITION BY request_id) AS asked FROM ({NAMED_ENTITIES}) WHERE kind = 'person')
+SELECT request_id, content_type, imdb_id, title,
+       coalesce(list(entity ORDER BY entity) FILTER (field = 'director'), []) AS directed_by,
+       coalesce(list(entity ORDER BY entity) FILTER (field = 'actors'), []) AS starring,
+       asked > 1 AND count(DISTINCT entity) = asked AS joint
+FROM people JOIN ({_credits(CATALOG)}) USING (kind, entity) JOIN ({CATALOG}) USING (content_type, imdb_id)
+GROUP BY request_id, content_type, imdb_id, title, asked
+"""
+
+CHAT_TITLE_SUGGESTIONS = f"""
+WITH named AS MATERIALIZED ({NAMED_ENTITIES}),
+credits AS MATERIALIZED (SELECT DISTINCT * EXCLUDE (field) FROM ({_credits(CATALOG)})),
+traits AS (FROM credits WHERE kind <> 'title'),
+seeds AS (SELECT request_id, content_type, imdb_id FROM named JOIN credits USING (kind, entity) WHERE kind = 'title'),
+wishes AS (
+    SELECT *, true AS by_name FROM named
+    UNION SELECT request_id, kind, entity, false FROM seeds JOIN traits USING (content_type, imdb_id)
+), counted AS (
+    SELECT request_id, content_type, imdb_id, count(*) FILTER (by_name)::INT AS named_traits,
+           count(*) FILTER (NOT by_name)::INT AS shared_traits
+    FROM wishes JOIN traits USING (kind, entity) GROUP BY ALL
+)
+SELECT request_id,
+       row_number() OVER (
+           PARTITION BY request_id
+           ORDER BY named_traits DESC, shared_traits DESC, imdb_rating DESC NULLS LAST, content_type, imdb_id
+       )::INT AS rank,
+       content_type, imdb_id, title, imdb_rating, named_traits, shared_traits
+FROM counted ANTI JOIN seeds USING (request_id, content_type, imdb_id) JOIN ({CATALOG}) USING (content_type, imdb_id)
+QUALIFY rank <= 10
 """
 
 KB_RETRIEVE_CHUNKS = f"""

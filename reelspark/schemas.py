@@ -133,5 +133,12 @@ CHUNKS = record(
 ENTITIES = record(**texts("kind", "entity"))
 ENTITY_LINKS = record(**texts("chunk_id", "kind", "entity"), mentions=INT)
 CHAMPIONS = record(bucket=INT, chunk_id=TEXT, buckets=T.ArrayType(INT), weights=T.ArrayType(DOUBLE))
-CELL_PIVOTS = record(cell=INT, embedding=T.ArrayType(FLOAT), probes=INT)
-CELL_MEMBERS = record(cell=INT, neighbor_id=LONG, embedding=T.ArrayType(FLOAT))
+UNREAD_CHUNKS = record(**texts("chunk_id", "error"))
+POSTINGS = record(shard=INT, bucket=INT, members=T.ArrayType(INT), weights=T.ArrayType(DOUBLE), chunk_ids=T.ArrayType(TEXT))
+TERM_RARITIES = record(slot=LONG, rarity=DOUBLE)
+TOPICS = record(topic=INT, direction=T.ArrayType(FLOAT), share=DOUBLE)
+EMBEDDED_CHUNKS = record(
+    **texts("chunk_id", "chunk_text", "metadata"), buckets=T.ArrayType(INT), weights=T.ArrayType(DOUBLE)
+)
+CELL_REGIONS = record(region=INT, center=T.ArrayType(DOUBLE), probes=INT, share=DOUBLE)
+CELL_MEMBERS = record(region=INT, part=INT, cell=INT, neighbor_id=LONG, embedding=T.ArrayType(FLOAT))

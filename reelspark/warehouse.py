@@ -11,7 +11,8 @@ from reelspark import schemas
 from reelspark.functions.content import CONTENT_TYPES, LIKE_EVENTS
 from reelspark.operators.catalog import union_catalog, union_content
 from reelspark.operators.favorites import FAVORITE_KEY
-from reelspark.operators.knowledge.vectors import CellIndex
+from reelspark.operators.knowledge.cells import CellIndex
+from reelspark.operators.knowledge.topics import SemanticIndex
 from reelspark.operators.recommend.serving import Model
 from reelspark.sources.feeds import EventStreams
 from reelspark.sources.lake import EventLake, write_manifest
@@ -29,9 +30,11 @@ def title_table(location: Location, content_type: str) -> KeyedTable:
     return KeyedTable(location, schemas.TITLES[content_type], ["imdb_id"])
 
 
-def read_by_type(table_of: Callable[[str], Table], content_types: Iterable[str] = CONTENT_TYPES) -> DataFrame:
+def read_by_type(
+    table_of: Callable[[str], Table], content_types: Iterable[str] = CONTENT_TYPES, version: int | None = None
+) -> DataFrame:
     """A dataset that is stored once per content type, as one DataFrame with a `content_type` column."""
-    return union_content({kind: table_of(kind).read() for kind in content_types})
+    return union_content({kind: table_of(kind).read(version) for kind in content_types})
 
 
 class Warehouse:
@@ -58,9 +61,18 @@ class Warehouse:
         self.chunks = KeyedTable(root / "knowledge/chunks", schemas.CHUNKS, ["chunk_id"])
         self.entities = Table(root / "knowledge/entities", schemas.ENTITIES)
         self.links = KeyedTable(root / "knowledge/links", schemas.ENTITY_LINKS, ["chunk_id"])
+        self.unread_chunks = Table(root / "knowledge/unread_chunks", schemas.UNREAD_CHUNKS)
+        self.semantic_index = ModelStore(
+            root / "knowledge/semantic_index",
+            SemanticIndex,
+            rarities=schemas.TERM_RARITIES,
+            topics=schemas.TOPICS,
+            chunks=schemas.EMBEDDED_CHUNKS,
+            postings=schemas.POSTINGS,
+        )
         self.champions = Table(root / "knowledge/champions", schemas.CHAMPIONS)
         self.vector_index = ModelStore(
-            root / "knowledge/vector_index", CellIndex, pivots=schemas.CELL_PIVOTS, members=schemas.CELL_MEMBERS
+            root / "knowledge/vector_index", CellIndex, regions=schemas.CELL_REGIONS, members=schemas.CELL_MEMBERS
         )
 
     @classmethod

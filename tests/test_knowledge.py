@@ -9,13 +9,15 @@ import pytest
 
 from reelspark.jobs import knowledge as jobs
 from reelspark.operators.catalog import build_catalog
-from reelspark.operators.knowledge import chat, chunks, entities, graph, retrieval
+from reelspark.operators.knowledge import chat, chunks, credits, entities, graph, retrieval
 from reelspark.operators.scale.tiles import TILE_SIDE_SETTING
 from reelspark.plans import knowledge as plans
 from reelspark.plans import knowledge_sql
+from reelspark.plans.inputs import Inputs
 from reelspark.schemas import ENTITIES, ENTITY_LINKS, RAW_MOVIES, RAW_SERIES, REPLY_FRAGMENTS
+from reelspark.sources.scratch import materialize
 from tests import brute_force
-from tests.support import assert_rows, chat_questions, frame, ranked_lists, run_sql, settings, tuples
+from tests.support import assert_rows, chat_questions, frame, ranked_lists, run_sql, settings, tuples, write_archive
 
 TEXTS = "chunk_id string, chunk_text string"
 HITS = "question_id string, rank int, chunk_id string"
@@ -83,10 +85,11 @@ def _links(spark, mentions: list[tuple]):
     return frame(spark, ENTITY_LINKS, rows + [(chunk, "genre", "drama", 1) for chunk in dict(mentions)])
 
 
-@pytest.mark.parametrize("common_above", [0, 6, 1000])
-def test_expansion_matches_a_comparison_with_all_chunks(spark, common_above):
+@pytest.mark.parametrize(("common_above", "stars"), [(0, 0), (6, 0), (1000, 0), (6, 3)])
+def test_expansion_matches_a_comparison_with_all_chunks(spark, common_above, stars):
     rng = random.Random(18)
     mentions = _random_mentions(rng)
+    mentions += [(chunk, f"star{number}") for chunk in dict(mentions) for number in rng.sample(range(20), stars)]
     hits = {f"q{number}": rng.sample([*dict(mentions), "lonely#0"], 2) for number in range(120)}
     expected = []
     for question, own in hits.items():
@@ -119,13 +122,14 @@ def _catalog(spark, movies: dict[str, tuple]):
 
 
 def test_sync_ends_where_a_full_ingestion_would_and_then_finds_nothing(spark, warehouse):
-    same = {"a#1": ("Same", "Ann Lee", "Nothing new.")}
+    same = {"a#1": ("Same", "Ann Lee", "Nothing new."), "e": ("Air", "", "So fresh."), "f": ("?", "", "Not Cy Dow.")}
     old = _catalog(spark, {**same, "b": ("Long", "Bo Ray", "word " * 900 + "Ann Lee"), "c": ("Gone", "Cy Dow", "")})
     new = _catalog(spark, {**same, "b": ("?", "", "Shorter now."), "d": ("Fresh", "Ann Lee", "")})
     jobs.ingest(warehouse, old)
     assert_rows(
         jobs.sync(warehouse, new).select("chunk_id", "sync_action"),
-        [("movies/b#0", "changed"), ("movies/b#1", "removed"), ("movies/c#0", "removed"), ("movies/d#0", "added")],
+        [("movies/b#0", "changed"), ("movies/b#1", "removed"), ("movies/c#0", "removed"), ("movies/d#0", "added")]
+        + [("movies/e#0", "relinked"), ("movies/f#0", "relinked")],
     )
     assert_rows(jobs.sync(warehouse, new), [])
     tables = warehouse.chunks, warehouse.links, warehouse.entities
@@ -135,6 +139,33 @@ def test_sync_ends_where_a_full_ingestion_would_and_then_finds_nothing(spark, wa
         assert_rows(rows, table.read())
 
 
+def test_a_mention_inside_a_longer_one_names_nothing(spark):
+    known = [("title", "war"), ("genre", "war"), ("title", "ann lee at war"), ("person", "ann lee"), ("title", "war now")]
+    questions = chat_questions(spark, ["Ann Lee at War, now!", "ANN-LEE at war or war?", "Ánn Lee"])
+    named = entities.named_entities(retrieval.distinct_questions(questions), frame(spark, ENTITIES, known))
+    expected = [(0, *known[2]), (0, *known[4]), (1, *known[2]), (1, *known[0]), (1, *known[1])]
+    assert_rows(retrieval.for_requests(questions, named), expected)
+
+
+@pytest.mark.parametrize("common_above", [0, 8, 1000])
+def test_suggestions_match_a_comparison_with_all_titles(spark, tmp_path, common_above):
+    rng, genres = random.Random(25), ["Noir", "War", "Sport", "Music"]
+    people, names = ["Big Star"] * 12 + [f"P {n}" for n in range(40)], ["Remake"] * 20 + [f"T{n}" for n in range(80)]
+    movies = [
+        {"line_no": n, "delivery": 1, "imdb_id": f"m{n}", "title": rng.choice(names), "director": rng.choice(people)}
+        | {"actors": ",".join(rng.sample(people, 2)), "genre": ",".join(rng.sample(genres, rng.randint(0, 2)))}
+        | {"imdb_rating": rng.choice([None, "5", "7.5"])}
+        for n in range(150)
+    ]
+    bodies = [json.dumps({"message": " or ".join(rng.sample(people + names + genres * 9, 2))}) for _ in range(60)]
+    requests = [{"request_id": n, "route": "chat", "body": body} for n, body in enumerate(bodies)]
+    inputs = Inputs(spark, write_archive(tmp_path, raw_movies=movies, api_requests=requests))
+    sources = materialize(entities.entity_sources(inputs.catalog()), "sources")
+    named = materialize(entities.named_entities(retrieval.distinct_questions(inputs.questions()), sources), "named")
+    found = credits.title_suggestions(named, sources, inputs.catalog(), common_above=common_above)
+    assert_rows(retrieval.for_requests(inputs.questions(), found), run_sql(knowledge_sql.CHAT_TITLE_SUGGESTIONS, tmp_path))
+
+
 def test_corpus_is_the_csv_files_under_its_folder_with_the_last_line_per_title(folder, tmp_path):
     (tmp_path / "movies.csv").write_text("content_type,imdbID,Title\nmovies,a,Old\nmovies,a,New\n")
     (tmp_path / "series.csv").write_text("TotalSeasons,imdbID,content_type\n3.0,a,series\nN/A,b,series\n")

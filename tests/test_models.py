@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from reelspark.jobs import knowledge as jobs
 from reelspark.jobs.catalog import store_titles
-from reelspark.operators.knowledge import chat, chunks, encoders
+from reelspark.operators.knowledge import chat, encoders, retrieval, topics
 from reelspark.operators.knowledge.language import MODEL_SETTING, LanguageModel, complete, configured_model
 from reelspark.plans import inputs_sql
 from reelspark.plans import knowledge as plans
+from reelspark.plans.inputs import Inputs
 from reelspark.schemas import RAW_MOVIES
-from tests.support import assert_rows, chat_questions, frame, run_sql, settings, tuples
+from reelspark.warehouse import Warehouse
+from tests.support import assert_rows, chat_questions, frame, ranked_lists, run_sql, settings, tuples
 
 MOVIES = [
     {"line_no": 1, "imdb_id": "a", "title": "Glass Harbor", "director": "Ann Lee", "plot": "A trip to Port Ember."},
@@ -72,8 +74,14 @@ def test_sample_quoted_answers_name_the_director_asked_for(spark, data_dir):
 
 
 def _place_finder() -> LanguageModel:
+    """Gives a readable reply, in a code fence, only at the second attempt, and none for a chunk without a trip."""
     reply = json.dumps([{"kind": "Place", "name": "Port Ember"}, {"kind": "person", "name": "Ann Lee"}, {"name": "?"}])
-    return LanguageModel(lambda: lambda prompt: reply if "trip" in prompt else "Sorry, nothing here.")
+
+    def load():
+        replies = iter([reply[:20], f"Here [all]:\n```json\n{reply}\n```"])
+        return lambda prompt: next(replies) if "trip" in prompt else "Sorry, nothing here."
+
+    return LanguageModel(load, backoff_s=0)
 
 
 @pytest.mark.parametrize(("model", "kind"), [(None, "name"), (_place_finder(), "place")], ids=["capitals", "model"])
@@ -83,6 +91,8 @@ def test_extracted_entities_join_the_graph_once(ingested, model, kind):
     assert_rows(jobs.extend_graph(ingested, model), added)
     assert_rows(jobs.extend_graph(ingested, model), [])
     assert_rows(ingested.links.read(), before + added)
+    unread = [("movies/b#0", "ValueError: The reply holds no JSON array of objects")] if model else []
+    assert_rows(ingested.unread_chunks.read(), unread)
 
 
 def _embed(spark, encoder: encoders.Encoder, texts: list[str]) -> list[np.ndarray]:
@@ -91,17 +101,56 @@ def _embed(spark, encoder: encoders.Encoder, texts: list[str]) -> list[np.ndarra
 
 
 def test_learned_topics_bring_related_words_together(spark):
-    topics = [["ship", "sail", "harbor", "tide", "crew"], ["robot", "laser", "orbit", "alien", "probe"]]
+    themes = [["ship", "sail", "harbor", "tide", "crew"], ["robot", "laser", "orbit", "alien", "probe"]]
     rng = random.Random(22)
-    texts = [" ".join(["the", *rng.sample(rng.choice(topics), 3)]) for _ in range(200)]
-    corpus = chunks.with_term_vector(frame(spark, "text string", zip(texts)), "text")
-    ship, harbor, robot, nothing = _embed(
-        spark, encoders.train_topic_encoder(corpus, 2), ["ship", "harbor", "robot", "?"]
-    )
+    texts = [" ".join(["the", *rng.sample(rng.choice(themes), 3)]) for _ in range(200)]
+    model = topics.train_topic_model(frame(spark, "text string", zip(texts)), "text", topics=1, topic_share=0.75)
+    ship, harbor, robot, nothing = _embed(spark, model.encoder(), ["ship", "harbor", "robot", "?"])
     assert ship @ harbor > 0.5 > 0.1 > ship @ robot
     assert len(nothing) == 1536 and not nothing.any()
 
 
+def test_saved_semantic_index_answers_later_questions_on_its_own(spark, ingested):
+    jobs.index_meaning(ingested)
+    ingested.chunks.replace(ingested.chunks.read().limit(0))
+    questions = chat_questions(spark, ["A dry SEASON?", "???", "harbor"])
+    hits = retrieval.for_requests(questions, jobs.semantic_sources(Warehouse(ingested.root), questions))
+    first_words = F.substring("chunk_text", 8, 3)
+    assert_rows(hits.select("request_id", "rank", first_words), [(0, 1, "Dry"), (0, 2, "Gla"), (2, 1, "Gla"), (2, 2, "Dry")])
+
+
+def test_sample_semantic_index_is_exact_and_finds_more_names_than_term_counts(spark, data_dir, warehouse):
+    inputs = Inputs(spark, str(data_dir / "sf0.01"))
+    jobs.ingest(warehouse, inputs.catalog())
+    jobs.index_meaning(warehouse)
+    hits = jobs.semantic_sources(warehouse, inputs.questions())
+    report = jobs.assess_semantic_sources(warehouse, inputs.questions(), hits)
+    assert report.among_best == 1 and report.by_terms < report.by_meaning and report.by_meaning >= 0.9 * report.naming
+    assert {len(ranked) for ranked in ranked_lists(hits.drop("chunk_text")).values()} == {5}
+
+
+def test_quoted_answers_use_everything_that_a_question_names(spark, warehouse):
+    casts = ["Ann Lee, Bo Ray", *["Ann Lee"] * 4, *["Cy Dow"] * 30]
+    movies = [
+        {"line_no": n, "imdb_id": f"m{n:02d}", "title": f"Reel{n}", "actors": cast, "genre": "Noir" if n % 33 == 1 else None}
+        for n, cast in enumerate(casts)
+    ]
+    store_titles(warehouse, {"movies": frame(spark, RAW_MOVIES, [*movies, {**MOVIES[1], "line_no": 99}])})
+    jobs.ingest(warehouse, warehouse.catalog())
+    openings = {
+        "Anything similar to reel1?": "You may like: Reel0; Reel2; Reel3; Reel4; Reel34.\n\nReel1. Genre: Noir.",
+        "Were Bo Ray and Ann Lee ever in one film?": "Together, Ann Lee and Bo Ray made 1 title: Reel0.",
+        "Cy Dow + Bo Ray?": "Bo Ray and Cy Dow made no title together.\n\nBo Ray has 2 titles: Dry Season; Reel0.",
+        "Tell me about ann lee": "Ann Lee has 5 titles: Reel0; Reel1; Reel2; Reel3; Reel4.",
+        "CY DOW": "Cy Dow has 30 titles, of which the 25 best rated are: Reel5; ",
+        "the one in which rain skips a port": "The closest matches are:\nDry Season. Directed by Bo Ray.",
+        "???": chat.NOTHING_FOUND,
+    }
+    answers = chat.chat_answers(chat_questions(spark, openings), warehouse.catalog(), jobs.stored_knowledge(warehouse))
+    for (_, answer), opening in zip(sorted(tuples(answers.select("request_id", "answer"))), openings.values(), strict=True):
+        assert answer[: len(opening)] == opening
+
+
 def test_retrieval_by_meaning_finds_chunks_without_a_common_word(spark, ingested):
     def about_water(rows, text: str):
         wet = F.col(text).rlike("Harbor|ocean").cast("float")

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from reelspark.operators.knowledge import vectors
+from reelspark.operators.knowledge import cells, vectors
 from reelspark.operators.scale.tiles import TILE_SIDE_SETTING
 from reelspark.plans import knowledge as plans
 from reelspark.plans import knowledge_sql
@@ -49,11 +49,12 @@ def test_stored_index_answers_later_questions_from_a_few_cells(spark, warehouse)
     centers = rng.normal(size=(40, 16))
     points = (centers[rng.integers(40, size=3100)] + 0.3 * rng.normal(size=(3100, 16))).astype(np.float32).tolist()
     stored, later = dict(enumerate(points[:3000])), dict(enumerate(points[3000:], start=3000))
-    warehouse.vector_index.save(vectors.build_cell_index(frame(spark, EMBEDDINGS, stored.items())))
+    warehouse.vector_index.save(cells.build_cell_index(frame(spark, EMBEDDINGS, stored.items())))
 
     index = warehouse.vector_index.load()
-    assert index.pivots.first().probes <= index.pivots.count() / 20
-    found = vectors.search_cell_index(frame(spark, EMBEDDINGS, later.items()), index)
+    reach = index.regions.first()
+    assert reach.probes * reach.share <= index.regions.count() / 20 and index.members.count() == len(stored)
+    found = cells.search_cell_index(frame(spark, EMBEDDINGS, later.items()), index)
     assert _recall(found, _nearest(later, stored)) >= 0.85
 
 
