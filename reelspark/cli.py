@@ -39,8 +39,9 @@ OPTIONS = {
     "--output": {"help": "folder of the item export (default: inside the warehouse)"},
     "--table": {"help": "folder of the target table (default: inside the warehouse)"},
     "--single-file": {"action": "store_true", "help": "write the item export as one file"},
+    "--single-line": {"action": "store_true", "help": "no CSV field holds a line break, so large files can be split"},
     "--external": {"help": "Parquet table of an external catalog, which is asked before the stored one"},
-    "--items": {"help": "CSV of items (default: the catalog's latest export)"},
+    "--items": {"help": "CSV of items (default: the whole stored catalog)"},
     "--interactions": {"help": "CSV of interactions to import (default: keep the stored ones)"},
     "--movies": {"help": "CSV file of the movies"},
     "--series": {"help": "CSV file of the series"},
@@ -49,9 +50,11 @@ OPTIONS = {
     "--method": {"choices": sorted(recommender.SIMILARITY_METHODS), "default": recommender.EXACT},
     "--stream": {"default": ACTIVITY_STREAM, "help": "name of the event stream (default: %(default)s)"},
     "--event-type": {"help": "return only events of exactly this type"},
+    "--retention-hours": {"type": int, "help": "skip records this much older than the newest (default: read all)"},
+    "--semantic": {"action": "store_true", "help": "retrieve through the index that `index-meaning` saved"},
     "--every": {"type": float, "default": BUFFER_SECONDS, "help": "seconds between batches (default: %(default)s)"},
     "--drain": {"action": "store_true", "help": "work off the backlog and stop"},
-    "--buffer-mb": {"type": float, "default": BUFFER_MB, "help": "input per task and delivery (default: %(default)s)"},
+    "--buffer-mb": {"type": float, "default": BUFFER_MB, "help": "most input per delivery (default: %(default)s)"},
     "--save": {"help": "new folder to write the result to as Parquet (default: show its first rows)"},
 }
 _FOLLOWS = ("--warehouse", "--every", "--drain")
@@ -106,13 +109,14 @@ def _query(run: Run) -> DataFrame:
     return all_queries()[run.args.name](run.spark, run.args.archive)
 
 
-@command("load-catalog", "--warehouse", "--content-type", "--input", "--output", "--table", "--single-file")
+@command("load-catalog", "--warehouse", "--content-type", "--input", "--output", "--table", "--single-file", "--single-line")
 def _load_catalog(run: Run) -> None:
     """Clean a CSV delivery of movies or series, upsert it into the catalog and publish its exports."""
     kind, warehouse = run.args.content_type, run.warehouse
     table = title_table(run.location("table"), kind) if run.args.table else warehouse.titles(kind)
     export = run.location("output") or warehouse.item_export(kind)
-    catalog.load_catalog(kind, run.location("input"), export, table, warehouse.corpus, single_file=run.args.single_file)
+    layout = {"single_file": run.args.single_file, "multiline": not run.args.single_line}
+    catalog.load_catalog(kind, run.location("input"), export, table, warehouse.corpus, **layout)
 
 
 @command("follow-catalog", *_FOLLOWS, "--content-type", "--input")
@@ -177,10 +181,10 @@ def _publish(run: Run) -> StreamingQuery:
     return publish_envelopes(run.warehouse, run.input(schemas.EVENT_ENVELOPES), run.every_s)
 
 
-@command("consume", "--warehouse", "--stream", "--event-type", "--save")
+@command("consume", "--warehouse", "--stream", "--event-type", "--retention-hours", "--save")
 def _consume(run: Run) -> DataFrame:
     """Replay a stream from its oldest record."""
-    return consume(run.stream(), run.args.event_type)
+    return consume(run.stream(), run.args.event_type, run.args.retention_hours)
 
 
 @command("deliver", *_FOLLOWS, "--stream", "--buffer-mb")
@@ -226,13 +230,17 @@ def _record_interactions(run: Run) -> StreamingQuery:
     return record_interactions(run.warehouse, run.input(schemas.API_REQUESTS), run.every_s)
 
 
-@command("train", "--warehouse", "--content-type", "--items", "--interactions", "--method")
+@command("train", "--warehouse", "--content-type", "--items", "--interactions", "--method", "--single-line")
 def _train(run: Run) -> None:
     """Import the recommender's datasets and train a new version of a similar-items model."""
     kind = run.args.content_type
-    recommender.import_items(run.warehouse, kind, run.location("items"))
+    if run.args.items:
+        recommender.import_items(run.warehouse, kind, run.location("items"))
+    else:
+        recommender.refresh_items(run.warehouse, kind)
     if run.args.interactions:
-        recommender.import_interactions(run.warehouse, kind, run.location("interactions"))
+        source = run.location("interactions")
+        recommender.import_interactions(run.warehouse, kind, source, multiline=not run.args.single_line)
     recommender.train_similar_items(run.warehouse, kind, run.args.method)
 
 
@@ -270,11 +278,24 @@ def _extract_entities(run: Run) -> DataFrame:
     return knowledge.extend_graph(run.warehouse, configured_model(run.spark))
 
 
-@command("chat", "--warehouse", "--input", "--save")
+@command("index-meaning", "--warehouse")
+def _index_meaning(run: Run) -> None:
+    """Learn an encoder from the stored chunks, and save it with their vectors and an index of those."""
+    knowledge.index_meaning(run.warehouse)
+
+
+@command("find-sources", "--warehouse", "--input", "--save")
+def _find_sources(run: Run) -> DataFrame:
+    """Find the source chunks for the chat messages in a Parquet table of requests through the saved semantic index."""
+    questions = retrieval.chat_questions(run.input(schemas.API_REQUESTS).read())
+    return retrieval.for_requests(questions, knowledge.semantic_sources(run.warehouse, questions))
+
+
+@command("chat", "--warehouse", "--input", "--semantic", "--save")
 def _chat(run: Run) -> DataFrame:
     """Answer the chat messages in a Parquet table of requests from the knowledge base."""
     warehouse, questions = run.warehouse, retrieval.chat_questions(run.input(schemas.API_REQUESTS).read())
-    stored = knowledge.stored_knowledge(warehouse, configured_encoder(run.spark))
+    stored = knowledge.stored_knowledge(warehouse, configured_encoder(run.spark), run.args.semantic)
     return chat.chat_answers(questions, warehouse.catalog(), stored, configured_model(run.spark))
 
 

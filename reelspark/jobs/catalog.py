@@ -39,13 +39,14 @@ def load_catalog(
     corpus: Location,
     *,
     single_file: bool = False,
+    multiline: bool = True,
 ) -> CatalogLoad:
     """Clean one CSV delivery, upsert its titles into `table` and publish both exports.
 
     The exports hold every cleaned line of the delivery, and the table the last line per id. The CSV is parsed once,
     and the row counts are taken on the way.
     """
-    lines = catalog.complete_columns(read_csv(source, numbered=True), content_type)
+    lines = catalog.complete_columns(read_csv(source, numbered=True, multiline=multiline), content_type)
     counts = Observation()
     stages = (count.alias(stage) for stage, count in catalog.stage_counts(lines, content_type).items())
     cleaned = materialize(catalog.clean_titles(lines.observe(counts, *stages), content_type), "cleaned-titles")
@@ -86,6 +87,12 @@ def refresh_catalog(warehouse: Warehouse, delivery: Mapping[str, DataFrame]) ->
     return warehouse.catalog().join(actions, catalog.CATALOG_KEY)
 
 
+def export_items(warehouse: Warehouse, content_type: str) -> None:
+    """Publish a type's whole stored catalog as the recommender's item export, in place of the last delivery's."""
+    items = warehouse.titles(content_type).read().select(*catalog.ITEM_EXPORT_FIELDS[content_type])
+    export_csv(items, warehouse.item_export(content_type))
+
+
 def export_corpus(warehouse: Warehouse) -> None:
     """Publish the whole stored catalog as the knowledge base's corpus. Run this after loading a partial delivery."""
 

@@ -94,11 +94,16 @@ SELECT content_type, user_id, item_id, {WHOLE_EPOCH} AS epoch_s FROM interaction
 WHERE content_type IN {BOTH_TYPES} AND user_id <> '' AND item_id <> '' AND {WHOLE_EPOCH} IS NOT NULL
 """
 
-ITEMS = f"""
-SELECT content_type, item_id, max(title) AS title,
-       list_sort(list_distinct(flatten(list({genre_list("genre")})))) AS genres
-FROM ({CLEANED_LINES}) GROUP BY content_type, item_id
-"""
+
+def items_of(lines: str) -> str:
+    return f"""
+    SELECT content_type, item_id, max(title) AS title,
+           list_sort(list_distinct(flatten(list({genre_list("genre")})))) AS genres
+    FROM ({lines}) GROUP BY content_type, item_id
+    """
+
+
+ITEMS = items_of(CLEANED_LINES)
 
 QUESTIONS = f"""
 SELECT * FROM (SELECT request_id, {string_member("body", "message")} AS message FROM api_requests WHERE route = 'chat')

@@ -5,11 +5,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.functions.content import CONTENT_TYPES
+from reelspark.functions.content import CONTENT_TYPES, is_content_type
 from reelspark.jobs import recommender as jobs
-from reelspark.operators.catalog import ITEM_EXPORT_FIELDS, clean_titles
+from reelspark.jobs.catalog import store_titles
+from reelspark.operators.catalog import ITEM_EXPORT_FIELDS, clean_titles, split_newest_delivery
 from reelspark.operators.recommend import approximate, cold_start, evaluation, serving
-from reelspark.operators.recommend.datasets import histories, stored_histories
+from reelspark.operators.recommend.datasets import histories, item_changes, rejected_interactions, stored_histories
 from reelspark.plans.inputs import Inputs
 from reelspark.session import run_for_each, run_together
 from reelspark.sources.csv_files import export_csv
@@ -21,7 +22,7 @@ _INTERACTION = ["content_type", "user_id", "item_id", "epoch_s"]
 
 def _with_imported_interactions(inputs: Inputs) -> Warehouse:
     warehouse, files = Warehouse.temporary(inputs.spark), inputs.csv_by_content_type("interactions")
-    run_for_each(inputs.spark, lambda kind: jobs.import_interactions(warehouse, kind, files[kind]), files)
+    run_for_each(inputs.spark, lambda kind: jobs.import_interactions(warehouse, kind, files[kind]), CONTENT_TYPES)
     return warehouse
 
 
@@ -55,8 +56,11 @@ def interactions_import(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def interactions_rejected(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The lines that importing the movie and series interactions sets aside, with the field that failed."""
-    return read_by_type(_with_imported_interactions(Inputs(spark, archive_dir)).rejected_interactions)
+    """The interaction lines that no import accepts, with the field that failed. Those of unknown types reach no file."""
+    inputs = Inputs(spark, archive_dir)
+    misdirected = inputs.table("interactions").where(~is_content_type(F.col("content_type")))
+    misdirected = rejected_interactions(misdirected.replace("", None, ["user_id", "item_id", "epoch_s"]))
+    return read_by_type(_with_imported_interactions(inputs).rejected_interactions).unionByName(misdirected)
 
 
 def item_features_import(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -71,6 +75,19 @@ def item_features_import(spark: SparkSession, archive_dir: str) -> DataFrame:
     return read_by_type(warehouse.items)
 
 
+def recommender_catalog_refresh(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """What the newest catalog delivery does to the recommender's items, which always hold the whole stored catalog."""
+    raw, warehouse = Inputs(spark, archive_dir).raw_catalog(), Warehouse.temporary(spark)
+
+    def load_both_deliveries(kind: str) -> None:
+        for delivery in split_newest_delivery(raw[kind]):
+            store_titles(warehouse, {kind: delivery})
+            jobs.refresh_items(warehouse, kind)
+
+    run_for_each(spark, load_both_deliveries, CONTENT_TYPES)
+    return item_changes(read_by_type(warehouse.items, version=1), read_by_type(warehouse.items))
+
+
 def interactions_record(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The interactions that the stream of requests adds to the datasets."""
     warehouse = Warehouse.temporary(spark)

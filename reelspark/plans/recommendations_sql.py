@@ -1,6 +1,14 @@
 """The exact results of `plans.recommendations` in DuckDB's SQL, by scoring every pair."""
 
-from reelspark.plans.inputs_sql import BOTH_TYPES, CATALOG, INTERACTIONS, ITEMS, WHOLE_EPOCH
+from reelspark.plans.inputs_sql import (
+    BOTH_TYPES,
+    CATALOG,
+    INTERACTIONS,
+    ITEMS,
+    WHOLE_EPOCH,
+    catalog_of_lines,
+    items_of,
+)
 
 INTERACTIONS_IMPORT = INTERACTIONS
 ITEM_FEATURES_IMPORT = ITEMS
@@ -8,9 +16,18 @@ ITEM_FEATURES_IMPORT = ITEMS
 INTERACTIONS_REJECTED = f"""
 SELECT content_type, nullif(i.user_id, '') AS user_id, nullif(i.item_id, '') AS item_id,
        nullif(i.epoch_s, '') AS epoch_s,
-       CASE WHEN coalesce(i.user_id, '') = '' THEN 'user_id' WHEN coalesce(i.item_id, '') = '' THEN 'item_id'
+       CASE WHEN content_type NOT IN {BOTH_TYPES} THEN 'content_type'
+            WHEN coalesce(i.user_id, '') = '' THEN 'user_id' WHEN coalesce(i.item_id, '') = '' THEN 'item_id'
             WHEN {WHOLE_EPOCH} IS NULL THEN 'epoch_s' END AS failed_field
-FROM interactions i WHERE content_type IN {BOTH_TYPES} AND failed_field IS NOT NULL
+FROM interactions i WHERE failed_field IS NOT NULL
+"""
+
+RECOMMENDER_CATALOG_REFRESH = f"""
+SELECT content_type, item_id,
+       CASE WHEN o.title IS NULL THEN 'added' WHEN n.title IS NULL THEN 'removed'
+            WHEN n.title <> o.title OR n.genres <> o.genres THEN 'changed' ELSE 'unchanged' END AS refresh_action,
+       n.title, n.genres
+FROM ({items_of(CATALOG)}) n FULL JOIN ({items_of(catalog_of_lines("NOT is_newest"))}) o USING (content_type, item_id)
 """
 
 INTERACTIONS_RECORD = f"""

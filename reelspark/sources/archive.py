@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from reelspark import schemas
 from reelspark.functions.content import CONTENT_TYPES, is_content_type
-from reelspark.session import task_slots
 from reelspark.sources.csv_files import write_csv
 from reelspark.sources.feeds import Feed
 from reelspark.sources.location import Location
@@ -37,11 +36,9 @@ INPUTS = {
 # Enough micro-batches for a rerun to meet stored state, late rows and repeats across batches.
 SEVERAL_BATCHES = 3
 
-# The inputs whose rows cost far more to parse than to shuffle, with their unique columns. Below the first of these
-# sizes in bytes one task is quick enough, and from one split per core on, Spark's own scan occupies the cluster.
-_COSTLY_INPUTS = {"activity_stream": "sequence_no", "documents": "doc_id"}
-_WORTH_SPREADING = 1 << 19
-_SPLIT = 1 << 27
+# Lists the inputs, separated by commas, whose rows are dealt to all cores before they are parsed. That pays where an
+# archive keeps them in fewer files than there are cores.
+SPREAD_SETTING = "spark.reelspark.spreadInputs"
 
 
 class Archive:
@@ -69,11 +66,9 @@ class Archive:
             location = scratch_folder(self.spark, name)
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(location.path)
             files = len(location.children())
-        files_per_batch = max(round(files / batches), 1)
-        slots = task_slots(self.spark)
-        underuses_cluster = files_per_batch < slots and _WORTH_SPREADING < location.size() / batches < slots * _SPLIT
-        spread_by = _COSTLY_INPUTS.get(name) if underuses_cluster else None
-        return Feed(location, INPUTS[name], files_per_batch, spread_by=spread_by)
+        is_spread = name in self.spark.conf.get(SPREAD_SETTING, "").split(",")
+        spread_by = INPUTS[name].names[0] if is_spread else None
+        return Feed(location, INPUTS[name], max(round(files / batches), 1), spread_by=spread_by)
 
     def csv(self, name: str) -> Location:
         """The table as a CSV delivery."""

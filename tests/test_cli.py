@@ -78,6 +78,13 @@ def test_trained_models_answer_requests(run):
     assert_rows(run("recommend --input @requests.parquet").select("rank", "title"), [(1, "Dry Season")])
 
 
+def test_training_after_a_partial_delivery_knows_all_titles(run, warehouse):
+    run("load-catalog --content-type movies --input @series.csv --single-line")
+    run("train --content-type movies")
+    expected = [("m1", ["Drama"]), ("m2", ["Drama"]), ("s1", ["Comedy"])]
+    assert_rows(warehouse.items("movies").read().select("item_id", "genres"), expected)
+
+
 def test_ingested_catalog_answers_chats(run):
     run("ingest")
     assert_rows(run("sync"), [])

@@ -1,7 +1,7 @@
 """The recommender against a scoring of all pairs, and on held-out items. Users and items are made up."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
@@ -18,8 +18,8 @@ from reelspark.plans import inputs_sql
 from reelspark.plans import recommendations as plans
 from reelspark.schemas import NEIGHBORS
 from reelspark.sources.tables import no_rows
-from tests.brute_force import Audiences, jaccard
-from tests.support import assert_rows, frame, ranked_lists, run_sql, settings, tuples
+from tests.brute_force import Audiences, best, jaccard
+from tests.support import assert_rows, frame, ranked_lists, run_sql, settings, tuples, write_archive
 
 ITEM_IDS = [f"{prefix}{number}" for prefix in ("tt", "é", "🌙", "\uffee") for number in range(30)]
 
@@ -44,11 +44,16 @@ def _frames(spark, seen: list[tuple], genres: dict):
     )
 
 
-@pytest.mark.parametrize(
-    "lengths",
-    [[3] * 80, [120] + [2] * 40, [110, 70, 40, 9] + [3] * 60, [9] * 70 + [30]],
-    ids=["no giant", "one giant", "overlapping giants", "more long histories than bits"],
-)
+HISTORY_LENGTHS = {
+    "no giant": [3] * 80,
+    "one giant": [120] + [2] * 40,
+    "overlapping giants": [110, 70, 40, 9] + [3] * 60,
+    "more long histories than bits": [9] * 70 + [30],
+    "two hundred long histories": [*range(10, 30)] * 10 + [120] + [4] * 200,
+}
+
+
+@pytest.mark.parametrize("lengths", HISTORY_LENGTHS.values(), ids=HISTORY_LENGTHS)
 def test_exact_model_matches_a_scoring_of_all_pairs(spark, lengths):
     rng = random.Random(12)
     seen, genres = _random_histories(rng, lengths), _random_genres(rng)
@@ -60,7 +65,7 @@ def test_exact_model_matches_a_scoring_of_all_pairs(spark, lengths):
         for rank, other, score in ranked
     ]
     with settings(spark, {TILE_SIDE_SETTING: 16}):
-        assert_rows(item_similarity(*_frames(spark, seen, genres), neighbors=4, block_size=8), expected)
+        assert_rows(item_similarity(*_frames(spark, seen, genres), neighbors=4, long_history=8), expected)
 
 
 def _recall(audiences: Audiences, lists: dict[str, list[tuple]]) -> float:
@@ -135,6 +140,36 @@ def test_walk_probabilities_split_each_users_vote_evenly(spark):
     assert_rows(chances, [("y", (1 + 1 / 2) / 3), ("z", 1 / 2 / 3)])
 
 
+@pytest.mark.parametrize("shape", ["overlapping giants", "two hundred long histories"])
+def test_walk_counts_whole_histories_of_any_length(spark, shape):
+    seen = _random_histories(random.Random(23), HISTORY_LENGTHS[shape])
+    audiences, expected = Audiences(seen, {}), []
+    for item, users in audiences.users.items():
+        votes = Counter()
+        for others in (audiences.items[user] - {item} for user in users):
+            votes.update(dict.fromkeys(others, 1 / len(others)))
+        expected += [(item, other, "movies", rank, vote / len(users)) for rank, other, vote in best(votes, 6)]
+    assert_rows(walk_probabilities(_frames(spark, seen, {})[0], neighbors=6, long_history=8), expected)
+
+
+def test_full_training_stays_exact_with_more_than_64_long_histories(spark):
+    rng, ids = random.Random(24), [f"tt{number}" for number in range(400)]
+    seen = [(f"u{user}", item) for user in range(70) for item in rng.sample(ids, 260)]
+    expected = [("movies", item, *entry) for item, ranked in Audiences(seen, {}).neighbors(10).items() for entry in ranked]
+    trained = cold_start.complete_neighbors(*_frames(spark, seen, {}))
+    assert_rows(trained.drop("score"), [row[:-1] for row in expected])
+
+
+def test_accepted_and_rejected_interactions_add_up(spark, tmp_path):
+    lines = [("u", "a", "1", "movies"), ("", "a", "1", "series"), ("u", "", "2", "movie"), ("u", "b", "x", "")]
+    archive = write_archive(tmp_path, interactions=lines)
+    assert_rows(plans.interactions_import(spark, archive), [("movies", "u", "a", 1)])
+    assert_rows(
+        plans.interactions_rejected(spark, archive),
+        [("series", None, "a", "1", "user_id"), ("movie", "u", None, "2", "content_type"), ("", "u", "b", "x", "content_type")],
+    )
+
+
 def test_old_model_is_served_until_a_new_training_succeeds(warehouse, folder, tmp_path, monkeypatch):
     def import_lines(name: str, lines: str) -> None:
         (tmp_path / name).write_text("TIMESTAMP,EXTRA,ITEM_ID,USER_ID\n" + lines)
