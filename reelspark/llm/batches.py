@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.operators.scale.runs import run_bounds
 from reelspark.session import task_slots
 
 Batches = Iterable[pa.RecordBatch]
@@ -42,24 +43,6 @@ def utf8_list(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Where consecutive runs of these lengths begin, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where the runs of equal values begin, followed by where the last one ends."""
-    changes = np.ones(len(values) + 1, bool)
-    changes[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(changes)
-
-
-def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The ranges `start, ..., start + length - 1`, one after the other."""
-    bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
-
-
 def sorted_groups(batches: Batches, key: str) -> Iterator[tuple[object, Batches]]:
     """Each value of `key` with its rows, for batches that are sorted by it. No group is held in memory."""
 

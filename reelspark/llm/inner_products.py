@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from reelspark.llm.batches import Batches, ragged_range, run_bounds
+from reelspark.llm.batches import Batches
 from reelspark.operators.scale.ranking import top_n, top_n_distinct
+from reelspark.operators.scale.runs import places_in_runs, ragged_range
 from reelspark.session import task_slots
 from reelspark.sources.scratch import materialize
 
@@ -139,8 +140,7 @@ class Search:
         offered = zip((self.rows, self.ids, self.scores), (rows, ids, scores))
         rows, ids, scores = (np.concatenate([kept, new[wanted]]) for kept, new in offered)
         order = np.lexsort((ids, -scores, rows))
-        sizes = np.diff(run_bounds(rows[order]))
-        ranks = ragged_range(np.ones_like(sizes), sizes)
+        ranks = places_in_runs(rows[order]) + 1
         best, last = order[ranks <= self.k], order[ranks == self.k]
         self.rows, self.ids, self.scores = rows[best], ids[best], scores[best]
         self.thresholds[rows[last]] = scores[last] - np.abs(scores[last]) * _SCORE_MARGIN

@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.llm.batches import Batches, bounds_of, sum_over_tasks, text_ranges, text_slices, utf8_list
+from reelspark.llm.batches import Batches, sum_over_tasks, text_ranges, text_slices, utf8_list
 from reelspark.operators.scale.ranking import top_n
+from reelspark.operators.scale.runs import bounds_of
 
 UNDETERMINED = "und"
 

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.llm.batches import Batches, ragged_range, sorted_groups
+from reelspark.llm.batches import Batches, sorted_groups
 from reelspark.llm.tokenizing import ID_TYPE, DocumentEncoder, packed_ids, read_tokenizer
 from reelspark.operators.scale.ranking import ordered_list
+from reelspark.operators.scale.runs import ragged_range
 from reelspark.session import task_slots
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -78,7 +79,7 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, window: int) -> pa.RecordBatch:
     counts = -(-doc_tokens // window)
     owners = np.repeat(np.arange(len(counts)), counts)
-    starts = ragged_range(np.zeros_like(counts), counts) * window
+    starts = ragged_range(0, counts) * window
     lengths = np.minimum(doc_tokens[owners] - starts, window)
     columns = [doc_ids.take(owners), starts, lengths, packed_ids(ids, lengths), doc_tokens[owners]]
     return pa.record_batch(columns, ["doc_id", "start", "length", "ids", "doc_tokens"])

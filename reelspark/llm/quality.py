@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.llm.batches import run_bounds, text_ranges, utf8_list
+from reelspark.llm.batches import text_ranges, utf8_list
 from reelspark.llm.words import Words, gram_hashes
+from reelspark.operators.scale.runs import run_bounds
 from reelspark.sources.scratch import materialize
 
 # The kinds of bytes whose shares are features: letters, digits, white space, marks, and the first bytes beyond ASCII.

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reelspark.llm.batches import Batches, ragged_range, run_bounds, sorted_groups, text_slices, utf8_list
+from reelspark.llm.batches import Batches, sorted_groups, text_slices, utf8_list
 from reelspark.llm.words import Words
 from reelspark.operators.scale.components import connected_components
 from reelspark.operators.scale.joins import lookup
+from reelspark.operators.scale.runs import ragged_range, run_bounds
 from reelspark.session import task_slots
 from reelspark.sources.scratch import materialize
 

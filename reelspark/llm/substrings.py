@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelspark.llm.batches import Batches, ragged_range, text_slices, utf8_list
+from reelspark.llm.batches import Batches, text_slices, utf8_list
 from reelspark.llm.words import Words, gram_hashes, scramble
+from reelspark.operators.scale.runs import ragged_range
 
 _POOL_ROWS = 1 << 19
 _FACTORS = "array<struct<start: int, length: int, source_id: long, source_start: int>>"

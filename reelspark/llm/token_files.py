@@ -23,9 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelspark.llm.batches import Batches, bounds_of, run_bounds
+from reelspark.llm.batches import Batches
 from reelspark.llm.task_files import commit_manifest, create_file, open_file, read_manifest, unique_name
 from reelspark.llm.tokenizing import ID_TYPE, DocumentEncoder, packed_ids, read_tokenizer
+from reelspark.operators.scale.runs import bounds_of, run_bounds
 from reelspark.session import task_slots
 from reelspark.sources.location import Location
 

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelspark.llm.batches import Batches, bounds_of, text_slices, utf8_list
+from reelspark.llm.batches import Batches, text_slices, utf8_list
+from reelspark.operators.scale.runs import bounds_of
 from reelspark.sources.location import Location
 
 ID_TYPE = np.dtype("<u4")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from reelspark.llm.batches import bounds_of, ragged_range
+from reelspark.operators.scale.runs import bounds_of, ragged_range
 
 # Tables that mark the bytes of which words consist. Every byte of a character beyond ASCII is a word byte in both.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
