@@ -6,8 +6,10 @@ window's length become duplicate spans. Blocks that share no window with a docum
 index over all blocks finds the few that can:
 
 1. Each window is anchored at its smallest word gram (winnowing; Schleimer et al., SIGMOD 2003). Neighboring windows
-   share anchors, so this takes one shuffled row per seven words. A window whose anchor occurs once is unique.
-2. The other windows are indexed by fingerprint, and each asks for the block that holds its previous occurrence.
+   share their anchor and form a run, so this takes one shuffled row per six words. A run whose anchor occurs once is
+   unique. A run that equals an earlier one asks for the block that holds that one.
+2. The few runs that share an anchor but differ are indexed window by window, and each window asks for the block that
+   holds its previous occurrence.
 3. The blocks travel to the documents that asked, which are then parsed word by word.
 
 Tasks settle repeats among their own rows before either shuffle, and a copy refers to the previous one rather than the
@@ -49,17 +51,25 @@ def _pooled(parts: Iterable[Columns]) -> Iterator[Columns]:
     """The parts joined into pools of about half a million rows, within which a task settles repeats by itself."""
     parts = iter(parts)
     for first in parts:
-        pool, rows = [first], len(first["doc_id"])
+        pool, rows = [first], max(map(len, first.values()))
         while rows < _POOL_ROWS and (part := next(parts, None)):
             pool.append(part)
-            rows += len(part["doc_id"])
+            rows += max(map(len, part.values()))
         yield {name: np.concatenate([part[name] for part in pool]) for name in first}
 
 
+def _previous_equals(keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a row with the same key comes earlier in the corpus, and that row, or else the row itself."""
+    order, sources = np.lexsort((places, doc_ids, keys)), np.arange(len(keys))
+    repeats = np.flatnonzero(np.diff(keys[order]) == 0)
+    sources[order[repeats + 1]] = order[repeats]
+    return sources != np.arange(len(keys)), sources
+
+
 def _anchored_runs(part: pa.RecordBatch, window: int) -> Columns:
-    """The runs of neighboring windows that share one occurrence of an anchor."""
+    """The runs of neighboring windows that share one occurrence of an anchor, as `start * window + windows - 1`."""
     words, gram = Words(utf8_list(part["text"])), max(window * 2 // 5, 1)
-    grams = gram_hashes(words.hashes(), gram)
+    grams = gram_hashes(hashes := words.hashes(), gram)
     smallest = grams[window - gram :].copy()
     for offset in range(window - gram):
         np.minimum(smallest, grams[offset : offset + len(smallest)], out=smallest)
@@ -68,71 +78,91 @@ def _anchored_runs(part: pa.RecordBatch, window: int) -> Columns:
     opens_run = (starts == 0) | (anchors != np.roll(anchors, 1)) | (anchors == grams[firsts + window - gram])
     runs = np.flatnonzero(opens_run)
     return {
-        "anchor": anchors[runs],
+        "anchor": anchors[runs].view(np.int64),
+        "digest": np.add.reduceat(scramble(gram_hashes(hashes, window)[firsts]), runs).view(np.int64),
         "doc_id": part["doc_id"].to_numpy()[owners[runs]],
         "run": starts[runs] * window + np.diff(runs, append=len(firsts)) - 1,
     }
 
 
-def _suspect_runs(docs: DataFrame, window: int) -> DataFrame:
-    """`(doc_id, runs)`: the windows whose anchor occurs twice, each run as `first start * window + windows - 1`."""
+def _repeated_runs(docs: DataFrame, window: int) -> DataFrame:
+    """Per document, the earlier runs that its own are `copies` of, and its `suspects`, which only share an anchor."""
 
     def anchor(batches: Batches) -> Batches:
         for pool in _pooled(_anchored_runs(part, window) for part in text_slices(batches)):
-            anchors, firsts, counts = np.unique(pool["anchor"], return_index=True, return_counts=True)
-            # One row per anchor goes to meet those of other tasks. The others know their answer and are scattered.
-            keys = scramble(pool["anchor"] + pool["doc_id"].view(np.uint64)) + pool["run"].view(np.uint64)
-            repeated = np.ones(len(keys), bool)
-            keys[firsts], repeated[firsts] = anchors, counts > 1
-            yield pa.record_batch({**pool, "anchor": keys.view(np.int64), "repeated": repeated})
+            anchors, digests, doc_ids, runs = pool.values()
+            settled, sources = _previous_equals(digests, doc_ids, runs)
+            distinct = np.flatnonzero(~settled)
+            _, firsts, counts = np.unique(anchors[distinct], return_index=True, return_counts=True)
+            # One run per anchor goes to meet those of other pools. A copy names its source and travels with its own
+            # document. The other runs are suspects already, and are scattered by their digests.
+            keys, varied, envoys = np.where(settled, doc_ids, digests), ~settled, distinct[firsts]
+            keys[envoys], varied[envoys] = anchors[envoys], counts > 1
+            columns = [
+                keys, digests * ~settled, doc_ids[sources], runs[sources], pa.array(doc_ids, mask=~settled), varied
+            ]
+            yield pa.record_batch(columns, ["key", "digest", "doc_id", "run", "asker", "varied"])
+
+    schema = "key long, digest long, doc_id long, run long, asker long, varied boolean"
+    in_order = Window.partitionBy("key", "asker").orderBy("digest", "doc_id", "run")
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, is_copy = F.struct("doc_id", "run"), F.lag("digest").over(in_order) == F.col("digest")
+    source = F.when(F.col("asker").isNotNull(), place).when(is_copy, F.lag(place).over(in_order))
+    varied = F.bool_or("varied").over(group) | (F.min("digest").over(group) != F.max("digest").over(group))
+    runs = docs.select("doc_id", "text").mapInArrow(anchor, schema)
+    judged = runs.select(
+        F.coalesce("asker", "doc_id").alias("doc_id"), "run", source.alias("source"), varied.alias("varied")
+    )
+    suspects = F.sort_array(F.collect_list(F.when(F.col("source").isNull(), F.col("run")))).alias("suspects")
+    return judged.where("source IS NOT NULL OR varied").groupBy("doc_id").agg(
+        F.collect_list("source").alias("copies"), suspects
+    )
+
 
-    runs = docs.select("doc_id", "text").mapInArrow(anchor, "anchor long, doc_id long, run long, repeated boolean")
-    counted = runs.withColumn("pools", F.count("*").over(Window.partitionBy("anchor")))
-    runs_in_order = F.sort_array(F.collect_set("run")).alias("runs")
-    return counted.where("repeated OR pools > 1").groupBy("doc_id").agg(runs_in_order)
+def _list_owners(lists: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
 
 def _suspect_windows(part: pa.RecordBatch, window: int) -> Columns:
-    words = Words(utf8_list(part["text"]))
-    run_starts, further = np.divmod(part["runs"].flatten().to_numpy(), window)
-    owners = np.repeat(np.repeat(np.arange(len(part)), part["runs"].value_lengths().to_numpy()), further + 1)
-    starts = ragged_range(run_starts, further + 1)
+    """The fingerprint and place of every window of the suspect runs. The copied runs are passed on beside them."""
+    words, doc_ids = Words(utf8_list(part["text"])), part["doc_id"].to_numpy()
+    run_starts, further = np.divmod(part["suspects"].flatten().to_numpy(), window)
+    owners, starts = np.repeat(_list_owners(part["suspects"]), further + 1), ragged_range(run_starts, further + 1)
     # Rows that share an id receive each other's runs.
     inside = starts + window <= words.counts[owners]
     owners, starts = owners[inside], starts[inside]
+    sources, source_runs = part["copies"].flatten().flatten()
     return {
         "key": gram_hashes(words.hashes(), window)[words.bounds[owners] + starts].view(np.int64),
-        "doc_id": part["doc_id"].to_numpy()[owners],
-        "start": starts.astype(np.int32),
+        "doc_id": doc_ids[owners],
+        "start": starts,
+        "copies": np.column_stack([doc_ids[_list_owners(part["copies"])], sources, source_runs]),
     }
 
 
-def _block_requests(suspects: DataFrame, window: int, block_words: int) -> DataFrame:
+def _block_requests(repeating: DataFrame, window: int, block_words: int) -> DataFrame:
     """`(doc_id, requests)`: which documents need which of this one's blocks, each trimmed to the windows wanted."""
+    names = ["key", "doc_id", "run", "asker"]
 
     def index(batches: Batches) -> Batches:
         for pool in _pooled(_suspect_windows(part, window) for part in text_slices(batches)):
-            keys, doc_ids, starts = pool.values()
-            order = np.lexsort((starts, doc_ids, keys))
-            repeats = np.flatnonzero(np.diff(keys[order]) == 0)
-            # A window that the pool holds before names that occurrence, and travels with its own document instead.
-            # Rows leave in text order, in which the shuffle compresses them best.
-            sources = np.arange(len(keys))
-            sources[order[repeats + 1]] = order[repeats]
-            settled = sources != np.arange(len(keys))
-            columns = [np.where(settled, doc_ids, keys), doc_ids[sources], starts[sources]]
-            yield pa.record_batch([*columns, pa.array(doc_ids, mask=~settled)], ["key", "doc_id", "start", "asker"])
-
-    entries = suspects.mapInArrow(index, "key long, doc_id long, start int, asker long")
-    settled, place = F.col("asker").isNotNull(), F.struct("doc_id", "start")
-    previous = F.lag(place).over(Window.partitionBy("key", "asker").orderBy("doc_id", "start"))
+            keys, doc_ids, starts, copies = pool.values()
+            settled, sources = _previous_equals(keys, doc_ids, starts)
+            columns = [np.where(settled, doc_ids, keys), doc_ids[sources], starts[sources] * window]
+            yield pa.record_batch([*columns, pa.array(doc_ids, mask=~settled)], names)
+            yield pa.record_batch([*copies.T, copies[:, 0]], names)
+
+    entries = repeating.mapInArrow(index, "key long, doc_id long, run long, asker long")
+    settled, place = F.col("asker").isNotNull(), F.struct("doc_id", "run")
+    previous = F.lag(place).over(Window.partitionBy("key", "asker").orderBy("doc_id", "run"))
     wishes = entries.select(
         F.coalesce("asker", "doc_id").alias("asker"), F.when(settled, place).otherwise(previous).alias("source")
     )
+    first = F.expr(f"source.run DIV {window}")
     blocks = (
         wishes.where("source IS NOT NULL")
-        .groupBy("asker", "source.doc_id", F.expr(f"source.start DIV {block_words}"))
-        .agg(F.min("source.start").alias("first"), (F.max("source.start") + window).alias("stop"))
+        .groupBy("asker", "source.doc_id", F.floor(first / block_words))
+        .agg(F.min(first).alias("first"), F.max(first + F.col("source.run") % window + window).alias("stop"))
     )
     return blocks.groupBy("doc_id").agg(F.collect_list(F.struct("asker", "first", "stop")).alias("requests"))
 
@@ -140,13 +170,15 @@ def _block_requests(suspects: DataFrame, window: int, block_words: int) -> DataF
 def _requested_blocks(batches: Batches) -> Batches:
     for part in text_slices(batches):
         words = Words(utf8_list(part["text"]))
-        owners = np.repeat(np.arange(len(part)), part["requests"].value_lengths().to_numpy())
+        owners = _list_owners(part["requests"])
         askers, firsts, stops = (column.to_numpy() for column in part["requests"].flatten().flatten())
         stops = np.minimum(stops, words.counts[owners])
         owners, askers, firsts, stops = (column[firsts < stops] for column in (owners, askers, firsts, stops))
         spans = zip(words.starts[words.bounds[owners] + firsts], words.ends[words.bounds[owners] + stops - 1])
         texts = pa.array([words.data[start:end] for start, end in spans], pa.binary())
-        yield pa.record_batch([askers, part["doc_id"].take(owners), firsts, texts], ["doc_id", "source", "first", "words"])
+        yield pa.record_batch(
+            [askers, part["doc_id"].take(owners), firsts, texts], ["doc_id", "source", "first", "words"]
+        )
 
 
 class Reference:
@@ -252,10 +284,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_words: int
 
     # All three joins take the same columns of the same rows, so Spark shuffles the texts once and reads them thrice.
     placed = rows.where("doc_id IS NOT NULL")
-    requests = _block_requests(placed.join(_suspect_runs(placed, window), "doc_id"), window, block_words)
+    requests = _block_requests(placed.join(_repeated_runs(placed, window), "doc_id"), window, block_words)
     blocks = placed.join(requests, "doc_id").mapInArrow(
-        _requested_blocks, "doc_id long, source long, first int, words binary"
+        _requested_blocks, "doc_id long, source long, first long, words binary"
     )
     references = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("source", "first", "words")).alias("blocks"))
-    ready = rows.where("doc_id IS NULL").unionByName(placed.join(references, "doc_id", "left"), allowMissingColumns=True)
+    ready = rows.where("doc_id IS NULL").unionByName(
+        placed.join(references, "doc_id", "left"), allowMissingColumns=True
+    )
     return ready.mapInArrow(parse, StructType([*rows.schema, *added]))
