@@ -3,7 +3,8 @@
 Unlabelled text is a mixture of good and bad, so the loss on bad text can be written as the loss on all text minus the
 good share of it. Training minimizes that unbiased risk and keeps the difference from going negative (Kiryo et al.,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator", NeurIPS 2017). The good share, or class prior, is
-estimated over the whole corpus by the best-bin rule (Garg et al., "Mixture Proportion Estimation and PU Learning", 2021).
+estimated over the whole corpus by the best-bin rule (Garg et al., "Mixture Proportion Estimation and PU Learning",
+2021).
 
 The features describe style rather than topic or language: kinds of characters, word lengths and repetition.
 """
@@ -32,7 +33,8 @@ _WORD_LENGTH_STEPS = [2, 4, 7, 13, 25]
 _REPEATED_GRAMS = [1, 2, 5]
 _FEATURES = len(_BYTE_KINDS) + len(_WORD_LENGTH_STEPS) + 2 * len(_REPEATED_GRAMS) + 3
 
-_SMALLEST_SPREAD = 0.02
+# However alike the trusted documents are, other good ones may differ this much in their shares and in their length.
+_SMALLEST_SPREAD = np.r_[np.full(_FEATURES - 1, 0.02), 0.75]
 _USUAL_SPREADS = 2
 _SCORE_BINS = 1000
 _STEPS, _LEARNING_RATE = 300, 0.05
@@ -170,8 +172,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn what good text is from `docs`, all taken as unlabelled, and the `doc_id`s among them that are `trusted`.
 
-    The weights are fitted on at most `sample_rows` of either set, drawn by a hash of the id. The prior, unless given, is
-    estimated from all documents. Only `text` enters a score. Trusted ids that are null, repeated or unknown change
+    The weights are fitted on at most `sample_rows` of either set, drawn by a hash of the id. The prior, unless given,
+    is estimated from all documents. Only `text` enters a score. Trusted ids that are null, repeated or unknown change
     nothing. With fewer than two trusted documents there is nothing to tell apart, and every text scores 0.99.
     """
 
