@@ -168,7 +168,9 @@ def _usable(rows: DataFrame, id_column: str, kind: str) -> DataFrame:
     """`(id, vector, length)`. A null, infinite or undefined component makes the length so, which the filter rejects."""
     typed = rows.select(F.col(id_column).cast("long").alias("id"), F.col("vector").cast(f"array<{kind}>"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    return typed.withColumn("length", F.sqrt(squares)).where(F.col("id").isNotNull() & (F.col("length") < _LONGEST[kind]))
+    return typed.withColumn("length", F.sqrt(squares)).where(
+        F.col("id").isNotNull() & (F.col("length") < _LONGEST[kind])
+    )
 
 
 def _shards_by_length(vectors: DataFrame, shard_rows: int) -> tuple[Column, np.ndarray]:
@@ -228,7 +230,9 @@ def top_inner_products(
         buckets = length_buckets(Vectors.of(candidates, width))
         for start in range(0, len(askers), _QUERIES_AT_ONCE):
             rows = slice(start, start + _QUERIES_AT_ONCE)
-            yield Search(Vectors.of(askers[rows], width), thresholds[rows], k, skip_own_id, coordinate_cosine).run(buckets)
+            yield Search(
+                Vectors.of(askers[rows], width), thresholds[rows], k, skip_own_id, coordinate_cosine
+            ).run(buckets)
 
     def seed(batches: Batches) -> Batches:
         for batch in filter(len, batches):
@@ -254,6 +258,8 @@ def top_inner_products(
     vector_tiles = stored.withColumn("shard", shard).where(F.col("shard") < reach)
     vector_tiles = vector_tiles.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
     tasks = min(max(reach * blocks, task_slots(spark)), 64 * task_slots(spark))
-    left, right = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (query_tiles, vector_tiles))
+    left, right = (
+        side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (query_tiles, vector_tiles)
+    )
     found = left.cogroup(right).applyInArrow(search_tile, f"query_id long, vec_id long, score {kind}")
     return top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")

@@ -109,7 +109,7 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, calibration_rows: int = 500) -> LanguageModel:
-    """Learn from rows `(text, lang)`, of at most 512 languages. Rows that lack either are skipped, other columns ignored.
+    """Learn up to 512 languages from rows `(text, lang)`. Rows that lack either are skipped, other columns ignored.
 
     N-grams are counted over all rows, repeated ones included, and every language weighs the same. The bits' scales and
     reliabilities come from at most `calibration_rows` per language. A model of no rows calls everything `und`.
@@ -139,10 +139,14 @@ def fit_language_model(labelled: DataFrame, calibration_rows: int = 500) -> Lang
         return pa.array(list(_margins(texts, log_odds)), pa.list_(pa.float64()))
 
     # A rough draw first spares most texts the scoring. The exact bound follows, and it treats copies as one text.
-    odds = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, max(size // calibration_rows // 2, 1))))
+    odds = F.create_map(
+        *(F.lit(x) for lang, size in sizes.items() for x in (lang, max(size // calibration_rows // 2, 1)))
+    )
     drawn = rows.withColumn("draw", F.xxhash64("text")).where(F.pmod("draw", odds[F.col("lang")]) == 0)
     scored = drawn.select("lang", "draw", margins_of("text").alias("margins")).dropDuplicates(["lang", "draw"])
-    sample = top_n(scored, ["lang"], ["draw"], calibration_rows).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    sample = top_n(scored, ["lang"], ["draw"], calibration_rows).toArrow().sort_by(
+        [("lang", "ascending"), ("draw", "ascending")]
+    )
     numbers = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
     agreement = pc.list_flatten(sample["margins"]).to_numpy().reshape(-1, code.shape[1]) * code[numbers]
     hits = np.ones(code.shape)

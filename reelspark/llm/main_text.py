@@ -4,7 +4,7 @@ See Wu, Li, Hu and Wu, "Web News Extraction via Path Ratios", CIKM 2013. The par
 from the root, and that path holds much text and punctuation in few places. Menus and comments spread little over many.
 
 1. Aggregate: unlinked characters, punctuation marks and containers per path.
-2. Fuse: a path's score is the geometric mean of its characters, its characters per container and its marks per container.
+2. Fuse: a path's score is the geometric mean of its characters, and its characters and marks per container.
 3. Smooth: scores flow to neighboring paths and fade at the edges of containers, so that headings, lists and quotations
    profit from the paragraphs around them.
 4. Threshold: the blocks of the paths that reach a share of the best score are the text.
@@ -24,7 +24,9 @@ from reelspark.llm.html_blocks import HEADINGS, Block, Element, page_blocks
 
 # Tags, roles and words in classes or ids that mark what surrounds an article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_SURROUNDING_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+_SURROUNDING_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
+)
 _SURROUNDING_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment commentlist
     comments consent cookie cookies copyright disqus foot footer gdpr login masthead menu modal nav navbar navigation

@@ -98,7 +98,9 @@ def language_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs, held_out = corpus_table(spark, corpus_dir, "documents"), _is_in_fold(0, 5)
     guess = fit_language_model(docs.where(~held_out)).predict("text").alias("guess")
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess)
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.ambiguous")
+    return guessed.select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.ambiguous"
+    )
 
 
 def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -112,7 +114,9 @@ def token_file_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: s
     folder, tokenizer = scratch_folder(spark, "tokens"), _tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
     write_token_files(corpus_table(spark, corpus_dir, "documents"), folder, tokenizer, end_id=0)
     n_tokens = (F.length("ids") / ID_TYPE.itemsize).cast("long")
-    return read_token_files(folder).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(folder).select(
+        "doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -129,6 +133,8 @@ def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | Non
 
 def repeated_passage_removal(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages of 20 words, and a digest of the words that it keeps."""
-    cleaned = remove_repeated_passages(corpus_table(spark, corpus_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
+    cleaned = remove_repeated_passages(
+        corpus_table(spark, corpus_dir, "documents").select("doc_id", "text"), REPEAT_WORDS
+    )
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

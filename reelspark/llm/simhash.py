@@ -51,7 +51,8 @@ def _simhashes(texts: list[bytes], shingle_words: int) -> np.ndarray:
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """`(doc_id, fingerprint)` for each row: the bits that are set in over half of its shingles' XXH64 hashes.
 
-    Only A to Z are lower-cased. A text shorter than a shingle is one shingle, and a null or blank one has fingerprint 0.
+    Only A to Z are lower-cased. A text shorter than a shingle is one shingle, and a null or blank one has fingerprint
+    0.
     """
 
     def fingerprint(batches: Batches) -> Batches:
@@ -68,7 +69,9 @@ class _Balls:
     def __init__(self, max_distance: int, fingerprints: int):
         self.max_distance = max_distance
         sizes = range(math.ceil(max_distance / 2) + 1)
-        flips = np.array([sum(1 << bit for bit in bits) for size in sizes for bits in combinations(range(64), size)], "u8")
+        flips = np.array(
+            [sum(1 << bit for bit in bits) for size in sizes for bits in combinations(range(64), size)], "u8"
+        )
         self.cell_bits = max(len(flips), fingerprints * len(flips) // _VARIANTS_PER_CELL).bit_length()
         self.flips = flips[np.argsort(self.cells(flips), kind="stable")]
         self.shifts, self.first_flip, self.flip_counts = np.unique(

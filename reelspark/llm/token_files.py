@@ -129,8 +129,8 @@ def write_token_files(
     """Encode each `text`, append `end_id`, and write the ids under `folder` in ascending order of `doc_id`.
 
     The files' names sort in that order too. A task starts a new file once one holds `ids_per_file`; documents are never
-    split. A null or empty text is the end id alone. Rows that share an id are all written, ordered by text. Rows without
-    an id have no place in the order and are left out. Other columns are ignored.
+    split. A null or empty text is the end id alone. Rows that share an id are all written, ordered by text. Rows
+    without an id have no place in the order and are left out. Other columns are ignored.
     """
     definition, path, plane_count = read_tokenizer(docs.sparkSession, tokenizer_path), folder.uri, PLANES[planes]
 

@@ -36,7 +36,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _BYTES_PER_RANGE = 4 << 20
 _ROWS_AT_ONCE = 256
 
-_INDEX = pa.schema({"package": pa.string(), "offset": pa.int64(), "length": pa.int64(), "url": pa.string(), "digest": pa.string()})
+_INDEX = pa.schema(
+    {"package": pa.string(), "offset": pa.int64(), "length": pa.int64(), "url": pa.string(), "digest": pa.string()}
+)
 _RECORDS = pa.schema(
     {
         "record_id": pa.string(),
@@ -117,8 +119,8 @@ def write_web_archives(
     """Write one record for each row `(page_id, url, html)` into packages under `folder`.
 
     Of equal payloads of at least `revisit_bytes`, that with the largest `page_id` is a response and the others are
-    revisits of it. Null HTML is an empty payload, a null or empty URL is `about:blank`, and what a header cannot hold is
-    percent-encoded. Rows without an id are responses. Repeated rows are written again. Other columns are ignored.
+    revisits of it. Null HTML is an empty payload, a null or empty URL is `about:blank`, and what a header cannot hold
+    is percent-encoded. Rows without an id are responses. Repeated rows are written again. Other columns are ignored.
     """
     path, crawled_at = folder.uri, (crawled_at or datetime.now(UTC)).astimezone(UTC)
 
@@ -132,7 +134,9 @@ def write_web_archives(
             yield pa.record_batch({"file": [name], "n_records": [records]})
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("content"))
+    rows = pages.select(
+        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("content")
+    )
     copies = rows.where(F.length("payload") >= revisit_bytes).groupBy("content")
     copies = copies.agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
     originals = materialize(copies.where("first_id < last_id").select("content", "last_id"), "originals")
@@ -156,7 +160,8 @@ def _index_entries(package: str) -> Iterator[dict]:
         for line in chain.from_iterable(member_lines(file, index) for index in indexes):
             if not line.startswith(b"!"):
                 entry = json.loads(line.split(b" ", 2)[2])
-                warc, offset, length = members[f"archive/{entry['filename']}"], int(entry["offset"]), int(entry["length"])
+                warc = members[f"archive/{entry['filename']}"]
+                offset, length = int(entry["offset"]), int(entry["length"])
                 if warc.method != STORED or offset + length > warc.size:
                     raise ValueError(f"{warc.name} in {package} is not stored as its index says.")
                 yield {**entry, "package": package, "offset": warc.start + offset, "length": length}
@@ -165,7 +170,8 @@ def _index_entries(package: str) -> Iterator[dict]:
 def read_record_index(packages: DataFrame) -> DataFrame:
     """`(package, offset, length, url, digest)` of every record. Only ZIP directories and indexes are read.
 
-    Packages of other writers work too. One that is damaged, has no index or has compressed its WARC members is an error.
+    Packages of other writers work too. One that is damaged, has no index or has compressed its WARC members is an
+    error.
     """
 
     def read(batches: Batches) -> Batches:
@@ -205,12 +211,16 @@ def read_records(index: DataFrame) -> DataFrame:
     def read(batches: Batches) -> Batches:
         for package, parts in sorted_groups(batches, "package"):
             with open_file(package) as file:
-                places = (place for part in parts for place in zip(part["length"].to_pylist(), part["offset"].to_pylist()))
+                places = (
+                    place for part in parts for place in zip(part["length"].to_pylist(), part["offset"].to_pylist())
+                )
                 for group in batched(places, _ROWS_AT_ONCE):
                     yield pa.RecordBatch.from_pylist([_parsed(file.read_at(*place)) for place in group], _RECORDS)
 
     byte_range = F.expr(f"offset DIV {_BYTES_PER_RANGE}")
-    ranges = index.select("package", "offset", "length").repartition(shuffle_width(index.sparkSession), "package", byte_range)
+    ranges = index.select("package", "offset", "length").repartition(
+        shuffle_width(index.sparkSession), "package", byte_range
+    )
     return ranges.sortWithinPartitions("package", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 

@@ -54,7 +54,7 @@ def _directory_place(file: pa.NativeFile) -> tuple[int, int, int]:
 
 
 def _widened(values: list[int], extra: bytes) -> list[int]:
-    """The values, with those too large for their field taken from the entry's ZIP64 field, which lists them in order."""
+    """The values, with those too large for their field taken from the ZIP64 field, which lists them in order."""
     while len(extra) >= 4:
         kind, size = struct.unpack_from("<HH", extra)
         if kind == _ZIP64_FIELD:

@@ -87,7 +87,9 @@ def test_sample_quality_is_right_on_labels_that_it_never_reads(spark, corpus_dir
 
 def test_sample_languages_are_right_on_the_held_out_fifth(spark, corpus_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(corpus_dir, "documents")}
-    guesses = dict(tuples(queries.language_predictions(spark, corpus_dir).where("held_out").select("doc_id", "lang_pred")))
+    guesses = dict(
+        tuples(queries.language_predictions(spark, corpus_dir).where("held_out").select("doc_id", "lang_pred"))
+    )
     assert guesses.keys() == {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0}
     assert mean(guess == truth[doc_id] for doc_id, guess in guesses.items()) >= 0.98
 

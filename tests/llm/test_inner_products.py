@@ -36,7 +36,9 @@ def test_integer_scores_are_exact_with_ties_copies_and_unusable_rows(spark, coor
     queries = dict([*list(vectors.items())[::25], *list(vectors.items())[-5:]])
     unusable = [(None, [99, 99]), (-1, None), (-2, [99, None]), (-3, [2**62])]
     sides = ([*rows.items(), *list(rows.items())[:30], *unusable] for rows in (queries, vectors))
-    found = _search(spark, "long", *sides, 5, skip_own_id=True, coordinate_cosine=coordinate_cosine, values_per_task=300)
+    found = _search(
+        spark, "long", *sides, 5, skip_own_id=True, coordinate_cosine=coordinate_cosine, values_per_task=300
+    )
     assert_rows(found, _brute_force(queries, vectors, 5, True))
 
 

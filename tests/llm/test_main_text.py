@@ -41,7 +41,8 @@ LAYOUTS = {
         {"".join(f'<div class="c">{text}</div>' for text in _TEXTS)}</div>{_chatter('<div class="d">{}</div>')}""",
     "sections": f"""<article><h1>Title</h1><p>{_TEXTS[0]}</p><section><h2>{_TEXTS[1]}</h2><p>{_TEXTS[2]}</p></section>
         <div class="more"><blockquote><p>{_TEXTS[3]}</p></blockquote></div></article>""",
-    "all inside a form": f"""<form><nav>{_LINKS}</nav><div><h1>Title</h1>{_PARAGRAPHS.replace("</p>", "")}</div></form>""",
+    "all inside a form": f"""<form><nav>{_LINKS}</nav><div><h1>Title</h1>
+        {_PARAGRAPHS.replace("</p>", "")}</div></form>""",
 }
 
 
@@ -62,7 +63,8 @@ def test_markup_references_and_white_space():
 
 def test_no_markup_is_too_broken():
     rng = random.Random(13)
-    parts = "< > </ <p> </p> <li> <td> </table> <b> </b> <a\thref> <svg> </svg> <![ <!-- --> & &# ' \x00 text. <h1>".split(" ")
+    parts = "< > </ <p> </p> <li> <td> </table> <b> </b> <a\thref> <svg> </svg> <h1>".split(" ")
+    parts += ["<![", "<!--", "-->", "&", "&#", "'", "\x00", "text."]
     for page in ["&#" + "9" * 5000, *("".join(rng.choices(parts, k=40)) for _ in range(1000))]:
         assert all(block == " ".join(block.split()) != "" for block in content_blocks(page))
     assert content_blocks("<div><span>" * 20_000 + "Deep, down.") == ["Deep, down."]

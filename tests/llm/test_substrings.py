@@ -39,7 +39,9 @@ def test_removal_matches_brute_force_and_factors_point_to_equal_words(spark, win
     assert {row["doc_id"]: (row["text"] or "").encode().split() for row in cleaned} == _kept_words(texts, window)
     for row in cleaned:
         words = (texts[row["doc_id"]] or "").encode().split()
-        assert (row["n_words"], row["n_removed"]) == (len(words), len(words) - len((row["text"] or "").encode().split()))
+        assert (row["n_words"], row["n_removed"]) == (
+            len(words), len(words) - len((row["text"] or "").encode().split())
+        )
         assert row["n_removed"] or row["text"] == texts[row["doc_id"]]
         for start, length, source_id, source_start in map(dict.values, row["factors"]):
             assert length >= window and (source_id, source_start) < (row["doc_id"], start)

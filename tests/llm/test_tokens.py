@@ -98,7 +98,9 @@ def test_every_id_is_packed_once_with_little_padding_whatever_the_layout(spark,
     pieces, tokenizer = tuples(packed), Tokenizer.from_file(path)
 
     encoded = [(doc_id, _encode(tokenizer, text, 1)) for doc_id, text in rows]
-    cut = [(doc_id, at, ids[at : at + window], len(ids)) for doc_id, ids in encoded for at in range(0, len(ids), window)]
+    cut = [
+        (doc_id, at, ids[at : at + window], len(ids)) for doc_id, ids in encoded for at in range(0, len(ids), window)
+    ]
     assert_rows([(doc_id, start, _ids(ids), total) for doc_id, start, _, ids, total, *_ in pieces], cut)
     sequences = defaultdict(list)
     for _, _, length, ids, _, sequence, offset in sorted(pieces, key=lambda piece: piece[5:]):

@@ -57,7 +57,9 @@ def test_pages_come_back_whole_and_copies_are_stored_once(spark, folder):
 
     packages = [zipfile.ZipFile(path) for path in Path(folder.path).glob("*.wacz") if zipfile.is_zipfile(path)]
     assert len(packages) > 3 and not any(package.testzip() for package in packages)
-    assert sum(gzip.decompress(package.read("archive/data.warc.gz")).count(copied.encode()) for package in packages) == 3
+    assert sum(
+        gzip.decompress(package.read("archive/data.warc.gz")).count(copied.encode()) for package in packages
+    ) == 3
 
 
 def test_a_package_of_another_writer_is_read_unless_its_records_are_deflated(spark, tmp_path):
