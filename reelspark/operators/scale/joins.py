@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.operators.scale.ranking import ordered_list
+
+_KEYS_PER_FILTER_WORD = 2
+_MOST_FILTER_WORDS = 1 << 21
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that holds a bounded number of rows per key.
@@ -21,6 +26,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
+def may_be_among(key_hash: Column, hashes: DataFrame, expected_keys: int) -> Column:
+    """A test that passes every value of the only column of `hashes`, and about one in thirty others.
+
+    It spares a join the shuffle of most rows without a partner. The bits behind it go to every task and never exceed
+    16 MB; beyond four million keys the test lets more rows pass instead.
+    """
+    words = min(expected_keys // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(value, 6), F.lit(words)).cast("int"), value.bitwiseAND(63).cast("int")
+
+    word, bit = word_and_bit(F.col(hashes.columns[0]))
+    marks = hashes.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    marks = marks.union(hashes.sparkSession.range(0, words, 1, 1).select("id", F.lit(0)))
+    bitmap = marks.groupBy("word").agg(F.bit_or("bits").alias("bits")).agg(ordered_list("bits", "word"))
+    word, bit = word_and_bit(key_hash)
+    return F.getbit(F.get(bitmap.scalar(), word), bit) == 1
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, key: str, most_keys: int = 1_000) -> DataFrame:
     """`table` with at least its rows for the keys of `batch`. The keys of a small batch are pushed into the scan."""
     keys = [row[0] for row in batch.select(key).distinct().take(most_keys + 1)]

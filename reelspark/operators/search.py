@@ -12,7 +12,7 @@ from reelspark.functions.content import SEARCH_EVENTS, TITLE_TYPES, content_type
 from reelspark.functions.text import normalized
 from reelspark.operators.catalog import CATALOG_KEY
 from reelspark.operators.requests import is_valid
-from reelspark.operators.scale.joins import lookup, lookup_flagged
+from reelspark.operators.scale.joins import lookup, lookup_flagged, may_be_among
 from reelspark.operators.scale.ranking import first_per_key, top_n_distinct
 from reelspark.session import shuffle_width
 from reelspark.sources.scratch import materialize
@@ -42,12 +42,14 @@ def _occurrences(queries: DataFrame, catalog: DataFrame, *, anywhere: bool) -> D
     A query's anchor is its longest beginning whose length is a power of two. A title offers its substrings of just
     those few lengths. Where one is an anchor, it is extended to the lengths of that anchor's queries and looked up
     among them in full. Both joins are many-to-one, so the work per title does not grow with the number of queries.
+    Most substrings are dropped by a bit filter of the anchors before anything is shuffled.
     """
     asked = materialize(queries.select(*QUERY).distinct(), "queries")
     asked = asked.withColumn("size", _anchor_length(F.length("query")))
     anchors = asked.groupBy(F.left("query", "size").alias("anchor"), "content_type")
     anchors = anchors.agg(F.collect_set(F.length("query")).alias("lengths"))
 
+    is_likely = may_be_among(F.xxhash64("anchor"), asked.select(F.xxhash64(F.left("query", "size"))), asked.count())
     titles = catalog.select(*CATALOG_KEY, "title").repartition(shuffle_width(catalog.sparkSession), "imdb_id")
     last_start = F.length("text") - F.col("size") + 1
     places = (
@@ -55,10 +57,12 @@ def _occurrences(queries: DataFrame, catalog: DataFrame, *, anywhere: bool) -> D
         .withColumn("size", F.explode(asked.agg(F.collect_set("size")).scalar()))
         .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)) if anywhere else F.lit(1))
+        .withColumn("anchor", F.substring("text", "start", "size"))
+        .where(is_likely)
         .select(
             *CATALOG_KEY,
             F.when(F.col("start") == 1, F.length("text")).alias("whole_length"),
-            F.substring("text", "start", "size").alias("anchor"),
+            "anchor",
             F.substring("text", "start", 2 * F.col("size") - 1).alias("reach"),
         )
     )
