@@ -109,7 +109,9 @@ def _query(run: Run) -> DataFrame:
     return all_queries()[run.args.name](run.spark, run.args.archive)
 
 
-@command("load-catalog", "--warehouse", "--content-type", "--input", "--output", "--table", "--single-file", "--single-line")
+@command(
+    "load-catalog", "--warehouse", "--content-type", "--input", "--output", "--table", "--single-file", "--single-line"
+)
 def _load_catalog(run: Run) -> None:
     """Clean a CSV delivery of movies or series, upsert it into the catalog and publish its exports."""
     kind, warehouse = run.args.content_type, run.warehouse

@@ -46,7 +46,7 @@ _PART = ["region", "part"]
 
 @dataclass(frozen=True)
 class CellIndex:
-    """`regions` holds each region's center, how many `probes` regions a question visits and what `share` of their cells.
+    """`regions` holds the centers, how many regions a question `probes`, and what `share` of their cells.
 
     `members` holds `(region, part, cell, neighbor_id, embedding)`. A region too large for one task has several parts.
     """
@@ -76,7 +76,9 @@ def _sample(offers: DataFrame, size: int, seed: int) -> DataFrame:
 
 def _region_centers(offers: DataFrame, count: int, regions: int) -> np.ndarray:
     centers = directions_of(_sample(offers, regions, seed=0).toArrow()["embedding"])
-    training = offers.where(F.pmod(F.xxhash64("neighbor_id"), F.lit(math.ceil(count / regions / _SAMPLE_PER_REGION))) == 0)
+    training = offers.where(
+        F.pmod(F.xxhash64("neighbor_id"), F.lit(math.ceil(count / regions / _SAMPLE_PER_REGION))) == 0
+    )
     for _ in range(_REGION_ROUNDS):
         by_region = training.withColumn("region", _each_near_region(centers.copy(), 1)).groupBy("region")
         for region, total in by_region.agg(Summarizer.sum(array_to_vector("embedding"))).collect():
@@ -125,11 +127,13 @@ def _visit(visitors: DataFrame, members: DataFrame, width: int, search, schema:
     side = tile_side(members.sparkSession, _VALUES_PER_PART // width)
     blocks = visitors.groupBy("region").agg(F.ceil(F.count("*") / side).alias("blocks"))
     parts = members.select(*_PART).distinct().join(blocks, "region")
-    return visit_shards(visitors.join(parts, "region"), lookup(members, parts, _PART, "inner"), _PART, "asker", search, schema)
+    return visit_shards(
+        visitors.join(parts, "region"), lookup(members, parts, _PART, "inner"), _PART, "asker", search, schema
+    )
 
 
 def _calibrated(offers: DataFrame, members: DataFrame, centers: np.ndarray, k: int, recall: float) -> tuple[int, float]:
-    """The cheapest `(probes, share)` with which a sample of questions meets the `recall` share of its true neighbors."""
+    """The cheapest `(probes, share)` with which sampled questions meet the `recall` share of their true neighbors."""
 
     def needs(wanted: pa.Table, rows: pa.Table) -> pa.Table:
         part, asked, each = _Part(rows), directions_of(wanted["embedding"]), np.arange(len(wanted))
@@ -138,18 +142,24 @@ def _calibrated(offers: DataFrame, members: DataFrame, centers: np.ndarray, k: i
         to_regions, to_cells = asked @ centers.T, asked @ part.centers.T
         own_cells = to_cells[each, np.searchsorted(part.bounds, places, "right") - 1]
         probes = (to_regions >= to_regions[each, wanted["region"].to_numpy(), None]).sum(1)
-        return pa.table({"probes": probes, "share": ((to_cells >= own_cells[:, None]).sum(1) - 0.99) / len(part.centers)})
+        return pa.table(
+            {"probes": probes, "share": ((to_cells >= own_cells[:, None]).sum(1) - 0.99) / len(part.centers)}
+        )
 
     askers = _sample(offers, _CALIBRATION_QUESTIONS, seed=1).toDF("asker", "embedding")
     found = TiledSearch("asker", ["neighbor_id"], dense_cosines, k + 1).across(askers, offers)
     truth = top_n(found.where("asker != neighbor_id"), ["asker"], by_score("neighbor_id"), k).join(askers, "asker")
     truth = materialize(members.select("neighbor_id", *_PART).join(F.broadcast(truth), "neighbor_id"), "true-neighbors")
-    sides = (side.withColumn("blocks", F.lit(1)) for side in (truth, members.join(F.broadcast(truth), _PART, "left_semi")))
+    sides = (
+        side.withColumn("blocks", F.lit(1)) for side in (truth, members.join(F.broadcast(truth), _PART, "left_semi"))
+    )
     needed = visit_shards(*sides, _PART, "asker", needs, "probes long, share double").toArrow()
     probes, shares = needed["probes"].to_numpy(), needed["share"].to_numpy()
     enough = max(math.ceil(recall * len(needed)), 1)
     options = ((int(count), np.sort(shares[probes <= count])) for count in np.unique(probes))
-    return min(((count, met[enough - 1]) for count, met in options if len(met) >= enough), key=math.prod, default=(1, 1.0))
+    return min(
+        ((count, met[enough - 1]) for count, met in options if len(met) >= enough), key=math.prod, default=(1, 1.0)
+    )
 
 
 def build_cell_index(stored: DataFrame, k: int = NEIGHBORS, recall: float = 0.88) -> CellIndex:
@@ -164,12 +174,18 @@ def build_cell_index(stored: DataFrame, k: int = NEIGHBORS, recall: float = 0.88
     regions = min(math.ceil(math.sqrt(count / _CELL_VECTORS)), _MOST_CENTER_VALUES // width)
     centers = _region_centers(offers, count, regions)
     placed = materialize(offers.withColumn("region", _each_near_region(centers, 1)), "regions")
-    sizes = placed.groupBy("region").agg(F.ceil(F.count("*") / tile_side(spark, _VALUES_PER_PART // width)).alias("parts"))
-    placed = lookup(placed, sizes, ["region"]).withColumn("part", F.pmod(F.xxhash64("neighbor_id"), "parts").cast("int"))
+    sizes = placed.groupBy("region").agg(
+        F.ceil(F.count("*") / tile_side(spark, _VALUES_PER_PART // width)).alias("parts")
+    )
+    placed = lookup(placed, sizes, ["region"]).withColumn(
+        "part", F.pmod(F.xxhash64("neighbor_id"), "parts").cast("int")
+    )
     members = materialize(placed.groupBy(*_PART).applyInArrow(_with_cells, CELL_MEMBERS), "cells")
     probes, share = _calibrated(offers, members, centers, k, recall)
     table = pa.table({"region": np.arange(regions), "center": as_lists(centers)})
-    return CellIndex(spark.createDataFrame(table).withColumns({"probes": F.lit(probes), "share": F.lit(float(share))}), members)
+    return CellIndex(
+        spark.createDataFrame(table).withColumns({"probes": F.lit(probes), "share": F.lit(float(share))}), members
+    )
 
 
 def search_cell_index(questions: DataFrame, index: CellIndex, k: int = NEIGHBORS) -> DataFrame:

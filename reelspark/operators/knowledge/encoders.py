@@ -94,7 +94,9 @@ def onnx_encoder(folder: str, window: int = 512, windows_per_call: int = 32) ->
                     part.pad(len(parts[-1]))
                 inputs = {name: np.array([getattr(part, field) for part in parts]) for name, field in _INPUTS.items()}
                 states = model.run(None, {name: inputs[name] for name in wanted})[0]
-                np.add.at(vectors[:, : states.shape[2]], list(rows), np.einsum("wt,wtd->wd", inputs["attention_mask"], states))
+                np.add.at(
+                    vectors[:, : states.shape[2]], list(rows), np.einsum("wt,wtd->wd", inputs["attention_mask"], states)
+                )
             yield as_lists(unit_rows(vectors))
 
     return Encoder(f"onnx:{Path(folder).name}", lambda rows, text: rows.withColumn("embedding", embed(text)))

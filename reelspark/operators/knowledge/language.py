@@ -19,7 +19,8 @@ MODEL_SETTING = "spark.reelspark.languageModel"
 class LanguageModel:
     """`load` is called once per task and returns a function from a prompt to its reply.
 
-    A call that raises, or whose reply is empty or unreadable, is repeated after a pause that starts at `backoff_s` and doubles.
+    A call that raises, or whose reply is empty or unreadable, is repeated after a pause that starts at `backoff_s` and
+    doubles.
     """
 
     load: Callable[[], Callable[[str], str]]
@@ -32,7 +33,9 @@ def configured_model(spark: SparkSession) -> LanguageModel | None:
     return LanguageModel(lambda: resolve_name(name)()) if name else None
 
 
-def _ask(generate: Callable[[str], str], read: Callable[[str], str], prompt: str, attempts: int, backoff_s: float) -> tuple:
+def _ask(
+    generate: Callable[[str], str], read: Callable[[str], str], prompt: str, attempts: int, backoff_s: float
+) -> tuple:
     error = None
     for attempt in range(1, attempts + 1):
         if error:

@@ -94,7 +94,8 @@ def shard_count(chunks: DataFrame) -> int:
 def inverted_index(chunks: DataFrame, shards: int) -> DataFrame:
     """The index of rows `(chunk_id, buckets, weights)`."""
     shard = F.pmod(F.xxhash64("chunk_id"), F.lit(shards)).cast("int").alias("shard")
-    return chunks.select(shard, "chunk_id", "buckets", "weights").groupBy("shard").applyInArrow(shard_postings, POSTINGS)
+    dealt = chunks.select(shard, "chunk_id", "buckets", "weights")
+    return dealt.groupBy("shard").applyInArrow(shard_postings, POSTINGS)
 
 
 def search_postings(vectors: DataFrame, index: DataFrame, shards: int, k: int) -> DataFrame:

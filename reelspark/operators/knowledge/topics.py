@@ -66,7 +66,7 @@ def _rarity_by_slot(rarities: DataFrame) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The `rarities` of at most 2 ** 20 hashed terms, and the directions of the `topics` with their share of a cosine."""
+    """The `rarities` of at most 2 ** 20 hashed terms, and the `topics` with their share of a cosine."""
 
     rarities: DataFrame
     topics: DataFrame
@@ -131,7 +131,9 @@ def train_topic_model(rows: DataFrame, text: str, topics: int = _MOST_TOPICS, to
         together[place] = row.toArray()
     # The strongest direction is what all texts have in common, and tells none apart.
     directions = np.linalg.eigh(together).eigenvectors.T[-2::-1][:topics]
-    table = pa.table({"topic": np.arange(topics), "direction": as_lists(directions), "share": np.full(topics, topic_share)})
+    table = pa.table(
+        {"topic": np.arange(topics), "direction": as_lists(directions), "share": np.full(topics, topic_share)}
+    )
     return TopicModel(rarities, spark.createDataFrame(table))
 
 

@@ -48,7 +48,7 @@ def visit_shards(
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call `search` with the askers of each shard of an index and with that whole shard, which `keys` name on both sides.
+    """Call `search` with the askers of each shard of an index and that whole shard, which `keys` name on both sides.
 
     Both sides also say into how many `blocks` the shard's askers are dealt, each of which gets a task of its own.
     """
@@ -57,8 +57,12 @@ def visit_shards(
     blocks = F.col("blocks").cast("long")
     askers = askers.withColumn("blocks", F.pmod(F.xxhash64(asker_id), blocks))
     shards = shards.toDF(*shards.columns).withColumn("blocks", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    left, right = (side.repartition(shuffle_width(spark), *keys, "blocks").groupBy(*keys, "blocks") for side in (askers, shards))
-    return left.cogroup(right).applyInArrow(lambda some, shard: search(some, shard) if some and shard else nothing, schema)
+    left, right = (
+        side.repartition(shuffle_width(spark), *keys, "blocks").groupBy(*keys, "blocks") for side in (askers, shards)
+    )
+    return left.cogroup(right).applyInArrow(
+        lambda some, shard: search(some, shard) if some and shard else nothing, schema
+    )
 
 
 @dataclass(frozen=True)

@@ -66,7 +66,7 @@ def _takes_without_choice(moves: DataFrame, split: bool) -> DataFrame:
 
 
 def _takes_id_by_id(moves: DataFrame, ids: int) -> Iterator[DataFrame]:
-    """A shelf's smallest id gets every delete that finds it there, whatever the others do. The rest pass to the next."""
+    """A shelf's smallest id gets every delete that finds it there, whatever the others do. The rest pass on."""
     for _ in range(ids):
         smallest = moves.groupBy(*SHELF).agg(F.min("imdb_id").alias("only_id")).where("only_id IS NOT NULL")
         moves = materialize(lookup(moves, smallest, SHELF, "inner"), "shelf-moves")

@@ -72,7 +72,8 @@ FROM (SELECT *, {normalized("user_id")} AS account FROM ({_TIMED_EVENTS})) WHERE
 
 USER_VISITS = f"""
 WITH marked AS (
-    SELECT *, happened_at > lag(happened_at) OVER (PARTITION BY account ORDER BY happened_at) + INTERVAL 30 MINUTES AS opens
+    SELECT *, happened_at > lag(happened_at) OVER (PARTITION BY account ORDER BY happened_at) + INTERVAL 30 MINUTES
+                  AS opens
     FROM (SELECT *, {normalized("user_id")} AS account FROM ({_TIMED_EVENTS})) WHERE account NOT IN ('', 'anonymous')
 )
 SELECT account, min(happened_at) AS started_at, max(happened_at) AS ended_at, count(*) AS event_count,

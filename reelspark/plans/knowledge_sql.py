@@ -120,7 +120,9 @@ WHERE NOT EXISTS (
 """
 
 CHAT_PEOPLE_TITLES = f"""
-WITH people AS (SELECT *, count(*) OVER (PARTITION BY request_id) AS asked FROM ({NAMED_ENTITIES}) WHERE kind = 'person')
+WITH people AS (
+    SELECT *, count(*) OVER (PARTITION BY request_id) AS asked FROM ({NAMED_ENTITIES}) WHERE kind = 'person'
+)
 SELECT request_id, content_type, imdb_id, title,
        coalesce(list(entity ORDER BY entity) FILTER (field = 'director'), []) AS directed_by,
        coalesce(list(entity ORDER BY entity) FILTER (field = 'actors'), []) AS starring,

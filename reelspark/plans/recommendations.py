@@ -56,7 +56,7 @@ def interactions_import(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def interactions_rejected(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The interaction lines that no import accepts, with the field that failed. Those of unknown types reach no file."""
+    """The interaction lines that no import accepts, those of unknown types included, with the field that failed."""
     inputs = Inputs(spark, archive_dir)
     misdirected = inputs.table("interactions").where(~is_content_type(F.col("content_type")))
     misdirected = rejected_interactions(misdirected.replace("", None, ["user_id", "item_id", "epoch_s"]))

@@ -23,11 +23,13 @@ FROM interactions i WHERE failed_field IS NOT NULL
 """
 
 RECOMMENDER_CATALOG_REFRESH = f"""
+WITH older AS ({catalog_of_lines("NOT is_newest")}), newest AS ({catalog_of_lines("is_newest")}),
+refreshed AS (FROM newest UNION ALL FROM older ANTI JOIN newest USING (content_type, imdb_id))
 SELECT content_type, item_id,
        CASE WHEN o.title IS NULL THEN 'added' WHEN n.title IS NULL THEN 'removed'
             WHEN n.title <> o.title OR n.genres <> o.genres THEN 'changed' ELSE 'unchanged' END AS refresh_action,
        n.title, n.genres
-FROM ({items_of(CATALOG)}) n FULL JOIN ({items_of(catalog_of_lines("NOT is_newest"))}) o USING (content_type, item_id)
+FROM ({items_of("FROM refreshed")}) n FULL JOIN ({items_of("FROM older")}) o USING (content_type, item_id)
 """
 
 INTERACTIONS_RECORD = f"""

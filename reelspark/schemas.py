@@ -134,7 +134,9 @@ ENTITIES = record(**texts("kind", "entity"))
 ENTITY_LINKS = record(**texts("chunk_id", "kind", "entity"), mentions=INT)
 CHAMPIONS = record(bucket=INT, chunk_id=TEXT, buckets=T.ArrayType(INT), weights=T.ArrayType(DOUBLE))
 UNREAD_CHUNKS = record(**texts("chunk_id", "error"))
-POSTINGS = record(shard=INT, bucket=INT, members=T.ArrayType(INT), weights=T.ArrayType(DOUBLE), chunk_ids=T.ArrayType(TEXT))
+POSTINGS = record(
+    shard=INT, bucket=INT, members=T.ArrayType(INT), weights=T.ArrayType(DOUBLE), chunk_ids=T.ArrayType(TEXT)
+)
 TERM_RARITIES = record(slot=LONG, rarity=DOUBLE)
 TOPICS = record(topic=INT, direction=T.ArrayType(FLOAT), share=DOUBLE)
 EMBEDDED_CHUNKS = record(

@@ -135,7 +135,9 @@ class Versions:
         try:
             marker.create_file(" ".join([*names, folder.name]) + "\n")
         except FileExistsError as error:
-            raise ConcurrentWrite(f"Another job has written to {self.root.path} meanwhile; run this one again") from error
+            raise ConcurrentWrite(
+                f"Another job has written to {self.root.path} meanwhile; run this one again"
+            ) from error
 
     def in_use(self) -> bool:
         """Whether the root holds versions, finished or not, rather than plain files."""
@@ -146,8 +148,8 @@ class Table:
     """Rows that are replaced as a whole or appended to.
 
     A write that names its `batch` happens at most once, which makes a replayed micro-batch harmless. A write costs only
-    its own rows. Beyond `max_layers` of them the changes are folded into one, and the whole table is rewritten only once
-    they have grown to a good part of its size.
+    its own rows. Beyond `max_layers` of them the changes are folded into one, and the whole table is rewritten only
+    once they have grown to a good part of its size.
     """
 
     def __init__(self, root: Location, schema: T.StructType, max_layers: int = 256):
@@ -204,7 +206,8 @@ class Table:
 class KeyedTable(Table):
     """A table in which a write replaces or deletes the rows of the keys that it names, and keeps all others.
 
-    Readers lay the changes over the last full version. Folded files are sorted by key, so a filter on it skips most pages.
+    Readers lay the changes over the last full version. Folded files are sorted by key, so a filter on it skips most
+    pages.
     """
 
     def __init__(self, root: Location, schema: T.StructType, keys: Sequence[str], max_layers: int = 16):

@@ -78,7 +78,10 @@ def test_interleaved_changes_act_like_one_request_at_a_time(spark, stocked):
 def test_a_crowded_title_with_several_ids_is_not_played_in_one_task(spark, stocked, monkeypatch):
     rng = random.Random(26)
     hot = {"requested_at": at(), "content_type": "movies", "email": "hot", "title": "A B"}
-    changes = [{**hot, "seq": seq, "op": rng.choice(["add", "delete"]), "imdb_id": rng.choice(["t1", "t4"])} for seq in range(450)]
+    changes = [
+        {**hot, "seq": seq, "op": rng.choice(["add", "delete"]), "imdb_id": rng.choice(["t1", "t4"])}
+        for seq in range(450)
+    ]
     changes += [change for change in CHANGES if change["email"] != "hot"]
     monkeypatch.setattr(shelves, "_takes_with_choice", played := Mock(wraps=shelves._takes_with_choice))
     with settings(spark, {SMALL_GROUP_SETTING: 1}):

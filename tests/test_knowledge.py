@@ -140,7 +140,9 @@ def test_sync_ends_where_a_full_ingestion_would_and_then_finds_nothing(spark, wa
 
 
 def test_a_mention_inside_a_longer_one_names_nothing(spark):
-    known = [("title", "war"), ("genre", "war"), ("title", "ann lee at war"), ("person", "ann lee"), ("title", "war now")]
+    known = [
+        ("title", "war"), ("genre", "war"), ("title", "ann lee at war"), ("person", "ann lee"), ("title", "war now")
+    ]
     questions = chat_questions(spark, ["Ann Lee at War, now!", "ANN-LEE at war or war?", "Ánn Lee"])
     named = entities.named_entities(retrieval.distinct_questions(questions), frame(spark, ENTITIES, known))
     expected = [(0, *known[2]), (0, *known[4]), (1, *known[2]), (1, *known[0]), (1, *known[1])]
@@ -163,7 +165,9 @@ def test_suggestions_match_a_comparison_with_all_titles(spark, tmp_path, common_
     sources = materialize(entities.entity_sources(inputs.catalog()), "sources")
     named = materialize(entities.named_entities(retrieval.distinct_questions(inputs.questions()), sources), "named")
     found = credits.title_suggestions(named, sources, inputs.catalog(), common_above=common_above)
-    assert_rows(retrieval.for_requests(inputs.questions(), found), run_sql(knowledge_sql.CHAT_TITLE_SUGGESTIONS, tmp_path))
+    assert_rows(
+        retrieval.for_requests(inputs.questions(), found), run_sql(knowledge_sql.CHAT_TITLE_SUGGESTIONS, tmp_path)
+    )
 
 
 def test_corpus_is_the_csv_files_under_its_folder_with_the_last_line_per_title(folder, tmp_path):

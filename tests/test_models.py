@@ -116,7 +116,9 @@ def test_saved_semantic_index_answers_later_questions_on_its_own(spark, ingested
     questions = chat_questions(spark, ["A dry SEASON?", "???", "harbor"])
     hits = retrieval.for_requests(questions, jobs.semantic_sources(Warehouse(ingested.root), questions))
     first_words = F.substring("chunk_text", 8, 3)
-    assert_rows(hits.select("request_id", "rank", first_words), [(0, 1, "Dry"), (0, 2, "Gla"), (2, 1, "Gla"), (2, 2, "Dry")])
+    assert_rows(
+        hits.select("request_id", "rank", first_words), [(0, 1, "Dry"), (0, 2, "Gla"), (2, 1, "Gla"), (2, 2, "Dry")]
+    )
 
 
 def test_sample_semantic_index_is_exact_and_finds_more_names_than_term_counts(spark, data_dir, warehouse):
@@ -132,7 +134,13 @@ def test_sample_semantic_index_is_exact_and_finds_more_names_than_term_counts(sp
 def test_quoted_answers_use_everything_that_a_question_names(spark, warehouse):
     casts = ["Ann Lee, Bo Ray", *["Ann Lee"] * 4, *["Cy Dow"] * 30]
     movies = [
-        {"line_no": n, "imdb_id": f"m{n:02d}", "title": f"Reel{n}", "actors": cast, "genre": "Noir" if n % 33 == 1 else None}
+        {
+            "line_no": n,
+            "imdb_id": f"m{n:02d}",
+            "title": f"Reel{n}",
+            "actors": cast,
+            "genre": "Noir" if n % 33 == 1 else None,
+        }
         for n, cast in enumerate(casts)
     ]
     store_titles(warehouse, {"movies": frame(spark, RAW_MOVIES, [*movies, {**MOVIES[1], "line_no": 99}])})
@@ -147,7 +155,9 @@ def test_quoted_answers_use_everything_that_a_question_names(spark, warehouse):
         "???": chat.NOTHING_FOUND,
     }
     answers = chat.chat_answers(chat_questions(spark, openings), warehouse.catalog(), jobs.stored_knowledge(warehouse))
-    for (_, answer), opening in zip(sorted(tuples(answers.select("request_id", "answer"))), openings.values(), strict=True):
+    for (_, answer), opening in zip(
+        sorted(tuples(answers.select("request_id", "answer"))), openings.values(), strict=True
+    ):
         assert answer[: len(opening)] == opening
 
 

@@ -155,7 +155,9 @@ def test_walk_counts_whole_histories_of_any_length(spark, shape):
 def test_full_training_stays_exact_with_more_than_64_long_histories(spark):
     rng, ids = random.Random(24), [f"tt{number}" for number in range(400)]
     seen = [(f"u{user}", item) for user in range(70) for item in rng.sample(ids, 260)]
-    expected = [("movies", item, *entry) for item, ranked in Audiences(seen, {}).neighbors(10).items() for entry in ranked]
+    expected = [
+        ("movies", item, *entry) for item, ranked in Audiences(seen, {}).neighbors(10).items() for entry in ranked
+    ]
     trained = cold_start.complete_neighbors(*_frames(spark, seen, {}))
     assert_rows(trained.drop("score"), [row[:-1] for row in expected])
 
@@ -166,7 +168,11 @@ def test_accepted_and_rejected_interactions_add_up(spark, tmp_path):
     assert_rows(plans.interactions_import(spark, archive), [("movies", "u", "a", 1)])
     assert_rows(
         plans.interactions_rejected(spark, archive),
-        [("series", None, "a", "1", "user_id"), ("movie", "u", None, "2", "content_type"), ("", "u", "b", "x", "content_type")],
+        [
+            ("series", None, "a", "1", "user_id"),
+            ("movie", "u", None, "2", "content_type"),
+            ("", "u", "b", "x", "content_type"),
+        ],
     )
 
 
