@@ -1,9 +1,9 @@
 """An inverted index of sparse vectors without negative weights, and exact search through it.
 
 The chunks are dealt into shards, each with its own lists, so no list outgrows a task. Search follows MaxScore (Turtle
-and Flood, "Query Evaluation: Strategies and Optimizations", 1995). A question reads its most telling lists first, and
-stops once the largest weights of the remaining lists cannot lift a new chunk to its k-th best score so far. Only the
-chunks that can still reach that score are completed.
+and Flood, "Query Evaluation: Strategies and Optimizations", 1995). A question adds up the lists of its rare buckets,
+and the whole scores of the leading chunks set a bar. The common buckets are then looked up only for the chunks that
+their largest weights could still lift to that bar.
 """
 
 import math
@@ -25,6 +25,8 @@ _QUESTIONS_PER_BLOCK = 1 << 17
 _QUESTIONS_WORTH_A_TASK = 256
 # The bucket of the row that lists a shard's chunk ids, to which the members of all other rows point.
 _DIRECTORY = -1
+# A bucket is common if more than this share of a shard has it.
+_COMMON_SHARE = 0.25
 _TIE_MARGIN = 2 / SCORE_STEPS
 
 
@@ -52,38 +54,39 @@ class Shard:
     def __init__(self, postings: pa.Table):
         postings = postings.sort_by("bucket")
         self.chunk_ids = postings["chunk_ids"][0].values
-        self.sums, self.completed = np.zeros(len(self.chunk_ids)), 0
-        self.lists = {}
+        self.rare, self.common, self.completed = {}, {}, 0
         for bucket, members, weights in zip(*postings.slice(1).select(["bucket", "members", "weights"]).columns):
-            weights = weights.values.to_numpy()
-            self.lists[bucket.as_py()] = members.values.to_numpy().astype(np.int64), weights, weights.max()
+            members, weights = members.values.to_numpy().astype(np.int64), weights.values.to_numpy()
+            if len(members) <= _COMMON_SHARE * len(self.chunk_ids):
+                self.rare[bucket.as_py()] = members, weights
+            else:
+                self.common[bucket.as_py()] = weights.max(), np.bincount(members, weights, len(self.chunk_ids))
 
     def best(self, buckets: list[int], factors: list[float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The members with the `k` highest products above 0 with this vector, ties going to the smaller id."""
-        lists = [(*self.lists[bucket], factor) for bucket, factor in zip(buckets, factors) if bucket in self.lists]
-        lists.sort(key=lambda entry: entry[2] * entry[3] / len(entry[0]))
-        within_reach = sum(largest * factor for *_, largest, factor in lists)
-        bar, opened = 0.0, [np.empty(0, np.int64)]
-        while lists and within_reach >= bar - _TIE_MARGIN:
-            members, weights, largest, factor = lists.pop()
-            self.sums[members] = sums = self.sums[members] + factor * weights
-            within_reach -= largest * factor
-            opened.append(members)
-            if len(sums := sums[sums > bar]) >= k:
-                bar = np.partition(sums, -k)[-k]
-        met = np.concatenate(opened)
-        found = np.unique(met[self.sums[met] + within_reach >= bar - _TIE_MARGIN])
-        scores = self.sums[found]
-        self.sums[met] = 0
-        for members, weights, largest, factor in reversed(lists):
-            hopeful = scores + within_reach >= bar - _TIE_MARGIN
-            found, scores = found[hopeful], scores[hopeful]
-            places = np.searchsorted(members[:-1], found)
-            scores += factor * weights[places] * (members[places] == found)
-            within_reach -= largest * factor
-            bar = max(bar, np.partition(scores, -k)[-k])
+        sums, unread = np.zeros(len(self.chunk_ids)), []
+        for bucket, factor in zip(buckets, factors):
+            if bucket in self.rare:
+                members, weights = self.rare[bucket]
+                sums[members] += factor * weights
+            elif bucket in self.common:
+                unread.append((factor, *self.common[bucket]))
+
+        def whole_scores(members: np.ndarray) -> np.ndarray:
+            return sum((factor * weights[members] for factor, _, weights in unread), sums[members])
+
+        met = np.flatnonzero(sums > 0)
+        bar = whole_scores(met[np.argpartition(sums[met], -k)[-k:]]).min() - _TIE_MARGIN if len(met) >= k else 0
+        unread.sort(key=lambda entry: entry[0] * entry[1])
+        # Common buckets that could reach the bar by themselves must be read for all chunks after all.
+        while (within_reach := sum(factor * largest for factor, largest, _ in unread)) >= bar and unread:
+            factor, _, weights = unread.pop()
+            sums += factor * weights
+        found = np.flatnonzero(sums > max(bar - within_reach, 0))
         self.completed += len(found)
-        best = np.argsort(-np.floor(scores * SCORE_STEPS + 0.5), kind="stable")[:k]
+        scores = whole_scores(found)
+        contenders = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] - _TIE_MARGIN if len(found) > k else 0))
+        best = contenders[np.argsort(-np.floor(scores[contenders] * SCORE_STEPS + 0.5), kind="stable")[:k]]
         return found[best], scores[best]
 
 
