@@ -101,7 +101,7 @@ class _BlockParser(HTMLParser):
             names = f"{values.get('class', '')} {values.get('id', '')}".strip()
             element = Element(tag, element, names, values.get("role") or values.get("itemprop", ""))
             self.elements.append(element)
-        is_hidden = "hidden" in values or "style" in values and _HIDDEN_STYLE.search(values["style"]) is not None
+        is_hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")) is not None
         is_link = is_link or tag == "a" and "href" in values
         self._stack.append(_Open(tag, element, is_link, is_unread or is_hidden or tag in _UNREAD))
         self._open_tags[tag] += 1

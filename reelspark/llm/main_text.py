@@ -44,7 +44,7 @@ _PROSE = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody tfoot thead tr ul".split()
 )
 _CELLS = frozenset(["td", "th"])
-# How much of a score is left after it leaves a container, enters one, and lies outside the page's declared article.
+# How much of a score is left after it leaves a container, enters one, and lies outside the apparent article.
 _LEAVING, _ENTERING, _OUTSIDE_ARTICLE = 0.25, 0.5, 0.25
 
 
@@ -121,14 +121,25 @@ def tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, Tag
     return paths
 
 
+def _favored(paths: list[TagPath]) -> tuple[set[TagPath], float]:
+    """The paths inside the declared article, or else beside the title, and how much the others count."""
+    declared = {path for path in paths if path.in_article and path.characters}
+    if declared:
+        return declared, 0 if {path.tag for path in declared} > {"h1"} else _OUTSIDE_ARTICLE
+    titled = {path.parent for path in paths if path.tag == "h1" and path.characters}
+    for path in paths:
+        if path.parent in titled:
+            titled.add(path)
+    return titled, _OUTSIDE_ARTICLE if any(path.marks for path in titled if path.tag != "h1") else 1
+
+
 def _fuse(paths: list[TagPath]) -> None:
-    in_article = {path.tag for path in paths if path.in_article and path.characters}
-    outside = 1 if not in_article else 0 if in_article > {"h1"} else _OUTSIDE_ARTICLE
+    favored, outside = _favored(paths)
     for path in paths:
         if path.holders:
             containers = path.containers()
             fused = (path.characters * (path.characters / containers) * (1 + path.marks / containers)) ** (1 / 3)
-            path.score = path.smoothed = fused * (1 if path.in_article else outside)
+            path.score = path.smoothed = fused * (1 if path in favored else outside)
 
 
 def _smooth(paths: list[TagPath]) -> None:
@@ -156,17 +167,18 @@ def content_blocks(html: str, threshold: float = 0.4) -> list[str]:
     _fuse(paths)
     _smooth(paths)
     bar = threshold * max(path.score for path in paths)
+    # The title often stands just outside the container of the paragraphs. Then the best one needs less.
+    title_bar = min(bar, max([bar * _LEAVING, *(path.smoothed for path in paths if path.tag == "h1" and path.holders)]))
 
     def is_content(block: Block) -> bool:
         path = path_of[block.element]
         if path.tag == "h1":
-            # The title often stands just outside the container of the paragraphs.
-            return path.smoothed >= bar * _LEAVING
+            return path.smoothed >= title_bar
         if path.linked > path.characters or path.tag != "p" and 2 * block.linked > len(block.text):
             return False
-        # Loose text in a layout element is a byline or a label, unless it is strong by itself.
+        # Loose text in a layout element is a byline or a label, unless it is strong or stands among the paragraphs.
         is_prose = (path.tag in _PROSE or path.tag in _CELLS) and (path.parent.tag != "header" or path.tag in HEADINGS)
-        return (path.smoothed if is_prose else path.score) >= bar
+        return (path.smoothed if is_prose else max(path.score, path.smoothed * _ENTERING)) >= bar
 
     return [block.text for block in blocks if bar and is_content(block)]
 

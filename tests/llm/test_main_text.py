@@ -29,6 +29,11 @@ LAYOUTS = {
     "meaningless names": f"""<div class="xa">{_LINKS}</div>{_chatter('<div class="xb"><p>{}</p></div>')}
         <div class="xc"><h1>Title</h1>{_PARAGRAPHS}<div class="xd">Buy, now.</div>{_LINKS}</div>
         <div class="xe"><h3>Replies</h3>{_chatter('<div class="xf"><b>Reader</b><p>{}</p></div>', 10)}</div>""",
+    "one long reply and two titles": f"""<div class="xa"><h1>Site</h1></div><div class="xc"><h1>Title</h1>{_PARAGRAPHS}
+        </div>{_chatter('<div class="xe"><p>{}</p></div>', 1, 220)}""",
+    "title apart and loose text": f"""<div class="xa"><h1>Title</h1></div>
+        <div class="xc"><p>{_TEXTS[0]}</p>{_TEXTS[1]}<p>{_TEXTS[2]}</p></div>{_chatter('<div class="xd">{}</div>')}
+        <div class="xc"><p>{_TEXTS[3]}</p></div>""",
     "replies in a list": f"""<div class="xc"><h1>Title</h1>{_PARAGRAPHS}</div>
         <div class="xe"><ol>{_chatter("<li>{}</li>", 8)}</ol></div>""",
     "no names": f"""<div>{_LINKS}</div>{_chatter("<div><p>{}</p></div>")}<div><h1>Title</h1>{_PARAGRAPHS}</div>
