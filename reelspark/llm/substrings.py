@@ -48,7 +48,10 @@ class Factor(NamedTuple):
 
 
 def _pooled(parts: Iterable[Columns]) -> Iterator[Columns]:
-    """The parts joined into pools of about half a million rows, within which a task settles repeats by itself."""
+    """The parts joined into pools of about half a million rows, within which a task settles repeats by itself.
+
+    Documents must come in a fixed order, so that a task that is run again after a loss makes the same pools.
+    """
     parts = iter(parts)
     for first in parts:
         pool, rows = [first], max(map(len, first.values()))
@@ -109,7 +112,7 @@ def _repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     place, is_copy = F.struct("doc_id", "run"), F.lag("digest").over(in_order) == F.col("digest")
     source = F.when(F.col("asker").isNotNull(), place).when(is_copy, F.lag(place).over(in_order))
     varied = F.bool_or("varied").over(group) | (F.min("digest").over(group) != F.max("digest").over(group))
-    runs = docs.select("doc_id", "text").mapInArrow(anchor, schema)
+    runs = docs.select("doc_id", "text").sortWithinPartitions("doc_id").mapInArrow(anchor, schema)
     judged = runs.select(
         F.coalesce("asker", "doc_id").alias("doc_id"), "run", source.alias("source"), varied.alias("varied")
     )
@@ -152,7 +155,7 @@ def _block_requests(repeating: DataFrame, window: int, block_words: int) -> Data
             yield pa.record_batch([*columns, pa.array(doc_ids, mask=~settled)], names)
             yield pa.record_batch([*copies.T, copies[:, 0]], names)
 
-    entries = repeating.mapInArrow(index, "key long, doc_id long, run long, asker long")
+    entries = repeating.sortWithinPartitions("doc_id").mapInArrow(index, "key long, doc_id long, run long, asker long")
     settled, place = F.col("asker").isNotNull(), F.struct("doc_id", "run")
     previous = F.lag(place).over(Window.partitionBy("key", "asker").orderBy("doc_id", "run"))
     wishes = entries.select(
