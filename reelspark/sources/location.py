@@ -68,6 +68,11 @@ class Location:
         with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
             return bytes(stream.readNBytes(limit))
 
+    def text(self) -> str:
+        """A small, uncompressed file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def create_file(self, text: str = "") -> None:
         """Write a new file. Fails rather than replace an existing one."""
         try:

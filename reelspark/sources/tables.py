@@ -91,7 +91,7 @@ class Versions:
     def _live_at(self, number: int) -> list[Version]:
         for earlier in range(number, 0, -1):
             # A writer that stopped while writing its marker has committed nothing.
-            if (listing := self._marker(earlier).head().decode()).endswith("\n"):
+            if (listing := self._marker(earlier).text()).endswith("\n"):
                 return [Version.of(self.root / name) for name in listing.split()]
         return []
 
