@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelspark.llm import queries, queries_sql
+from reelspark.llm.__main__ import main
 from reelspark.session import run_for_each
 from reelspark.sources.scratch import materialize
 from tests.llm.corpora import Prose, read_rows, run_corpus_sql, with_clashes, write_corpus
@@ -55,13 +56,14 @@ def test_query_matches_its_sql_on_the_sample_and_on_odd_rows(spark, corpus_dir,
         assert_rows(getattr(queries, name)(spark, folder), run_corpus_sql(getattr(queries_sql, name.upper()), folder))
 
 
-def test_sample_pages_give_their_article_elements(spark, corpus_dir):
+def test_the_command_line_saves_the_article_elements_of_the_sample_pages(spark, corpus_dir, tmp_path):
     def article(page: str) -> str:
         blocks = re.split(r"</?(?:p|h1|br)>", re.sub("</?b>", "", re.search("<article>(.*)</article>", page, re.S)[1]))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     expected = [(page["page_id"], page["url"], article(page["html"])) for page in read_rows(corpus_dir, "pages")]
-    assert_rows(queries.page_texts(spark, corpus_dir), [(*row, len(row[2])) for row in expected])
+    main(["page_texts", "--corpus", corpus_dir, "--save", saved := str(tmp_path / "texts")])
+    assert_rows(spark.read.parquet(saved), [(*row, len(row[2])) for row in expected])
 
 
 def test_sample_leaks_are_those_that_a_scan_finds(spark, corpus_dir):
