@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from reelspark.llm.batches import Batches, sum_over_tasks, text_ranges, text_slices, utf8_list
 from reelspark.operators.scale.ranking import top_n
-from reelspark.operators.scale.runs import bounds_of
 
 UNDETERMINED = "und"
 
@@ -25,6 +24,7 @@ _GRAM_BYTES = [2, 3, 4]
 _BUCKET_BITS = 14
 _BUCKETS = 1 << _BUCKET_BITS
 _TEXTS_AT_ONCE = 64
+_BYTES_AT_ONCE = 1 << 16
 _LETTERS_ONLY = bytes(byte if byte > 127 or bytes([byte]).isalpha() else ord(" ") for byte in range(256))
 _SMOOTHING = 0.01
 _EXHAUSTIVE_UP_TO = 6
@@ -33,16 +33,14 @@ _MAX_LANGUAGES = 512
 
 def gram_counts(texts: pa.Array) -> np.ndarray:
     """One row per text: how often each hashed n-gram occurs in its lower-cased words, over the whole text."""
-    spaced = [b" ".join([b"", *text.translate(_LETTERS_ONLY).split(), b""]) for text in utf8_list(pc.utf8_lower(texts))]
-    data, bounds = b"".join(spaced) + bytes(4), bounds_of([len(text) for text in spaced]).tolist()
-    ahead = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).copy()
-    buckets = {
-        size: (ahead & np.uint32(256**size - 1)) * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS for size in _GRAM_BYTES
-    }
-    counts = np.empty((len(texts), _BUCKETS), np.float32)
-    for row, start, end in zip(counts, bounds, bounds[1:]):
-        grams = [values[start : max(end - size + 1, start)] for size, values in buckets.items()]
-        row[:] = np.bincount(np.concatenate(grams, dtype=np.int64), minlength=_BUCKETS)
+    counts = np.zeros((len(texts), _BUCKETS), np.float32)
+    for row, text in zip(counts, utf8_list(pc.utf8_lower(texts))):
+        spaced = b" ".join([b"", *text.translate(_LETTERS_ONLY).split(), b""])
+        four_bytes = np.ndarray(len(spaced), "<u4", spaced + bytes(3), strides=(1,))
+        for start in range(0, len(spaced), _BYTES_AT_ONCE):
+            ahead, left = four_bytes[start : start + _BYTES_AT_ONCE].copy(), len(spaced) - start
+            grams = np.concatenate([ahead[: max(left - size + 1, 0)] & (256**size - 1) for size in _GRAM_BYTES])
+            row += np.bincount(grams * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS), minlength=_BUCKETS)
     return counts
 
 

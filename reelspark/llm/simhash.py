@@ -39,8 +39,8 @@ def _simhashes(texts: list[bytes], shingle_words: int) -> np.ndarray:
     owners = np.repeat(np.arange(len(texts)), shingles)
     first = ragged_range(words.bounds[:-1], shingles)
     last = np.minimum(first + shingle_words, words.bounds[1:][owners]) - 1
-    data, spans = words.data, zip(words.starts[first].tolist(), words.ends[last].tolist())
-    hashes = np.array([xxh64_intdigest(data[start:end], _SEED) for start, end in spans], "<u8")
+    data, spans = words.data, zip(memoryview(words.starts[first]), memoryview(words.ends[last]))
+    hashes = np.fromiter((xxh64_intdigest(data[start:end], _SEED) for start, end in spans), "<u8", len(first))
     votes = [
         np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
