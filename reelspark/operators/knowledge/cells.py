@@ -1,7 +1,7 @@
 """Approximate nearest vectors through an inverted file of two trained levels (Jégou, Douze and Schmid, 2011).
 
 Distributed k-means divides the vectors into regions, and the task that holds a region divides it into cells of about
-sixteen vectors. Only the regions' centers are sent around, so the cells keep their size however many vectors there are,
+eight vectors. Only the regions' centers are sent around, so the cells keep their size however many vectors there are,
 and each vector is filed once. A question visits its nearest regions, and in each only the nearest cells.
 """
 
@@ -33,9 +33,9 @@ from reelspark.schemas import CELL_MEMBERS, CELL_REGIONS
 from reelspark.sources.scratch import materialize
 from reelspark.sources.tables import no_rows
 
-_CELL_VECTORS = 16
+_CELL_VECTORS = 8
 _SAMPLE_PER_REGION = 256
-_REGION_ROUNDS, _CELL_ROUNDS = 3, 8
+_REGION_ITERATIONS, _CELL_ITERATIONS = 3, 8
 _CALIBRATION_QUESTIONS = 256
 # The centers of the regions are sent to every task. Beyond 128 MB of them, regions get more parts and cells instead.
 _MOST_CENTER_VALUES = 1 << 24
@@ -79,7 +79,7 @@ def _region_centers(offers: DataFrame, count: int, regions: int) -> np.ndarray:
     training = offers.where(
         F.pmod(F.xxhash64("neighbor_id"), F.lit(math.ceil(count / regions / _SAMPLE_PER_REGION))) == 0
     )
-    for _ in range(_REGION_ROUNDS):
+    for _ in range(_REGION_ITERATIONS):
         by_region = training.withColumn("region", _each_near_region(centers.copy(), 1)).groupBy("region")
         for region, total in by_region.agg(Summarizer.sum(array_to_vector("embedding"))).collect():
             centers[region] = total.toArray()
@@ -91,7 +91,7 @@ def _with_cells(part: pa.Table) -> pa.Table:
     part = part.sort_by("neighbor_id")
     directions = directions_of(part["embedding"])
     centers = np.random.default_rng(0).choice(directions, math.ceil(len(part) / _CELL_VECTORS), replace=False)
-    for _ in range(_CELL_ROUNDS):
+    for _ in range(_CELL_ITERATIONS):
         cells, sums = _nearest(directions, centers, 1)[:, 0], np.zeros_like(centers)
         np.add.at(sums, cells, directions)
         centers = unit_rows(sums)

@@ -206,7 +206,7 @@ class Table:
 class KeyedTable(Table):
     """A table in which a write replaces or deletes the rows of the keys that it names, and keeps all others.
 
-    Readers lay the changes over the last full version. Folded files are sorted by key, so a filter on it skips most
+    Readers lay the changes over the last full version. Its files are sorted by key, so a filter on it skips most
     pages.
     """
 
@@ -229,7 +229,7 @@ class KeyedTable(Table):
         if self.versions.live():
             self.merge(rows.withColumn("deleted", F.lit(False)), batch)
         else:
-            self.replace(rows, batch)
+            self.replace(rows.sortWithinPartitions(*self.keys), batch)
 
     append = upsert
 
