@@ -1,7 +1,7 @@
 """The visible text of a web page as blocks, each with the element that holds it."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -50,17 +50,22 @@ class Block(NamedTuple):
 class _Open(NamedTuple):
     tag: str
     element: Element
+    block_depth: int
     is_link: bool
     is_unread: bool
 
 
 class _BlockParser(HTMLParser):
-    """Repairs what pages commonly get wrong as browsers do: missing, stray and crossed end tags."""
+    """Repairs what pages commonly get wrong as browsers do: missing, stray and crossed end tags.
+
+    It notes at which depths each tag is open, so no repair searches the stack, however many tags a page leaves open.
+    """
 
     def __init__(self):
         super().__init__()
         self.elements, self.blocks = [Element("body", None)], []
-        self._stack, self._open_tags = [_Open("body", self.elements[0], False, False)], Counter()
+        self._stack = [_Open("body", self.elements[0], 0, False, False)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts, self._linked = [], 0
 
     def end_block(self) -> None:
@@ -75,18 +80,20 @@ class _BlockParser(HTMLParser):
         closed = None
         while closed != tag:
             closed = self._stack.pop().tag
-            self._open_tags[closed] -= 1
+            self._depths[closed].pop()
+
+    def _innermost(self, tags: set[str]) -> int:
+        """The depth of the innermost open element with one of these tags, or 0."""
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
     def _close_predecessor(self, tag: str) -> None:
         element = self._stack[-1].element
         if element.tag == "p" or element.tag in HEADINGS and (tag == "p" or tag in HEADINGS):
             self._close(element.tag)
         if tag in _IMPLIED_ENDS:
-            ended, shields = _IMPLIED_ENDS[tag]
-            while element.parent and element.tag not in ended and element.tag not in shields:
-                element = element.parent
-            if element.tag in ended:
-                self._close(element.tag)
+            ended, shield = map(self._innermost, _IMPLIED_ENDS[tag])
+            if ended > shield:
+                self._close(self._stack[ended].tag)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         starts_block = (tag in _BLOCKS or tag in ("br", "hr")) and not self._is_in_unread_inline()
@@ -96,28 +103,27 @@ class _BlockParser(HTMLParser):
             return
         if starts_block:
             self._close_predecessor(tag)
-        values, (_, element, is_link, is_unread) = {name: value or "" for name, value in attrs}, self._stack[-1]
+        values, depth = {name: value or "" for name, value in attrs}, len(self._stack)
+        _, element, block_depth, is_link, is_unread = self._stack[-1]
         if starts_block:
             names = f"{values.get('class', '')} {values.get('id', '')}".strip()
             element = Element(tag, element, names, values.get("role") or values.get("itemprop", ""))
             self.elements.append(element)
         is_hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")) is not None
         is_link = is_link or tag == "a" and "href" in values
-        self._stack.append(_Open(tag, element, is_link, is_unread or is_hidden or tag in _UNREAD))
-        self._open_tags[tag] += 1
+        is_unread = is_unread or is_hidden or tag in _UNREAD
+        self._stack.append(_Open(tag, element, depth if tag in _BLOCKS else block_depth, is_link, is_unread))
+        self._depths[tag].append(depth)
 
     def _is_in_unread_inline(self) -> bool:
         """Blocks inside a button or the like do not interrupt the text around it."""
-        return self._stack[-1].is_unread and any(self._open_tags[tag] for tag in _UNREAD)
+        return self._stack[-1].is_unread and any(self._depths[tag] for tag in _UNREAD)
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
-            return
-        if tag not in _BLOCKS and tag not in _UNREAD:
-            opened = next(entry for entry in reversed(self._stack) if entry.tag == tag or entry.tag in _BLOCKS)
-            if opened.tag != tag:
-                return
-        self._close(tag)
+        """An inline tag cannot end a block that began inside it."""
+        depths = self._depths[tag]
+        if depths and (tag in _BLOCKS or tag in _UNREAD or depths[-1] > self._stack[-1].block_depth):
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].is_unread:

@@ -81,3 +81,9 @@ def test_odd_pages(spark):
     pages[long_page] = "\n".join(["Again, and again."] * 20_000)
     rows = with_clashes(frame(spark, "html string", zip([*pages, *pages])), "text")
     assert_rows(rows.select("html", main_text("html")), [*pages.items()] * 2)
+
+
+def test_pages_that_leave_very_many_tags_open_are_read_whole():
+    count = 50_000
+    assert content_blocks("<i><div>" + "<b>word " * count + "</i>" * count) == [" ".join(["word"] * count)]
+    assert content_blocks("<div>" * count + "<li>An item.</li>" * count) == ["An item."] * count
