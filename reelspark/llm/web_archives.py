@@ -9,7 +9,7 @@ import gzip
 import hashlib
 import json
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import batched, chain
 from urllib.parse import quote
@@ -35,6 +35,7 @@ _PAGE_HEADER = "Page-ID"
 _BLANK_LINE = b"\r\n\r\n"
 _BYTES_PER_RANGE = 4 << 20
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 16 << 20
 
 _INDEX = pa.schema(
     {"package": pa.string(), "offset": pa.int64(), "length": pa.int64(), "url": pa.string(), "digest": pa.string()}
@@ -202,6 +203,19 @@ def _parsed(stored: bytes) -> dict:
     }
 
 
+def record_batches(records: Iterable[dict], max_bytes: int = _BYTES_AT_ONCE) -> Batches:
+    """The records in batches that end once their payloads reach `max_bytes`, which stored sizes do not foretell."""
+    waiting, size = [], 0
+    for record in records:
+        waiting.append(record)
+        size += len(record["payload"])
+        if size >= max_bytes or len(waiting) == _ROWS_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(waiting, _RECORDS)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, _RECORDS)
+
+
 def read_records(index: DataFrame) -> DataFrame:
     """`(record_id, record_type, page_id, url, date, refers_to, payload)` for each row of a record index.
 
@@ -214,8 +228,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 places = (
                     place for part in parts for place in zip(part["length"].to_pylist(), part["offset"].to_pylist())
                 )
-                for group in batched(places, _ROWS_AT_ONCE):
-                    yield pa.RecordBatch.from_pylist([_parsed(file.read_at(*place)) for place in group], _RECORDS)
+                yield from record_batches(_parsed(file.read_at(*place)) for place in places)
 
     byte_range = F.expr(f"offset DIV {_BYTES_PER_RANGE}")
     ranges = index.select("package", "offset", "length").repartition(

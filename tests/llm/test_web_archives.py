@@ -75,3 +75,12 @@ def test_a_package_of_another_writer_is_read_unless_its_records_are_deflated(spa
     assert_rows(read(zipfile.ZIP_STORED).select("record_type", "url", "payload"), [("resource", "urn:x", b"hello")])
     with pytest.raises(Exception, match="is not stored"):
         read(zipfile.ZIP_DEFLATED).collect()
+
+
+def test_batches_of_records_end_at_a_size_and_lose_none():
+    sizes = [40, 40, 40, 500, 0, 10]
+    records = [{"page_id": number, "payload": b"x" * size} for number, size in enumerate(sizes)]
+    batches = list(archives.record_batches(records, max_bytes=100))
+    assert [batch["page_id"].to_pylist() for batch in batches] == [[0, 1, 2], [3], [4, 5]]
+    assert [len(payload) for batch in batches for payload in batch["payload"].to_pylist()] == sizes
+    assert not list(archives.record_batches([]))
