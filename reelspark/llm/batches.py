@@ -1,5 +1,6 @@
 """Working through the Arrow batches of a task in pieces of bounded size, and adding up what the tasks find."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -20,6 +21,12 @@ _SLICE_ROWS = 512
 _STRIPE_VALUES = 1 << 14
 
 
+def parts_needed(rows: DataFrame, max_rows: int, max_bytes: int) -> int:
+    """How many even parts keep both the rows and the bytes of their column `text` within these bounds. At least 1."""
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(math.ceil(count / max_rows), math.ceil((size or 0) / max_bytes), 1)
+
+
 def text_ranges(texts: pa.Array, max_bytes: int = _SLICE_BYTES, max_rows: int = _SLICE_ROWS) -> Iterator[slice]:
     """Consecutive ranges of at most `max_rows` texts and `max_bytes`. A longer text is a range of its own, uncut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.llm.batches import Batches, sorted_groups
+from reelspark.llm.batches import Batches, parts_needed, sorted_groups
 from reelspark.llm.tokenizing import ID_TYPE, DocumentEncoder, packed_ids, read_tokenizer
 from reelspark.operators.scale.ranking import ordered_list
 from reelspark.operators.scale.runs import ragged_range
@@ -105,12 +105,18 @@ def _pack_pool(pieces: Iterable[pa.RecordBatch], next_sequence: int, window: int
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, documents_per_pool: int = 8192
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    window: int = 2048,
+    documents_per_pool: int = 8192,
+    bytes_per_pool: int = 32 << 20,
 ) -> DataFrame:
     """One row per piece: `(doc_id, start, length, ids, doc_tokens, sequence_id, offset)`.
 
     `ids` are little-endian uint32: `length` of the document's `doc_tokens`, from `start` on. They lie at `offset` in
     their sequence. Sequence ids are unique but not consecutive, and depend neither on the cluster nor on the files.
+    There are enough pools for both bounds to hold on average, so a corpus of few long books spreads out too.
 
     A null or empty text is the end id alone. Every row is packed, also if its id is null or repeated; equally long
     pieces are placed in order of id and text. Other columns are ignored.
@@ -124,7 +130,7 @@ def pack_documents(
             yield from _pack_pool(pieces, int(pool) * _SEQUENCES_PER_POOL, window)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    pools = max(math.ceil(rows.count() / documents_per_pool), 1)
+    pools = parts_needed(rows, documents_per_pool, bytes_per_pool)
     tasks = min(pools, max(task_slots(docs.sparkSession), math.ceil(pools / _POOLS_PER_TASK)))
     pooled = rows.withColumn("pool", F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(pools)))
     pooled = pooled.repartitionById(tasks, F.col("pool").cast("int")).sortWithinPartitions("pool", "doc_id", "text")

@@ -11,7 +11,6 @@ A file holds, with all numbers little-endian:
     trailer     offset of the index (uint64), documents (uint64), ids per chunk (uint32), planes (uint32), "TOKPLNS1"
 """
 
-import math
 import struct
 from collections.abc import Iterator
 from itertools import chain, count, pairwise
@@ -23,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelspark.llm.batches import Batches
+from reelspark.llm.batches import Batches, parts_needed
 from reelspark.llm.task_files import commit_manifest, create_file, open_file, read_manifest, unique_name
 from reelspark.llm.tokenizing import ID_TYPE, DocumentEncoder, packed_ids, read_tokenizer
 from reelspark.operators.scale.runs import bounds_of, run_bounds
@@ -124,6 +123,7 @@ def write_token_files(
     chunk_ids: int = 1 << 16,
     level: int = 1,
     documents_per_task: int = 1 << 16,
+    bytes_per_task: int = 256 << 20,
     ids_per_file: int = 1 << 25,
 ) -> None:
     """Encode each `text`, append `end_id`, and write the ids under `folder` in ascending order of `doc_id`.
@@ -149,7 +149,7 @@ def write_token_files(
             yield pa.record_batch({"file": [name], **sizes})
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    tasks = max(task_slots(docs.sparkSession), math.ceil(rows.count() / documents_per_task))
+    tasks = max(task_slots(docs.sparkSession), parts_needed(rows, documents_per_task, bytes_per_task))
     ordered = rows.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
     commit_manifest(ordered.mapInArrow(write, _MANIFEST), folder)
 

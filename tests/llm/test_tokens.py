@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from reelspark.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from reelspark.llm.token_files import TokenFile, TokenFileWriter, read_token_files, write_token_files
 from reelspark.llm.tokenizing import DocumentEncoder
+from reelspark.session import task_slots
 from tests.llm.corpora import Prose, documents
 from tests.support import assert_rows, tuples
 
@@ -112,3 +113,19 @@ def test_every_id_is_packed_once_with_little_padding_whatever_the_layout(spark,
     assembled = tuples(assemble_sequences(packed, 9, window).select("sequence_id", "ids"))
     padded = {key: ids + [9] * (window - len(ids)) * (len(ids).bit_count() > 1) for key, ids in sequences.items()}
     assert {key: _ids(ids) for key, ids in assembled} == padded
+
+
+def test_few_long_documents_are_spread_by_their_bytes(spark, folder, tokenizer_dir):
+    prose, path = Prose(8), f"{tokenizer_dir}/byte_bpe_50k.json"
+    rows = [(doc_id, prose.text(400)) for doc_id in range(4 * task_slots(spark))]
+    docs, size = documents(spark, rows), sum(len(text) for _, text in rows)
+    tokenizer = Tokenizer.from_file(path)
+    expected = [(doc_id, _encode(tokenizer, text, 0)) for doc_id, text in rows]
+
+    pieces = tuples(pack_documents(docs, path, 0, bytes_per_pool=size // 3 + 1).select("doc_id", "ids", "sequence_id"))
+    assert {sequence >> 32 for *_, sequence in pieces} == {0, 1, 2}
+    assert_rows([(doc_id, _ids(ids)) for doc_id, ids, _ in pieces], expected)
+
+    write_token_files(docs, folder, path, 0, bytes_per_task=size // (task_slots(spark) + 1))
+    assert len(list(Path(folder.path).glob("*.tok"))) > task_slots(spark)
+    assert_rows([(doc_id, _ids(ids)) for doc_id, _, ids in tuples(read_token_files(folder))], expected)
