@@ -14,7 +14,7 @@ from reelspark.llm import queries, queries_sql
 from reelspark.llm.__main__ import main
 from reelspark.session import run_for_each
 from reelspark.sources.scratch import materialize
-from tests.llm.corpora import Prose, read_rows, run_corpus_sql, with_clashes, write_corpus
+from tests.llm.corpora import Prose, documents, read_rows, run_corpus_sql, with_clashes, write_corpus
 from tests.support import assert_rows, tuples
 
 COLUMNS = {
@@ -119,3 +119,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, tokenizer_d
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).where("doc_id < 400").select("doc_id", "ids_crc32")
     encoded = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json").encode_batch(list(kept.values()))
     assert_rows(pieces, zip(kept, (zlib.crc32(np.array([*text.ids, 1], "<u4")) for text in encoded)))
+
+
+def test_one_row_stays_of_an_id_that_a_third_of_all_rows_share(spark):
+    prose = Prose(15)
+    singles = [(doc_id, prose.text(80)) for doc_id in range(60)]
+    crowd = [(100, prose.text(80)) for _ in range(30)]
+    pair = [(101, singles[0][1]), (101, f"~ {prose.text(80)}")]
+    copies = [(102, singles[1][1])] * 2
+    docs = documents(spark, [*singles, *crowd, *pair, *copies], "row", "n_rows", "is_first", "_first", "_key_hash")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text"), [*singles, max(crowd), pair[1]])
