@@ -3,9 +3,12 @@
 Spark's JSON functions stop after the first value, so `{"a": 1} junk` and two objects in a row both pass. Here the text
 is parsed as the first element of a two-element array. The second element, the fence, is found in its place only if
 the text is exactly one value.
+
+The parser also refuses very long member names, and passes fractions through a double. No option changes either, so the
+rare texts with such a name or number carry it through the parser as a marked string, which is unmarked afterwards.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +27,43 @@ STRICT_OPTIONS = {
     **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_NAME_CHARACTERS = 10_000
+_LONG_NAME = rf'"(?:[^"\\]|\\.){{{_LONG_NAME_CHARACTERS},}}+"(?=\s*+:)'
+# Only a number with more than 15 digits, or with a large exponent, can change on its way through a double.
+_BEYOND_DOUBLE = r"\d(?:[\d.]{15}|[\d.]*+[eE][-+]?\d{3})"
+_PRECISE_NUMBER = rf"-?(?={_BEYOND_DOUBLE})(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?=\s*+[,\]}}])"
+
+
+def _replace_tokens(text: Column, token: str, replacement: str) -> Column:
+    """Replace the whole JSON tokens that match `token`, known as `$2`. Nothing inside a string is taken for one."""
+    other_tokens = rf'(?:(?!{token})(?:{_STRING}|[-+.\w]++|[^-+.\w"]++))*+'
+    return F.regexp_replace(text, rf"\G({other_tokens})({token})", f"$1{replacement}")
+
+
+def _mark_long_names(text: Column) -> Column:
+    """A member with a long name becomes two, of which the first holds the name and the second the value."""
+    marked = _replace_tokens(text, _LONG_NAME, f'"{_FENCE}name":$2,"{_FENCE}value"')
+    return F.when(F.octet_length(text) > _LONG_NAME_CHARACTERS, marked).otherwise(text)
+
+
+def _mark_numbers(text: Column) -> Column:
+    return _replace_tokens(text, _PRECISE_NUMBER, f'"{_FENCE}$2"')
+
+
+def _mark(text: Column) -> Column:
+    marked = _mark_numbers(_mark_long_names(text))
+    return F.when((F.octet_length(text) > _LONG_NAME_CHARACTERS) | text.rlike(_BEYOND_DOUBLE), marked).otherwise(text)
+
+
+def _unmark(text: Column) -> Column:
+    marks = rf'"{_FENCE}name":|,"{_FENCE}value"|"?{_FENCE}([-+.\deE]++)"?'
+    return F.when(text.contains(_FENCE), F.regexp_replace(text, marks, "$1")).otherwise(text)
+
+
+def _unmarked_members(parsed: Column, members: Sequence[str]) -> Column:
+    return F.struct(*(_unmark(parsed[name]).alias(name) for name in members))
+
 
 def _parse_fenced(text: Column, element_type: str, fence: str) -> Column:
     fenced = F.concat(F.lit(f'{{"{_FENCE}":['), text, F.lit(f",{fence}]}}"))
@@ -34,32 +74,42 @@ def _is_pair(parsed: Column) -> Column:
     return parsed["corrupt"].isNull() & (F.size(parsed[_FENCE]) == 2)
 
 
-def _parse_fenced_object(text: Column, members: Iterable[str]) -> Column:
+def _parse_fenced_object(text: Column, members: Sequence[str]) -> Column:
     fields = "".join(f"`{name}`: string, " for name in members)
-    return _parse_fenced(text, f"struct<{fields}{_FENCE}: boolean>", f'{{"{_FENCE}":true}}')
+    return _parse_fenced(_mark(text), f"struct<{fields}{_FENCE}: boolean>", f'{{"{_FENCE}":true}}')
 
 
-def _object_before_fence(parsed: Column) -> Column:
-    return F.when(_is_pair(parsed) & F.get(parsed[_FENCE], 1)[_FENCE], F.get(parsed[_FENCE], 0))
+def _object_before_fence(parsed: Column, members: Sequence[str]) -> Column:
+    value, fence = F.get(parsed[_FENCE], 0), F.get(parsed[_FENCE], 1)
+    return F.when(_is_pair(parsed) & value.isNotNull() & fence[_FENCE], _unmarked_members(value, members))
 
 
-def parse_object(text: Column, members: Iterable[str]) -> Column:
+def parse_object(text: Column, members: Sequence[str]) -> Column:
     """A struct of the named top-level members, or null unless the text is exactly one strict JSON object.
 
     Names are case-sensitive, and of repeated names the last counts. Strings come unescaped, other values as JSON text.
+    A number keeps its value, though `7.50` may be spelled `7.5`.
     """
-    return let(_parse_fenced_object(text, members), _object_before_fence)
+    return let(_parse_fenced_object(text, members), lambda parsed: _object_before_fence(parsed, members))
 
 
-def with_object(rows: DataFrame, text: Column, members: Iterable[str], name: str) -> DataFrame:
+def with_object(rows: DataFrame, text: Column, members: Sequence[str], name: str) -> DataFrame:
     """Add `parse_object` as a column that is parsed once per row, in generated code, however it is used later."""
     parsed = rows.select("*", once(_parse_fenced_object(text, members)).alias(name))
-    return parsed.withColumn(name, _object_before_fence(F.col(name)))
+    return parsed.withColumn(name, _object_before_fence(F.col(name), members))
+
+
+def members_of(rows: DataFrame, text: Column, members: Sequence[str]) -> DataFrame:
+    """One column per member, read as by `parse_object`, for texts that are known to be objects."""
+    fields = ", ".join(f"`{name}` string" for name in members)
+    parsed = rows.select(once(F.from_json(_mark(text), fields, STRICT_OPTIONS)).alias("members"))
+    return parsed.select([_unmark(F.col("members")[name]).alias(name) for name in members])
 
 
 def is_json(text: Column) -> Column:
     """True if the text is exactly one strict JSON value of any kind; never null."""
-    fenced = let(_parse_fenced(text, "string", f'"{_FENCE}"'), lambda parsed: F.when(_is_pair(parsed), parsed[_FENCE]))
+    pair = _parse_fenced(_mark_long_names(text), "string", f'"{_FENCE}"')
+    fenced = let(pair, lambda parsed: F.when(_is_pair(parsed), parsed[_FENCE]))
     return F.get(fenced, 1).eqNullSafe(_FENCE)
 
 
@@ -68,5 +118,36 @@ def string_only(value: Column, text: Column, member: str) -> Column:
 
     Only a value that could be the text of a number, a boolean, an array or an object needs a second look.
     """
-    typed = F.from_json(text, f"`{member}` variant", STRICT_OPTIONS)[member]
+    typed = F.from_json(_mark_long_names(text), f"`{member}` variant", STRICT_OPTIONS)[member]
     return F.when(~value.rlike(_MAYBE_NO_STRING) | (F.schema_of_variant(typed) == "STRING"), value)
+
+
+def member_names(text: Column) -> Column:
+    """The names of an object's top-level members, in order and with repeats.
+
+    `json_object_keys` takes no options and gives null beyond the parser's limits. Then brackets are counted instead.
+    """
+
+    def state(depth: Column, names: Column) -> Column:
+        return F.struct(depth.alias("depth"), names.alias("names"))
+
+    def step(seen: Column, token: Column) -> Column:
+        deeper = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        name = F.when((seen["depth"] == 1) & token.endswith(":"), F.rtrim(token, F.lit(":")))
+        return state(seen["depth"] + deeper, F.coalesce(F.concat(seen["names"], F.lit(","), name), seen["names"]))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf"{_STRING}(?:\s*+:)?|[\[\]{{}}]"), 0)
+    quoted = F.ltrim(F.aggregate(tokens, state(F.lit(0), F.lit("")), step)["names"], F.lit(","))
+    counted = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>", STRICT_OPTIONS)
+    return F.coalesce(F.json_object_keys(text), counted)
+
+
+def without_repeated_names(text: Column, names: Column) -> Column:
+    """The object with only the last member of each of its `member_names`.
+
+    This is null if no name repeats, and also if the object is too deep or its names too long to be written anew.
+    """
+    members = F.map_entries(F.from_json(_mark_numbers(text), "map<string, variant>"))
+    last = F.filter(members, lambda member, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), member["key"]))
+    is_rewritable = (F.size(F.array_distinct(names)) < F.size(names)) & (F.size(members) == F.size(names))
+    return F.when(is_rewritable, let(F.to_json(F.map_from_entries(last)), _unmark))

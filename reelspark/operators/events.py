@@ -20,7 +20,7 @@ RETENTION_HOURS = 24
 def _parse(records: DataFrame) -> DataFrame:
     """Add the payload as text (`record_json`), whether it `is_object`, and its common members as text."""
     decoded = records.withColumn("record_json", utf8_text(F.col("payload")))
-    parsed = with_object(decoded, F.col("record_json"), EVENT_MEMBERS, "members")
+    parsed = with_object(decoded, F.col("record_json"), list(EVENT_MEMBERS), "members")
     members = {column: F.col("members")[name] for name, column in EVENT_MEMBERS.items()}
     members["event_type"] = once(string_only(members["event_type"], F.col("record_json"), "event_type"))
     return parsed.withColumns({**members, "is_object": F.col("members").isNotNull()}).drop("members")

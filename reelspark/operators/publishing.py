@@ -15,7 +15,7 @@ from reelspark.functions.content import (
     name_for,
     searched_type,
 )
-from reelspark.functions.strict_json import string_only, with_object
+from reelspark.functions.strict_json import member_names, string_only, with_object, without_repeated_names
 from reelspark.functions.text import is_filled, or_else, or_empty, strip
 from reelspark.functions.times import iso_text
 from reelspark.operators.likes import LIKED, check_likes
@@ -95,14 +95,6 @@ def as_records(
     )
 
 
-def _last_of_each_name(text: Column, names: Column) -> Column:
-    """A JSON object's text as it stands, unless it repeats one of its `names`: then only the last of each is kept."""
-    members = F.map_entries(F.from_json(text, "map<string, variant>"))
-    last = F.filter(members, lambda member, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), member["key"]))
-    rewritten = F.when(F.size(F.array_distinct(names)) < F.size(names), F.to_json(F.map_from_entries(last)))
-    return F.coalesce(rewritten, strip(text))
-
-
 def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
     """Check each envelope and turn it into one JSON record: its `event_type` plus all members of its data.
 
@@ -113,11 +105,11 @@ def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
     complete &= is_filled("region_name") & is_filled("event_type")
     accepted = F.col("data").isNotNull()
     parsed = with_object(envelopes, F.when(complete, F.col("data_json")), ["event_type"], "data")
-    parsed = parsed.select("*", once(F.when(accepted, F.json_object_keys("data_json"))).alias("names"))
+    parsed = parsed.select("*", once(F.when(accepted, member_names(F.col("data_json")))).alias("names"))
 
     has_own_type = F.array_contains("names", "event_type")
     own_type = string_only(F.col("data.event_type"), F.col("data_json"), "event_type")
-    data = _last_of_each_name(F.col("data_json"), F.col("names"))
+    data = F.coalesce(without_repeated_names(F.col("data_json"), F.col("names")), strip(F.col("data_json")))
     type_alone = F.to_json(F.struct("event_type"))
     type_then_data = F.concat(F.rtrim(type_alone, F.lit("}")), F.lit(","), F.substr(data, F.lit(2)))
     details = {

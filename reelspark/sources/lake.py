@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.functions.strict_json import STRICT_OPTIONS
+from reelspark.functions.strict_json import STRICT_OPTIONS, members_of
 from reelspark.schemas import EVENT_MEMBERS, LONG, TEXT, record, texts
 from reelspark.sources.batches import add_batch, folder_name, folder_name_of
 from reelspark.sources.location import Location
@@ -24,9 +24,7 @@ def _lines(spark: SparkSession, locations: Sequence[Location]) -> DataFrame:
 
 
 def _events(lines: DataFrame) -> DataFrame:
-    members = record(**texts(*EVENT_MEMBERS))
-    parsed = lines.select(F.inline(F.array(F.from_json("value", members, STRICT_OPTIONS))))
-    return parsed.withColumnsRenamed(EVENT_MEMBERS)
+    return members_of(lines, F.col("value"), list(EVENT_MEMBERS)).withColumnsRenamed(EVENT_MEMBERS)
 
 
 class EventLake:

@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ import pytest
 
 from reelspark.jobs.activity import backfill_likes, refresh_dashboard, summarize_days
 from reelspark.jobs.file_loads import LineCounts
-from reelspark.operators import activity, events
+from reelspark.operators import activity, events, publishing
 from reelspark.plans import dashboards, dashboards_sql
 from reelspark.plans import events as plans
 from reelspark.schemas import EVENT_ENVELOPES, STREAM_RECORDS
@@ -32,6 +33,7 @@ LANDING = [
     b'{"event_type":"_' + b"long" * 100 + b'"}',
     b'{"event_type":"deep","data":' + b"[" * 1200 + b"]" * 1200 + b"}",
     b'{"event_type":"long","data":' + b"9" * 1100 + b"}",
+    b'{"event_type":"wide","' + b"n" * 60_000 + b'":1}',
 ]
 FAILING = {
     b'{"event_type":"\xc3"}': "invalid_utf8",
@@ -121,6 +123,16 @@ def test_a_visit_ends_only_after_more_than_half_an_hour(spark):
     )
 
 
+def test_extreme_data_is_published_whole(spark):
+    members = [f'"deep":{"[" * 1200}{"]" * 1200}', f'"long":{"9" * 1100}', f'"{"n" * 60_000}":1', '"huge":1e400']
+    data = [f'{{{member},"a":1{repeat}}}' for member in members for repeat in ("", ',"a":2')]
+    envelopes = frame(spark, EVENT_ENVELOPES, [(i, at(), "s", "k", "north", "t", text) for i, text in enumerate(data)])
+    receipts = sorted(tuples(publishing.flatten_envelopes(envelopes).select("envelope_id", "member_count", "payload")))
+    assert [count for _, count, _ in receipts] == [3] * len(data)
+    for text, (_, _, payload) in zip(data, receipts):
+        assert json.loads(payload, parse_float=Decimal) == {"event_type": "t", **json.loads(text, parse_float=Decimal)}
+
+
 def _expected_receipt(envelope: dict) -> tuple:
     try:
         data = strict_json(envelope["data_json"] or "")

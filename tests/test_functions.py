@@ -89,6 +89,7 @@ def test_instants_are_cut_and_written_in_utc(apply):
 
 def _damaged_json(count: int) -> list[str]:
     whole = ['{"a":"x\\n\\u00e9","b":[1,-2.5e3,{"c":null}],"t":"y"}', '{ "t" : true , "a" : { } }', "[1]", '"s"', "{}"]
+    whole.append('{"a":0.12345678901234567,"t":[-1e400,"2e400,"]}')
     pieces = [
         *'{}[],:"\'\\ \n\t0.-+ex\x00\x01\x0c\xa0\ufeff/#', "null", "NaN", "Infinity", '"a":1', "{}", "]}", "/**/", "",
     ]
@@ -132,6 +133,23 @@ def test_members_are_read_as_text(check):
     check(lambda value: strict_json.parse_object(value, ["a"])["a"], cases)
 
 
+def test_numbers_that_no_double_holds_keep_their_value(check):
+    values = ["1e400", "-1E-400", "12345678901234567890.5", "0.10000000000000000001", "9" * 1100]
+    values += ['[1e400,"1e400,",{"b\\"":9007199254740993e0}]']
+    cases = {f'{{"z":"\\\\", "a": {value} ,"b":2e999}}': value for value in values}
+    cases |= {'{"a":"1e400}"}': "1e400}", '{"a":01e400}': None, '{"a":1,1e400:2}': None}
+    check(lambda value: strict_json.parse_object(value, ["a"])["a"], cases)
+
+
+def test_member_names_may_have_any_length(check):
+    name = 'n\\"' * 30_000
+    nested = f'{{"{name}":[1e400],"b":"{name}"}}'
+    cases = {f'{{"{name}" : 1,"a":"7"}}': "7", f'{{"a":{nested}}}': nested, f'{{"a":"7","b":"{name}":1}}': None}
+    check(lambda value: strict_json.parse_object(value, ["a"])["a"], cases)
+    check(strict_json.is_json, {f"[{nested}]": True, f'["{name}":1]': False})
+    check(lambda value: strict_json.string_only(F.lit("7"), value, "a"), {f'{{"{name}":1,"a":"7"}}': "7"})
+
+
 def test_strings_are_told_from_other_values_with_the_same_text(check):
     def string_member(value):
         return strict_json.string_only(strict_json.parse_object(value, ["a"])["a"], value, "a")
