@@ -6,10 +6,14 @@ from unittest.mock import Mock
 
 import pytest
 
+from reelspark.jobs.activity import refresh_dashboard
+from reelspark.jobs.favorites import like_items
+from reelspark.plans.inputs import Inputs
 from reelspark.schemas import API_REQUESTS
 from reelspark.sources.feeds import Feed
+from reelspark.streaming.events import deliver_to_lake
 from reelspark.streaming.interactions import record_interactions
-from reelspark.warehouse import read_by_type
+from reelspark.warehouse import ACTIVITY_STREAM, read_by_type
 from tests.support import assert_rows, at, follow_with_crashes, write_archive, write_parquet
 
 ANN, BO = "ann@x.test", "bo@x.test"
@@ -218,3 +222,33 @@ def test_recording_survives_a_stop_between_its_two_appends_and_replayed_batches(
     checkpoint = warehouse.checkpoint("interactions")
     follow_with_crashes(lambda: record_interactions(warehouse, feed), feed, checkpoint, [requests[:2], requests[2:]])
     assert_rows(read_by_type(table_of).select("request_id", "content_type"), enumerate(kinds))
+
+
+def test_a_like_reaches_the_chart_once_though_each_step_is_stopped_and_rerun(spark, warehouse, tmp_path, monkeypatch):
+    inputs = Inputs(spark, write_archive(tmp_path / "archive", **TABLES))
+    lake_class, deliver = type(warehouse.lake), type(warehouse.lake).deliver
+
+    def like() -> None:
+        like_items(warehouse, inputs.requests("like"), inputs.catalog(), batch="monday")
+
+    def land() -> None:
+        deliver_to_lake(warehouse, warehouse.streams.feed(ACTIVITY_STREAM), every_s=None).awaitTermination()
+
+    def deliver_and_stop(*arguments) -> None:
+        deliver(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(type(warehouse.streams), "append", Mock(side_effect=OSError("stopped")))
+        like()
+    assert warehouse.favorites.read().count() == 1
+    like()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(lake_class, "deliver", deliver_and_stop)
+        land()
+    like()
+    land()
+
+    assert_rows(warehouse.favorites.read(), [("movies", "new", "m1", "Tide")])
+    assert_rows(warehouse.lake.events().select("user_id", "imdb_id"), [("new", "m1")])
+    assert_rows(refresh_dashboard(warehouse, "movies"), [("movies", 1, "Tide", 1)])
