@@ -30,9 +30,11 @@ STRICT_OPTIONS = {
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _LONG_NAME_CHARACTERS = 10_000
 _LONG_NAME = rf'"(?:[^"\\]|\\.){{{_LONG_NAME_CHARACTERS},}}+"(?=\s*+:)'
+_FRACTION_END = r"\d[.eE][-+]?\d++\s*+[,\]}]"
 # Only a number with more than 15 digits, or with a large exponent, can change on its way through a double.
 _BEYOND_DOUBLE = r"\d(?:[\d.]{15}|[\d.]*+[eE][-+]?\d{3})"
 _PRECISE_NUMBER = rf"-?(?={_BEYOND_DOUBLE})(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?=\s*+[,\]}}])"
+_MARKS = f'"{_FENCE}name":|,"{_FENCE}value"|"?{_FENCE}([-+.0-9eE]++)"?'
 
 
 def _replace_tokens(text: Column, token: str, replacement: str) -> Column:
@@ -43,8 +45,7 @@ def _replace_tokens(text: Column, token: str, replacement: str) -> Column:
 
 def _mark_long_names(text: Column) -> Column:
     """A member with a long name becomes two, of which the first holds the name and the second the value."""
-    marked = _replace_tokens(text, _LONG_NAME, f'"{_FENCE}name":$2,"{_FENCE}value"')
-    return F.when(F.octet_length(text) > _LONG_NAME_CHARACTERS, marked).otherwise(text)
+    return _replace_tokens(text, _LONG_NAME, f'"{_FENCE}name":$2,"{_FENCE}value"')
 
 
 def _mark_numbers(text: Column) -> Column:
@@ -53,16 +54,20 @@ def _mark_numbers(text: Column) -> Column:
 
 def _mark(text: Column) -> Column:
     marked = _mark_numbers(_mark_long_names(text))
-    return F.when((F.octet_length(text) > _LONG_NAME_CHARACTERS) | text.rlike(_BEYOND_DOUBLE), marked).otherwise(text)
+    return F.when((F.octet_length(text) > _LONG_NAME_CHARACTERS) | text.rlike(_FRACTION_END), marked).otherwise(text)
 
 
 def _unmark(text: Column) -> Column:
-    marks = rf'"{_FENCE}name":|,"{_FENCE}value"|"?{_FENCE}([-+.\deE]++)"?'
-    return F.when(text.contains(_FENCE), F.regexp_replace(text, marks, "$1")).otherwise(text)
+    return F.regexp_replace(text, _MARKS, "$1")
 
 
-def _unmarked_members(parsed: Column, members: Sequence[str]) -> Column:
-    return F.struct(*(_unmark(parsed[name]).alias(name) for name in members))
+def _unmarked_members(struct: str, members: Sequence[str]) -> list[str]:
+    """SQL for the restored fields of a struct column. As text, all of them take one call to the JVM."""
+    fields = {name: f"{struct}.`{name}`" for name in members}
+    return [
+        f"if(contains({field}, '{_FENCE}'), regexp_replace({field}, '{_MARKS}', '$1'), {field}) AS `{name}`"
+        for name, field in fields.items()
+    ]
 
 
 def _parse_fenced(text: Column, element_type: str, fence: str) -> Column:
@@ -79,9 +84,8 @@ def _parse_fenced_object(text: Column, members: Sequence[str]) -> Column:
     return _parse_fenced(_mark(text), f"struct<{fields}{_FENCE}: boolean>", f'{{"{_FENCE}":true}}')
 
 
-def _object_before_fence(parsed: Column, members: Sequence[str]) -> Column:
-    value, fence = F.get(parsed[_FENCE], 0), F.get(parsed[_FENCE], 1)
-    return F.when(_is_pair(parsed) & value.isNotNull() & fence[_FENCE], _unmarked_members(value, members))
+def _object_before_fence(parsed: Column) -> Column:
+    return F.when(_is_pair(parsed) & F.get(parsed[_FENCE], 1)[_FENCE], F.get(parsed[_FENCE], 0))
 
 
 def parse_object(text: Column, members: Sequence[str]) -> Column:
@@ -90,20 +94,27 @@ def parse_object(text: Column, members: Sequence[str]) -> Column:
     Names are case-sensitive, and of repeated names the last counts. Strings come unescaped, other values as JSON text.
     A number keeps its value, though `7.50` may be spelled `7.5`.
     """
-    return let(_parse_fenced_object(text, members), lambda parsed: _object_before_fence(parsed, members))
+
+    def restored(parsed: Column) -> Column:
+        found = _object_before_fence(parsed)
+        return F.when(found.isNotNull(), F.struct(*(_unmark(found[name]).alias(name) for name in members)))
+
+    return let(_parse_fenced_object(text, members), restored)
 
 
 def with_object(rows: DataFrame, text: Column, members: Sequence[str], name: str) -> DataFrame:
     """Add `parse_object` as a column that is parsed once per row, in generated code, however it is used later."""
     parsed = rows.select("*", once(_parse_fenced_object(text, members)).alias(name))
-    return parsed.withColumn(name, _object_before_fence(F.col(name), members))
+    fields = ", ".join(_unmarked_members(f"`{name}`", members))
+    found = parsed.withColumn(name, _object_before_fence(F.col(name)))
+    return found.withColumn(name, F.expr(f"if(`{name}` IS NULL, NULL, struct({fields}))"))
 
 
 def members_of(rows: DataFrame, text: Column, members: Sequence[str]) -> DataFrame:
     """One column per member, read as by `parse_object`, for texts that are known to be objects."""
     fields = ", ".join(f"`{name}` string" for name in members)
     parsed = rows.select(once(F.from_json(_mark(text), fields, STRICT_OPTIONS)).alias("members"))
-    return parsed.select([_unmark(F.col("members")[name]).alias(name) for name in members])
+    return parsed.selectExpr(_unmarked_members("members", members))
 
 
 def is_json(text: Column) -> Column:
@@ -150,4 +161,4 @@ def without_repeated_names(text: Column, names: Column) -> Column:
     members = F.map_entries(F.from_json(_mark_numbers(text), "map<string, variant>"))
     last = F.filter(members, lambda member, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), member["key"]))
     is_rewritable = (F.size(F.array_distinct(names)) < F.size(names)) & (F.size(members) == F.size(names))
-    return F.when(is_rewritable, let(F.to_json(F.map_from_entries(last)), _unmark))
+    return F.when(is_rewritable, _unmark(F.to_json(F.map_from_entries(last))))
