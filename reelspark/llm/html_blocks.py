@@ -33,13 +33,18 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. `names` holds its class and id, and `role` its ARIA role or microdata property."""
+    """A block element. `role` is its ARIA role or microdata property."""
 
     tag: str
     parent: "Element | None"
-    names: str = ""
+    classes: str = ""
+    id: str = ""
     role: str = ""
 
+    @property
+    def names(self) -> str:
+        return f"{self.classes} {self.id}".strip()
+
 
 class Block(NamedTuple):
     element: Element
@@ -106,8 +111,8 @@ class _BlockParser(HTMLParser):
         values, depth = {name: value or "" for name, value in attrs}, len(self._stack)
         _, element, block_depth, is_link, is_unread = self._stack[-1]
         if starts_block:
-            names = f"{values.get('class', '')} {values.get('id', '')}".strip()
-            element = Element(tag, element, names, values.get("role") or values.get("itemprop", ""))
+            role = values.get("role") or values.get("itemprop", "")
+            element = Element(tag, element, values.get("class", ""), values.get("id", ""), role)
             self.elements.append(element)
         is_hidden = "hidden" in values or _HIDDEN_STYLE.search(values.get("style", "")) is not None
         is_link = is_link or tag == "a" and "href" in values

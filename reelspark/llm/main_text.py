@@ -9,11 +9,11 @@ from the root, and that path holds much text and punctuation in few places. Menu
    profit from the paragraphs around them.
 4. Threshold: the blocks of the paths that reach a share of the best score are the text.
 
-Where the markup says outright what an element is, that overrides its statistics.
+Markup that says outright what an element is, or that has the form of a thread of replies, overrides the statistics.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -46,6 +46,8 @@ _PROSE = HEADINGS | frozenset(
 _CELLS = frozenset(["td", "th"])
 # How much of a score is left after it leaves a container, enters one, and lies outside the apparent article.
 _LEAVING, _ENTERING, _OUTSIDE_ARTICLE = 0.25, 0.5, 0.25
+_SERIES_SIBLINGS = 3
+_SIGNATURE_CHARACTERS = 80
 
 
 @dataclass(eq=False, slots=True)
@@ -102,44 +104,115 @@ def _surroundings(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return found
 
 
+def _forms(elements: list[Element]) -> dict[Element, tuple]:
+    """What siblings from one template have in common: their tag, their names without numbers, and their parts' tags."""
+    parts = defaultdict(set)
+    for element in elements:
+        parts[element.parent].add(element.tag)
+    return {
+        element: (element.parent, element.tag, _DIGITS.sub("", element.names), frozenset(parts.get(element, ())))
+        for element in elements
+    }
+
+
+def _replies(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """Readers' replies with all that they hold: like siblings, each of which opens with a linked name.
+
+    A thread that holds the page's first paragraph is no reply to anything, and stays.
+    """
+    first, counts = {}, Counter(block.element for block in blocks)
+    for place, block in enumerate(blocks):
+        first.setdefault(block.element, place)
+    for element in reversed(elements[1:]):
+        if element in first:
+            first[element.parent] = min(first.get(element.parent, len(blocks)), first[element])
+            counts[element.parent] += counts[element]
+    tags = [block.element.tag for block in blocks]
+    title = tags.index("h1") if "h1" in tags else 0
+    opening = [*tags, "p"].index("p", title)
+
+    def is_signed(element: Element) -> bool:
+        holder, text, linked = blocks[first[element]]
+        is_label = len(text) <= _SIGNATURE_CHARACTERS and holder.tag not in _PROSE and holder.tag not in _CELLS
+        return is_label and linked > 0
+
+    signed = [element for element in first if counts[element] > 1 and is_signed(element)]
+    if len(signed) < 2:
+        return set()
+    forms = _forms(elements)
+    alike = Counter(forms[element] for element in signed)
+    leading = {forms[element] for element in signed if first[element] <= opening}
+    found = {element for element in signed if alike[forms[element]] > 1 and forms[element] not in leading}
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
 def tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, TagPath]:
-    """Each element's path. A step is a tag with its class and id, without numbers.
+    """Each element's path. A step is a tag with its class and id.
 
-    A nameless region, which stands at the top level or has several parts, is a step of its own.
+    Numbers in names tell the columns of a layout apart, but not the members of a series of like siblings. A nameless
+    region outside any series, which stands at the top level or has several parts, is a step of its own.
     """
-    root = elements[0]
+    root, forms = elements[0], _forms(elements)
     parts = Counter([*(element.parent for element in elements), *(block.element for block in blocks)])
+    alike = Counter(forms.values())
+
+    def detail(element: Element) -> object:
+        *_, unnumbered, part_tags = forms[element]
+        in_series = alike[forms[element]] >= _SERIES_SIBLINGS
+        if element.names:
+            return unnumbered, _DIGITS.sub("", element.classes) if in_series else element.classes or element.id
+        if in_series and len(part_tags) > 1:
+            return part_tags
+        return element if element.parent is root or parts[element] > 1 else None
+
     paths, known = {root: TagPath(root.tag, None, False)}, {}
     for element in elements[1:]:
         parent = paths[element.parent]
-        is_region = not element.names and (element.parent is root or parts[element] > 1)
-        detail = None if element.tag in _PROSE else element if is_region else _DIGITS.sub("", element.names)
-        step = parent, element.tag, detail, _is_article(element)
+        step = parent, element.tag, None if element.tag in _PROSE else detail(element), _is_article(element)
         if step not in known:
             known[step] = TagPath(element.tag, parent, parent.in_article or _is_article(element))
         paths[element] = known[step]
     return paths
 
 
-def _favored(paths: list[TagPath]) -> tuple[set[TagPath], float]:
-    """The paths inside the declared article, or else beside the title, and how much the others count."""
+def _titled_articles(paths: list[TagPath]) -> set[TagPath]:
+    """The paths in the `article` elements that hold a title, or else the first paragraph after it."""
+    article_of: dict[TagPath | None, TagPath | None] = {None: None}
+    for path in paths:
+        article_of[path] = article_of[path.parent] or (path if path.tag == "article" else None)
+    titles = [path for path in paths if path.tag == "h1" and path.in_article and path.characters]
+    articles = {article_of[path] for path in titles} - {None}
+    if titles and not articles:
+        paragraphs = (path for path in paths[paths.index(titles[0]) :] if path.tag == "p" and path.characters)
+        articles = {article_of[next(paragraphs, None)]} - {None}
+    return {path for path in paths if article_of[path] in articles}
+
+
+def _weights(paths: list[TagPath]) -> tuple[dict[TagPath, float], float]:
+    """How much the paths inside the declared article, or else beside the title, count, and how much all others do."""
     declared = {path for path in paths if path.in_article and path.characters}
     if declared:
-        return declared, 0 if {path.tag for path in declared} > {"h1"} else _OUTSIDE_ARTICLE
+        titled = _titled_articles(paths)
+        beside = _OUTSIDE_ARTICLE**2 if any(path.characters for path in titled if path.tag != "h1") else 1
+        weights = {path: 1 if path in titled else beside for path in declared}
+        return weights, 0 if {path.tag for path in declared} > {"h1"} else _OUTSIDE_ARTICLE
     titled = {path.parent for path in paths if path.tag == "h1" and path.characters}
     for path in paths:
         if path.parent in titled:
             titled.add(path)
-    return titled, _OUTSIDE_ARTICLE if any(path.marks for path in titled if path.tag != "h1") else 1
+    return dict.fromkeys(titled, 1), _OUTSIDE_ARTICLE if any(path.marks for path in titled if path.tag != "h1") else 1
 
 
 def _fuse(paths: list[TagPath]) -> None:
-    favored, outside = _favored(paths)
+    weights, outside = _weights(paths)
     for path in paths:
         if path.holders:
             containers = path.containers()
             fused = (path.characters * (path.characters / containers) * (1 + path.marks / containers)) ** (1 / 3)
-            path.score = path.smoothed = fused * (1 if path in favored else outside)
+            path.score = path.smoothed = fused * weights.get(path, outside)
 
 
 def _smooth(paths: list[TagPath]) -> None:
@@ -152,11 +225,28 @@ def _smooth(paths: list[TagPath]) -> None:
         path.smoothed = max(path.smoothed, path.parent.smoothed * (1 if stays_in_text else _ENTERING))
 
 
+def _without_bare_headings(kept: list[Block], elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Drop the later headings of containers that lost all their text, such as a box of links or a thread of replies."""
+
+    def around_text(some: list[Block]) -> set[Element]:
+        found = {block.element for block in some if block.element.tag not in HEADINGS}
+        for element in reversed(elements[1:]):
+            if element in found:
+                found.add(element.parent)
+        return found
+
+    emptied = {element for element in around_text(blocks) - around_text(kept) if element.tag != "header"}
+    opening = next((place for place, block in enumerate(kept) if block.element.tag not in HEADINGS), len(kept))
+    rest = [block for block in kept[opening:] if block.element.tag == "h1" or block.element.parent not in emptied]
+    return kept[:opening] + rest
+
+
 def content_blocks(html: str, threshold: float = 0.4) -> list[str]:
     """The blocks of the page's article, in page order."""
-    elements, blocks = page_blocks(html)
-    surroundings, path_of = _surroundings(elements, blocks), tag_paths(elements, blocks)
-    blocks = [block for block in blocks if block.element not in surroundings]
+    elements, all_blocks = page_blocks(html)
+    surroundings = _surroundings(elements, all_blocks) | _replies(elements, all_blocks)
+    path_of = tag_paths(elements, all_blocks)
+    blocks = [block for block in all_blocks if block.element not in surroundings]
     for element, text, linked in blocks:
         path = path_of[element]
         path.characters += len(text) - linked
@@ -180,7 +270,8 @@ def content_blocks(html: str, threshold: float = 0.4) -> list[str]:
         is_prose = (path.tag in _PROSE or path.tag in _CELLS) and (path.parent.tag != "header" or path.tag in HEADINGS)
         return (path.smoothed if is_prose else max(path.score, path.smoothed * _ENTERING)) >= bar
 
-    return [block.text for block in blocks if bar and is_content(block)]
+    kept = [block for block in blocks if bar and is_content(block)]
+    return [block.text for block in _without_bare_headings(kept, elements, all_blocks)]
 
 
 def main_text(html: Column | str, threshold: float = 0.4) -> Column:

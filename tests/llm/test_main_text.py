@@ -12,6 +12,7 @@ _PROSE = Prose(12)
 _TEXTS = [_PROSE.text(60), "Short.", _PROSE.text(90), _PROSE.text(40)]
 _PARAGRAPHS = "".join(f"<p>{text}</p>" for text in _TEXTS)
 _LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in _PROSE.words(12)) + "</ul>"
+_SIGNED_REPLY = '<div><div><a href="/reader">Reader</a> on Monday</div><p>{}</p></div>'
 
 
 def _chatter(template: str, times: int = 1, words: int = 25) -> str:
@@ -46,6 +47,18 @@ LAYOUTS = {
         {"".join(f'<div class="c">{text}</div>' for text in _TEXTS)}</div>{_chatter('<div class="d">{}</div>')}""",
     "sections": f"""<article><h1>Title</h1><p>{_TEXTS[0]}</p><section><h2>{_TEXTS[1]}</h2><p>{_TEXTS[2]}</p></section>
         <div class="more"><blockquote><p>{_TEXTS[3]}</p></blockquote></div></article>""",
+    "numbered columns": f"""<div class="row"><div class="col-8"><h1>Title</h1>{_PARAGRAPHS}</div>
+        <div class="col-4"><h3>About</h3>{_chatter("<p>{}</p>", 2)}</div></div>""",
+    "numbered ids": f"""{_chatter('<div id="c1"><p>{}</p></div>')}<div id="c2"><h1>Title</h1>{_PARAGRAPHS}</div>
+        {_chatter('<div id="c3"><p>{}</p></div>')}""",
+    "numbered paragraphs": f"""<div class="b"><h1>Title</h1>
+        {"".join(f'<div class="part-{number}">{text}</div>' for number, text in enumerate(_TEXTS))}</div>""",
+    "long replies beside the article": f"""<main><article><h1>Title</h1>{_PARAGRAPHS}</article>
+        <section><h3>Replies</h3>{_chatter("<div><p>{}</p></div>", 12, 150)}</section></main>""",
+    "title before the article": f"""<main><h1>Title</h1><article>{_PARAGRAPHS}</article>
+        <section>{_chatter("<article><p>{}</p></article>", 12, 150)}</section></main>""",
+    "replies and links inside the article": f"""<article><h1>Title</h1>{_PARAGRAPHS}<div><h3>More</h3>{_LINKS}</div>
+        <section><h3>Replies</h3>{_chatter(_SIGNED_REPLY, 2, 150)}</section></article>""",
     "all inside a form": f"""<form><nav>{_LINKS}</nav><div><h1>Title</h1>
         {_PARAGRAPHS.replace("</p>", "")}</div></form>""",
 }
@@ -57,6 +70,17 @@ def test_only_the_article_is_kept(layout):
     assert content_blocks(page) == ["Title", *_TEXTS]
 
 
+def test_short_and_linked_sections_of_a_series_stay():
+    sections = "".join(f'<div><h2>Part <a href="#top">↑</a></h2><p>{text}</p></div>' for text in _TEXTS)
+    expected = [block for text in _TEXTS for block in ("Part ↑", text)]
+    assert content_blocks(f"<div>{_LINKS}</div><div><h1>Title</h1>{sections}</div>") == ["Title", *expected]
+
+
+def test_a_page_that_is_only_a_thread_keeps_its_posts():
+    posts = "".join(map(_SIGNED_REPLY.format, _TEXTS))
+    assert content_blocks(f"<div><h1>Title</h1>{posts}</div>") == ["Title", *_TEXTS]
+
+
 def test_markup_references_and_white_space():
     page = """<article><p>Fish &amp; chips,\n\tin<b>deed</b>&nbsp;&#8364;5 &lt;p&gt; <a href="/x" title="a>b">here</a>.
         <script>var end = "</p>";</script><!-- <p>no</p> --><span hidden>unseen</span> Done.
