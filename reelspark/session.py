@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,9 +41,12 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Submit independent Spark actions side by side, so that the tail of one does not leave the cluster idle."""
+    """Submit independent Spark actions side by side, so that the tail of one does not leave the cluster idle.
+
+    They inherit the caller's job properties and scratch scope.
+    """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

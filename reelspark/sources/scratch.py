@@ -40,7 +40,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate results that this thread makes inside the block, for jobs that never end."""
+    """Remove the intermediate results that are made inside the block once it ends. Its own result must be stored."""
     folder = OwnFolder.under(_application_folder(spark), "scope")
     outer = _scope.set(folder)
     try:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelspark.schemas import record, texts
+from reelspark.session import run_for_each
 from reelspark.sources.batches import add_batch, folder_name, folder_name_of
 from reelspark.sources.csv_files import UnusableFile, export_csv, read_csv, write_csv
 from reelspark.sources.location import Location
@@ -169,6 +170,13 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark):
     assert dropped and not any(Location(spark, file).exists() for file in dropped)
 
 
+def test_a_scope_covers_the_actions_that_run_side_by_side_in_it(spark):
+    with scratch_scope(spark):
+        made = run_for_each(spark, lambda label: materialize(spark.range(3), label).inputFiles()[0], ["a", "b"])
+        assert all(Location(spark, file).exists() for file in made.values())
+    assert not any(Location(spark, file).exists() for file in made.values())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
