@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from pathlib import Path
 from statistics import mean
 
 import numpy as np
@@ -13,6 +14,7 @@ import corpus_pipeline
 from reelspark.llm import queries, queries_sql
 from reelspark.llm.__main__ import main
 from reelspark.session import run_for_each
+from reelspark.sources.location import Location
 from reelspark.sources.scratch import materialize
 from tests.llm.corpora import Prose, documents, read_rows, run_corpus_sql, with_clashes, write_corpus
 from tests.support import assert_rows, tuples
@@ -121,6 +123,33 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, tokenizer_d
     assert_rows(pieces, zip(kept, (zlib.crc32(np.array([*text.ids, 1], "<u4")) for text in encoded)))
 
 
+def test_a_stopped_pipeline_goes_on_where_it_was_and_starts_anew_for_a_changed_corpus(spark, folder, monkeypatch):
+    calls, leftovers = [], []
+
+    def stage_that_drops(doc_id: int):
+        def stage(spark, docs, corpus_dir):
+            calls.append(doc_id)
+            kept = materialize(docs.where(docs.doc_id != doc_id), "kept")
+            leftovers.extend(kept.inputFiles())
+            return kept.where("raise_error('stopped') IS NULL") if calls == [0, 1] else kept
+
+        return f"without-{doc_id}", stage
+
+    def kept_ids() -> list[tuple]:
+        result = corpus_pipeline.write_stages(spark, folder.path, folder / "output")
+        return sorted(tuples(spark.read.parquet(result.path).select("doc_id")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_that_drops(doc_id) for doc_id in range(3)])
+    write_corpus(Path(folder.path), documents=[{"doc_id": doc_id} for doc_id in range(4)])
+    with pytest.raises(Exception, match="stopped"):
+        kept_ids()
+    assert kept_ids() == kept_ids() == [(3,)] and calls == [0, 1, 1, 2]
+
+    write_corpus(Path(folder.path), documents=[{"doc_id": doc_id, "text": "later"} for doc_id in range(5)])
+    assert kept_ids() == [(3,), (4,)] and calls[4:] == [0, 1, 2]
+    assert leftovers and not any(Location(spark, file).exists() for file in leftovers)
+
+
 def test_one_row_stays_of_an_id_that_a_third_of_all_rows_share(spark):
     prose = Prose(15)
     singles = [(doc_id, prose.text(80)) for doc_id in range(60)]
