@@ -19,6 +19,8 @@ Batches = Iterable[pa.RecordBatch]
 _SLICE_BYTES = 1 << 19
 _SLICE_ROWS = 512
 _STRIPE_VALUES = 1 << 14
+_WAVES = 16
+_PARTS_PER_TASK = 8
 
 
 def parts_needed(rows: DataFrame, max_rows: int, max_bytes: int) -> int:
@@ -27,6 +29,14 @@ def parts_needed(rows: DataFrame, max_rows: int, max_bytes: int) -> int:
     return max(math.ceil(count / max_rows), math.ceil((size or 0) / max_bytes), 1)
 
 
+def tasks_for(parts: int, slots: int) -> int:
+    """One task per part, which evens out the load and makes a lost task cheap to repeat.
+
+    Once that gives the `slots` many waves of work, a task takes up to eight parts, so that shuffle blocks stay large.
+    """
+    return min(parts, max(_WAVES * slots, math.ceil(parts / _PARTS_PER_TASK)))
+
+
 def text_ranges(texts: pa.Array, max_bytes: int = _SLICE_BYTES, max_rows: int = _SLICE_ROWS) -> Iterator[slice]:
     """Consecutive ranges of at most `max_rows` texts and `max_bytes`. A longer text is a range of its own, uncut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

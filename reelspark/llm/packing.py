@@ -8,7 +8,6 @@ Documents are dealt into pools by a hash of their id, and each pool is packed on
 mixes all sources evenly, bounds the memory of a task, and leaves about one partly filled window per pool.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,15 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.llm.batches import Batches, parts_needed, sorted_groups
-from reelspark.llm.tokenizing import ID_TYPE, DocumentEncoder, packed_ids, read_tokenizer
+from reelspark.llm.batches import Batches, parts_needed, sorted_groups, tasks_for
+from reelspark.llm.tokenizing import ID_TYPE, packed_ids, worker_encoder
 from reelspark.operators.scale.ranking import ordered_list
 from reelspark.operators.scale.runs import ragged_range
 from reelspark.session import task_slots
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _SEQUENCES_PER_POOL = 1 << 32
-_POOLS_PER_TASK = 8
 
 
 class OpenWindows:
@@ -121,17 +119,16 @@ def pack_documents(
     A null or empty text is the end id alone. Every row is packed, also if its id is null or repeated; equally long
     pieces are placed in order of id and text. Other columns are ignored.
     """
-    definition = read_tokenizer(docs.sparkSession, tokenizer_path)
+    encoder = worker_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def pack(batches: Batches) -> Batches:
-        encoder = DocumentEncoder(definition, end_id)
         for pool, rows in sorted_groups(batches, "pool"):
-            pieces = (_cut(*encoded, window) for encoded in encoder.encode_batches(rows))
+            pieces = (_cut(*encoded, window) for encoded in encoder().encode_batches(rows))
             yield from _pack_pool(pieces, int(pool) * _SEQUENCES_PER_POOL, window)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     pools = parts_needed(rows, documents_per_pool, bytes_per_pool)
-    tasks = min(pools, max(task_slots(docs.sparkSession), math.ceil(pools / _POOLS_PER_TASK)))
+    tasks = tasks_for(pools, task_slots(docs.sparkSession))
     pooled = rows.withColumn("pool", F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(pools)))
     pooled = pooled.repartitionById(tasks, F.col("pool").cast("int")).sortWithinPartitions("pool", "doc_id", "text")
     return pooled.mapInArrow(pack, _PIECES)

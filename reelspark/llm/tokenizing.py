@@ -1,13 +1,13 @@
-"""Token ids from a `tokenizers` file, with each distinct word sent to the tokenizer only once per task.
+"""Token ids from a `tokenizers` file, with each distinct word sent to the tokenizer only once per worker process.
 
 Byte-level BPE never merges across the end of a word. So texts are cut there into fragments, the tokenizer encodes the
-fragments that the task has not met yet, and Arrow puts the remembered ids together. The ids equal those of encoding
+fragments that it has not met yet, and Arrow puts the remembered ids together. The ids equal those of encoding
 each text whole, which is what happens for any tokenizer that is not known to split this way.
 """
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -73,11 +73,12 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 
 class DocumentEncoder:
-    """Encodes the texts of one task. It remembers at most 64 MB of fragments and ids."""
+    """Encodes texts. It remembers `memory_bytes` of fragments and ids, and then starts anew with the latest."""
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, memory_bytes: int = _MEMORY_BYTES):
         self.definition = definition
         self.end_id = end_id
+        self.memory_bytes = memory_bytes
         self.fragments = pa.array([], pa.large_string())
         self.fragment_ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -106,9 +107,12 @@ class DocumentEncoder:
             encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             learned.append(pa.array([encoding.ids for encoding in encodings], self.fragment_ids.type))
         fragment_ids = pa.concat_arrays(learned)
-        if self.by_words and self.fragments.nbytes + new.nbytes + fragment_ids.nbytes <= _MEMORY_BYTES:
+        ids = fragment_ids.take(rows)
+        if self.by_words and self.fragments.nbytes + new.nbytes + fragment_ids.nbytes <= self.memory_bytes:
             self.fragments, self.fragment_ids = pa.concat_arrays([self.fragments, new]), fragment_ids
-        return fragment_ids.take(rows)
+        elif self.by_words and distinct.nbytes + ids.nbytes <= self.memory_bytes:
+            self.fragments, self.fragment_ids = distinct, ids
+        return ids
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts in one array, each text followed by the end id, and how many belong to each text."""
@@ -129,10 +133,19 @@ class DocumentEncoder:
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
-    """The definition in a tokenizer file. A path without a scheme is local; the definition travels with the tasks."""
+    """The definition in a tokenizer file. A path without a scheme is local."""
     return Location(spark, path if "://" in path else f"file://{os.path.abspath(path)}").head().decode()
 
 
+def worker_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], DocumentEncoder]:
+    """A function that gives a task the encoder of its worker process, with the words that earlier tasks taught it.
+
+    Only the tokenizer file is broadcast. A worker keeps a broadcast value between tasks, and the encoder with it.
+    """
+    kept = spark.sparkContext.broadcast({"definition": read_tokenizer(spark, path)})
+    return lambda: kept.value.setdefault("encoder", DocumentEncoder(kept.value["definition"], end_id))
+
+
 def packed_ids(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of `ids` as binary values of little-endian unsigned 32-bit integers."""
     offsets = pa.py_buffer(bounds_of(lengths) * ID_TYPE.itemsize)
