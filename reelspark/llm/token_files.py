@@ -22,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelspark.llm.batches import Batches, parts_needed
+from reelspark.llm.batches import Batches, parts_needed, tasks_for
 from reelspark.llm.task_files import commit_manifest, create_file, open_file, read_manifest, unique_name
-from reelspark.llm.tokenizing import ID_TYPE, DocumentEncoder, packed_ids, read_tokenizer
+from reelspark.llm.tokenizing import ID_TYPE, packed_ids, worker_encoder
 from reelspark.operators.scale.runs import bounds_of, run_bounds
 from reelspark.session import task_slots
 from reelspark.sources.location import Location
@@ -122,8 +122,8 @@ def write_token_files(
     planes: str = "byte",
     chunk_ids: int = 1 << 16,
     level: int = 1,
-    documents_per_task: int = 1 << 16,
-    bytes_per_task: int = 256 << 20,
+    documents_per_part: int = 8192,
+    bytes_per_part: int = 32 << 20,
     ids_per_file: int = 1 << 25,
 ) -> None:
     """Encode each `text`, append `end_id`, and write the ids under `folder` in ascending order of `doc_id`.
@@ -131,11 +131,13 @@ def write_token_files(
     The files' names sort in that order too. A task starts a new file once one holds `ids_per_file`; documents are never
     split. A null or empty text is the end id alone. Rows that share an id are all written, ordered by text. Rows
     without an id have no place in the order and are left out. Other columns are ignored.
+
+    The work is dealt in parts that keep both `..._per_part` bounds on average, and a task takes at most eight of them.
     """
-    definition, path, plane_count = read_tokenizer(docs.sparkSession, tokenizer_path), folder.uri, PLANES[planes]
+    encoder, path, plane_count = worker_encoder(docs.sparkSession, tokenizer_path, end_id), folder.uri, PLANES[planes]
 
     def write(batches: Batches) -> Batches:
-        encoded = DocumentEncoder(definition, end_id).encode_batches(batches)
+        encoded = encoder().encode_batches(batches)
         for number, first in zip(count(), encoded):
             name = unique_name(f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}", "tok")
             with create_file(path, name) as sink:
@@ -149,7 +151,8 @@ def write_token_files(
             yield pa.record_batch({"file": [name], **sizes})
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    tasks = max(task_slots(docs.sparkSession), parts_needed(rows, documents_per_task, bytes_per_task))
+    slots = task_slots(docs.sparkSession)
+    tasks = max(slots, tasks_for(parts_needed(rows, documents_per_part, bytes_per_part), slots))
     ordered = rows.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
     commit_manifest(ordered.mapInArrow(write, _MANIFEST), folder)
 

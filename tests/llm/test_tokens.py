@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from reelspark.llm.batches import tasks_for
 from reelspark.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from reelspark.llm.token_files import TokenFile, TokenFileWriter, read_token_files, write_token_files
-from reelspark.llm.tokenizing import DocumentEncoder
+from reelspark.llm.tokenizing import DocumentEncoder, worker_encoder
 from reelspark.session import task_slots
 from tests.llm.corpora import Prose, documents
 from tests.support import assert_rows, tuples
@@ -52,6 +53,31 @@ def test_remembered_fragments_give_the_ids_of_whole_texts(tokenizer_dir, name, p
         assert found == [_encode(encoder.tokenizer, text, 7) for text in texts]
 
 
+def test_a_full_memory_makes_room_for_the_words_of_later_texts(tokenizer_dir):
+    encoder = DocumentEncoder(Path(tokenizer_dir, "byte_bpe_50k.json").read_text(), end_id=7, memory_bytes=30_000)
+    for seed in range(12):
+        text = Prose(seed).text(400)
+        assert encoder.encode([text.encode()])[0].tolist() == _encode(encoder.tokenizer, text, 7)
+        assert encoder.fragments.nbytes + encoder.fragment_ids.nbytes <= 30_000
+        assert {f" {word.strip('.,')}" for word in text.split()[1:]} <= set(encoder.fragments.to_pylist())
+
+
+def test_later_tasks_of_a_worker_find_the_words_of_earlier_ones(spark, tokenizer_dir):
+    encoder = worker_encoder(spark, f"{tokenizer_dir}/byte_bpe_50k.json", 0)
+
+    def known_before(batches):
+        for _ in batches:
+            yield pa.record_batch({"known": [len(encoder().fragments)]})
+            encoder().encode([b"two words"])
+
+    tasks = 8 * task_slots(spark)
+    assert set(tuples(spark.range(0, tasks, 1, tasks).mapInArrow(known_before, "known long"))) == {(0,), (2,)}
+
+
+def test_tasks_grow_with_the_input_and_never_take_more_than_eight_parts():
+    assert [tasks_for(parts, slots=4) for parts in (1, 7, 64, 500, 80_000)] == [1, 7, 64, 64, 10_000]
+
+
 @pytest.mark.parametrize("planes", [4, 32])
 def test_any_range_of_any_32_bit_ids_is_read_back(planes):
     rng, sink = np.random.default_rng(5), pa.BufferOutputStream()
@@ -126,6 +152,6 @@ def test_few_long_documents_are_spread_by_their_bytes(spark, folder, tokenizer_d
     assert {sequence >> 32 for *_, sequence in pieces} == {0, 1, 2}
     assert_rows([(doc_id, _ids(ids)) for doc_id, ids, _ in pieces], expected)
 
-    write_token_files(docs, folder, path, 0, bytes_per_task=size // (task_slots(spark) + 1))
+    write_token_files(docs, folder, path, 0, bytes_per_part=size // (task_slots(spark) + 1))
     assert len(list(Path(folder.path).glob("*.tok"))) > task_slots(spark)
     assert_rows([(doc_id, _ids(ids)) for doc_id, _, ids in tuples(read_token_files(folder))], expected)
