@@ -25,7 +25,7 @@ from reelspark.operators.knowledge.postings import inverted_index, search_postin
 from reelspark.operators.knowledge.retrieval import RETRIEVED_CHUNKS, distinct_questions
 from reelspark.operators.knowledge.vectors import as_lists, unit_rows
 from reelspark.operators.scale.ranking import by_score, top_n, with_ranked_precision
-from reelspark.operators.scale.runs import bounds_of
+from reelspark.operators.scale.runs import bounds_of, ragged_range
 from reelspark.session import task_slots
 from reelspark.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ _MOST_TOPICS = 120
 _TERM_WIDTH = VECTOR_WIDTH - 2 * _MOST_TOPICS
 _BAND_WIDTHS = np.array([431, 432, 433])
 _TERM_SLOTS = 1 << 20
-_KEPT_TERM_PLACES, _KEPT_TOPICS = 144, 8
+_KEPT_TOPICS = 8
 _TEXTS_AT_ONCE = 1024
 
 
@@ -42,20 +42,34 @@ def _slots(text: Column | str) -> Column:
     return F.array_distinct(F.transform(terms(text), lambda term: F.pmod(F.xxhash64(term), F.lit(_TERM_SLOTS))))
 
 
+def _heading_size(text: Column | str) -> Column:
+    """How many of the text's `_slots` come before its plot, where the title, genres and credits stand."""
+    return F.size(_slots(F.substring_index(text, " plot: ", 1)))
+
+
 def _strongest(matrix: np.ndarray, count: int) -> np.ndarray:
     return unit_rows(matrix * (matrix >= np.partition(matrix, -count, axis=1)[:, -count, None]))
 
 
-def _term_parts(slots: pa.ListArray, rarity: np.ndarray) -> Iterator[np.ndarray]:
-    """The first part of the texts' vectors, in matrices of bounded height."""
+def _term_parts(slots: pa.ListArray, heading_sizes: pa.Array, rarity: np.ndarray) -> Iterator[np.ndarray]:
+    """The first part of the texts' vectors, with all their terms, in matrices of bounded height.
+
+    A heading weighs at least as much as the rest of its text, so that a long plot does not drown out the names.
+    """
+    heading_sizes = heading_sizes.fill_null(0).to_numpy()
     for start in range(0, len(slots), _TEXTS_AT_ONCE):
         texts = slots[start : start + _TEXTS_AT_ONCE]
-        held = texts.flatten().to_numpy()
-        rows = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy())
+        held, sizes = texts.flatten().to_numpy(), texts.value_lengths().fill_null(0).to_numpy()
+        rows, squares = np.repeat(np.arange(len(texts)), sizes), rarity[held] ** 2
+        in_heading = ragged_range(0, sizes) < heading_sizes[start + rows]
+        heading, rest = (np.bincount(rows, squares * part, len(texts)) for part in (in_heading, ~in_heading))
+        lifts = np.divide(rest, heading, out=np.ones(len(texts)), where=heading > 0).clip(min=1)
+        squares[in_heading] *= lifts[rows[in_heading]]
         places = rows[:, None] * _TERM_WIDTH + bounds_of(_BAND_WIDTHS)[:-1] + held[:, None] % _BAND_WIDTHS
         matrix = np.zeros(len(texts) * _TERM_WIDTH, np.float32)
-        np.maximum.at(matrix, places.ravel(), np.repeat(rarity[held], len(_BAND_WIDTHS)))
-        yield _strongest(matrix.reshape(-1, _TERM_WIDTH), _KEPT_TERM_PLACES)
+        # Terms that share a place add their squares, so that a rarer one never hides the other.
+        np.add.at(matrix, places.ravel(), np.repeat(squares, len(_BAND_WIDTHS)))
+        yield unit_rows(np.sqrt(matrix).reshape(-1, _TERM_WIDTH))
 
 
 def _rarity_by_slot(rarities: DataFrame) -> np.ndarray:
@@ -83,9 +97,9 @@ class TopicModel:
         rarity, directions, share = self._arrays
 
         @F.arrow_udf("buckets array<int>, weights array<double>")
-        def encode(slots: pa.Array) -> pa.Array:
+        def encode(slots: pa.Array, heading_sizes: pa.Array) -> pa.Array:
             sizes, buckets, weights = [], [], []
-            for own in _term_parts(slots, rarity):
+            for own in _term_parts(slots, heading_sizes, rarity):
                 related = _strongest((own @ directions).clip(min=0), _KEPT_TOPICS)
                 vectors = unit_rows(np.hstack([own * (1 - share) ** 0.5, related * share**0.5], dtype=float))
                 sizes.append(np.count_nonzero(vectors, axis=1))
@@ -95,7 +109,7 @@ class TopicModel:
             lists = [pa.ListArray.from_arrays(offsets, np.concatenate(parts)) for parts in (buckets, weights)]
             return pa.StructArray.from_arrays(lists, ["buckets", "weights"])
 
-        return encode(_slots(text))
+        return encode(_slots(text), _heading_size(text))
 
     def encoder(self) -> Encoder:
         """The same vectors in dense form."""
@@ -113,14 +127,14 @@ def train_topic_model(rows: DataFrame, text: str, topics: int = _MOST_TOPICS, to
     Spark counts the terms and sums their co-occurrences, a matrix whose size is fixed by the vector width.
     """
     spark, count = rows.sparkSession, rows.count()
-    slots = materialize(rows.select(_slots(text).alias("slots")), "term-slots")
+    slots = materialize(rows.select(_slots(text).alias("slots"), _heading_size(text).alias("heading")), "term-slots")
     holders = slots.select(F.explode("slots").alias("slot")).groupBy("slot").count()
     rarities = materialize(holders.select("slot", F.log1p(count / F.col("count")).alias("rarity")), "rarities")
     rarity = _rarity_by_slot(rarities)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         together = np.zeros((_TERM_WIDTH, _TERM_WIDTH))
-        for own in (own for batch in batches for own in _term_parts(batch["slots"], rarity)):
+        for own in (own for batch in batches for own in _term_parts(batch["slots"], batch["heading"], rarity)):
             together += own.T @ own
         yield pa.record_batch({"place": np.arange(_TERM_WIDTH), "together": as_lists(together)})
 

@@ -121,6 +121,25 @@ def test_saved_semantic_index_answers_later_questions_on_its_own(spark, ingested
     )
 
 
+def test_chunk_with_a_long_plot_is_found_by_its_title_and_its_director(spark, warehouse):
+    # Each word of the plot is rarer than the title and the director, which a remake shares.
+    epic = {**MOVIES[0], "line_no": 0, "imdb_id": "z", "plot": " ".join(f"saga{n}" for n in range(120))}
+    plots = (" ".join(f"tale{movie}x{n}" for n in range(120)) for movie in range(20))
+    others = [{**MOVIES[1], "line_no": 2 + n, "imdb_id": f"b{n}", "plot": plot} for n, plot in enumerate(plots)]
+    store_titles(warehouse, {"movies": frame(spark, RAW_MOVIES, [epic, MOVIES[0], *others])})
+    jobs.index_chunks(warehouse, warehouse.catalog())
+    jobs.index_meaning(warehouse)
+    questions = chat_questions(spark, ["Glass Harbor", "Ann Lee"])
+    hits = retrieval.for_requests(questions, jobs.semantic_sources(warehouse, questions))
+    expected = [(request_id, f"movies/{movie}#0") for request_id in (0, 1) for movie in "az"]
+    assert_rows(hits.where("rank <= 2").select("request_id", "chunk_id"), expected)
+
+    by_terms = topics.train_topic_model(warehouse.chunks.read(), "chunk_text", topic_share=0.0).encoder()
+    text = warehouse.chunks.read().where("chunk_id = 'movies/z#0'").first().chunk_text
+    whole, *words = _embed(spark, by_terms, [text, *text.split()])
+    assert all(word.any() and whole[word > 0].all() for word in words)
+
+
 def test_sample_semantic_index_is_exact_and_finds_more_names_than_term_counts(spark, data_dir, warehouse):
     inputs = Inputs(spark, str(data_dir / "sf0.01"))
     jobs.ingest(warehouse, inputs.catalog())
