@@ -122,6 +122,22 @@ def executed_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows all shuffles of the plan write when it is run."""
+
+    def total(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(total(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 def follow_with_crashes(start_job: Callable, feed: Feed, checkpoint: Location, deliveries: Iterable[list]) -> None:
     """Run a streaming job after each delivery, and then again as if it had died just before recording that batch."""
     for number, rows in enumerate(deliveries):
