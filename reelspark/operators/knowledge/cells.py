@@ -6,7 +6,9 @@ and each vector is filed once. A question visits its nearest regions, and in eac
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.functions.numbers import SCORE_STEPS
 from reelspark.operators.knowledge.vectors import (
     NEIGHBORS,
     answer_by_groups,
@@ -27,9 +30,10 @@ from reelspark.operators.knowledge.vectors import (
 )
 from reelspark.operators.scale.joins import lookup
 from reelspark.operators.scale.ranking import by_score, top_n, with_ranked_precision
-from reelspark.operators.scale.runs import places_in_runs, run_bounds
+from reelspark.operators.scale.runs import bounds_of, flattened, places_in_runs, ragged_range, run_bounds
 from reelspark.operators.scale.tiles import TiledSearch, best_per_row, strips, tile_side, visit_shards
 from reelspark.schemas import CELL_MEMBERS, CELL_REGIONS
+from reelspark.session import task_slots
 from reelspark.sources.scratch import materialize
 from reelspark.sources.tables import no_rows
 
@@ -41,6 +45,7 @@ _CALIBRATION_QUESTIONS = 256
 _MOST_CENTER_VALUES = 1 << 24
 _VALUES_PER_PART = 1 << 23
 _PROBES_AT_ONCE = 1 << 20
+_ASKERS_AT_ONCE = 1 << 14
 _PART = ["region", "part"]
 
 
@@ -122,14 +127,49 @@ class _Part:
         return rows[best], ids[best], scores[best]
 
 
-def _visit(visitors: DataFrame, members: DataFrame, width: int, search, schema: str) -> DataFrame:
-    """Bring the visitors of each region together with each of its parts."""
-    side = tile_side(members.sparkSession, _VALUES_PER_PART // width)
-    blocks = visitors.groupBy("region").agg(F.ceil(F.count("*") / side).alias("blocks"))
-    parts = members.select(*_PART).distinct().join(blocks, "region")
-    return visit_shards(
-        visitors.join(parts, "region"), lookup(members, parts, _PART, "inner"), _PART, "asker", search, schema
-    )
+def _visitors(askers: DataFrame, centers: np.ndarray, probes: int, parts: pa.Table) -> DataFrame:
+    """Each asker once per `bundle` that holds any of its regions, with the `numbers` of their parts there."""
+    bundle_of = parts["bundle"].to_numpy()
+    first_parts = np.searchsorted(parts["region"].to_numpy(), np.arange(len(centers) + 1))
+    step = max(_PROBES_AT_ONCE // probes // centers.shape[1], 1)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+            regions = np.sort(_nearest(directions_of(some["embedding"]), centers, probes)).ravel()
+            sizes = np.diff(first_parts)[regions]
+            rows = np.repeat(np.arange(len(regions)) // probes, sizes)
+            numbers = ragged_range(first_parts[regions], sizes).astype(np.int32)
+            bounds = run_bounds(bundle_of[numbers] * len(some) + rows).astype(np.int32)
+            visits = [pa.array(bundle_of[numbers[bounds[:-1]]]), pa.ListArray.from_arrays(bounds, numbers)]
+            yield pa.record_batch(some.take(rows[bounds[:-1]]).columns + visits, schema.names)
+
+    schema = askers.selectExpr("*", "0L AS bundle", "CAST(NULL AS array<int>) AS numbers").schema
+    return askers.mapInArrow(route, schema)
+
+
+def _search_bundle(askers: pa.Table, members: pa.Table, share: float, k: int) -> pa.Table:
+    """Each asker's best `k` distinct matches in all of its parts of one bundle."""
+    members = members.sort_by("number")
+    held = members["number"].to_numpy()
+    parts = {held[first]: _Part(members[first:stop]) for first, stop in pairwise(run_bounds(held))}
+    matches = []
+    for some in (askers[start : start + _ASKERS_AT_ONCE] for start in range(0, len(askers), _ASKERS_AT_ONCE)):
+        visitors, numbers = flattened(some["numbers"])
+        asked, numbers, found = directions_of(some["embedding"]), numbers.to_numpy(), []
+        for number, part in parts.items():
+            theirs = visitors[numbers == number]
+            step = max(_PROBES_AT_ONCE // math.ceil(share * len(part.centers)) // k, 1)
+            for chosen in (theirs[start : start + step] for start in range(0, len(theirs), step)):
+                rows, ids, scores = part.search(asked[chosen], share, k)
+                found.append((chosen[rows], ids, scores))
+        rows, ids, scores = map(np.concatenate, zip(*found))
+        keys = np.stack([ids, -np.floor(scores * SCORE_STEPS + 0.5).astype(np.int64), rows])
+        order = np.lexsort(keys)
+        order = order[np.append(True, (keys[:, order[1:]] != keys[:, order[:-1]]).any(axis=0))]
+        best = order[places_in_runs(rows[order]) < k]
+        columns = {"asker": some["asker"].take(rows[best]), "neighbor_id": ids[best], "score": scores[best]}
+        matches.append(pa.table(columns))
+    return pa.concat_tables(matches)
 
 
 def _calibrated(offers: DataFrame, members: DataFrame, centers: np.ndarray, k: int, recall: float) -> tuple[int, float]:
@@ -189,22 +229,27 @@ def build_cell_index(stored: DataFrame, k: int = NEIGHBORS, recall: float = 0.88
 
 
 def search_cell_index(questions: DataFrame, index: CellIndex, k: int = NEIGHBORS) -> DataFrame:
-    """Each question's `k` nearest vectors among those filed in the cells near it. The scores are true cosines."""
+    """Each question's `k` nearest vectors among those filed in the cells near it. The scores are true cosines.
+
+    Parts are bundled up to what a task holds, and a question travels once to a bundle instead of once to each region.
+    """
     table, schema = index.regions.toArrow().sort_by("region"), "asker long, neighbor_id long, score double"
     if not table.num_rows:
         return answer_by_groups(questions, lambda _: questions.sparkSession.createDataFrame([], schema), k)
     centers, probes, share = directions_of(table["center"]), table["probes"][0].as_py(), table["share"][0].as_py()
 
-    def search_part(askers: pa.Table, members: pa.Table) -> pa.Table:
-        part, found = _Part(members), []
-        step = max(_PROBES_AT_ONCE // math.ceil(share * len(part.centers)) // k, 1)
-        for some in (askers[start : start + step] for start in range(0, len(askers), step)):
-            rows, ids, scores = part.search(directions_of(some["embedding"]), share, k + 1)
-            found.append(pa.table({"asker": some["asker"].take(rows), "neighbor_id": ids, "score": scores}))
-        return pa.concat_tables(found)
+    spark = questions.sparkSession
+    side = tile_side(spark, _VALUES_PER_PART // centers.shape[1])
+    parts = index.members.groupBy(*_PART).count().toArrow().sort_by([(name, "ascending") for name in _PART])
+    starts = bounds_of(parts["count"].to_numpy())
+    bundles = starts[:-1] // min(math.ceil(starts[-1] / task_slots(spark)), side)
+    parts = pa.table([*parts.select(_PART).columns, np.arange(len(parts)), bundles], [*_PART, "number", "bundle"])
+    members = index.members.join(F.broadcast(spark.createDataFrame(parts)), _PART)
 
     def search(askers: DataFrame) -> DataFrame:
-        visitors = askers.withColumn("region", _each_near_region(centers, probes))
-        return _visit(visitors, index.members, centers.shape[1], search_part, schema)
+        visitors = _visitors(askers, centers, probes, parts)
+        blocks = materialize(visitors.groupBy("bundle").agg(F.ceil(F.count("*") / side).alias("blocks")), "blocks")
+        sides = (rows.join(F.broadcast(blocks), "bundle") for rows in (visitors, members))
+        return visit_shards(*sides, ["bundle"], "asker", partial(_search_bundle, share=share, k=k + 1), schema)
 
     return with_ranked_precision(answer_by_groups(questions, search, k))

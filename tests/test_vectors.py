@@ -9,9 +9,9 @@ from reelspark.operators.knowledge import cells, vectors
 from reelspark.operators.scale.tiles import TILE_SIDE_SETTING
 from reelspark.plans import knowledge as plans
 from reelspark.plans import knowledge_sql
-from reelspark.schemas import EMBEDDINGS
+from reelspark.schemas import CELL_MEMBERS, CELL_REGIONS, EMBEDDINGS
 from tests import brute_force
-from tests.support import assert_rows, frame, ranked_lists, run_sql, settings
+from tests.support import assert_rows, frame, ranked_lists, run_sql, settings, shuffled_rows
 
 
 def _nearest(questions: dict[int, list], stored: dict[int, list]) -> list[tuple]:
@@ -61,3 +61,17 @@ def test_stored_index_answers_later_questions_from_a_few_cells(spark, warehouse)
 def test_sample_index_finds_most_exact_neighbors(spark, data_dir):
     archive = str(data_dir / "sf0.01")
     assert _recall(plans.vector_search_approx(spark, archive), run_sql(knowledge_sql.VECTOR_SEARCH, archive)) >= 0.85
+
+
+def test_a_question_travels_once_to_all_regions_that_fit_one_task(spark, monkeypatch):
+    points = np.random.default_rng(32).normal(size=(1600, 8)).astype(np.float32).tolist()
+    stored, later = dict(enumerate(points[:1200])), dict(enumerate(points[1200:], start=1200))
+    regions = [{"region": n, "center": points[n], "probes": 60, "share": 1.0} for n in range(60)]
+    members = [
+        {"region": n % 60, "part": n % 7 // 6, "cell": 0, "neighbor_id": n, "embedding": points[n]} for n in stored
+    ]
+    index = cells.CellIndex(frame(spark, CELL_REGIONS, regions), frame(spark, CELL_MEMBERS, members))
+    monkeypatch.setattr(cells, "task_slots", lambda _: 2, raising=False)
+    found = cells.search_cell_index(frame(spark, EMBEDDINGS, later.items()), index).drop("score")
+    assert shuffled_rows(found) < len(later) * len(regions)
+    assert_rows(map(tuple, found.collect()), [hit[:-1] for hit in _nearest(later, stored)])
