@@ -2,7 +2,7 @@
 
 Passages of both are embedded in a latent semantic space, and every corpus passage is compared with the benchmark's by
 cosine. A candidate is a leak if most of the item's words follow in order nearby, by longest common subsequence, or if
-half of them do and the item's answer is there too.
+half of them do and the item's answer is there too. The space is fitted on all items and all documents.
 
 A long stretch of an item that is quoted word for word is a leak as well. Its cosine depends on the words around it, so
 such quotes are looked up in an exact index and need no particular cosine. So are items too short to tell a rewording
@@ -53,7 +53,6 @@ class LeakRules:
     quoted_words        so many of an item's words in a row are a leak whatever their share and their cosine
     closing_words       so many last words stand in for the answer of an item that has none
     min_words           shorter items leak only whole and word for word, with their answer if they have one
-    fit_documents       the space is fitted on the items and a sample of at most so many documents
     block_characters    the benchmark is searched in blocks of about this size, each in a space of its own
     """
 
@@ -65,7 +64,6 @@ class LeakRules:
     quoted_words: int = 13
     closing_words: int = 5
     min_words: int = 8
-    fit_documents: int = 500
     block_characters: int = 1 << 19
 
 
@@ -111,7 +109,7 @@ class _PhraseIndex:
 class _BenchmarkBlock:
     """A bounded part of the benchmark, with everything that tasks need to search for it."""
 
-    def __init__(self, items: pa.Table, fit_texts: DataFrame, idf: np.ndarray, rules: LeakRules):
+    def __init__(self, items: pa.Table, fit_texts: DataFrame, background: DataFrame, idf: np.ndarray, rules: LeakRules):
         self.rules, self.item_ids = rules, items["item_id"].to_pylist()
         self.passages = passages = Passages(items["text"].combine_chunks(), rules.passage_words)
         answers, sizes = plain_words(items["answer"].combine_chunks()), passages.stops - passages.firsts
@@ -129,7 +127,7 @@ class _BenchmarkBlock:
         self.answers = [answer if len(answer) else item[-rules.closing_words :] for answer, item in zip(given, whole)]
         self.terms = TermWeights(idf, np.unique(passages.counts.columns), rules.passage_words)
         if len(self.searched):
-            self.basis = latent_basis(fit_texts, self.terms, rules.rank)
+            self.basis = latent_basis(fit_texts, self.terms, rules.rank, background=background)
             latent = self.terms.vectors(passages).times(self.basis)[self.searched]
             # Dividing by the share of an item that the space keeps lets a copy of it score its true cosine.
             self.probes = (latent / np.maximum(np.vecdot(latent, latent), 1e-6)[:, None]).T
@@ -211,19 +209,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     answer = (F.col("answer") if "answer" in benchmark.columns else F.lit(None)).cast("string").alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer)
     idf = inverse_frequencies(docs, rules.passage_words)
-    draw = F.xxhash64("doc_id")
-    background = docs.where(F.pmod(draw, F.lit(max(docs.count() // rules.fit_documents, 1))) == 0)
-    background = materialize(background.orderBy(draw, "text").limit(rules.fit_documents).select("text"), "background")
     characters = _characters(items)
     blocks = max(math.ceil(characters / rules.block_characters), 1)
-    weight = _BACKGROUND_WEIGHT * min(characters / max(blocks * _characters(background), 1), 1)
-    background, schema = background.withColumn("weight", F.lit(weight)), from_arrow_schema(_LEAKS)
+    weight = _BACKGROUND_WEIGHT * min(characters / max(blocks * _characters(docs), 1), 1)
+    background, schema = docs.select("text", F.lit(weight).alias("weight")), from_arrow_schema(_LEAKS)
 
     found, unsearched = [], 0
     for number in range(blocks):
         members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        fit_texts = background.union(members.select("text", F.lit(1.0)))
-        block = _BenchmarkBlock(members.distinct().toArrow(), fit_texts, idf, rules)
+        fit_texts = members.select("text", F.lit(1.0).alias("weight"))
+        block = _BenchmarkBlock(members.distinct().toArrow(), fit_texts, background, idf, rules)
         unsearched += block.n_unsearched
         if len(block.searched):
             found.append(_strongest(docs.mapInArrow(block.search, schema)))

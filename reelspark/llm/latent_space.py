@@ -20,6 +20,7 @@ _TERMS = 1 << _TERM_BITS
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 _ROWS_PER_GATHER = 768
 _OVERSAMPLING = 8
+_ROUNDING_NOISE = 1e-6
 
 
 class SparseRows(NamedTuple):
@@ -110,24 +111,36 @@ class TermWeights:
         return SparseRows(height, rows[known], columns[known], weights[known] / lengths[rows[known]])
 
 
-def latent_basis(texts: DataFrame, terms: TermWeights, rank: int, power_iterations: int = 2) -> np.ndarray:
+def latent_basis(
+    texts: DataFrame, terms: TermWeights, rank: int, power_iterations: int = 2, background: DataFrame | None = None
+) -> np.ndarray:
     """The leading right singular vectors, one per column, of the matrix `A` of the passages of rows `(text, weight)`.
 
     Each pass multiplies a random basis by `AᵀA` on the executors. Only matrices of terms by rank are collected.
+
+    All rows of a `background` belong to `A` too. It is meant to be large but light in weight, so it is read once: the
+    basis that `texts` lead to is multiplied by the whole `AᵀA`, whose Nyström approximation then gives the vectors.
     """
 
-    def times_gram_matrix(basis: np.ndarray) -> np.ndarray:
+    def times_gram_matrix(basis: np.ndarray, rows: DataFrame) -> np.ndarray:
         def add(total: np.ndarray, batches: Batches) -> None:
             for part in text_slices(batches):
                 passages = Passages(part["text"], terms.passage_words)
                 vectors, weights = terms.vectors(passages), part["weight"].to_numpy().astype(np.float32)
                 total += vectors.transposed(terms.width).times(vectors.times(basis) * weights[passages.owners, None])
 
-        return sum_over_tasks(texts, basis.shape, add)
+        return sum_over_tasks(rows, basis.shape, add)
 
     image = np.random.default_rng(0).standard_normal((terms.width, min(rank + _OVERSAMPLING, terms.width)))
     for _ in range(power_iterations + 1):
         basis = np.ascontiguousarray(np.linalg.qr(image).Q, np.float32)
-        image = times_gram_matrix(basis)
-    _, rotation = np.linalg.eigh(basis.T @ image)
-    return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32)
+        image = times_gram_matrix(basis, texts)
+    if background is None:
+        _, rotation = np.linalg.eigh(basis.T @ image)
+        return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32)
+    basis = np.ascontiguousarray(np.linalg.qr(image).Q, np.float32)
+    image = times_gram_matrix(basis, background.unionByName(texts))
+    strengths, rotation = np.linalg.eigh(basis.T @ image)
+    real = strengths > _ROUNDING_NOISE * strengths[-1]
+    root = image @ rotation[:, real] / np.sqrt(strengths[real])
+    return np.ascontiguousarray(np.linalg.svd(root, full_matrices=False).U[:, :rank], np.float32)

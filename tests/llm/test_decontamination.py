@@ -108,3 +108,17 @@ def test_short_items_leak_whole_with_their_answers_and_the_unsearched_are_counte
     assert_rows(find_leaks(docs, benchmark.where("item_id = 6")), [])
     assert "1 benchmark items were not searched for" in caplog.text
     assert_rows(find_leaks(docs, benchmark.limit(0)), [])
+
+
+def test_cosines_depend_on_all_texts_and_not_on_their_ids(spark):
+    prose = Prose(13)
+    items = [prose.text(30) for _ in range(40)]
+    texts = [f"{prose.text(20)} {item}" for item in items] + [prose.text(40) for _ in range(1500)]
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+
+    def cosines(first_id: int) -> list[float]:
+        docs = frame(spark, "doc_id long, text string", enumerate(texts, first_id))
+        return [row.cosine for row in sorted(find_leaks(docs, benchmark, LeakRules(rank=16)).collect())]
+
+    found = cosines(0)
+    assert len(found) == len(items) and np.allclose(found, cosines(10_000), atol=1e-4, rtol=0)
