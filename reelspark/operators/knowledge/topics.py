@@ -17,8 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.functions.binding import let
-from reelspark.functions.term_vectors import VECTOR_WIDTH, dense
+from reelspark.functions.term_vectors import VECTOR_WIDTH
 from reelspark.functions.text import terms
 from reelspark.operators.knowledge.encoders import Encoder
 from reelspark.operators.knowledge.postings import inverted_index, search_postings, shard_count
@@ -72,6 +71,14 @@ def _term_parts(slots: pa.ListArray, heading_sizes: pa.Array, rarity: np.ndarray
         yield unit_rows(np.sqrt(matrix).reshape(-1, _TERM_WIDTH))
 
 
+def _whole_vectors(
+    slots: pa.ListArray, heading_sizes: pa.Array, rarity: np.ndarray, directions: np.ndarray, share: float
+) -> Iterator[np.ndarray]:
+    for own in _term_parts(slots, heading_sizes, rarity):
+        related = _strongest((own @ directions).clip(min=0), _KEPT_TOPICS)
+        yield unit_rows(np.hstack([own * (1 - share) ** 0.5, related * share**0.5], dtype=float))
+
+
 def _rarity_by_slot(rarities: DataFrame) -> np.ndarray:
     table, rarity = rarities.toArrow(), np.zeros(_TERM_SLOTS, np.float32)
     rarity[table["slot"].to_numpy()] = table["rarity"].to_numpy()
@@ -94,14 +101,12 @@ class TopicModel:
 
     def vector(self, text: Column | str) -> Column:
         """`(buckets, weights)` of length 1. Terms that the corpus lacks count for nothing."""
-        rarity, directions, share = self._arrays
+        arrays = self._arrays
 
         @F.arrow_udf("buckets array<int>, weights array<double>")
         def encode(slots: pa.Array, heading_sizes: pa.Array) -> pa.Array:
             sizes, buckets, weights = [], [], []
-            for own in _term_parts(slots, heading_sizes, rarity):
-                related = _strongest((own @ directions).clip(min=0), _KEPT_TOPICS)
-                vectors = unit_rows(np.hstack([own * (1 - share) ** 0.5, related * share**0.5], dtype=float))
+            for vectors in _whole_vectors(slots, heading_sizes, *arrays):
                 sizes.append(np.count_nonzero(vectors, axis=1))
                 buckets.append(vectors.nonzero()[1].astype(np.int32))
                 weights.append(vectors[vectors > 0])
@@ -113,11 +118,16 @@ class TopicModel:
 
     def encoder(self) -> Encoder:
         """The same vectors in dense form."""
+        rarity, directions, share = self._arrays
+
+        @F.arrow_udf("array<float>")
+        def encode(slots: pa.Array, heading_sizes: pa.Array) -> pa.Array:
+            parts = _whole_vectors(slots, heading_sizes, rarity, directions, share)
+            return as_lists(np.concatenate([vectors.astype(np.float32) for vectors in parts]))
 
         def embed(rows: DataFrame, text: str) -> DataFrame:
-            return rows.withColumn("embedding", let(self.vector(text), lambda v: dense(v["buckets"], v["weights"])))
+            return rows.withColumn("embedding", encode(_slots(text), _heading_size(text)))
 
-        rarity, directions, _ = self._arrays
         return Encoder(f"topics:{sha256(rarity.tobytes() + directions.tobytes()).hexdigest()[:12]}", embed)
 
 
