@@ -80,8 +80,10 @@ def hourly_activity(events: DataFrame) -> DataFrame:
     """
     key = ["event_type", "hour_start"]
     stamped = events.select("event_type", hour_start(happened_at()).alias("hour_start"), "user_id")
-    visits = stamped.where("user_id IS NOT NULL").dropDuplicates([*key, "user_id"])
-    rows = stamped.select(*key, F.lit(False).alias("is_visit")).union(visits.select(*key, F.lit(True)))
+    # Both branches read this one shuffle, so a record is parsed once. A filter on either would give it its own.
+    stamped = stamped.repartition(*key, "user_id")
+    visits = stamped.dropDuplicates([*key, "user_id"]).select(*key, F.when(F.col("user_id").isNotNull(), True))
+    rows = stamped.select(*key, F.lit(False).alias("is_visit")).union(visits)
     return rows.groupBy(*key).agg(
         F.count_if(~F.col("is_visit")).alias("event_count"), F.count_if("is_visit").alias("uniq_users")
     )
