@@ -3,43 +3,40 @@
 A vector is kept sparse, as ascending `buckets` and their `weights`. It is computed within its row, with no shuffle.
 """
 
+from hashlib import md5
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelspark.functions.binding import let
 from reelspark.functions.text import terms
 
 # The width of the knowledge base's vectors.
 VECTOR_WIDTH = 1536
 
 
-def term_bucket(term: Column) -> Column:
+def term_bucket(term: str) -> int:
     """The first eight hexadecimal digits of the term's MD5 modulo the width, which any other system can reproduce."""
-    return (F.conv(F.substring(F.md5(term), 1, 8), 16, 10).cast("long") % VECTOR_WIDTH).cast("int")
-
-
-def _unit_length(values: Column) -> Column:
-    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
-    return let(length, lambda norm: F.transform(values, lambda value: value / norm))
-
-
-def _count_runs(hits: Column) -> Column:
-    """The vector of a sorted array of buckets, in which each run of equal values is one bucket's count."""
-    run_ends = F.array_compact(F.transform(hits, lambda hit, i: F.when(~hit.eqNullSafe(F.get(hits, i + 1)), i)))
+    return int.from_bytes(md5(term.encode(), usedforsecurity=False).digest()[:4]) % VECTOR_WIDTH
 
-    def vector(ends: Column) -> Column:
-        counts = F.transform(ends, lambda end, i: (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).cast("double"))
-        return F.struct(
-            F.transform(ends, lambda end: F.get(hits, end)).alias("buckets"),
-            let(counts, _unit_length).alias("weights"),
-        )
 
-    return let(run_ends, vector)
+def count_terms(texts: pa.Array) -> pa.Array:
+    """The vectors of a batch of term lists. A term is hashed once, however often the batch holds it."""
+    words = texts.flatten().dictionary_encode()
+    bucket_of = np.fromiter(map(term_bucket, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+    rows = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy())
+    cells, counts = np.unique(rows * VECTOR_WIDTH + bucket_of[words.indices.to_numpy()], return_counts=True)
+    rows, buckets = np.divmod(cells, VECTOR_WIDTH)
+    weights = counts / np.sqrt(np.bincount(rows, counts**2))[rows]
+    offsets = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, part, mask=texts.is_null()) for part in (np.int32(buckets), weights)]
+    return pa.StructArray.from_arrays(lists, ["buckets", "weights"])
 
 
 def term_vector(text: Column | str) -> Column:
     """`(buckets, weights)`: the text's term occurrences per bucket, scaled to Euclidean length 1."""
-    return let(F.sort_array(F.transform(terms(text), term_bucket)), _count_runs)
+    return F.arrow_udf(count_terms, "buckets array<int>, weights array<double>")(terms(text))
 
 
 def dense(buckets: Column, weights: Column) -> Column:
