@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelspark.functions.binding import let
 from reelspark.functions.text import terms
 
 # The width of the knowledge base's vectors.
@@ -41,7 +42,12 @@ def term_vector(text: Column | str) -> Column:
 
 def dense(buckets: Column, weights: Column) -> Column:
     """A sparse vector as an array of `VECTOR_WIDTH` floats."""
+    # Spark allows no Python function inside an array lambda, so the vector is computed before those begin.
+    vector = F.struct(buckets.alias("buckets"), weights.alias("weights"))
+    return let(vector, lambda bound: _widened(bound["buckets"], bound["weights"]))
 
+
+def _widened(buckets: Column, weights: Column) -> Column:
     def zeros_before(bucket: Column, i: Column) -> Column:
         previous = F.coalesce(F.get(buckets, i - 1), F.lit(-1))
         return F.array_repeat(F.lit(0).cast("float"), bucket - previous - 1)
